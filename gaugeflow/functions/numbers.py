@@ -31,7 +31,7 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal with optional padding, sign, point and exponent; null for anything else."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
 
 
 def decimal_text(number: Column) -> Column:

@@ -13,9 +13,12 @@ def split_tokens(text: Column, separator: str) -> Column:
 
     Empty text gives one empty token; text of nothing but separators gives none.
     """
-    body = F.rtrim(text) if separator == " " else F.rtrim(text, F.lit(separator))
-    tokens = F.split(body, re.escape(separator))
-    return F.when((body != "") | (text == ""), tokens).otherwise(F.array())
+    pattern, body = re.escape(separator), F.rtrim(text, F.lit(separator))
+    return (
+        F.when(~text.endswith(separator), F.split(text, pattern))
+        .when(body != "", F.split(body, pattern))
+        .otherwise(F.array())
+    )
 
 
 def utf16_length(text: Column) -> Column:

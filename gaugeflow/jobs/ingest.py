@@ -124,9 +124,10 @@ def drop_resent(spark: SparkSession, source: Source, output: str, checkpoint: st
 
     def step(batch: MicroBatch) -> None:
         # A repeat makes the aggregation report the first arrival again, with its old number.
-        firsts = batch.share(batch.rows)
-        passed = batch.highest_before("passed", firsts, "seq")
-        batch.write(cleaned, firsts if passed is None else firsts.where(F.col("seq") > passed))
+        passed = batch.high_mark("passed")
+        fresh = batch.rows if passed is None else batch.rows.where(F.col("seq") > passed)
+        cleaned.write(fresh, batch.id)
+        batch.raise_mark("passed", cleaned.read_batches([batch.id]), "seq")
 
     stream = first_arrivals(follow_readings(spark, source, *READING_COLUMNS))
     return each_batch(stream, step, checkpoint, cleaned.read, mode="update")

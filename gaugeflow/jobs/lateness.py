@@ -19,8 +19,8 @@ TOO_LATE = "lateness = 'too_late'"
 
 def classify(batch: MicroBatch, policy: WindowPolicy) -> DataFrame:
     """The batch's readings ``with_lateness``, under a watermark that continues across batches."""
-    start = batch.highest_before("high_water", batch.rows, "ts")
-    return with_lateness(batch.rows, policy, start)
+    batch.raise_mark("high_water", batch.rows, "ts")
+    return with_lateness(batch.rows, policy, start=batch.high_mark("high_water"))
 
 
 def coldest_per_window(

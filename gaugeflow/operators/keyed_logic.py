@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.plans.groups import each_group, map_sorted_to_rows
+from gaugeflow.plans.groups import as_list, each_group, map_sorted_to_rows
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER
 from gaugeflow.sources.literal import no_rows
@@ -84,10 +84,10 @@ def advance(
         slices = Slices.plan(rows, BY_SENSOR, CLOCK_ORDER, cut_after=F.expr(logic.settles))
     if saved is None:
         saved = no_rows(readings.sparkSession, logic.saved_schema)
+    # Spark converts long runs of null lists to Arrow very slowly, but not runs of empty ones.
+    rows = rows.select("sensor_id", *CLOCK_ORDER, *logic.columns, F.array().alias("timers"))
     # Saved rows have no position, so they sort ahead of their sensor's readings.
-    entries = rows.select("sensor_id", *CLOCK_ORDER, *logic.columns).unionByName(
-        saved, allowMissingColumns=True
-    )
+    entries = rows.unionByName(saved, allowMissingColumns=True)
 
     def run(parts):
         record = namedtuple("Record", [*CLOCK_ORDER, *logic.columns])
@@ -133,10 +133,10 @@ def _run_sensor(
         if context is None:
             head = batch[:1].to_pylist()[0]
             context = Context(head["sensor_id"])
-            if head["timers"] is not None:
+            if head["seq"] is None:
                 context.state = head["state"] and tuple(head["state"].values())
                 context.timers, batch = set(head["timers"]), batch[1:]
-        for row in map(record, *(batch[name].to_pylist() for name in record._fields)):
+        for row in map(record, *(as_list(batch[name]) for name in record._fields)):
             fire_before(row.arrived_at)
             context.now = row.arrived_at
             logic.on_row(context, row)

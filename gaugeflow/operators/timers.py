@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.clocks import clock_window, plus_seconds
+from gaugeflow.functions.clocks import clock_window, micros, plus_seconds
 from gaugeflow.plans.folds import lowest, previous
-from gaugeflow.plans.scan import Scan, running
-from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER
+from gaugeflow.plans.scan import running
+from gaugeflow.schemas import BY_SENSOR
 from gaugeflow.storage import materialize
 
 
@@ -23,23 +23,24 @@ def collapse_timers(timers: DataFrame) -> DataFrame:
     return timers.groupBy("sensor_id", "fired_at").agg(F.sum("n").alias("n"))
 
 
-def silences(feed: DataFrame, patience_s: float = 10, pending: DataFrame | None = None) -> DataFrame:
+def silences(
+    feed: DataFrame, patience_s: float = 10, pending: DataFrame | None = None
+) -> DataFrame:
     """The moments at which a sensor has sent nothing for more than ``patience_s``.
 
     Any row with an id is a sign of life. ``pending`` holds earlier results that were not yet due,
     which a row of this feed may still cancel.
     """
-    signs = feed.where("sensor_id IS NOT NULL").select("sensor_id", *CLOCK_ORDER)
-    if pending is not None:
-        set_at = plus_seconds("fired_at", -patience_s)
-        signs = signs.union(pending.select("sensor_id", set_at, "last_seq"))
-    folds = {"heard_at": previous("arrived_at"), "last_seq": previous("seq")}
-    scan = Scan(signs, BY_SENSOR, CLOCK_ORDER, folds)
-    deadline = plus_seconds("heard_at", patience_s)
-    broken = scan.per_row().where(F.col("arrived_at") > deadline).select("sensor_id", *folds)
-    return broken.unionByName(scan.per_key()).select(
-        "sensor_id", deadline.alias("fired_at"), "last_seq"
+    timers = feed.where("sensor_id IS NOT NULL").select(
+        "sensor_id", plus_seconds("arrived_at", patience_s).alias("fired_at"), "seq"
     )
+    if pending is not None:
+        timers = timers.union(pending)
+    # Complementing the order columns scans backwards, so each timer sees the one that follows it.
+    backwards = timers.selectExpr("sensor_id", "~unix_micros(fired_at) AS until", "~seq AS rank")
+    paired = running(backwards, BY_SENSOR, ["until", "rank"], following=previous("until"))
+    fired = paired.where(f"following IS NULL OR until - following > {micros(patience_s)}")
+    return fired.selectExpr("sensor_id", "timestamp_micros(~until) fired_at", "~rank AS last_seq")
 
 
 def event_timers(readings: DataFrame, after_s: int = 10, delay_s: int = 3) -> DataFrame:

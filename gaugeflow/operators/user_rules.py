@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.functions.clocks import event_window
 from gaugeflow.operators.windows import SENSOR_WINDOW
-from gaugeflow.plans.groups import Sorted, each_group, map_sorted_to_rows, whole_groups
+from gaugeflow.plans.groups import Sorted, as_list, each_group, map_sorted_to_rows, whole_groups
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, EVENT_ORDER
 
@@ -133,7 +133,7 @@ def fold_temperatures(
         for batches in each_group(parts):
             piece = None
             for batch in batches:
-                values = batch["temperature"].to_numpy().tolist()
+                values = as_list(batch["temperature"])
                 if piece is None:
                     piece, values = Piece(values[0], values[0], 1), values[1:]
                 piece = Piece(reduce(step, values, piece.value), piece.first, piece.n + len(values))
@@ -180,7 +180,7 @@ def apply_to_windows(
         for part in whole_groups(parts):
             columns = {name: part.array(name) for name in names}
             heads = part.rows.filter(part.opens)
-            windows = zip(*(heads[name].to_pylist() for name in SENSOR_WINDOW))
+            windows = zip(*(as_list(heads[name]) for name in SENSOR_WINDOW))
             for window, (start, stop) in zip(windows, part.spans()):
                 members = {name: values[start:stop] for name, values in columns.items()}
                 yield *window, *rule(*window, members)

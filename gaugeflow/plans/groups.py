@@ -96,6 +96,12 @@ def each_group(parts: Iterator[Sorted]) -> Iterator[Iterator[pa.RecordBatch]]:
         yield map(itemgetter(1), stretches)
 
 
+def as_list(column: pa.Array) -> list:
+    """A column as Python values, by way of numpy where that is exact, as it is far quicker."""
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    return column.to_numpy().tolist() if is_number and not column.null_count else column.to_pylist()
+
+
 def _batched(records: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Tuples as Arrow batches of bounded size."""
     remaining = iter(records)

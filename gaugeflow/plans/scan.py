@@ -7,18 +7,16 @@ gives what came before each slice, and that is combined with the slice's own val
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.plans.folds import Fold
-from gaugeflow.plans.slices import SLICE, Slices, ordinal, quoted
-
-_IS_INPUT = "_is_input"
-_BEFORE_ALL = {"bigint": f"{-2**63}L", "double": "double('-inf')"}
+from gaugeflow.plans.slices import SLICE, Slices, quoted
 
 
 class Scanner(Protocol):
@@ -42,100 +40,85 @@ def running(
 
 
 class Scan:
-    """One ordered pass, optionally continuing from ``start``, the ``per_key`` of an earlier one."""
+    """One ordered pass. It can continue from a ``start``: the ``per_key`` of an earlier pass."""
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        folds: Mapping[str, Fold],
-        start: DataFrame | None = None,
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
     ) -> None:
         self._keys, self._order, self._folds = list(keys), list(order), dict(folds)
+        self._slice_key = [*keys, SLICE]
         self._columns = quoted([name for name in rows.columns if name not in folds])
         self._slices = Slices.plan(rows, keys, order)
         values = [f"{fold.value} AS `{name}`" for name, fold in folds.items()]
-        entries = rows.selectExpr(*self._columns, *values, f"true AS {_IS_INPUT}")
-        if start is not None:
-            # Its order columns are null, so a start row sorts ahead of its key's input.
-            entries = entries.unionByName(start, allowMissingColumns=True)
-        self._entries = self._slices.label(entries)
+        self._entries = self._slices.label(rows.selectExpr(*self._columns, *values))
+
+    @cached_property
+    def summaries(self) -> DataFrame:
+        """The folds over each whole slice of each key."""
+        return self._reduce(self._entries, self._slice_key, self._order)
 
-    def per_row(self) -> DataFrame:
+    def per_key(self, start: DataFrame | None = None) -> DataFrame:
+        """For each key, the folds over its start and all its rows."""
+        return self._reduce(self._stretches(start), self._keys, [SLICE])
+
+    def per_row(self, start: DataFrame | None = None) -> DataFrame:
         """The input rows with their running values."""
-        window = _window([*self._keys, SLICE], self._order)
-        values = [f"{fold.over(f'`{name}`', window)} AS `{name}`" for name, fold in self._named]
-        within = self._entries.selectExpr(*self._columns, SLICE, _IS_INPUT, *values)
-        within = within.where(_IS_INPUT)
-        if not self._slices.cuts:
-            return within.drop(SLICE, _IS_INPUT)
-
-        same_slice = [f"{name} <=> _carried.{name}" for name in quoted([*self._keys, SLICE])]
-        combined = [
-            fold.combined.format(earlier=f"_carried.`{name}`", later=f"`{name}`") + f" AS `{name}`"
-            for name, fold in self._named
-        ]
-        # One row per slice of a cut key, and Slices.plan caps the number of cuts.
-        carried = F.broadcast(self._carried().selectExpr("struct(*) AS _carried"))
-        joined = within.join(carried, F.expr(" AND ".join(same_slice)), "left")
-        return joined.selectExpr(*self._columns, *combined)
-
-    def per_key(self) -> DataFrame:
-        """For each key in the input, the folds over its start and all its rows."""
-        if self._groupable or not self._slices.cuts:
-            totals = self._reduce(self._entries, self._keys, self._order)
+        window = _window(self._slice_key, self._order)
+        values = self._each(lambda name, fold: fold.over(name, window))
+        if start is None:
+            rows = self._entries.selectExpr(*self._columns, SLICE, *values)
         else:
-            slices = self._reduce(self._entries, [*self._keys, SLICE], self._order)
-            totals = self._reduce(slices, self._keys, [SLICE])
-        return totals.where(_IS_INPUT).drop(_IS_INPUT)
-
-    @property
-    def _named(self):
-        return self._folds.items()
-
-    @property
-    def _groupable(self) -> bool:
-        return all(fold.grouped for fold in self._folds.values())
-
-    def _carried(self) -> DataFrame:
-        """For each slice of a cut key, the folds over the slices before it."""
-        groups = [*self._keys, SLICE]
-        summaries = self._reduce(self._entries.where(self._slices.is_split), groups, self._order)
+            # A start row has no position, so it sorts ahead of its key's rows. No join is needed.
+            packed = f"struct({', '.join(quoted(self._folds))}) AS _start"
+            heads = start.selectExpr(*quoted(self._keys), f"0 AS {SLICE}", packed)
+            before = f"first(_start) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _before"
+            rows = self._entries.unionByName(heads, allowMissingColumns=True)
+            rows = rows.selectExpr(*self._columns, SLICE, *values, "_start", before)
+            rows = self._combine(rows.where("_start IS NULL"))
+        if self._slices.cuts:
+            same_slice = " AND ".join(f"{key} <=> _before.{key}" for key in quoted(self._slice_key))
+            # One row per slice of a cut key, and Slices.plan caps the number of cuts.
+            carried = F.broadcast(self._carried(start).selectExpr("struct(*) AS _before"))
+            rows = self._combine(rows.join(carried, F.expr(same_slice), "left"))
+        return rows.drop(SLICE)
+
+    def _stretches(self, start: DataFrame | None) -> DataFrame:
+        if start is None:
+            return self.summaries
+        return self.summaries.unionByName(start.selectExpr("*", f"-1 AS {SLICE}"))
+
+    def _carried(self, start: DataFrame | None) -> DataFrame:
+        """For each slice of a cut key, the folds over all that came before it."""
         window = _window(self._keys, [SLICE])
-        values = [
-            f"{fold.before().over(f'`{name}`', window)} AS `{name}`" for name, fold in self._named
-        ]
-        return summaries.selectExpr(*quoted(groups), *values)
+        values = self._each(lambda name, fold: fold.before().over(name, window))
+        cut = self._stretches(start).where(self._slices.is_split)
+        return cut.selectExpr(*quoted(self._slice_key), *values)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        values = self._each(
+            lambda name, fold: fold.combined.format(earlier=f"_before.{name}", later=name)
+        )
+        return rows.selectExpr(*self._columns, SLICE, *values)
 
     def _reduce(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
         """One entry per group, by partial aggregation if every fold allows it."""
-        if self._groupable:
-            position = _position(entries, order)
-            values = [
-                F.expr(fold.grouped.format(x=f"`{name}`", position=position) + f" AS `{name}`")
-                for name, fold in self._named
-            ]
-            return entries.groupBy(*groups).agg(*values, F.expr(f"max({_IS_INPUT}) {_IS_INPUT}"))
+        if all(fold.grouped for fold in self._folds.values()):
+            # Ordering by a single column instead of a struct keeps the aggregation hash-based.
+            position = f"`{order[0]}`" if len(order) == 1 else f"struct({', '.join(quoted(order))})"
+            values = self._each(lambda name, fold: fold.grouped.format(x=name, position=position))
+            return entries.groupBy(*groups).agg(*map(F.expr, values))
 
         window = _window(groups, order)
-        values = [
-            f"{replace(fold, includes_row=True).over(f'`{name}`', window)} AS `{name}`"
-            for name, fold in self._named
-        ]
+        values = self._each(lambda name, fold: replace(fold, includes_row=True).over(name, window))
         is_last = f"lead(false, 1, true) OVER ({window}) AS _is_last"
-        folded = entries.selectExpr(*quoted(groups), *values, _IS_INPUT, is_last)
+        folded = entries.selectExpr(*quoted(groups), *values, is_last)
         return folded.where("_is_last").drop("_is_last")
 
+    def _each(self, sql: Callable[[str, Fold], str]) -> list[str]:
+        """One named SQL expression per fold."""
+        return [f"{sql(f'`{name}`', fold)} AS `{name}`" for name, fold in self._folds.items()]
+
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(quoted(groups))} " if groups else ""
     return f"{partition}ORDER BY {', '.join(quoted(order))}"
-
-
-def _position(entries: DataFrame, order: Sequence[str]) -> str:
-    """A never-null value that sorts like ``order``. A plain number keeps aggregation hash-based."""
-    if len(order) > 1:
-        return f"struct({', '.join(quoted(order))})"
-    number, kind = ordinal(entries, order[0])
-    return f"coalesce({number}, {_BEFORE_ALL[kind]})"

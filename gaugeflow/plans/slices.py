@@ -11,7 +11,7 @@ constants of the plan, so a recomputed task labels its rows exactly as the lost
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -28,12 +28,12 @@ _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 50_000
 
 
-def quoted(names: Sequence[str]) -> list[str]:
+def quoted(names: Iterable[str]) -> list[str]:
     """Column names as they are written in SQL."""
     return [f"`{name}`" for name in names]
 
 
-def ordinal(rows: DataFrame, name: str) -> tuple[str, str]:
+def _axis(rows: DataFrame, name: str) -> tuple[str, str]:
     """SQL for a plain number that sorts like the named column, and the number's type."""
     kind = rows.schema[name].dataType.typeName()
     if kind == "timestamp":
@@ -70,7 +70,7 @@ class Slices:
         """
         spark = rows.sparkSession
         key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
-        axes = [(key_hash, "bigint"), *(ordinal(rows, name) for name in order)]
+        axes = [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
         min_rows = setting(spark, MIN_SLICE_ROWS)
         most = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
 

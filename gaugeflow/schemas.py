@@ -4,6 +4,8 @@
 the sensor's own clock, and ``arrived_at`` is the collector's clock.
 """
 
+from pyspark.sql import DataFrame
+
 MEASUREMENT = "sensor_id string, ts bigint, temperature double"
 READING = f"seq bigint, {MEASUREMENT}"
 FEED = f"{READING}, arrived_at timestamp"
@@ -29,3 +31,8 @@ BY_SENSOR = ("sensor_id",)
 ARRIVAL_ORDER = ("seq",)
 CLOCK_ORDER = ("arrived_at", "seq")
 EVENT_ORDER = ("ts", "seq")
+
+
+def ddl_of(rows: DataFrame) -> str:
+    """A DataFrame's schema in the form of the constants above."""
+    return rows.schema.toNullable().toDDL()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.gaugeflow.minSliceRows"
@@ -43,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def for_thread(spark: SparkSession, function: Callable) -> Callable:
+    """Let a function run in another thread under this one's job group, so both are cancelled."""
+    return inheritable_thread_target(spark)(function)
+
+
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of the block, those settings that the user has left unset."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,9 @@ from gaugeflow.functions.records import CSV_OPTIONS
 from gaugeflow.sinks import Sink
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_lines(lines: DataFrame, path: str) -> None:
     """Write each ``line`` to UTF-8 text files."""
-    lines.select("line", *partition_by).write.partitionBy(list(partition_by)).text(path)
+    lines.select("line").write.text(path)
 
 
 def write_partitioned(rows: DataFrame, path: str, by: str) -> DataFrame:

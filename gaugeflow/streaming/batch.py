@@ -12,13 +12,14 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.plans.folds import Fold
 from gaugeflow.plans.scan import Scan, Scanner
-from gaugeflow.plans.slices import quoted
+from gaugeflow.plans.slices import SLICE
+from gaugeflow.schemas import ddl_of
+from gaugeflow.session import for_thread
 from gaugeflow.sinks import Sink
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 
@@ -60,7 +61,7 @@ class MicroBatch:
 
     def hold(self, name: str, rows: DataFrame) -> None:
         """Keep rows for the next batch only. A step that calls this must do so in every batch."""
-        self.write(AppendTable(self.spark, f"{self._folder}/{name}", _ddl(rows)), rows)
+        self.write(AppendTable(self.spark, f"{self._folder}/{name}", ddl_of(rows)), rows)
 
     def state(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         """A table for per-key values that last for the life of the job."""
@@ -70,23 +71,27 @@ class MicroBatch:
         """A ``running`` that continues across batches, from ``initial()`` in the first one."""
 
         def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold):
-            values = [f"{fold.value} AS `{column}`" for column, fold in folds.items()]
-            state = self.state(name, _ddl(rows.selectExpr(*quoted(keys), *values)), keys)
+            scan = Scan(rows, keys, order, folds)
+            summaries = self.share(scan.summaries)
+            state = self.state(name, ddl_of(summaries.drop(SLICE)), keys)
             if initial is not None and self.id == 0:
                 state.seed(initial())
-            start = state.read(before=self.id, matching=rows.select(*keys))
-            scan = Scan(rows, keys, order, folds, start)
-            self.write(state, scan.per_key())
-            return scan.per_row()
+            start = None
+            if initial is not None or self.id > 0:
+                start = state.read(before=self.id, matching=summaries.select(*keys))
+            self.write(state, scan.per_key(start))
+            return scan.per_row(start)
 
         return scanner
 
-    def highest_before(self, name: str, rows: DataFrame, column: str) -> int | None:
-        """The greatest value that an integer column had in earlier batches."""
-        earlier = self.held(name, "highest bigint")
-        values = rows.select(F.col(column).alias("highest")).unionByName(earlier)
-        self.hold(name, values.selectExpr("max(highest) AS highest"))
-        return earlier.first()[0] if self.id else None
+    def high_mark(self, name: str) -> int | None:
+        """The greatest value that earlier batches have passed to ``raise_mark``."""
+        return self.held(name, "mark bigint").first()[0] if self.id else None
+
+    def raise_mark(self, name: str, rows: DataFrame, column: str) -> None:
+        """Keep the greatest value of an integer column so far. Call it in every batch."""
+        marks = self.held(name, "mark bigint").union(rows.select(column))
+        self.hold(name, marks.selectExpr("max(mark) AS mark"))
 
     @cached_property
     def clock(self) -> int | None:
@@ -100,15 +105,10 @@ class MicroBatch:
         return F.unix_micros(moment) < self.clock
 
     def _write_all(self) -> None:
-        # Each thread gets its own copy of the stream's job group, so a stop request cancels it.
         with ThreadPoolExecutor(len(self._writes)) as pool:
             pending = [
-                pool.submit(inheritable_thread_target(self.spark)(sink.write), rows, self.id)
+                pool.submit(for_thread(self.spark, sink.write), rows, self.id)
                 for sink, rows in self._writes
             ]
         for write in pending:
             write.result()
-
-
-def _ddl(rows: DataFrame) -> str:
-    return rows.schema.toNullable().toDDL()

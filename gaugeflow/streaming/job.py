@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow import storage
+from gaugeflow.schemas import ddl_of
 from gaugeflow.session import defaults_applied, is_local
 from gaugeflow.sinks import Sink
 from gaugeflow.sources.literal import no_rows
@@ -113,8 +114,7 @@ def each_batch(
             step(batch)
 
     def flush() -> None:
-        nothing = no_rows(spark, stream.schema.toNullable().toDDL())
-        run(nothing, next_batch_id(spark, checkpoint), is_last=True)
+        run(no_rows(spark, ddl_of(stream)), next_batch_id(spark, checkpoint), is_last=True)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return StreamJob(spark, [writer], checkpoint, result, flush if holds_back else None)

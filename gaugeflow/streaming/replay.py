@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeflow import storage
-from gaugeflow.session import REPLAY_DELIVERIES, setting
-from gaugeflow.sinks.files import write_lines
+from gaugeflow.session import REPLAY_DELIVERIES, for_thread, setting
 from gaugeflow.streaming.job import StreamJob
 
-_DELIVERY = "delivery"
+_MIN_FILE_ROWS = 10_000
 
 
 class Replay:
@@ -35,12 +37,15 @@ class Replay:
 
     def deliver(self) -> Iterator[int]:
         """Move the next delivery into the inbox each time, and yield its number from 1."""
-        staged = self._stage()
-        for number in range(1, self._deliveries + 1):
-            delivery = f"{staged}/{_DELIVERY}={number}"
-            if storage.exists(self._spark, delivery):
-                storage.publish(self._spark, delivery, f"{self.inbox}/{number}")
-            yield number
+        # The next delivery is prepared while the job works on this one.
+        with ThreadPoolExecutor(1) as pool:
+            prepared = [
+                pool.submit(for_thread(self._spark, self._stage), number, in_range)
+                for number, in_range in enumerate(self._ranges(), 1)
+            ]
+            for number, staged in enumerate(prepared, 1):
+                storage.publish(self._spark, staged.result(), f"{self.inbox}/{number}")
+                yield number
 
     def run(self, build: Callable[..., StreamJob], **parameters) -> DataFrame:
         """Build a job on this replay's locations, and ``play`` it."""
@@ -53,14 +58,29 @@ class Replay:
         job.end_input()
         return job.result()
 
-    def _stage(self) -> str:
-        place = F.col(self._order).cast("double")
-        first, last = self._rows.agg(F.min(place), F.max(place)).first()
-        bucket = F.width_bucket(place, F.lit(first), F.lit(last), self._deliveries)
-        numbered = self._rows.withColumn(_DELIVERY, F.least(bucket, F.lit(self._deliveries)))
-        staged = f"{self.folder}/staged"
-        if self._as_text:
-            write_lines(numbered, staged, [_DELIVERY])
-        else:
-            numbered.write.partitionBy(_DELIVERY).parquet(staged)
+    @cached_property
+    def _extent(self) -> Row:
+        place = F.col(self._order).cast("bigint")
+        return self._rows.agg(
+            F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n")
+        ).first()
+
+    def _ranges(self) -> list[Column]:
+        """Conditions that divide the order column into ranges of equal width."""
+        low, high = self._extent.low or 0, self._extent.high or 0
+        kind = self._rows.schema[self._order].dataType
+        reached = [
+            F.col(self._order) >= F.lit(low + (high - low) * step // self._deliveries).cast(kind)
+            for step in range(1, self._deliveries)
+        ]
+        return [start & ~end for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
+
+    def _stage(self, number: int, in_range: Column) -> str:
+        staged = f"{self.folder}/staged-{number}"
+        files = self._deliveries * self._spark.sparkContext.defaultParallelism
+        self._rows.where(in_range).select("line" if self._as_text else "*").write.save(
+            staged,
+            format="text" if self._as_text else "parquet",
+            maxRecordsPerFile=max(_MIN_FILE_ROWS, self._extent.n // files),
+        )
         return staged
