@@ -19,6 +19,7 @@ from gaugeflow.schemas import READING_COLUMNS, SENSOR_TEMPERATURE
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_readings, read_rows
 from gaugeflow.streaming.batch import MicroBatch
+from gaugeflow.streaming.clock import Clock
 from gaugeflow.streaming.job import StreamJob, each_batch, in_order
 
 JUMP = "seq bigint, sensor_id string, previous_temperature double, temperature double"
@@ -70,9 +71,10 @@ def alert_on_window_jumps(
     alerts = AppendTable(spark, output, f"{window}, previous_min double, min_temperature double")
 
     def step(batch: MicroBatch) -> None:
+        clock = Clock(batch)
         still_open = batch.held("open", f"{window}, min_temperature double")
-        minima = batch.share(window_minima(batch.rows, size_s, still_open))
-        closed = batch.has_passed(plus_seconds("window_start", size_s))
+        minima = batch.share(window_minima(clock.rows, size_s, still_open))
+        closed = clock.has_passed(plus_seconds("window_start", size_s))
         batch.hold("open", minima.where(~closed))
         scan = batch.scan("previous")
         batch.write(alerts, jumps.window_jumps(minima.where(closed), threshold, scan=scan))

@@ -12,6 +12,7 @@ from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.custom import Reader, follow_reader
 from gaugeflow.sources.files import Source, follow_lines, follow_readings, follow_rows, read_rows
 from gaugeflow.sources.sockets import socket_lines
+from gaugeflow.storage import make_folder
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import stamped
 from gaugeflow.streaming.job import StreamJob, each_batch, to_files
@@ -61,7 +62,7 @@ def load_strictly(spark: SparkSession, source: Source, output: str, report: str)
     counts.write.parquet(report)
     verdicts = spark.read.schema(counts.schema).parquet(report)
     sound = lines.join(verdicts.where("NOT loaded"), "file_name", "left_anti")
-    parse_lines(sound, strict=True).write.parquet(output)
+    parse_lines(sound.select(*lines.columns), strict=True).write.parquet(output)
     return verdicts
 
 
@@ -85,8 +86,10 @@ def collect_lines(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:
 
     All lines go to ``output/lines``, and the readable ones, typed, to ``output/readings``.
     """
-    raw = AppendTable(lines.sparkSession, f"{output}/lines", TEXT_LINE)
-    typed = AppendTable(lines.sparkSession, f"{output}/readings", FEED)
+    spark = lines.sparkSession
+    # The folders exist from the start, so that their followers need not wait for a first line.
+    raw = AppendTable(spark, make_folder(spark, f"{output}/lines"), TEXT_LINE)
+    typed = AppendTable(spark, make_folder(spark, f"{output}/readings"), FEED)
 
     def step(batch: MicroBatch) -> None:
         seq = F.monotonically_increasing_id() + batch.id * _LINES_PER_BATCH
@@ -127,7 +130,7 @@ def drop_resent(spark: SparkSession, source: Source, output: str, checkpoint: st
         passed = batch.high_mark("passed")
         fresh = batch.rows if passed is None else batch.rows.where(F.col("seq") > passed)
         cleaned.write(fresh, batch.id)
-        batch.raise_mark("passed", cleaned.read_batches([batch.id]), "seq")
+        batch.raise_mark("passed", cleaned.read_batches([batch.id]).select("seq"))
 
     stream = first_arrivals(follow_readings(spark, source, *READING_COLUMNS))
     return each_batch(stream, step, checkpoint, cleaned.read, mode="update")

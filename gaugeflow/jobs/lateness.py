@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.operators.lateness import accepted_window_sums, repaired_windows
+from gaugeflow.operators import lateness
 from gaugeflow.operators.parsing import complete
 from gaugeflow.operators.watermarks import WindowPolicy, with_lateness
 from gaugeflow.operators.windows import SENSOR_WINDOW, merge_coldest
-from gaugeflow.schemas import READING, READING_COLUMNS
+from gaugeflow.schemas import READING, READING_COLUMNS, ddl_of
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 from gaugeflow.sources.files import Source, follow_readings, read_rows
 from gaugeflow.streaming.batch import MicroBatch
@@ -19,7 +20,7 @@ TOO_LATE = "lateness = 'too_late'"
 
 def classify(batch: MicroBatch, policy: WindowPolicy) -> DataFrame:
     """The batch's readings ``with_lateness``, under a watermark that continues across batches."""
-    batch.raise_mark("high_water", batch.rows, "ts")
+    batch.raise_mark("high_water", batch.rows.select("ts"))
     return with_lateness(batch.rows, policy, start=batch.high_mark("high_water"))
 
 
@@ -51,6 +52,46 @@ def coldest_per_window(
     return each_batch(stream, step, checkpoint, results.read)
 
 
+def publish_firings(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    size_s: int = 15,
+    delay_s: int = 3,
+    lateness_s: int = 60,
+) -> StreamJob:
+    """Append a window's coldest reading when it closes, and again after each late reading.
+
+    A window is kept until its allowed lateness has passed, and then forgotten.
+    """
+    policy = WindowPolicy(size_s, delay_s, lateness_s)
+    firings = AppendTable(spark, output, lateness.FIRING)
+
+    def has_reached(high_water: int | None, past_end_s: int = 0) -> Column:
+        needed = F.try_add("window_start", F.lit(size_s + past_end_s + delay_s))
+        return (needed <= high_water).eqNullSafe(True)
+
+    def step(batch: MicroBatch) -> None:
+        before, last_seq = batch.high_mark("high_water"), batch.high_mark("seq")
+        after = batch.raise_mark("high_water", batch.rows.select("ts"))
+        batch.raise_mark("seq", batch.rows.select("seq"))
+
+        accepted = lateness.accepted_rows(with_lateness(batch.rows, policy, before))
+        kept = batch.held("windows", ddl_of(accepted))
+        updates = batch.share(lateness.window_updates(accepted.unionByName(kept)))
+        batch.hold("windows", updates.where(~has_reached(after, lateness_s)))
+
+        closes_now = (has_reached(after) | batch.is_last) & ~has_reached(before)
+        is_new = F.when(F.isnull("late_seq"), closes_now).otherwise(
+            ~(F.col("late_seq") <= last_seq).eqNullSafe(True)
+        )
+        batch.write(firings, lateness.fire_windows(updates).where(is_new))
+
+    stream = follow_readings(spark, source, *READING_COLUMNS)
+    return each_batch(stream, step, checkpoint, firings.read, holds_back=True)
+
+
 def capture_too_late(
     spark: SparkSession,
     source: Source,
@@ -84,7 +125,7 @@ def store_window_sums(
     readings = complete(read_rows(spark, source, READING))
     classified = with_lateness(readings, WindowPolicy(size_s, delay_s, lateness_s))
     sums = _window_sums(spark, output)
-    sums.seed(accepted_window_sums(classified))
+    sums.seed(lateness.accepted_window_sums(classified))
     AppendTable(spark, side_output, READING).write(classified.where(TOO_LATE), 0)
     return sums.read()
 
@@ -95,7 +136,7 @@ def reconcile_window_sums(
     """Merge the readings set aside into the stored sums. Running it again changes nothing."""
     sums = _window_sums(spark, output)
     set_aside = AppendTable(spark, side_output, READING).read()
-    sums.write(repaired_windows(sums.read(), set_aside, size_s), sums.next_batch_id())
+    sums.write(lateness.repaired_windows(sums.read(), set_aside, size_s), sums.next_batch_id())
     return sums.read()
 
 

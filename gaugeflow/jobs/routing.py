@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.temperature import HIGH_LIMIT, LOW_LIMIT, route
 from gaugeflow.operators.parsing import parse_lines
+from gaugeflow.operators.partitioning import slots_at_random, slots_by_key, slots_in_turn
 from gaugeflow.operators.routing import line_branches, with_band, with_status
 from gaugeflow.schemas import FEED, MEASUREMENT_COLUMNS, SENSOR_LINE
 from gaugeflow.sinks.files import write_partitioned, write_single_file
@@ -50,6 +51,22 @@ def route_readings(
     return to_files(routed, output, checkpoint, partition_by=["route"])
 
 
+def spread_lines(
+    spark: SparkSession, source: Source, output: str, by: str, slots: int = 4, seed: int = 0
+) -> DataFrame:
+    """Write a folder per slot: of readings by ``sensor``, or of lines by ``chance`` or ``turn``."""
+    lines = read_rows(spark, source, SENSOR_LINE).select("seq", "line")
+    if by == "sensor":
+        placed = slots_by_key(parse_lines(lines), "sensor_id", slots)
+    elif by == "chance":
+        placed = slots_at_random(lines, slots, seed)
+    elif by == "turn":
+        placed = slots_in_turn(lines, slots)
+    else:
+        raise ValueError(f"lines can be spread by sensor, chance or turn, not by {by}")
+    return write_partitioned(placed, output, by="slot")
+
+
 def gather_counts(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Count the readable lines per sensor, and hand the counts over as a single file."""
     readings = parse_lines(read_rows(spark, source, SENSOR_LINE))

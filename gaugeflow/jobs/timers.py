@@ -1,4 +1,4 @@
-"""Jobs with timers. Their clock is ``arrived_at``, and their feed must come in its order.
+"""Jobs with timers. Their clock is ``arrived_at``, and their feed should come in its order.
 
 A timer fires once the clock has passed it. Those still pending are saved with the batch, and fire
 in a later one or when the input is ended.
@@ -19,24 +19,20 @@ from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER, FEED
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_readings, follow_rows
 from gaugeflow.streaming.batch import MicroBatch
-from gaugeflow.streaming.clock import stamped, with_heartbeat
+from gaugeflow.streaming.clock import Clock, stamped, with_heartbeat
 from gaugeflow.streaming.job import StreamJob, each_batch
 
 _FIRING = "sensor_id string, fired_at timestamp"
 
 
-def _fire_due(batch: MicroBatch, timers: DataFrame, fired: AppendTable) -> None:
-    due = batch.has_passed(F.col("fired_at"))
+def _fire_due(batch: MicroBatch, clock: Clock, timers: DataFrame, fired: AppendTable) -> None:
+    due = clock.has_passed(F.col("fired_at"))
     batch.write(fired, timers.where(due))
     batch.hold("pending", timers.where(~due))
 
 
 def time_readings(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    checkpoint: str,
-    after_s: float = 5,
+    spark: SparkSession, source: Source, output: str, checkpoint: str, after_s: float = 5
 ) -> StreamJob:
     """For each reading, write its id's length and set a timer for its sensor ``after_s`` ahead.
 
@@ -47,8 +43,9 @@ def time_readings(
 
     def step(batch: MicroBatch) -> None:
         batch.write(lengths, batch.rows.withColumn("id_length", utf16_length(F.col("sensor_id"))))
-        timers = arrival_timers(batch.rows, after_s).union(batch.held("pending", fired.schema))
-        _fire_due(batch, collapse_timers(timers), fired)
+        clock = Clock(batch)
+        timers = arrival_timers(clock.rows, after_s).union(batch.held("pending", fired.schema))
+        _fire_due(batch, clock, collapse_timers(timers), fired)
 
     stream = follow_readings(spark, source, "sensor_id", *CLOCK_ORDER)
     return each_batch(stream, step, checkpoint, fired.read, holds_back=True)
@@ -61,8 +58,9 @@ def alert_on_silence(
     alerts = AppendTable(spark, output, f"{_FIRING}, last_seq bigint")
 
     def step(batch: MicroBatch) -> None:
-        timers = silences(batch.rows, patience_s, pending=batch.held("pending", alerts.schema))
-        _fire_due(batch, batch.share(timers), alerts)
+        clock = Clock(batch)
+        timers = silences(clock.rows, patience_s, pending=batch.held("pending", alerts.schema))
+        _fire_due(batch, clock, batch.share(timers), alerts)
 
     stream = follow_rows(spark, source, FEED).select("sensor_id", *CLOCK_ORDER)
     return each_batch(stream, step, checkpoint, alerts.read, holds_back=True)
@@ -84,7 +82,8 @@ def alert_on_rises(
     interval = micros(interval_s)
 
     def step(batch: MicroBatch) -> None:
-        points = complete(batch.rows).selectExpr(
+        clock = Clock(batch)
+        points = complete(clock.rows).selectExpr(
             "sensor_id", "unix_micros(arrived_at) AS at", "seq", "temperature"
         )
         state = batch.state("sensors", TRACE, BY_SENSOR)
@@ -94,7 +93,7 @@ def alert_on_rises(
         traced = batch.share(trace_rises(points, interval, baseline, before))
 
         status, deadline = F.col("status"), F.timestamp_micros(F.col("at") + interval)
-        fires = (status != IDLE) & batch.has_passed(deadline)
+        fires = (status != IDLE) & clock.has_passed(deadline)
         batch.write(alerts, traced.where(fires).withColumn("fired_at", deadline))
         after = traced.where(status != FIRED)
         after = after.withColumn("status", F.when(fires, IDLE).otherwise(status))
@@ -124,9 +123,10 @@ def run_keyed_logic(
     emitted = AppendTable(spark, output, f"sensor_id string, {logic.output_schema}")
 
     def step(batch: MicroBatch) -> None:
+        clock = Clock(batch)
         saved = batch.held("sensors", logic.saved_schema)
         advanced = batch.share(
-            keyed_logic.advance(complete(batch.rows), logic, batch.clock, saved, batch.is_last)
+            keyed_logic.advance(complete(clock.rows), logic, clock.now, saved, batch.is_last)
         )
         batch.write(emitted, keyed_logic.emitted_rows(advanced))
         batch.hold("sensors", keyed_logic.saved_rows(advanced))

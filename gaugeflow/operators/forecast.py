@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.numbers import is_finite
 from gaugeflow.operators.quantiles import integer_at_share
 from gaugeflow.operators.rolling import with_history
 from gaugeflow.storage import materialize
@@ -20,7 +21,7 @@ from gaugeflow.storage import materialize
 _HISTORY = 5
 # Degrees from the recent median beyond which a value is taken for a spike.
 _SPIKE = 5
-# Differences are capped here, so that one absurd value cannot decide the fit.
+# The fit caps differences here, so that one absurd value cannot decide it.
 _CAP = 250
 
 _FEATURES = {
@@ -44,14 +45,15 @@ def forecast_features(readings: DataFrame) -> DataFrame:
             "sort_array(history)[int(size(history) / 2)] AS usual",
         )
         .selectExpr("*", f"abs(previous_temperature - usual) > {_SPIKE} AS spiked")
-        .selectExpr("*", *(f"{_capped(sql)} AS {name}" for name, sql in _FEATURES.items()))
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
         .drop("older", "usual", "spiked")
     )
 
 
 def fit_forecast(features: DataFrame) -> list[float]:
     """Ridge regression of the next change on the features. Spark sums up the normal equations."""
-    terms = [*_FEATURES, _capped("temperature - previous_temperature")]
+    target = "temperature - previous_temperature"
+    terms = [f"greatest(least({term}, {_CAP}), -{_CAP})" for term in (*_FEATURES, target)]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     sums = features.selectExpr(*(f"coalesce(sum({terms[i]} * {terms[j]}), 0)" for i, j in pairs))
     moments = np.zeros((len(terms), len(terms)))
@@ -63,9 +65,11 @@ def fit_forecast(features: DataFrame) -> list[float]:
 
 
 def predict(features: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Replace the features by ``predicted``."""
+    """Replace the features by ``predicted``, which is the previous value if it would overflow."""
     change = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights, strict=True))
-    return features.withColumn("predicted", F.col("previous_temperature") + change).drop(*_FEATURES)
+    last = F.col("previous_temperature")
+    predicted = F.when(is_finite(last + change), last + change).otherwise(last)
+    return features.withColumn("predicted", predicted).drop(*_FEATURES)
 
 
 def holdout_forecast(readings: DataFrame, training_percent: int = 80) -> DataFrame:
@@ -74,7 +78,3 @@ def holdout_forecast(readings: DataFrame, training_percent: int = 80) -> DataFra
     is_training = F.lit(False) if boundary is None else F.col("seq") <= boundary
     features = materialize(forecast_features(readings), "forecast-features")
     return predict(features.where(~is_training), fit_forecast(features.where(is_training)))
-
-
-def _capped(difference: str) -> str:
-    return f"greatest(least({difference}, {_CAP}), -{_CAP})"

@@ -38,7 +38,7 @@ def stored_start(temperatures: DataFrame) -> DataFrame:
 def jumps_with_origin(
     readings: DataFrame, threshold: float = JUMP_THRESHOLD, *, scan: Scanner
 ) -> DataFrame:
-    """``jumps`` for a scan that begins at a ``stored_start``, marking the alerts that rest on it."""
+    """``jumps`` for a scan that begins at a ``stored_start``, marking alerts that rest on it."""
     folds = {"previous_temperature": previous("temperature"), "from_store": previous("false")}
     paired = scan(readings, BY_SENSOR, ARRIVAL_ORDER, **folds)
     return paired.where(_jumped("previous_temperature", "temperature", threshold)).select(

@@ -13,25 +13,46 @@ from gaugeflow.operators.watermarks import WindowPolicy, with_high_water, with_l
 from gaugeflow.operators.windows import SENSOR_WINDOW
 from gaugeflow.plans.folds import lowest, total
 from gaugeflow.plans.scan import running
+from gaugeflow.schemas import ARRIVAL_ORDER
 from gaugeflow.storage import materialize
 
+FIRING = (
+    "sensor_id string, window_start bigint, firing bigint, late_seq bigint, ts bigint, "
+    "temperature double"
+)
+
 
 def window_firings(readings: DataFrame, policy: WindowPolicy = WindowPolicy()) -> DataFrame:
     """Every result of the coldest-reading windows.
 
     Firing 0 covers a window's on-time rows. Each late row adds a firing that includes it.
     """
-    accepted = with_lateness(readings, policy).where("lateness != 'too_late'")
-    # The watermark never falls, so all on-time rows precede the late ones and form one update.
-    updates = accepted.groupBy(
-        *SENSOR_WINDOW, F.expr("if(lateness = 'late', seq, NULL) AS late_seq")
-    ).agg(F.expr("min(struct(temperature, seq, ts)) AS coldest"))
+    updates = window_updates(accepted_rows(with_lateness(readings, policy)))
+    return fire_windows(materialize(updates, "window-updates"))
+
+
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The rows that are not too late, with ``late_seq`` set for the late ones."""
+    return classified.where("lateness != 'too_late'").selectExpr(
+        *SENSOR_WINDOW, "if(lateness = 'late', seq, NULL) AS late_seq", "temperature", "seq", "ts"
+    )
+
+
+def window_updates(accepted: DataFrame) -> DataFrame:
+    """Reduce a window's on-time rows to the coldest; each late row stays an update of its own."""
+    updates = accepted.groupBy(*SENSOR_WINDOW, "late_seq")
+    coldest = updates.agg(F.expr("min(struct(temperature, seq, ts)) AS coldest"))
+    return coldest.select(*SENSOR_WINDOW, "late_seq", "coldest.*")
+
+
+def fire_windows(updates: DataFrame) -> DataFrame:
+    """One firing per update. The watermark never falls, so the on-time update comes first."""
     fired = running(
-        materialize(updates, "window-updates").withColumn("seq", F.col("coldest.seq")),
+        updates,
         SENSOR_WINDOW,
-        ["seq"],
+        ARRIVAL_ORDER,
         firing=total("late_seq IS NOT NULL"),
-        coldest=lowest("coldest"),
+        coldest=lowest("struct(temperature, seq, ts)"),
     )
     return fired.select(*SENSOR_WINDOW, "firing", "late_seq", "coldest.ts", "coldest.temperature")
 

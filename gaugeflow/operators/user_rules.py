@@ -27,6 +27,7 @@ from gaugeflow.plans.groups import Sorted, as_list, each_group, map_sorted_to_ro
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, EVENT_ORDER
 
+_PICKLED = "accumulator binary"
 _PIECE = "sensor_id string, seq bigint, last_ts bigint, value double, first double, n bigint"
 
 
@@ -79,33 +80,46 @@ class Accumulator:
     schema: str
 
 
-def accumulate(rows: DataFrame, key: str, value: str, accumulator: Accumulator) -> DataFrame:
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], value: str, accumulator: Accumulator
+) -> DataFrame:
     """Aggregate ``value`` per key. Only one accumulator per key and task crosses the shuffle."""
+    partials = partial_accumulators(rows, keys, value, accumulator)
+    return merge_accumulators(partials, keys, accumulator, finish=True)
+
+
+def partial_accumulators(
+    rows: DataFrame, keys: Sequence[str], value: str, accumulator: Accumulator
+) -> DataFrame:
+    """What each task has added up for each key, pickled in the column ``accumulator``."""
 
-    def add_locally(parts: Iterator[Sorted]) -> Iterator[tuple]:
+    def add(parts: Iterator[Sorted]) -> Iterator[tuple]:
         for batches in each_group(parts):
-            partial = accumulator.create()
+            added = accumulator.create()
             for batch in batches:
-                partial = accumulator.add(partial, batch[value].to_numpy(zero_copy_only=False))
-            yield batch[key][0].as_py(), pickle.dumps(partial)
+                added = accumulator.add(added, batch[value].to_numpy(zero_copy_only=False))
+            yield *_last_values(batch, keys), pickle.dumps(added)
+
+    schema = _schema(rows, keys, _PICKLED)
+    return map_sorted_to_rows(rows.select(*keys, value), keys, [], add, schema, shuffle=False)
+
+
+def merge_accumulators(
+    partials: DataFrame, keys: Sequence[str], accumulator: Accumulator, finish: bool = False
+) -> DataFrame:
+    """One pickled accumulator per key, or with ``finish`` its result."""
 
     def merge(parts: Iterator[Sorted]) -> Iterator[tuple]:
         for batches in each_group(parts):
             merged = accumulator.create()
             for batch in batches:
-                partials = map(pickle.loads, batch["_partial"].to_pylist())
-                merged = reduce(accumulator.merge, partials, merged)
-            yield batch[key][0].as_py(), *accumulator.finish(merged)
-
-    partials = map_sorted_to_rows(
-        rows.select(key, value),
-        [key],
-        [],
-        add_locally,
-        _schema(rows, [key], "_partial binary"),
-        shuffle=False,
-    )
-    return map_sorted_to_rows(partials, [key], [], merge, _schema(rows, [key], accumulator.schema))
+                others = map(pickle.loads, batch["accumulator"].to_pylist())
+                merged = reduce(accumulator.merge, others, merged)
+            values = accumulator.finish(merged) if finish else [pickle.dumps(merged)]
+            yield *_last_values(batch, keys), *values
+
+    schema = _schema(partials, keys, accumulator.schema if finish else _PICKLED)
+    return map_sorted_to_rows(partials, keys, [], merge, schema)
 
 
 class Piece(NamedTuple):
@@ -137,7 +151,7 @@ def fold_temperatures(
                 if piece is None:
                     piece, values = Piece(values[0], values[0], 1), values[1:]
                 piece = Piece(reduce(step, values, piece.value), piece.first, piece.n + len(values))
-            yield *(batch[name][-1].as_py() for name in ("sensor_id", "seq", "ts")), *piece
+            yield *_last_values(batch, ["sensor_id", "seq", "ts"]), *piece
 
     def splice_slices(parts: Iterator[Sorted]) -> Iterator[tuple]:
         for batches in each_group(parts):
@@ -196,5 +210,9 @@ def apply_to_windows(
     return ordinary.unionByName(for_crowded(windowed.where(slices.is_split)))
 
 
+def _last_values(batch: pa.RecordBatch, names: Sequence[str]) -> list:
+    return [batch[name][-1].as_py() for name in names]
+
+
 def _schema(rows: DataFrame, keys: Sequence[str], values: str) -> StructType:
     return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(values)])

@@ -70,15 +70,16 @@ def frequent_words(documents: DataFrame, share: float = 0.001, error: float = 0.
     # A frequent-items sketch that tracks k items errs by less than 3 / k of its input.
     tracked = math.ceil(3 / error)
     reportable = math.ceil(1 / (share - 2 * error))
-    words = documents.select(
-        (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
-        F.explode(F.expr(r"split(replace(replace(text, '\n', ' '), '\r', ' '), ' ')")).alias("word"),
+    words = documents.selectExpr(
+        f"spark_partition_id() % {_SKETCH_MERGERS} AS merger",
+        r"explode(split(replace(replace(text, '\n', ' '), '\r', ' '), ' ')) AS word",
     ).where("word != ''")
     sketches = words.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS tokens")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(tokens) AS tokens"
+    # Combining no sketches at all is an error, and grouping by a constant never asks for that.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(tokens) tokens")
     )
     top = merged.selectExpr("tokens", f"inline(approx_top_k_estimate(sketch, {reportable}))")
     frequent = top.where(F.col("count") >= F.col("tokens") * (share - error))

@@ -16,7 +16,7 @@ class Fold:
     rows, slices and saved state. ``windowed`` folds ``{x}`` over an ordered ``{frame}``, and
     ``combined`` joins an ``{earlier}`` result to a ``{later}`` one. ``grouped``, where there is
     one, folds unsorted rows that have a ``{position}``, which Spark can do before a shuffle.
-    ``reach`` is how many rows back the result can depend on.
+    ``reach``, if set, is how many rows back the result depends on; it is given no more than those.
     """
 
     value: str
@@ -91,7 +91,7 @@ def previous(value: str) -> Fold:
 
 
 def recent(value: str, length: int) -> Fold:
-    """A list of the last ``length`` values, oldest first."""
+    """A list of the values of the last ``length`` rows, oldest first."""
     if length < 1:
         raise ValueError(f"length must be at least 1, not {length}")
 
@@ -102,5 +102,9 @@ def recent(value: str, length: int) -> Fold:
         f"if(({value}) IS NULL, array(), array({value}))",
         tail("flatten(collect_list({x}) OVER {frame})"),
         "coalesce(" + tail("concat({earlier}, {later})") + ", {later})",
+        tail(
+            "flatten(sort_array(collect_list(struct({position} AS at, {x} AS part))"
+            " FILTER (WHERE {x} IS NOT NULL)).part)"
+        ),
         reach=length,
     )

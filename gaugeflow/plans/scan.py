@@ -12,7 +12,7 @@ from dataclasses import replace
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.plans.folds import Fold
@@ -106,7 +106,7 @@ class Scan:
             # Ordering by a single column instead of a struct keeps the aggregation hash-based.
             position = f"`{order[0]}`" if len(order) == 1 else f"struct({', '.join(quoted(order))})"
             values = self._each(lambda name, fold: fold.grouped.format(x=name, position=position))
-            return entries.groupBy(*groups).agg(*map(F.expr, values))
+            return self._in_reach(entries, groups, order).groupBy(*groups).agg(*map(F.expr, values))
 
         window = _window(groups, order)
         values = self._each(lambda name, fold: replace(fold, includes_row=True).over(name, window))
@@ -114,6 +114,21 @@ class Scan:
         folded = entries.selectExpr(*quoted(groups), *values, is_last)
         return folded.where("_is_last").drop("_is_last")
 
+    def _in_reach(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+        """Leave the folds of limited reach only the last rows of each group.
+
+        Spark applies such a limit in every task, ahead of the shuffle.
+        """
+        reaches = {name: fold.reach for name, fold in self._folds.items() if fold.reach}
+        if not reaches:
+            return entries
+        age = F.row_number().over(Window.partitionBy(*groups).orderBy(*map(F.desc, order)))
+        aged = entries.select(*groups, *order, *reaches, age.alias("_age"))
+        last_rows = aged.where(f"_age <= {max(reaches.values())}")
+        if len(reaches) == len(self._folds):
+            return last_rows
+        return entries.drop(*reaches).unionByName(last_rows, allowMissingColumns=True)
+
     def _each(self, sql: Callable[[str, Fold], str]) -> list[str]:
         """One named SQL expression per fold."""
         return [f"{sql(f'`{name}`', fold)} AS `{name}`" for name, fold in self._folds.items()]

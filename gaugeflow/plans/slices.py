@@ -98,21 +98,23 @@ class Slices:
         return F.expr(f"{self.axes[0][0]} IN ({hashes})" if hashes else "false")
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number: 0 for whole keys, and consecutive numbers above 0 for the rest."""
+        """Add the slice number: 0 for whole keys, and rising numbers above 0 for the rest."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         names = [f"c{index}" for index in range(len(self.axes))]
         fields = ", ".join(f"{name}: {kind}" for name, (_, kind) in zip(names, self.axes))
         point = ", ".join(f"{sql} AS {name}" for name, (sql, _) in zip(names, self.axes))
-        listed = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
-        cuts = f"from_json('{listed}', 'array<struct<{fields}>>')"
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        # A binary search for the number of cuts that lie before the row.
-        number = F.expr(
-            f"1 + aggregate(array({steps}), 0, (_passed, _step) -> _passed + "
-            f"if(get({cuts}, _passed + _step - 1) < struct({point}), _step, 0))"
-        )
-        return rows.withColumn(SLICE, F.when(self.is_split, number).otherwise(0))
+        # A binary search, unrolled so that Spark can compile it. A row starts at node 1 of a tree
+        # of the cuts and moves from node n to 2n or 2n + 1; a whole key starts and stays at 0.
+        rows = rows.withColumn(SLICE, self.is_split.cast("int"))
+        height = len(self.cuts).bit_length()
+        for depth in range(height):
+            stride = 1 << (height - depth)
+            level = [dict(zip(names, cut)) for cut in self.cuts[stride // 2 - 1 :: stride]]
+            nodes = f"from_json('{json.dumps(level)}', 'array<struct<{fields}>>')"
+            is_after = f"get({nodes}, {SLICE} - {1 << depth}) < struct({point})"
+            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({is_after}, 1, 0)"))
+        return rows
 
 
 def _weighted_sample(points: DataFrame, stride: int, size: int) -> list[tuple]:

@@ -69,7 +69,8 @@ def window_jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_FEED_SQL = f"""
-SELECT seq, 'high warning' AS kind, sensor_id, temperature FROM {COMPLETE_SQL} WHERE temperature > 30
+SELECT seq, 'high warning' AS kind, sensor_id, temperature
+FROM {COMPLETE_SQL} WHERE temperature > 30
 UNION ALL BY NAME
 SELECT *, 'jump' AS kind FROM ({JUMP_ALERT_SQL})
 UNION ALL BY NAME

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs import ingest
@@ -60,6 +62,9 @@ CUSTOM_SOURCE_SQL = "SELECT seq, sensor_id, ts, temperature FROM readings"
 def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as a custom reader serves them, in two batches with a stop in between."""
     archive = ParquetArchive(inputs.table_path(data_dir, "readings"))
+    # A small table is cut finer, so that both batches still have a share for every core.
+    per_core = sum(file.size for file in archive.files()) // spark.sparkContext.defaultParallelism
+    archive = replace(archive, share_bytes=min(archive.share_bytes, per_core // 2 + 1))
     half = (len(archive.shares()) + 1) // 2
     folder = inputs.fresh_output(spark)
     job = ingest.copy_from_reader(

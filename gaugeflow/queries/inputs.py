@@ -144,6 +144,6 @@ TEMPERATURE_TEXT_SQL = r"""
     CASE WHEN temperature = 0 OR (abs(temperature) >= 0.001 AND abs(temperature) < 1e7)
         THEN temperature::VARCHAR
         ELSE regexp_replace(
-            [text FOR text IN [printf('%.' || digits || 'E', temperature) FOR digits IN range(1, 17)]
+            [text FOR text IN [printf('%.' || n || 'E', temperature) FOR n IN range(1, 17)]
              IF TRY_CAST(text AS DOUBLE) = temperature][1],
             'E\+?(-?)0*', 'E\1') END"""

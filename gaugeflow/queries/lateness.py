@@ -68,13 +68,11 @@ def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WATERMARK_DELAY_TUNING_SQL = f"""
-SELECT delay_s, lateness_s, count(*) FILTER (overdue IS NULL OR overdue < 0) AS n_on_time,
-    count(*) FILTER (overdue >= 0 AND overdue < lateness_s) AS n_late,
-    count(*) FILTER (overdue >= lateness_s) AS n_too_late
-FROM (
-    SELECT delay_s, unnest([0, 60, 300]) AS lateness_s,
-        high_water - delay_s - window_start - 15 AS overdue
-    FROM (SELECT *, unnest([0, 2, 3, 10, 30]) AS delay_s FROM {CLASSIFIED_SQL}))
+SELECT delay_s, lateness_s, count(seq) FILTER (overdue IS NULL OR overdue < delay_s) AS n_on_time,
+    count(seq) FILTER (overdue >= delay_s AND overdue < delay_s + lateness_s) AS n_late,
+    count(seq) FILTER (overdue >= delay_s + lateness_s) AS n_too_late
+FROM (SELECT *, unnest([0, 60, 300]) AS lateness_s FROM unnest([0, 2, 3, 10, 30]) delays(delay_s))
+LEFT JOIN (SELECT seq, high_water - window_start - 15 AS overdue FROM {CLASSIFIED_SQL}) ON true
 GROUP BY delay_s, lateness_s
 """
 
@@ -101,6 +99,14 @@ def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.window_firings(inputs.complete_readings(spark, data_dir))
 
 
+ALLOWED_LATENESS_STREAM_SQL = ALLOWED_LATENESS_SQL
+
+
+def allowed_lateness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same firings as a live job emits them, forgetting each window after its lateness."""
+    return inputs.replay_readings(spark, data_dir).run(jobs.publish_firings)
+
+
 EVENT_WINDOW_MIN_BY_SQL = f"""
 SELECT sensor_id, window_start, seq, ts, temperature
 FROM {CLASSIFIED_SQL} WHERE lateness <> 'too_late'

@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.jobs.routing import gather_counts
-from gaugeflow.operators.partitioning import slots_at_random, slots_by_key, slots_in_turn
+from gaugeflow.jobs.routing import gather_counts, spread_lines
 from gaugeflow.queries import inputs
 from gaugeflow.queries.inputs import PARSED_SQL
-from gaugeflow.sinks.files import write_partitioned
 
-_SLOTS = 4
+
+def _spread(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    source = inputs.table_path(data_dir, "sensor_lines")
+    return spread_lines(spark, source, inputs.fresh_output(spark), by, slots=4)
 
 
 def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed lines in four outputs, with all of a sensor's readings in the same one."""
-    placed = slots_by_key(inputs.parsed_lines(spark, data_dir), "sensor_id", _SLOTS)
-    return write_partitioned(placed, inputs.fresh_output(spark), by="slot")
+    return _spread(spark, data_dir, by="sensor")
 
 
 def partition_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines scattered at random over four outputs."""
-    placed = slots_at_random(inputs.sensor_lines(spark, data_dir), _SLOTS, seed=0)
-    return write_partitioned(placed, inputs.fresh_output(spark), by="slot")
+    return _spread(spark, data_dir, by="chance")
 
 
 def partition_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines dealt evenly to four outputs."""
-    placed = slots_in_turn(inputs.sensor_lines(spark, data_dir), _SLOTS)
-    return write_partitioned(placed, inputs.fresh_output(spark), by="slot")
+    return _spread(spark, data_dir, by="turn")
 
 
 PARTITION_GLOBAL_SQL = f"SELECT sensor_id, count(*) AS n FROM {PARSED_SQL} GROUP BY sensor_id"

@@ -91,7 +91,8 @@ def keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNT_WINDOW_AVG_SQL = f"""
-SELECT seq, sensor_id, (count(*) OVER last_ten)::INT AS n, avg(temperature) OVER last_ten AS avg_temp
+SELECT seq, sensor_id, (count(*) OVER last_ten)::INT AS n,
+    avg(temperature) OVER last_ten AS avg_temp
 FROM {COMPLETE_SQL}
 WINDOW last_ten AS (PARTITION BY sensor_id ORDER BY seq ROWS 9 PRECEDING)
 QUALIFY row_number() OVER {BY_ARRIVAL_SQL} % 2 = 0

@@ -44,7 +44,8 @@ def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
         "offsets": inputs.table_path(data_dir, "topic_offsets"),
     }
     # A shard's latest position is the end of its stored history, not of the first delivery.
-    topics.join_group(spark, inputs.table_path(data_dir, "sensor_messages"), replay.output, **member)
+    history = inputs.table_path(data_dir, "sensor_messages")
+    topics.join_group(spark, history, replay.output, **member)
     return replay.run(topics.consume_topic, **member)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.temperature import is_above
 from gaugeflow.functions.text import utf16_length
+from gaugeflow.jobs.windows import accumulate_windows
 from gaugeflow.operators import rules, user_rules
 from gaugeflow.operators.words import word_records
 from gaugeflow.queries import inputs
@@ -21,7 +22,8 @@ from gaugeflow.queries.words import TOKENS_SQL
 _log = logging.getLogger(__name__)
 
 UDF_SCALAR_SQL = r"""
-SELECT seq, length(regexp_replace(sensor_id, '[\x{10000}-\x{10FFFF}]', '..', 'g'))::INT AS id_length,
+SELECT seq,
+    length(regexp_replace(sensor_id, '[\x{10000}-\x{10FFFF}]', '..', 'g'))::INT AS id_length,
     temperature > 30 AND NOT isnan(temperature) AS is_high,
     TRY_CAST(ts::HUGEINT * 1000 AS BIGINT) AS event_ms
 FROM readings
@@ -93,7 +95,19 @@ FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 def udaf_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's row count and mean finite temperature."""
     readings = inputs.table(spark, data_dir, "readings").where("sensor_id IS NOT NULL")
-    return user_rules.accumulate(readings, "sensor_id", "temperature", rules.count_and_mean())
+    return user_rules.accumulate(readings, ["sensor_id"], "temperature", rules.count_and_mean())
+
+
+UDAF_WINDOW_STREAM_SQL = f"""
+SELECT sensor_id, window_start, count(*) AS n, count(*) AS n_values, avg(temperature) AS avg_temp
+FROM {COMPLETE_SQL} GROUP BY sensor_id, window_start
+"""
+
+
+def udaf_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of each sensor's 15-second windows, by an accumulator on the stream."""
+    replay = inputs.replay_readings(spark, data_dir)
+    return replay.run(accumulate_windows, accumulator=rules.count_and_mean())
 
 
 UDF_WINDOW_APPLY_SQL = f"""

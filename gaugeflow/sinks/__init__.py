@@ -1,4 +1,4 @@
-"""Destinations for micro-batches. Spark may deliver a batch twice, and each sink allows for that."""
+"""Destinations for micro-batches. After a failure, Spark delivers a batch a second time."""
 
 from __future__ import annotations
 

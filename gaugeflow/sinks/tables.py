@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,13 @@ _MERGE_FANOUT = 16
 
 @dataclass(frozen=True)
 class AppendTable(Sink):
-    """A table that only gains rows, optionally with a subfolder per value of ``partition_by``."""
+    """A table that only gains rows. It can also be read as ordinary partitioned Parquet."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The declared column names."""
         return StructType.fromDDL(self.schema).names
@@ -42,19 +42,28 @@ class AppendTable(Sink):
         """Where one batch is stored."""
         return f"{self.path}/{_BATCH}={batch_id}"
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return storage.exists(self.spark, self.folder(batch_id))
+
     def batch_ids(self) -> list[int]:
         """The complete batches, oldest first."""
         names = (name.partition("=") for name in storage.child_names(self.spark, self.path))
         return sorted(int(number) for prefix, _, number in names if prefix == _BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if storage.exists(self.spark, self.folder(batch_id)):
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        signature = f"_written-by-{query_id or 'batch-job'}"
+        if not self.has(batch_id):
+            staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+            rows.select(*self.columns).write.parquet(staged)
+            storage.touch(self.spark, f"{staged}/{signature}")
+            storage.publish(self.spark, staged, self.folder(batch_id))
+        elif storage.exists(self.spark, f"{self.folder(batch_id)}/{signature}"):
             # A stateful query only saves its state while its batch is being computed.
             rows.write.format("noop").mode("append").save()
-            return
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        rows.select(*self.columns).write.parquet(staged, partitionBy=list(self.partition_by))
-        storage.publish(self.spark, staged, self.folder(batch_id))
+        else:
+            raise FileExistsError(f"{self.path} was written by a job with another checkpoint")
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batch_ids()).drop(_BATCH)
@@ -83,7 +92,7 @@ class UpsertTable(Sink):
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
 
-    @property
+    @cached_property
     def _batches(self) -> AppendTable:
         return AppendTable(self.spark, self.path, self.schema)
 
@@ -121,6 +130,10 @@ class UpsertTable(Sink):
             rows = rows.join(wanted, same, "left_semi")
         return self._reduce(rows) if len(current) > 1 else rows.drop(_BATCH)
 
+    def parts(self) -> DataFrame:
+        """The rows that ``merge`` has yet to reduce, for a reader that aggregates them anyway."""
+        return self._batches.read_batches(self._current(None)).drop(_BATCH)
+
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay needs any more, for a retention job."""
         older = self._batches.batch_ids()[:-1]
@@ -129,11 +142,12 @@ class UpsertTable(Sink):
 
     def _current(self, before: int | None) -> list[int]:
         """The fewest batches that hold everything written ahead of batch ``before``."""
-        current = []
-        for batch_id in reversed(self._batches.batch_ids()):
-            if before is None or batch_id < before:
+        current, batch_id = [], (self.next_batch_id() if before is None else before) - 1
+        while batch_id >= _SEED_ID:
+            if self._batches.has(batch_id):
                 current.append(batch_id)
-                before = _first_covered(batch_id)
+                batch_id = _first_covered(batch_id)
+            batch_id -= 1
         return current
 
     def _reduce(self, rows: DataFrame) -> DataFrame:

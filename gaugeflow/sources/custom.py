@@ -88,25 +88,25 @@ class _ShareStream(DataSourceStreamReader):
 
 @dataclass(frozen=True)
 class ParquetArchive:
-    """A ``Reader`` of stored Parquet files, in order of name. A share is a range of a file's rows."""
+    """A ``Reader`` of Parquet files in order of name. A share is a range of a file's rows."""
 
     path: str
     share_bytes: int = 128 << 20
-    min_shares_per_file: int = 4
+
+    def files(self) -> list[arrow_fs.FileInfo]:
+        """The data files at or below the path."""
+        system, root = open_in_task(self.path)
+        if (single := system.get_file_info(root)).is_file:
+            return [single]
+        found = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        visible = (file for file in found if file.is_file and not _is_hidden(file.path, root))
+        return sorted(visible, key=lambda file: file.path)
 
     def shares(self) -> list[tuple[str, int, int]]:
-        files, root = open_in_task(self.path)
-        found = [files.get_file_info(root)]
-        if not found[0].is_file:
-            found = [
-                info
-                for info in files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-                if info.is_file and not _is_hidden(info.path, root)
-            ]
         shares = []
-        for info in sorted(found, key=lambda info: info.path):
-            parts = max(self.min_shares_per_file, math.ceil(info.size / self.share_bytes))
-            shares += [(info.path, part, parts) for part in range(parts)]
+        for file in self.files():
+            parts = math.ceil(file.size / self.share_bytes)
+            shares += [(file.path, part, parts) for part in range(parts)]
         return shares
 
     def read(self, share: tuple[str, int, int], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

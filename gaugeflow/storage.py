@@ -13,7 +13,7 @@ from gaugeflow.session import is_local
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,6 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its public name, so that readers see all of it or none."""
     files, location = _locate(spark, staged)

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow import storage
 from gaugeflow.plans.folds import Fold
 from gaugeflow.plans.scan import Scan, Scanner
 from gaugeflow.plans.slices import SLICE
@@ -22,6 +21,9 @@ from gaugeflow.schemas import ddl_of
 from gaugeflow.session import for_thread
 from gaugeflow.sinks import Sink
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
+from gaugeflow.sources.literal import from_rows
+
+_MARK = "mark bigint"
 
 
 class MicroBatch:
@@ -30,7 +32,7 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, batch_id: int, checkpoint: str, is_last: bool = False):
         self.rows, self.id, self.is_last = rows, batch_id, is_last
         self.spark = rows.sparkSession
-        self._folder = f"{checkpoint}/carried"
+        self._checkpoint = checkpoint
         self._writes: list[tuple[Sink, DataFrame]] = []
         self._shared: list[DataFrame] = []
 
@@ -42,7 +44,7 @@ class MicroBatch:
             if failure is None and self._writes:
                 self._write_all()
         finally:
-            for rows in self._shared:
+            for rows in reversed(self._shared):
                 rows.unpersist()
 
     def write(self, sink: Sink, rows: DataFrame) -> None:
@@ -56,16 +58,27 @@ class MicroBatch:
 
     def held(self, name: str, schema: str) -> DataFrame:
         """The rows that the previous batch passed to ``hold``."""
-        table = AppendTable(self.spark, f"{self._folder}/{name}", schema)
-        return table.read_batches([self.id - 1] if self.id else []).drop("batch")
+        table = self._held_table(name, schema)
+        return table.read_batches([self.id - 1] if self.id else []).select(*table.columns)
 
     def hold(self, name: str, rows: DataFrame) -> None:
         """Keep rows for the next batch only. A step that calls this must do so in every batch."""
-        self.write(AppendTable(self.spark, f"{self._folder}/{name}", ddl_of(rows)), rows)
+        if not self.is_last:
+            self.write(self._held_table(name, ddl_of(rows)), rows)
+
+    def high_mark(self, name: str) -> int | None:
+        """The greatest value that earlier batches have passed to ``raise_mark``."""
+        return self.held(name, _MARK).first()[0] if self.id else None
+
+    def raise_mark(self, name: str, values: DataFrame) -> int | None:
+        """Keep and return the greatest value so far of one integer column. Call it every batch."""
+        mark = self.held(name, _MARK).union(values).selectExpr("max(mark)").first()[0]
+        self.hold(name, from_rows(self.spark, [(mark,)], _MARK))
+        return mark
 
     def state(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         """A table for per-key values that last for the life of the job."""
-        return UpsertTable(self.spark, f"{self._folder}/{name}", schema, keys)
+        return UpsertTable(self.spark, f"{self._checkpoint}/keyed/{name}", schema, keys)
 
     def scan(self, name: str, initial: Callable[[], DataFrame] | None = None) -> Scanner:
         """A ``running`` that continues across batches, from ``initial()`` in the first one."""
@@ -84,25 +97,8 @@ class MicroBatch:
 
         return scanner
 
-    def high_mark(self, name: str) -> int | None:
-        """The greatest value that earlier batches have passed to ``raise_mark``."""
-        return self.held(name, "mark bigint").first()[0] if self.id else None
-
-    def raise_mark(self, name: str, rows: DataFrame, column: str) -> None:
-        """Keep the greatest value of an integer column so far. Call it in every batch."""
-        marks = self.held(name, "mark bigint").union(rows.select(column))
-        self.hold(name, marks.selectExpr("max(mark) AS mark"))
-
-    @cached_property
-    def clock(self) -> int | None:
-        """The batch's latest ``arrived_at`` in epoch microseconds; None if it has no rows."""
-        return self.rows.selectExpr("max(unix_micros(arrived_at))").first()[0]
-
-    def has_passed(self, moment: Column) -> Column:
-        """Whether no later row can have arrived by ``moment``, on a feed in clock order."""
-        if self.is_last or self.clock is None:
-            return F.lit(self.is_last)
-        return F.unix_micros(moment) < self.clock
+    def _held_table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self._checkpoint}/held/{name}", schema)
 
     def _write_all(self) -> None:
         with ThreadPoolExecutor(len(self._writes)) as pool:
@@ -112,3 +108,14 @@ class MicroBatch:
             ]
         for write in pending:
             write.result()
+
+
+def obsolete_state(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The folders of carried state that a job will not read again, for a retention job to drop."""
+    folders = []
+    for name in storage.child_names(spark, f"{checkpoint}/held"):
+        held = AppendTable(spark, f"{checkpoint}/held/{name}", schema="")
+        folders += map(held.folder, held.batch_ids()[:-2])
+    for name in storage.child_names(spark, f"{checkpoint}/keyed"):
+        folders += UpsertTable(spark, f"{checkpoint}/keyed/{name}", schema="", keys=()).superseded()
+    return folders

@@ -1,10 +1,35 @@
-"""Running jobs on the machine's own clock instead of a recorded one."""
+"""The clock of a job with timers: the recorded ``arrived_at``, or the machine's own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.streaming.batch import MicroBatch
+
+
+class Clock:
+    """How far ``arrived_at`` has got by the end of a batch. Make one in every batch of a job.
+
+    ``now`` is in epoch microseconds, and None until the first row. The clock never goes back: in
+    ``rows``, one that is stamped before the previous batch ended counts as arriving at that end.
+    So no row is lost, and none can reopen a window or precede a timer that has fired.
+    """
+
+    def __init__(self, batch: MicroBatch) -> None:
+        before = batch.high_mark("clock")
+        floor = F.timestamp_micros(F.lit(before).cast("bigint"))
+        self.rows = batch.rows.withColumn("arrived_at", F.greatest("arrived_at", floor))
+        self._is_last = batch.is_last
+        moments = batch.rows.selectExpr("unix_micros(arrived_at)")
+        self.now = before if batch.is_last else batch.raise_mark("clock", moments)
+
+    def has_passed(self, moment: Column) -> Column:
+        """Whether no later row can arrive by ``moment``. The end of input passes all moments."""
+        if self._is_last or self.now is None:
+            return F.lit(self._is_last)
+        return F.unix_micros(moment) < self.now
+
 
 def stamped(stream: DataFrame, column: str = "arrived_at") -> DataFrame:
     """Set a column to the time of each row's micro-batch. A replayed batch keeps its time."""

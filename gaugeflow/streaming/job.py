@@ -15,12 +15,14 @@ from gaugeflow.sinks import Sink
 from gaugeflow.sources.literal import no_rows
 from gaugeflow.streaming.batch import MicroBatch
 
-# Aggregation state goes to disk rather than the heap, and a commit uploads only its changes.
+# Aggregation state goes to disk rather than the heap, a commit uploads only its changes, and no
+# write pays for a lookup just to keep a count of keys.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,9 +56,12 @@ class StreamJob:
 
     def end_input(self) -> None:
         """Tell a stopped job that nothing more will come. It cannot be started again."""
+        begun = f"offsets/{next_batch_id(self.spark, self.checkpoint)}"
+        if storage.exists(self.spark, f"{_query_folder(self.checkpoint)}/{begun}"):
+            raise RuntimeError("the job stopped in the middle of a batch; let it catch up first")
         if self.flush:
             self.flush()
-        storage.make_folder(self.spark, self._ended)
+        storage.touch(self.spark, self._ended)
 
     @property
     def _ended(self) -> str:
@@ -70,9 +75,10 @@ class StreamJob:
             # State partitions are never coalesced, and one machine has no use for 200 of them.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
         with defaults_applied(self.spark, defaults):
+            triggered = (writer.trigger(**trigger) for writer in self.writers)
             return [
-                writer.trigger(**trigger).start(checkpointLocation=_query_folder(self.checkpoint, n))
-                for n, writer in enumerate(self.writers)
+                writer.start(checkpointLocation=_query_folder(self.checkpoint, number))
+                for number, writer in enumerate(triggered)
             ]
 
 

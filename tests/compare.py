@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over a data folder, with a view for each of its tables."""
     with duckdb.connect() as database:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
