@@ -85,6 +85,7 @@ JOBS = (
     delivery.index_readings,
     delivery.keep_latest_entries,
     monitor.monitor_sensors,
+    recovery.log_progress,
     recovery.restart_drill,
     reports.report,
 )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import is_finite
+from gaugeflow.operators.routing import merge_feeds
 from gaugeflow.plans.folds import previous
 from gaugeflow.plans.scan import Scanner, running
 from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, EVENT_ORDER
@@ -47,15 +48,16 @@ def jumps_with_origin(
 
 
 def jumps_in_either_order(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
-    """Judge jumps by arrival and by event time, to show what disorder hid or made up."""
+    """Find jumps by arrival and by event time, to show what disorder hid or made up."""
     rows = readings.select("seq", "sensor_id", "ts", "temperature")
-    paired = running(rows, BY_SENSOR, ARRIVAL_ORDER, arrived_before=previous("temperature"))
-    paired = running(paired, BY_SENSOR, EVENT_ORDER, measured_before=previous("temperature"))
-    return paired.select(
-        *rows.columns,
-        _jumped("arrived_before", "temperature", threshold).alias("by_arrival"),
-        _jumped("measured_before", "temperature", threshold).alias("by_event_time"),
-    ).where("by_arrival OR by_event_time")
+    orders = {"by_arrival": ARRIVAL_ORDER, "by_event_time": EVENT_ORDER}
+    jumped = _jumped("earlier", "temperature", threshold)
+    found = {
+        flag: running(rows, BY_SENSOR, order, earlier=previous("temperature")).where(jumped)
+        for flag, order in orders.items()
+    }
+    flags = (F.bool_or(F.col("flag") == flag).alias(flag) for flag in orders)
+    return merge_feeds(found, tag="flag").groupBy(*rows.columns).agg(*flags)
 
 
 def window_jumps(

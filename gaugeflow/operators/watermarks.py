@@ -119,13 +119,12 @@ def event_time_table(readings: DataFrame, delay_s: int = 2) -> DataFrame:
     """Readings with ``event_time`` and ``watermark`` as timestamps.
 
     A ``ts`` outside the years 1970 to 9999, such as one in milliseconds, is left out: it would
-    push the watermark beyond every sound reading.
+    push the watermark beyond every sound reading. A stream gets Spark's own watermark in place of
+    the column, ready for its window aggregations.
     """
     sound = readings.where(F.col("ts").between(0, _LAST_SECOND))
-    return with_high_water(sound).selectExpr(
-        "seq",
-        "sensor_id",
-        "timestamp_seconds(ts) AS event_time",
-        "temperature",
-        f"timestamp_seconds(high_water - {delay_s:d}) AS watermark",
-    )
+    columns = "seq", "sensor_id", "timestamp_seconds(ts) AS event_time", "temperature"
+    if readings.isStreaming:
+        return sound.selectExpr(*columns).withWatermark("event_time", f"{delay_s} seconds")
+    watermark = f"timestamp_seconds(high_water - {delay_s:d}) AS watermark"
+    return with_high_water(sound).selectExpr(*columns, watermark)

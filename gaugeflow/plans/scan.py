@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -40,52 +39,70 @@ def running(
 
 
 class Scan:
-    """One ordered pass. It can continue from a ``start``: the ``per_key`` of an earlier pass."""
+    """One ordered pass. It can continue from a ``start``: the ``per_key`` of an earlier pass.
+
+    ``share`` is offered the summaries, for a caller that wants to cache them between results.
+    """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        folds: Mapping[str, Fold],
+        share: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
     ) -> None:
         self._keys, self._order, self._folds = list(keys), list(order), dict(folds)
         self._slice_key = [*keys, SLICE]
         self._columns = quoted([name for name in rows.columns if name not in folds])
         self._slices = Slices.plan(rows, keys, order)
-        values = [f"{fold.value} AS `{name}`" for name, fold in folds.items()]
+        values = self._each(lambda _, fold: fold.value)
         self._entries = self._slices.label(rows.selectExpr(*self._columns, *values))
+        self._summaries = None
+        if all(fold.grouped for fold in folds.values()):
+            self._summaries = share(self._aggregate(self._in_reach(), self._slice_key, self._order))
 
-    @cached_property
-    def summaries(self) -> DataFrame:
-        """The folds over each whole slice of each key."""
-        return self._reduce(self._entries, self._slice_key, self._order)
+    def keys(self) -> DataFrame:
+        """The keys in the input, possibly repeated."""
+        return (self._entries if self._summaries is None else self._summaries).select(*self._keys)
 
     def per_key(self, start: DataFrame | None = None) -> DataFrame:
         """For each key, the folds over its start and all its rows."""
-        return self._reduce(self._stretches(start), self._keys, [SLICE])
+        reduce = self._fold_sorted if self._summaries is None else self._aggregate
+        return reduce(self._stretches(start), self._keys, [SLICE])
 
     def per_row(self, start: DataFrame | None = None) -> DataFrame:
         """The input rows with their running values."""
         window = _window(self._slice_key, self._order)
         values = self._each(lambda name, fold: fold.over(name, window))
+        rows = self._headed(start).selectExpr(*self._columns, SLICE, *values)
+        if start is not None:
+            rows = rows.where(F.col(self._order[0]).isNotNull())
+        if not self._slices.cuts:
+            return rows.drop(SLICE)
+
+        same_slice = " AND ".join(f"{key} <=> _before.{key}" for key in quoted(self._slice_key))
+        combined = self._each(
+            lambda name, fold: fold.combined.format(earlier=f"_before.{name}", later=name)
+        )
+        # One row per slice of a cut key, and Slices.plan caps the number of cuts.
+        carried = F.broadcast(self._carried(start).selectExpr("struct(*) AS _before"))
+        return rows.join(carried, F.expr(same_slice), "left").selectExpr(*self._columns, *combined)
+
+    def _headed(self, start: DataFrame | None) -> DataFrame:
+        """The entries and start rows. Those have no position, so they sort first without a join."""
         if start is None:
-            rows = self._entries.selectExpr(*self._columns, SLICE, *values)
-        else:
-            # A start row has no position, so it sorts ahead of its key's rows. No join is needed.
-            packed = f"struct({', '.join(quoted(self._folds))}) AS _start"
-            heads = start.selectExpr(*quoted(self._keys), f"0 AS {SLICE}", packed)
-            before = f"first(_start) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _before"
-            rows = self._entries.unionByName(heads, allowMissingColumns=True)
-            rows = rows.selectExpr(*self._columns, SLICE, *values, "_start", before)
-            rows = self._combine(rows.where("_start IS NULL"))
-        if self._slices.cuts:
-            same_slice = " AND ".join(f"{key} <=> _before.{key}" for key in quoted(self._slice_key))
-            # One row per slice of a cut key, and Slices.plan caps the number of cuts.
-            carried = F.broadcast(self._carried(start).selectExpr("struct(*) AS _before"))
-            rows = self._combine(rows.join(carried, F.expr(same_slice), "left"))
-        return rows.drop(SLICE)
+            return self._entries
+        heads = start.withColumn(SLICE, F.lit(0))
+        return self._entries.unionByName(heads, allowMissingColumns=True)
 
     def _stretches(self, start: DataFrame | None) -> DataFrame:
+        """The folds over consecutive stretches of each key, numbered like slices."""
+        if self._summaries is None:
+            return self._fold_sorted(self._headed(start), self._slice_key, self._order)
         if start is None:
-            return self.summaries
-        return self.summaries.unionByName(start.selectExpr("*", f"-1 AS {SLICE}"))
+            return self._summaries
+        return self._summaries.unionByName(start.withColumn(SLICE, F.lit(-1)))
 
     def _carried(self, start: DataFrame | None) -> DataFrame:
         """For each slice of a cut key, the folds over all that came before it."""
@@ -94,40 +111,36 @@ class Scan:
         cut = self._stretches(start).where(self._slices.is_split)
         return cut.selectExpr(*quoted(self._slice_key), *values)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        values = self._each(
-            lambda name, fold: fold.combined.format(earlier=f"_before.{name}", later=name)
-        )
-        return rows.selectExpr(*self._columns, SLICE, *values)
-
-    def _reduce(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
-        """One entry per group, by partial aggregation if every fold allows it."""
-        if all(fold.grouped for fold in self._folds.values()):
-            # Ordering by a single column instead of a struct keeps the aggregation hash-based.
-            position = f"`{order[0]}`" if len(order) == 1 else f"struct({', '.join(quoted(order))})"
-            values = self._each(lambda name, fold: fold.grouped.format(x=name, position=position))
-            return self._in_reach(entries, groups, order).groupBy(*groups).agg(*map(F.expr, values))
+    def _aggregate(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+        """One entry per group, aggregated in part before the shuffle."""
+        # Ordering by a single column instead of a struct keeps the aggregation hash-based.
+        position = f"`{order[0]}`" if len(order) == 1 else f"struct({', '.join(quoted(order))})"
+        values = self._each(lambda name, fold: fold.grouped.format(x=name, position=position))
+        return entries.groupBy(*groups).agg(*map(F.expr, values))
 
+    def _fold_sorted(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+        """One entry per group, folded in the very order in which ``per_row`` folds."""
         window = _window(groups, order)
         values = self._each(lambda name, fold: replace(fold, includes_row=True).over(name, window))
         is_last = f"lead(false, 1, true) OVER ({window}) AS _is_last"
         folded = entries.selectExpr(*quoted(groups), *values, is_last)
         return folded.where("_is_last").drop("_is_last")
 
-    def _in_reach(self, entries: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
-        """Leave the folds of limited reach only the last rows of each group.
+    def _in_reach(self) -> DataFrame:
+        """The entries, with values for folds of limited reach only in each slice's last rows.
 
         Spark applies such a limit in every task, ahead of the shuffle.
         """
         reaches = {name: fold.reach for name, fold in self._folds.items() if fold.reach}
         if not reaches:
-            return entries
-        age = F.row_number().over(Window.partitionBy(*groups).orderBy(*map(F.desc, order)))
-        aged = entries.select(*groups, *order, *reaches, age.alias("_age"))
-        last_rows = aged.where(f"_age <= {max(reaches.values())}")
+            return self._entries
+        backwards = Window.partitionBy(*self._slice_key).orderBy(*map(F.desc, self._order))
+        last_rows = self._entries.select(
+            *self._slice_key, *self._order, *reaches, F.row_number().over(backwards).alias("_age")
+        ).where(f"_age <= {max(reaches.values())}")
         if len(reaches) == len(self._folds):
             return last_rows
-        return entries.drop(*reaches).unionByName(last_rows, allowMissingColumns=True)
+        return self._entries.drop(*reaches).unionByName(last_rows, allowMissingColumns=True)
 
     def _each(self, sql: Callable[[str, Fold], str]) -> list[str]:
         """One named SQL expression per fold."""

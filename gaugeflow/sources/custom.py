@@ -36,8 +36,8 @@ def follow_reader(
     """Stream a reader's shares, one task each. The position is the number of shares read.
 
     Spark does not tell a restarted Python source where it stopped before asking for its next
-    position. So that this never lies behind, the source notes the furthest position that it has
-    offered in the folder ``bookmarks``, which belongs next to the query's checkpoint.
+    position. So that this never lies behind, the source notes each position that it offers as an
+    empty file in the folder ``bookmarks``, which belongs next to the query's checkpoint.
     """
     make_folder(spark, bookmarks)
     name = f"gaugeflow_{uuid.uuid4().hex}"
@@ -66,17 +66,13 @@ class _ShareStream(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         files, folder = open_in_task(self.bookmarks)
-        bookmark, offered = f"{folder}/offered", 0
-        if files.get_file_info(bookmark).is_file:
-            with files.open_input_stream(bookmark) as note:
-                offered = int(note.read())
+        notes = files.get_file_info(arrow_fs.FileSelector(folder))
+        offered = max((int(note.base_name) for note in notes), default=0)
         position = min(offered + self.shares_per_batch, len(self.reader.shares()))
         if position < offered:
             raise ValueError(f"the reader had {offered} shares and now has {position}")
         if position > offered:
-            with files.open_output_stream(f"{bookmark}.new") as note:
-                note.write(str(position).encode())
-            files.move(f"{bookmark}.new", bookmark)
+            files.open_output_stream(f"{folder}/{position}").close()
         return {"shares": position}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow import storage
 from gaugeflow.plans.folds import Fold
 from gaugeflow.plans.scan import Scan, Scanner
-from gaugeflow.plans.slices import SLICE
 from gaugeflow.schemas import ddl_of
 from gaugeflow.session import for_thread
 from gaugeflow.sinks import Sink
@@ -84,14 +83,13 @@ class MicroBatch:
         """A ``running`` that continues across batches, from ``initial()`` in the first one."""
 
         def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold):
-            scan = Scan(rows, keys, order, folds)
-            summaries = self.share(scan.summaries)
-            state = self.state(name, ddl_of(summaries.drop(SLICE)), keys)
+            scan = Scan(rows, keys, order, folds, self.share)
+            state = self.state(name, ddl_of(scan.per_key()), keys)
             if initial is not None and self.id == 0:
                 state.seed(initial())
             start = None
             if initial is not None or self.id > 0:
-                start = state.read(before=self.id, matching=summaries.select(*keys))
+                start = state.read(before=self.id, matching=scan.keys())
             self.write(state, scan.per_key(start))
             return scan.per_row(start)
 

@@ -6,6 +6,7 @@ import random
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.jobs.lateness import (
     coldest_per_window,
@@ -14,12 +15,20 @@ from gaugeflow.jobs.lateness import (
     store_window_sums,
 )
 from gaugeflow.operators.lateness import lateness_by_setting, window_firings
-from gaugeflow.operators.watermarks import WindowPolicy, with_high_water, with_lateness
+from gaugeflow.operators.watermarks import (
+    WindowPolicy,
+    event_time_table,
+    with_high_water,
+    with_lateness,
+)
+from gaugeflow.schemas import FEED
 from gaugeflow.session import MAX_WATERMARK_STEPS
+from gaugeflow.sources.files import follow_rows
 from gaugeflow.sources.literal import from_rows
+from gaugeflow.streaming.job import to_files
 from gaugeflow.streaming.replay import Replay
 from tests.compare import assert_same_rows, rows_of
-from tests.feeds import plan_of, readings
+from tests.feeds import deliver, locations, plan_of, readings
 
 # The window [0, 15) closes when a reading at 18 has arrived, and is final after one at 78.
 TRACE = [
@@ -91,6 +100,15 @@ def test_reconciling_twice_changes_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{sums}/batch=1").isEmpty()
 
 
+def test_a_streamed_event_time_table_closes_windows_by_its_watermark(spark, tmp_path):
+    inbox, output, checkpoint = locations(tmp_path)
+    deliver(readings(spark, [("a", 1, 1.0), ("a", 31, 1.0), ("a", 16, 1.0), ("a", -1, 1.0)]), inbox)
+    timed = event_time_table(follow_rows(spark, inbox, FEED), delay_s=2)
+    job = to_files(timed.groupBy(F.window("event_time", "15 seconds")).count(), output, checkpoint)
+    job.catch_up()
+    assert_same_rows(job.result().select("window.start", "count"), [(0, 1)])
+
+
 def test_every_setting_is_reported_for_an_empty_feed(spark):
     report = lateness_by_setting(readings(spark, []), delays_s=[0, 3], allowances_s=[60])
     assert_same_rows(report, [(0, 60, 0, 0, 0), (3, 60, 0, 0, 0)])

@@ -12,7 +12,7 @@ from gaugeflow import storage
 from gaugeflow.jobs.alerts import alert_on_jumps_warm, merge_alerts
 from gaugeflow.jobs.windows import count_windows
 from gaugeflow.operators.rolling import apply_changelog
-from gaugeflow.queries import alerts, ingest, rolling, timers, topics, windows, words
+from gaugeflow.queries import alerts, delivery, ingest, rolling, timers, topics, windows, words
 from gaugeflow.schemas import SENSOR_TEMPERATURE
 from gaugeflow.session import REPLAY_DELIVERIES
 from gaugeflow.sinks import tables
@@ -76,6 +76,13 @@ def test_a_changelog_written_through_crashes_leaves_one_row_per_sensor(spark, da
     assert_same_rows(standing, changelog.select("sensor_id").distinct())
 
 
+@pytest.mark.parametrize("drill", [delivery.restart_recovery, delivery.custom_sink])
+def test_a_drill_really_fails_once(spark, tmp_path, caplog, drill):
+    deliver(readings(spark, [(name, 0, 1.0) for name in "abcd"]), f"{tmp_path}/readings.parquet")
+    assert drill(spark, str(tmp_path)).count() == 4
+    assert caplog.text.count("failed as planned") == 1
+
+
 def test_stored_temperatures_are_read_on_the_first_start_only(spark, tmp_path):
     inbox, *rest = locations(tmp_path)
     for seq, (sensor, stored) in enumerate([("a", 0.0), ("b", 99.0), ("a", 99.0)]):
