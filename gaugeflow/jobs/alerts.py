@@ -74,7 +74,7 @@ def alert_on_window_jumps(
         clock = Clock(batch)
         still_open = batch.held("open", f"{window}, min_temperature double")
         minima = batch.share(window_minima(clock.rows, size_s, still_open))
-        closed = clock.has_passed(plus_seconds("window_start", size_s))
+        closed = clock.has_reached(plus_seconds("window_start", size_s))
         batch.hold("open", minima.where(~closed))
         scan = batch.scan("previous")
         batch.write(alerts, jumps.window_jumps(minima.where(closed), threshold, scan=scan))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.clocks import event_window
+from gaugeflow.functions.clocks import event_window, plus_seconds
 from gaugeflow.operators import windows
 from gaugeflow.operators.aggregates import active_sensors
 from gaugeflow.operators.sessions import SESSION, SESSION_KEY, join_sessions, session_cells
@@ -18,8 +17,8 @@ from gaugeflow.schemas import FEED, READING_COLUMNS
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 from gaugeflow.sources.files import Source, follow_readings, follow_rows
 from gaugeflow.streaming.batch import MicroBatch
-from gaugeflow.streaming.clock import stamped
-from gaugeflow.streaming.job import StreamJob, aggregation_state, each_batch, next_batch_id, to_sink
+from gaugeflow.streaming.clock import Clock, stamped
+from gaugeflow.streaming.job import StreamJob, each_batch, to_sink
 
 _WINDOW = "sensor_id string, window_start timestamp"
 
@@ -81,35 +80,25 @@ def accumulate_windows(
 
 
 def close_windows(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    checkpoint: str,
-    size_s: int = 15,
-    slack_s: int = 5,
+    spark: SparkSession, source: Source, output: str, checkpoint: str, size_s: int = 15
 ) -> StreamJob:
-    """Append each window's row count once, when the window is complete.
+    """Append each window's row count once, when the clock reaches its end. Needs clock order.
 
-    A window is complete when the clock is ``slack_s`` past its end, so the feed must be in order of
-    ``arrived_at`` to within that slack.
+    Unlike an aggregation under Spark's watermark, this drops no row and ends with the input.
     """
     finished = AppendTable(spark, output, "sensor_id string, window_end_ms bigint, n bigint")
 
-    def report(counts: DataFrame) -> DataFrame:
-        return counts.selectExpr("sensor_id", "unix_millis(window.end) window_end_ms", "count AS n")
-
-    def flush() -> None:
-        if batch_id := next_batch_id(spark, checkpoint):
-            still_open = aggregation_state(spark, checkpoint).select("key.*", "value.*")
-            finished.write(report(still_open), batch_id)
+    def step(batch: MicroBatch) -> None:
+        clock = Clock(batch)
+        still_open = batch.held("open", f"{_WINDOW}, n bigint")
+        counts = windows.window_counts(clock.rows, size_s, still_open)
+        end = plus_seconds("window_start", size_s)
+        batch.hold("open", counts.where(~clock.has_reached(end)))
+        closed = counts.where(clock.has_reached(end))
+        batch.write(finished, closed.withColumn("window_end_ms", F.unix_millis(end)))
 
-    counts = (
-        follow_readings(spark, source, "sensor_id", "arrived_at")
-        .withWatermark("arrived_at", f"{slack_s} seconds")
-        .groupBy("sensor_id", F.window("arrived_at", f"{size_s} seconds"))
-        .count()
-    )
-    return replace(to_sink(report(counts), finished, checkpoint), flush=flush)
+    stream = follow_readings(spark, source, "sensor_id", "arrived_at")
+    return each_batch(stream, step, checkpoint, finished.read, holds_back=True)
 
 
 def watch_windows(

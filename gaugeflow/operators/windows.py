@@ -26,9 +26,12 @@ def _in_clock_windows(readings: DataFrame, size_s: float, *values: str) -> DataF
     return windowed.selectExpr(*SENSOR_WINDOW, *values)
 
 
-def window_counts(readings: DataFrame, size_s: float = 15) -> DataFrame:
-    """Each sensor's number of readings per window of ``arrived_at``."""
-    return merge_counts(_in_clock_windows(readings, size_s, "1L AS n"))
+def window_counts(
+    readings: DataFrame, size_s: float = 15, so_far: DataFrame | None = None
+) -> DataFrame:
+    """Each sensor's number of readings per window of ``arrived_at``, on top of earlier results."""
+    parts = _in_clock_windows(readings, size_s, "1L AS n")
+    return merge_counts(parts if so_far is None else parts.unionByName(so_far))
 
 
 def merge_counts(parts: DataFrame) -> DataFrame:

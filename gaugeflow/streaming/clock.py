@@ -13,7 +13,8 @@ class Clock:
 
     ``now`` is in epoch microseconds, and None until the first row. The clock never goes back: in
     ``rows``, one that is stamped before the previous batch ended counts as arriving at that end.
-    So no row is lost, and none can reopen a window or precede a timer that has fired.
+    So no row is lost, and none can reopen a window or precede a timer that has fired. The end of
+    input lies beyond every moment.
     """
 
     def __init__(self, batch: MicroBatch) -> None:
@@ -25,10 +26,17 @@ class Clock:
         self.now = before if batch.is_last else batch.raise_mark("clock", moments)
 
     def has_passed(self, moment: Column) -> Column:
-        """Whether no later row can arrive by ``moment``. The end of input passes all moments."""
+        """Whether a timer at ``moment`` is due: no further row can arrive at or before it."""
+        return self._is_ahead(F.unix_micros(moment))
+
+    def has_reached(self, moment: Column) -> Column:
+        """Whether a window that ends at ``moment`` is complete: no row can arrive before it."""
+        return self._is_ahead(F.unix_micros(moment) - 1)
+
+    def _is_ahead(self, time: Column) -> Column:
         if self._is_last or self.now is None:
             return F.lit(self._is_last)
-        return F.unix_micros(moment) < self.now
+        return time < self.now
 
 
 def stamped(stream: DataFrame, column: str = "arrived_at") -> DataFrame:

@@ -56,7 +56,7 @@ class StreamJob:
 
     def end_input(self) -> None:
         """Tell a stopped job that nothing more will come. It cannot be started again."""
-        begun = f"offsets/{next_batch_id(self.spark, self.checkpoint)}"
+        begun = f"offsets/{_next_batch_id(self.spark, self.checkpoint)}"
         if storage.exists(self.spark, f"{_query_folder(self.checkpoint)}/{begun}"):
             raise RuntimeError("the job stopped in the middle of a batch; let it catch up first")
         if self.flush:
@@ -120,7 +120,7 @@ def each_batch(
             step(batch)
 
     def flush() -> None:
-        run(no_rows(spark, ddl_of(stream)), next_batch_id(spark, checkpoint), is_last=True)
+        run(no_rows(spark, ddl_of(stream)), _next_batch_id(spark, checkpoint), is_last=True)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return StreamJob(spark, [writer], checkpoint, result, flush if holds_back else None)
@@ -148,16 +148,11 @@ def in_order(
     return each_batch(stream, step, checkpoint, sink.read)
 
 
-def next_batch_id(spark: SparkSession, checkpoint: str) -> int:
+def _next_batch_id(spark: SparkSession, checkpoint: str) -> int:
     """The number after that of a job's last committed batch."""
     commits = storage.child_names(spark, f"{_query_folder(checkpoint)}/commits")
     return max(map(int, filter(str.isdigit, commits)), default=-1) + 1
 
 
-def aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The groups that a stopped job's aggregation still keeps, as ``key`` and ``value``."""
-    return spark.read.format("statestore").load(_query_folder(checkpoint))
-
-
 def _query_folder(checkpoint: str, number: int = 0) -> str:
     return f"{checkpoint}/query-{number}"

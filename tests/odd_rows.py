@@ -37,6 +37,7 @@ _READINGS = [
     (None, _TS, -math.inf, 208),
     ("\U0001f321", 2**62, 1.0, 209),
     ("edge", _TS + 140, 1.0, 210),
+    ("before 1970", _TS, 1.0, -2_000_000_000.5),
 ]
 
 _LINES = [

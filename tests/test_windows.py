@@ -70,7 +70,7 @@ def test_counts_take_rows_from_a_clock_that_stepped_far_back(spark, tmp_path):
 
 def test_a_window_is_emitted_once_when_it_is_complete(spark, tmp_path):
     inbox, *rest = locations(tmp_path)
-    job = close_windows(spark, inbox, *rest, slack_s=0)
+    job = close_windows(spark, inbox, *rest)
     early, later = feed_in_turn(
         spark, job, inbox, [("a", 14, 1.0)], [("a", 14, 1.0), ("b", 15, 1.0)]
     )
