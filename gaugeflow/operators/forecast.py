@@ -1,7 +1,8 @@
 """A one-step temperature forecast, as a better basis for alerts than the previous value.
 
 After a spike or a fault code the previous value is a poor guess, and otherwise it still holds
-noise. One linear model for the fleet learns how far to move from it, given the last few values.
+noise. One linear model for the fleet learns how far to move from it, given the last few values
+and the sensor's long-run mean.
 """
 
 from __future__ import annotations
@@ -15,45 +16,59 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.operators.quantiles import integer_at_share
-from gaugeflow.operators.rolling import with_history
+from gaugeflow.plans.folds import recent, row_count, total
+from gaugeflow.plans.scan import running
+from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR
 from gaugeflow.storage import materialize
 
 _HISTORY = 5
 # Degrees from the recent median beyond which a value is taken for a spike.
 _SPIKE = 5
-# The fit caps differences here, so that one absurd value cannot decide it.
+# Sums cap their terms here, so that one absurd value cannot decide them.
 _CAP = 250
 
 _FEATURES = {
     "leave_spike": "if(spiked, usual - previous_temperature, 0)",
     "leave_repeated_spike": "if(spiked AND older = previous_temperature, usual - older, 0)",
     "towards_median": "if(spiked, 0, usual - previous_temperature)",
-    "last_step": f"if(spiked OR abs(older - usual) > {_SPIKE}, 0, previous_temperature - older)",
+    "last_step": "if(restless, 0, previous_temperature - older)",
+    "towards_norm": "if(restless, norm - previous_temperature, 0)",
 }
 
 
 def forecast_features(readings: DataFrame) -> DataFrame:
     """The model's inputs for each reading that has an earlier one, from earlier values only."""
-    past = with_history(readings, _HISTORY).where("size(history) > 0")
+    columns = "seq", "sensor_id", "temperature"
+    past = running(
+        readings.select(*columns),
+        BY_SENSOR,
+        ARRIVAL_ORDER,
+        history=recent("temperature", _HISTORY).before(),
+        n=row_count().before(),
+        # Whole tenths add up to the same sum in any order.
+        tenths=total(f"10 * {_capped('temperature')}").before(),
+    )
     return (
-        past.selectExpr(
-            "seq",
-            "sensor_id",
-            "temperature",
+        past.where("n > 0")
+        .selectExpr("*", "sort_array(history) AS ranked")
+        .selectExpr(
+            *columns,
             "element_at(history, -1) AS previous_temperature",
             "history[greatest(size(history) - 2, 0)] AS older",
-            "sort_array(history)[int(size(history) / 2)] AS usual",
+            "ranked[int(size(ranked) / 2)] AS usual",
+            "tenths / (10 * n) AS norm",
+            f"element_at(ranked, -1) - ranked[0] > {_SPIKE} AS restless",
         )
         .selectExpr("*", f"abs(previous_temperature - usual) > {_SPIKE} AS spiked")
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
-        .drop("older", "usual", "spiked")
+        .selectExpr(
+            *columns, "previous_temperature", *(f"{sql} {name}" for name, sql in _FEATURES.items())
+        )
     )
 
 
 def fit_forecast(features: DataFrame) -> list[float]:
     """Ridge regression of the next change on the features. Spark sums up the normal equations."""
-    target = "temperature - previous_temperature"
-    terms = [f"greatest(least({term}, {_CAP}), -{_CAP})" for term in (*_FEATURES, target)]
+    terms = [_capped(term) for term in (*_FEATURES, "temperature - previous_temperature")]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     sums = features.selectExpr(*(f"coalesce(sum({terms[i]} * {terms[j]}), 0)" for i, j in pairs))
     moments = np.zeros((len(terms), len(terms)))
@@ -78,3 +93,7 @@ def holdout_forecast(readings: DataFrame, training_percent: int = 80) -> DataFra
     is_training = F.lit(False) if boundary is None else F.col("seq") <= boundary
     features = materialize(forecast_features(readings), "forecast-features")
     return predict(features.where(~is_training), fit_forecast(features.where(is_training)))
+
+
+def _capped(degrees: str) -> str:
+    return f"greatest(least({degrees}, {_CAP}), -{_CAP})"

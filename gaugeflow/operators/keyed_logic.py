@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import namedtuple
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gaugeflow.plans.groups import as_list, each_group, map_sorted_to_rows
+from gaugeflow.plans.groups import Sorted, as_list, each_group, map_sorted_to_rows
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER
 from gaugeflow.sources.literal import no_rows
 
+_SLICE_KEY = ("sensor_id", SLICE)
+
 
 @dataclass(slots=True)
 class Context:
@@ -35,6 +39,13 @@ class Context:
         self.emitted.append(values)
 
 
+class Standing(NamedTuple):
+    """A sensor's state and timers just after a row."""
+
+    state: tuple | None
+    timers: set[int]
+
+
 @dataclass(frozen=True)
 class KeyedLogic:
     """The rules for a row and for a timer, and the schemas of their state and output.
@@ -42,9 +53,10 @@ class KeyedLogic:
     ``on_row`` gets a named tuple of ``arrived_at``, ``seq`` and the ``columns``. A row exactly at a
     timer's time comes before the timer.
 
-    ``settles`` is a SQL condition for rows that always leave neither state nor timers behind. A
-    busy sensor's history is cut after such rows and spread over many tasks. Without it, each
-    sensor's rows pass through one task, a batch at a time.
+    ``splice(before, first_row, alone)`` gives the standing after a stretch of rows, from the
+    standing before it, its first row, and the standing that it reaches when run alone. With it, a
+    busy sensor is spread over many tasks. Without it, a sensor's rows pass through one task, a
+    batch at a time.
     """
 
     on_row: Callable[[Context, tuple], None]
@@ -52,7 +64,7 @@ class KeyedLogic:
     state_schema: str
     output_schema: str
     columns: Sequence[str] = ("temperature",)
-    settles: str | None = None
+    splice: Callable[[Standing, Mapping[str, Any], Standing], Standing] | None = None
 
     @property
     def saved_schema(self) -> str:
@@ -78,24 +90,25 @@ def advance(
     At the end of input the remaining timers fire too, once. Take the result apart with
     ``emitted_rows`` and ``saved_rows``.
     """
-    rows = readings.withColumn("arrived_at", F.unix_micros("arrived_at"))
-    slices = Slices()
-    if logic.settles:
-        slices = Slices.plan(rows, BY_SENSOR, CLOCK_ORDER, cut_after=F.expr(logic.settles))
     if saved is None:
         saved = no_rows(readings.sparkSession, logic.saved_schema)
     # Spark converts long runs of null lists to Arrow very slowly, but not runs of empty ones.
-    rows = rows.select("sensor_id", *CLOCK_ORDER, *logic.columns, F.array().alias("timers"))
+    rows = readings.withColumn("arrived_at", F.unix_micros("arrived_at")).select(
+        "sensor_id", *CLOCK_ORDER, *logic.columns, F.array().alias("timers")
+    )
+    slices = Slices.plan(rows, BY_SENSOR, CLOCK_ORDER) if logic.splice else Slices()
     # Saved rows have no position, so they sort ahead of their sensor's readings.
-    entries = rows.unionByName(saved, allowMissingColumns=True)
-
-    def run(parts):
-        record = namedtuple("Record", [*CLOCK_ORDER, *logic.columns])
-        for batches in each_group(parts):
-            yield from _run_sensor(batches, logic, record, clock, is_last)
-
-    schema = StructType.fromDDL(f"{logic.saved_schema}, output struct<{logic.output_schema}>")
-    return map_sorted_to_rows(slices.label(entries), ["sensor_id", SLICE], CLOCK_ORDER, run, schema)
+    entries = slices.label(rows.unionByName(saved, allowMissingColumns=True))
+    runner = _Runner(logic, clock, is_last)
+    if slices.cuts:
+        trial = f"sensor_id string, {SLICE} int, run binary"
+        busy = entries.where(slices.is_split)
+        trials = map_sorted_to_rows(busy, _SLICE_KEY, CLOCK_ORDER, runner.run_alone, trial)
+        start = f"{logic.saved_schema}, {SLICE} int"
+        starts = map_sorted_to_rows(trials, BY_SENSOR, [SLICE], runner.relay, start)
+        entries = entries.unionByName(starts, allowMissingColumns=True)
+    result = f"{logic.saved_schema}, output struct<{logic.output_schema}>"
+    return map_sorted_to_rows(entries, _SLICE_KEY, CLOCK_ORDER, runner.run, result)
 
 
 def emitted_rows(advanced: DataFrame) -> DataFrame:
@@ -108,46 +121,76 @@ def saved_rows(advanced: DataFrame) -> DataFrame:
     return advanced.where("output IS NULL").drop("output")
 
 
-def _run_sensor(
-    batches: Iterator[pa.RecordBatch],
-    logic: KeyedLogic,
-    record: type,
-    clock: int | None,
-    is_last: bool,
-) -> Iterator[tuple]:
-    def fire(timer: int) -> None:
-        context.timers.remove(timer)
-        context.now = timer
-        logic.on_timer(context)
-
-    def fire_before(time: int) -> None:
-        while context.timers and (timer := min(context.timers)) < time:
-            fire(timer)
+class _Runner:
+    """The parts of ``advance`` that run in tasks."""
 
-    def drain() -> list[tuple]:
-        emitted, context.emitted = context.emitted, []
-        return [(context.key, None, None, output) for output in emitted]
+    def __init__(self, logic: KeyedLogic, clock: int | None, is_last: bool) -> None:
+        self._logic, self._clock, self._is_last = logic, clock, is_last
+        self._record = namedtuple("Record", [*CLOCK_ORDER, *logic.columns])
+
+    def run_alone(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
+        """Each slice's first row and the standing that it reaches alone. Output is ignored."""
+        for head, context, batches in self._groups(parts):
+            for _ in self._apply_rows(context, batches):
+                pass
+            yield context.key, head[SLICE], pickle.dumps((head, context.state, context.timers))
 
-    context = None
-    for batch in batches:
-        if context is None:
-            head = batch[:1].to_pylist()[0]
+    def relay(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
+        """The standing in which each slice starts; that after a sensor's last goes to slice 0."""
+        for batches in each_group(parts):
+            trials = [trial for batch in batches for trial in batch.to_pylist()]
+            standing = None
+            for trial, following in zip(trials, [*(trial[SLICE] for trial in trials[1:]), 0]):
+                head, *reached = pickle.loads(trial["run"])
+                alone = Standing(*reached)
+                standing = self._logic.splice(standing, head, alone) if standing else alone
+                yield trial["sensor_id"], standing.state, sorted(standing.timers), following
+
+    def run(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
+        """The output of each slice, and what is left open for each sensor."""
+        for head, context, batches in self._groups(parts):
+            yield from self._apply_rows(context, batches)
+            if head[SLICE] != 0:
+                continue
+            if self._clock is not None:
+                self._fire_before(context, self._clock)
+            if self._is_last:
+                for timer in sorted(context.timers):
+                    self._fire(context, timer)
+            elif context.state is not None or context.timers:
+                yield context.key, context.state, sorted(context.timers), None
+            yield from self._drain(context)
+
+    @staticmethod
+    def _groups(parts: Iterator[Sorted]) -> Iterator[tuple[dict, Context, Iterator]]:
+        for batches in each_group(parts):
+            first = next(batches)
+            head = first[:1].to_pylist()[0]
             context = Context(head["sensor_id"])
             if head["seq"] is None:
                 context.state = head["state"] and tuple(head["state"].values())
-                context.timers, batch = set(head["timers"]), batch[1:]
-        for row in map(record, *(as_list(batch[name]) for name in record._fields)):
-            fire_before(row.arrived_at)
-            context.now = row.arrived_at
-            logic.on_row(context, row)
-        yield from drain()
-
-    if clock is not None:
-        fire_before(clock)
-    if is_last:
-        for timer in sorted(context.timers):
-            if timer in context.timers:
-                fire(timer)
-    elif context.state is not None or context.timers:
-        yield context.key, context.state, sorted(context.timers), None
-    yield from drain()
+                context.timers, first = set(head["timers"]), first[1:]
+            yield head, context, chain([first], batches)
+
+    def _apply_rows(self, context: Context, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in map(self._record, *(as_list(batch[name]) for name in self._record._fields)):
+                self._fire_before(context, row.arrived_at)
+                context.now = row.arrived_at
+                self._logic.on_row(context, row)
+            yield from self._drain(context)
+
+    def _fire_before(self, context: Context, time: int) -> None:
+        while context.timers and (timer := min(context.timers)) < time:
+            self._fire(context, timer)
+
+    def _fire(self, context: Context, timer: int) -> None:
+        if timer in context.timers:
+            context.timers.remove(timer)
+            context.now = timer
+            self._logic.on_timer(context)
+
+    @staticmethod
+    def _drain(context: Context) -> list[tuple]:
+        emitted, context.emitted = context.emitted, []
+        return [(context.key, None, None, output) for output in emitted]

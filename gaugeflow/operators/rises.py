@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugeflow.plans.groups import Sorted, each_group, map_sorted, map_sorted_to_rows, whole_groups
 from gaugeflow.plans.slices import SLICE, Slices
@@ -62,7 +61,7 @@ def trace_rises(
             _SLICE_KEY,
             _ORDER,
             lambda parts: (_summarise(group, interval) for group in each_group(parts)),
-            StructType.fromDDL(_SUMMARY),
+            _SUMMARY,
         )
         starts = map_sorted_to_rows(
             summaries,
@@ -71,7 +70,7 @@ def trace_rises(
             lambda parts: (
                 start for group in each_group(parts) for start in _relay(group, interval, baseline)
             ),
-            StructType.fromDDL(f"{TRACE}, {SLICE} int"),
+            f"{TRACE}, {SLICE} int",
         )
         rows = rows.unionByName(starts)
     return map_sorted(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import micros
 from gaugeflow.functions.temperature import HIGH_LIMIT
-from gaugeflow.operators.keyed_logic import Context, KeyedLogic
+from gaugeflow.operators.keyed_logic import Context, KeyedLogic, Standing
 from gaugeflow.operators.quantiles import ranked_values
 from gaugeflow.operators.user_rules import Accumulator, Piece
 from gaugeflow.operators.windows import SENSOR_WINDOW
@@ -104,10 +104,17 @@ def hot_episodes(limit: float = HIGH_LIMIT, patience_s: float = 60) -> KeyedLogi
         elif context.state:
             close(context, "cooled")
 
+    def splice(before: Standing, first_row: Mapping, alone: Standing) -> Standing:
+        unbroken = alone.state and alone.state[0] == first_row["seq"]
+        if not (unbroken and before.state and first_row["arrived_at"] <= min(before.timers)):
+            return alone
+        (start_seq, n_before, peak_before), (_, n, peak) = before.state, alone.state
+        return Standing((start_seq, n_before + n, max(peak_before, peak)), alone.timers)
+
     return KeyedLogic(
         on_row=on_row,
         on_timer=lambda context: close(context, "silent"),
         state_schema="start_seq bigint, n bigint, peak double",
         output_schema="start_seq bigint, ended_at timestamp, reason string, n bigint, peak double",
-        settles=f"temperature <= {float(limit)!r}D",
+        splice=splice,
     )

@@ -162,11 +162,7 @@ def fold_temperatures(
     rows = readings.select("sensor_id", "seq", "ts", "temperature")
     slices = Slices.plan(rows, BY_SENSOR, ARRIVAL_ORDER) if splice else Slices()
     pieces = map_sorted_to_rows(
-        slices.label(rows),
-        ["sensor_id", SLICE],
-        ARRIVAL_ORDER,
-        fold_slices,
-        StructType.fromDDL(_PIECE),
+        slices.label(rows), ["sensor_id", SLICE], ARRIVAL_ORDER, fold_slices, _PIECE
     )
     result = pieces.select("sensor_id", "last_ts", "value")
     if not slices.cuts:

@@ -58,11 +58,11 @@ def map_sorted_to_rows(
     groups: Sequence[str],
     order: Sequence[str],
     function: Callable[[Iterator[Sorted]], Iterable[tuple]],
-    schema: StructType,
+    schema: StructType | str,
     shuffle: bool = True,
 ) -> DataFrame:
     """``map_sorted`` for a function that yields plain tuples."""
-    layout = to_arrow_schema(schema)
+    layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return map_sorted(
         rows, groups, order, lambda parts: _batched(function(parts), layout), schema, shuffle
     )

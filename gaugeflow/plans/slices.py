@@ -57,25 +57,15 @@ class Slices:
     cuts: Sequence[Sequence[float]] = ()
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        cut_after: Column | None = None,
-    ) -> Slices:
-        """Find the busy keys in one pass. ``order`` must be filled and unique within a key.
-
-        With ``cut_after``, a slice may only end at a row for which it is true.
-        """
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """Find the busy keys in one pass. ``order`` must be filled and unique within a key."""
         spark = rows.sparkSession
         key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
         axes = [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
         min_rows = setting(spark, MIN_SLICE_ROWS)
         most = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
 
-        may_cut = F.lit(True) if cut_after is None else cut_after.eqNullSafe(True)
-        points = rows.select(*(F.expr(sql) for sql, _ in axes), may_cut)
+        points = rows.selectExpr(*(sql for sql, _ in axes))
         sample = _weighted_sample(
             points, stride=max(1, min_rows // _SAMPLES_PER_SLICE), size=most * _SAMPLES_PER_SLICE
         )
@@ -84,9 +74,9 @@ class Slices:
         cuts = []
         for _, history in groupby(sorted(sample), key=itemgetter(0)):
             filled = 0
-            for *point, allowed, weight in history:
+            for *point, weight in history:
                 filled += weight
-                if allowed and filled >= slice_rows:
+                if filled >= slice_rows:
                     cuts.append(point)
                     filled = 0
         return cls(axes, cuts)

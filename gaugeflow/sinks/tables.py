@@ -83,7 +83,7 @@ class UpsertTable(Sink):
 
     Reading takes each key's newest row, or reduces all its rows with ``merge`` if there is one. To
     keep reads short, every 16th batch also holds the 15 before it, every 256th the 255 before it,
-    and so on; no batch has to rewrite the whole table.
+    and so on, which rewrites a row only a few times in its life.
     """
 
     spark: SparkSession

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from gaugeflow.sinks import Sink
 from gaugeflow.sources.literal import no_rows
 from gaugeflow.streaming.batch import MicroBatch
 
-# Aggregation state goes to disk rather than the heap, a commit uploads only its changes, and no
-# write pays for a lookup just to keep a count of keys.
-_STATE_DEFAULTS = {
+_DEFAULTS = {
+    # A small batch that is cached should not be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Aggregation state goes to disk rather than the heap, a commit uploads only its changes, and no
+    # write pays for a lookup just to keep a count of keys.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,21 +63,25 @@ class StreamJob:
         if storage.exists(self.spark, f"{_query_folder(self.checkpoint)}/{begun}"):
             raise RuntimeError("the job stopped in the middle of a batch; let it catch up first")
         if self.flush:
-            self.flush()
+            with self._defaults():
+                self.flush()
         storage.touch(self.spark, self._ended)
 
     @property
     def _ended(self) -> str:
         return f"{self.checkpoint}/ended"
 
-    def _start(self, **trigger) -> list[StreamingQuery]:
-        if storage.exists(self.spark, self._ended):
-            raise RuntimeError(f"the input of the job at {self.checkpoint} has been ended")
-        defaults = dict(_STATE_DEFAULTS)
+    def _defaults(self) -> AbstractContextManager:
+        defaults = dict(_DEFAULTS)
         if is_local(self.spark):
             # State partitions are never coalesced, and one machine has no use for 200 of them.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with defaults_applied(self.spark, defaults):
+        return defaults_applied(self.spark, defaults)
+
+    def _start(self, **trigger) -> list[StreamingQuery]:
+        if storage.exists(self.spark, self._ended):
+            raise RuntimeError(f"the input of the job at {self.checkpoint} has been ended")
+        with self._defaults():
             triggered = (writer.trigger(**trigger) for writer in self.writers)
             return [
                 writer.start(checkpointLocation=_query_folder(self.checkpoint, number))

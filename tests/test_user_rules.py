@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
 import pytest
@@ -136,6 +137,21 @@ def test_a_timer_that_sets_the_next_one_ends_with_the_input(spark):
     assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=ticker), expected)
 
 
+def test_a_sensor_that_seldom_or_never_cools_is_spliced_exactly(spark):
+    dice, measurements = random.Random(14), []
+    for sensor, cools, pauses in [("always", 0, 0), ("cooling", 0.03, 0), ("pausing", 0, 0.2)]:
+        ts = 0
+        for _ in range(300):
+            ts += dice.choices([0, 60, 61], [5, 1, pauses])[0]
+            temperature = 30.0 if dice.random() < cools else dice.uniform(31, 60)
+            measurements.append((sensor, ts, temperature))
+    feed, logic = readings(spark, measurements), rules.hot_episodes()
+    unsliced = rows_of(process_keyed(feed, replace(logic, splice=None)))
+    assert [row[4] for row in unsliced if row[0] == "always"] == [300]
+    assert_same_rows(process_keyed(feed, logic), unsliced)
+    assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=logic), unsliced)
+
+
 def test_the_mean_accumulator_counts_faulty_values_but_skips_them(spark):
     feed = readings(spark, [("a", 0, 1.0), ("a", 0, math.inf), ("a", 0, 2.0), ("b", 0, None)])
     totals = user_rules.accumulate(feed, ["sensor_id"], "temperature", rules.count_and_mean())
