@@ -35,6 +35,7 @@ JOBS = (
     ingest.ingest_lines,
     ingest.load_strictly,
     ingest.label_lines,
+    ingest.print_lines,
     ingest.collect_socket,
     ingest.stamp_readings,
     ingest.drop_resent,

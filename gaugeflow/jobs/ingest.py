@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.aggregates import first_arrivals
 from gaugeflow.operators.parsing import accepted, check_lines, parse_lines, rejected
 from gaugeflow.schemas import FEED, READING, READING_COLUMNS, SENSOR_LINE, TEXT_LINE
+from gaugeflow.sinks.files import Console
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.custom import Reader, follow_reader
 from gaugeflow.sources.files import Source, follow_lines, follow_readings, follow_rows, read_rows
@@ -15,7 +16,7 @@ from gaugeflow.sources.sockets import socket_lines
 from gaugeflow.storage import make_folder
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import stamped
-from gaugeflow.streaming.job import StreamJob, each_batch, to_files
+from gaugeflow.streaming.job import StreamJob, each_batch, to_files, to_sink
 
 QUARANTINE = "seq bigint, line string, status string"
 
@@ -74,6 +75,11 @@ def label_lines(
     return to_files(labelled, output, checkpoint)
 
 
+def print_lines(spark: SparkSession, source: Source, checkpoint: str, label: str = "") -> StreamJob:
+    """Follow a folder of text files and print the first lines of each batch, to watch a feed."""
+    return to_sink(follow_lines(spark, source), Console(label), checkpoint)
+
+
 def collect_socket(
     spark: SparkSession, host: str, port: int, output: str, checkpoint: str
 ) -> StreamJob:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import clock_window
 from gaugeflow.plans.folds import total
-from gaugeflow.plans.scan import running
+from gaugeflow.plans.scan import Scan
 from gaugeflow.storage import materialize
 
 _BIN_BITS = 12
@@ -18,9 +18,10 @@ _BIN_BITS = 12
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's distinct values with their ``first_rank`` and ``last_rank`` among ``n`` rows."""
     counts = materialize(rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies")), "ranks")
-    ranked = running(counts, keys, [value], last_rank=total("copies"))
-    sizes = counts.groupBy(*keys).agg(F.expr("sum(copies) AS n"))
-    return ranked.join(sizes, list(keys)).selectExpr(
+    # Each key's size enters as the start of a fold, since a join would gather a busy key again.
+    sizes = counts.groupBy(*keys).agg(F.expr("0L AS last_rank"), F.expr("sum(copies) AS n"))
+    scan = Scan(counts, keys, [value], {"last_rank": total("copies"), "n": total("0")})
+    return scan.per_row(start=sizes).selectExpr(
         *keys, value, "last_rank - copies + 1 AS first_rank", "last_rank", "n"
     )
 

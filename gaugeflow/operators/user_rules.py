@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -23,7 +24,14 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.functions.clocks import event_window
 from gaugeflow.operators.windows import SENSOR_WINDOW
-from gaugeflow.plans.groups import Sorted, as_list, each_group, map_sorted_to_rows, whole_groups
+from gaugeflow.plans.groups import (
+    Sorted,
+    as_list,
+    each_group,
+    map_sorted_to_rows,
+    values_by_key,
+    whole_groups,
+)
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, EVENT_ORDER
 
@@ -94,11 +102,8 @@ def partial_accumulators(
     """What each task has added up for each key, pickled in the column ``accumulator``."""
 
     def add(parts: Iterator[Sorted]) -> Iterator[tuple]:
-        for batches in each_group(parts):
-            added = accumulator.create()
-            for batch in batches:
-                added = accumulator.add(added, batch[value].to_numpy(zero_copy_only=False))
-            yield *_last_values(batch, keys), pickle.dumps(added)
+        for key, arrays in values_by_key(parts, keys, value):
+            yield *key, pickle.dumps(reduce(accumulator.add, arrays, accumulator.create()))
 
     schema = _schema(rows, keys, _PICKLED)
     return map_sorted_to_rows(rows.select(*keys, value), keys, [], add, schema, shuffle=False)
@@ -110,13 +115,9 @@ def merge_accumulators(
     """One pickled accumulator per key, or with ``finish`` its result."""
 
     def merge(parts: Iterator[Sorted]) -> Iterator[tuple]:
-        for batches in each_group(parts):
-            merged = accumulator.create()
-            for batch in batches:
-                others = map(pickle.loads, batch["accumulator"].to_pylist())
-                merged = reduce(accumulator.merge, others, merged)
-            values = accumulator.finish(merged) if finish else [pickle.dumps(merged)]
-            yield *_last_values(batch, keys), *values
+        for key, arrays in values_by_key(parts, keys, "accumulator"):
+            merged = reduce(accumulator.merge, map(pickle.loads, chain.from_iterable(arrays)))
+            yield *key, *(accumulator.finish(merged) if finish else [pickle.dumps(merged)])
 
     schema = _schema(partials, keys, accumulator.schema if finish else _PICKLED)
     return map_sorted_to_rows(partials, keys, [], merge, schema)
@@ -151,7 +152,7 @@ def fold_temperatures(
                 if piece is None:
                     piece, values = Piece(values[0], values[0], 1), values[1:]
                 piece = Piece(reduce(step, values, piece.value), piece.first, piece.n + len(values))
-            yield *_last_values(batch, ["sensor_id", "seq", "ts"]), *piece
+            yield *(batch[name][-1].as_py() for name in ("sensor_id", "seq", "ts")), *piece
 
     def splice_slices(parts: Iterator[Sorted]) -> Iterator[tuple]:
         for batches in each_group(parts):
@@ -206,9 +207,5 @@ def apply_to_windows(
     return ordinary.unionByName(for_crowded(windowed.where(slices.is_split)))
 
 
-def _last_values(batch: pa.RecordBatch, names: Sequence[str]) -> list:
-    return [batch[name][-1].as_py() for name in names]
-
-
 def _schema(rows: DataFrame, keys: Sequence[str], values: str) -> StructType:
     return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(values)])

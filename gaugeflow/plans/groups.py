@@ -96,6 +96,22 @@ def each_group(parts: Iterator[Sorted]) -> Iterator[Iterator[pa.RecordBatch]]:
         yield map(itemgetter(1), stretches)
 
 
+def values_by_key(
+    parts: Iterator[Sorted], keys: Sequence[str], value: str
+) -> Iterator[tuple[tuple, Iterator[np.ndarray]]]:
+    """``each_group`` for one column, as key and numpy arrays. Quicker when groups are tiny."""
+
+    def stretches() -> Iterator[tuple[tuple, np.ndarray]]:
+        for part in parts:
+            spans, values = list(part.spans()), part.array(value)
+            heads = part.rows.select(keys).take([start for start, _ in spans])
+            for key, (start, stop) in zip(zip(*map(as_list, heads.columns)), spans):
+                yield key, values[start:stop]
+
+    for key, own in groupby(stretches(), key=itemgetter(0)):
+        yield key, map(itemgetter(1), own)
+
+
 def as_list(column: pa.Array) -> list:
     """A column as Python values, by way of numpy where that is exact, as it is far quicker."""
     is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)

@@ -23,7 +23,8 @@ from gaugeflow.session import MIN_SLICE_ROWS, setting, shuffle_width
 
 SLICE = "_slice"
 
-_SLICES_PER_TASK = 4
+# Slices reach tasks by hash, so it takes many small ones to even out the load.
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 50_000
 
@@ -93,18 +94,18 @@ class Slices:
             return rows.withColumn(SLICE, F.lit(0))
         names = [f"c{index}" for index in range(len(self.axes))]
         fields = ", ".join(f"{name}: {kind}" for name, (_, kind) in zip(names, self.axes))
-        point = ", ".join(f"{sql} AS {name}" for name, (sql, _) in zip(names, self.axes))
-        # A binary search, unrolled so that Spark can compile it. A row starts at node 1 of a tree
-        # of the cuts and moves from node n to 2n or 2n + 1; a whole key starts and stays at 0.
-        rows = rows.withColumn(SLICE, self.is_split.cast("int"))
-        height = len(self.cuts).bit_length()
-        for depth in range(height):
-            stride = 1 << (height - depth)
-            level = [dict(zip(names, cut)) for cut in self.cuts[stride // 2 - 1 :: stride]]
-            nodes = f"from_json('{json.dumps(level)}', 'array<struct<{fields}>>')"
-            is_after = f"get({nodes}, {SLICE} - {1 << depth}) < struct({point})"
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({is_after}, 1, 0)"))
-        return rows
+        point = f"CAST(struct({', '.join(sql for sql, _ in self.axes)}) AS struct<{fields}>)"
+        listed = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
+        cuts = f"from_json('{listed}', 'array<struct<{fields}>>')"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        # A binary search for the number of cuts before the row. The transform only names its point.
+        passed = F.expr(
+            f"""transform(array({point}), _point -> aggregate(
+                array({steps}), 0,
+                (_n, _step) -> _n + if(get({cuts}, _n + _step - 1) < _point, _step, 0)
+            ))[0]"""
+        )
+        return rows.withColumn(SLICE, F.when(self.is_split, passed + 1).otherwise(0))
 
 
 def _weighted_sample(points: DataFrame, stride: int, size: int) -> list[tuple]:

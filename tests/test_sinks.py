@@ -13,11 +13,12 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from gaugeflow.jobs import delivery
+from gaugeflow.jobs.ingest import print_lines
 from gaugeflow.jobs.tables import keep_csv_stats
 from gaugeflow.operators.aggregates import sensor_stats
 from gaugeflow.sinks import stores, tables
 from gaugeflow.sinks.custom import ConnectionSink, ParquetConnection
-from gaugeflow.sinks.files import Console, csv_table_writer
+from gaugeflow.sinks.files import csv_table_writer
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 from gaugeflow.sources.files import follow_csv
 from gaugeflow.sources.literal import from_rows, from_values
@@ -93,9 +94,11 @@ def test_csv_stats_by_sql_also_append_the_watched_sensor(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{output}/watched"), [("it's", 5.0)])
 
 
-def test_the_console_prints_its_label(spark, capsys):
-    Console("probe").write(spark.range(1), 0)
-    assert "|probe|0" in capsys.readouterr().out
+def test_the_console_prints_lines_under_their_label(spark, tmp_path, capsys):
+    inbox, _, checkpoint = locations(tmp_path)
+    (tmp_path / "inbox" / "a.txt").write_text("a,1,2\n")
+    print_lines(spark, inbox, checkpoint, label="probe").catch_up()
+    assert "|probe|a,1,2|" in capsys.readouterr().out
 
 
 def test_a_failed_delivery_is_closed_and_leaves_no_records(spark, tmp_path):
