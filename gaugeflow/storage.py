@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` belongs to this machine's own file system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     files, location = _locate(spark, path)

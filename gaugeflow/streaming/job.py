@@ -28,6 +28,14 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, the usual manager starts several shell commands for every checkpoint file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -76,6 +84,8 @@ class StreamJob:
         if is_local(self.spark):
             # State partitions are never coalesced, and one machine has no use for 200 of them.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+            if storage.is_on_local_disk(self.spark, self.checkpoint):
+                defaults |= _LOCAL_DISK_DEFAULTS
         return defaults_applied(self.spark, defaults)
 
     def _start(self, **trigger) -> list[StreamingQuery]:

@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "20",
         MIN_SLICE_ROWS: "3",
     }
     session = build_session("local[4]", conf)
