@@ -1,17 +1,14 @@
-"""Jobs that aggregate per session or per window, of ``arrived_at`` unless they say otherwise."""
+"""Jobs that aggregate readings per window of ``arrived_at``, or per event-time session."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.clocks import event_window, plus_seconds
+from gaugeflow.functions.clocks import plus_seconds
 from gaugeflow.operators import windows
 from gaugeflow.operators.aggregates import active_sensors
 from gaugeflow.operators.sessions import SESSION, SESSION_KEY, join_sessions, session_cells
-from gaugeflow.operators.user_rules import Accumulator, merge_accumulators, partial_accumulators
 from gaugeflow.operators.windows import SENSOR_WINDOW
 from gaugeflow.schemas import FEED, READING_COLUMNS
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
@@ -54,31 +51,6 @@ def sum_windows(
     return each_batch(stream, step, checkpoint, lambda: sums.read().drop("first_seq"))
 
 
-def accumulate_windows(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    checkpoint: str,
-    accumulator: Accumulator,
-    size_s: int = 15,
-) -> StreamJob:
-    """Aggregate temperatures per event-time window with a caller's own accumulator.
-
-    The output stores accumulators rather than results, so a reading of any age can be merged in.
-    """
-    merge = partial(merge_accumulators, keys=SENSOR_WINDOW, accumulator=accumulator)
-    schema = "sensor_id string, window_start bigint, accumulator binary"
-    stored = UpsertTable(spark, output, schema, SENSOR_WINDOW, merge)
-
-    def step(batch: MicroBatch) -> None:
-        windowed = batch.rows.withColumn("window_start", event_window(size_s))
-        partials = partial_accumulators(windowed, SENSOR_WINDOW, "temperature", accumulator)
-        batch.write(stored, merge(partials))
-
-    stream = follow_readings(spark, source, "sensor_id", "ts", "temperature")
-    return each_batch(stream, step, checkpoint, lambda: merge(stored.parts(), finish=True))
-
-
 def close_windows(
     spark: SparkSession, source: Source, output: str, checkpoint: str, size_s: int = 15
 ) -> StreamJob:

@@ -175,11 +175,12 @@ def apply_to_windows(
     readings: DataFrame,
     rule: Callable[[str, int, Mapping[str, np.ndarray]], tuple],
     schema: str,
-    size_s: int = 15,
+    window_start: Column | None = None,
     for_crowded: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Call ``rule(sensor_id, window_start, columns)`` with all rows of each event-time window.
+    """Call ``rule(sensor_id, window_start, columns)`` with all rows of each window.
 
+    Windows are 15 seconds of event time unless ``window_start`` gives another integer for each row.
     ``columns`` holds ``ts``, ``seq`` and ``temperature`` in event order. A stuck clock can put more
     rows in one window than a task should hold. Such windows go to ``for_crowded``, which gets their
     rows as a DataFrame with ``window_start`` and must compute the same result with Spark. Without
@@ -200,7 +201,8 @@ def apply_to_windows(
         output = _schema(rows, SENSOR_WINDOW, schema)
         return map_sorted_to_rows(rows, SENSOR_WINDOW, EVENT_ORDER, run, output)
 
-    windowed = readings.select("sensor_id", event_window(size_s).alias("window_start"), *names)
+    start = event_window(15) if window_start is None else window_start
+    windowed = readings.select("sensor_id", start.alias("window_start"), *names)
     if for_crowded is None or not (slices := Slices.plan(windowed, SENSOR_WINDOW, ["seq"])).cuts:
         return in_tasks(windowed)
     ordinary = in_tasks(windowed.where(~slices.is_split))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.temperature import is_above
 from gaugeflow.functions.text import utf16_length
-from gaugeflow.jobs.windows import accumulate_windows
+from gaugeflow.jobs import user_rules as jobs
 from gaugeflow.operators import rules, user_rules
 from gaugeflow.operators.words import word_records
 from gaugeflow.queries import inputs
-from gaugeflow.queries.inputs import COMPLETE_SQL
+from gaugeflow.queries.inputs import COMPLETE_SQL, clock_window_sql
 from gaugeflow.queries.words import TOKENS_SQL
 
 _log = logging.getLogger(__name__)
@@ -85,6 +85,16 @@ def udf_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.withColumnRenamed("value", "smoothed")
 
 
+UDF_REDUCE_STREAM_SQL = UDF_REDUCE_SQL
+
+
+def udf_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of smoothed temperatures after the whole stream."""
+    smoothing, replay = rules.Smoothing(weight=0.1), inputs.replay_readings(spark, data_dir)
+    folded = replay.run(jobs.keep_folded, rule=smoothing.step, splice=smoothing.splice)
+    return folded.withColumnRenamed("value", "smoothed")
+
+
 UDAF_ACCUMULATOR_SQL = """
 SELECT sensor_id, count(*) AS n, count(*) FILTER (isfinite(temperature)) AS n_values,
     avg(temperature) FILTER (isfinite(temperature)) AS avg_temp
@@ -107,16 +117,20 @@ FROM {COMPLETE_SQL} GROUP BY sensor_id, window_start
 def udaf_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean of each sensor's 15-second windows, by an accumulator on the stream."""
     replay = inputs.replay_readings(spark, data_dir)
-    return replay.run(accumulate_windows, accumulator=rules.count_and_mean())
+    return replay.run(jobs.accumulate_windows, accumulator=rules.count_and_mean())
 
 
-UDF_WINDOW_APPLY_SQL = f"""
-SELECT sensor_id, window_start, count(*) AS n, median(temperature) AS median, max(step) AS max_step
-FROM (SELECT *, abs(temperature - lag(temperature)
-          OVER (PARTITION BY sensor_id, window_start ORDER BY ts, seq)) AS step
-      FROM {COMPLETE_SQL})
-GROUP BY sensor_id, window_start
-"""
+def _median_and_step_sql(windowed: str) -> str:
+    return f"""
+    SELECT sensor_id, window_start, count(*) AS n, median(temperature) AS median,
+        max(step) AS max_step
+    FROM (SELECT *, abs(temperature - lag(temperature)
+              OVER (PARTITION BY sensor_id, window_start ORDER BY ts, seq)) AS step
+          FROM {windowed})
+    GROUP BY sensor_id, window_start"""
+
+
+UDF_WINDOW_APPLY_SQL = _median_and_step_sql(COMPLETE_SQL)
 
 
 def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +141,19 @@ def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         rules.MEDIAN_AND_STEP,
         for_crowded=rules.median_and_step_distributed,
     )
+
+
+UDF_WINDOW_APPLY_STREAM_SQL = _median_and_step_sql(
+    f"""(SELECT * REPLACE (epoch({clock_window_sql(15)})::BIGINT AS window_start)
+         FROM {COMPLETE_SQL})"""
+)
+
+
+def udf_window_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and the largest step of each 15 seconds of the collector's clock, as it ends."""
+    return inputs.replay_feed(spark, data_dir, "arrived_at").run(
+        jobs.summarise_windows,
+        rule=rules.median_and_step,
+        schema=rules.MEDIAN_AND_STEP,
+        for_crowded=rules.median_and_step_distributed,
+    )
