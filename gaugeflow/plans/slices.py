@@ -98,11 +98,11 @@ class Slices:
         listed = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
         cuts = f"from_json('{listed}', 'array<struct<{fields}>>')"
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        # A binary search for the number of cuts before the row. The transform only names its point.
+        # A binary search for the number of cuts before the row. zip_with only names its inputs.
         passed = F.expr(
-            f"""transform(array({point}), _point -> aggregate(
+            f"""zip_with(array({point}), array({cuts}), (_point, _cuts) -> aggregate(
                 array({steps}), 0,
-                (_n, _step) -> _n + if(get({cuts}, _n + _step - 1) < _point, _step, 0)
+                (_n, _step) -> _n + if(get(_cuts, _n + _step - 1) < _point, _step, 0)
             ))[0]"""
         )
         return rows.withColumn(SLICE, F.when(self.is_split, passed + 1).otherwise(0))
