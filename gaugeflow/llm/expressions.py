@@ -29,7 +29,10 @@ def words_of(text: Column) -> Column:
 def window_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` items. Bind ``items`` with ``let`` first."""
     starts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
-    return F.transform(starts, lambda _, start: F.xxhash64(F.slice(items, start + 1, width)))
+    # Inside a lambda, slice() would copy the whole array for every window.
+    return F.transform(
+        starts, lambda first, start: F.xxhash64(first, *(items[start + n] for n in range(1, width)))
+    )
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
