@@ -7,8 +7,11 @@ Token ids travel as binary: little-endian unsigned 32-bit integers, the layout o
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +23,11 @@ from gaugeflow.llm import batches
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 650_000
 _CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 256
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x500
+_IS_STOP = np.isin(np.arange(256), list(b",.;:!?#$%&*)"))
 # Shows whether a tokenizer lets texts be cut where word_starts() cuts them.
 _PROBE = "It's  a test,\n\n\tof 12.5 words. Été  ends "
 
@@ -36,7 +41,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Ascending places in UTF-8 texts that no token crosses, including all ``offsets``.
 
     The split patterns of these tokenizers always break before ASCII white space that follows
-    something else, and between a letter and a comma or full stop.
+    something else, and between a letter and punctuation.
     """
     before = np.concatenate([np.zeros(3, np.uint8), data])
     last, second_last, third_last = before[2:-1], before[1:-2], before[:-3]
@@ -44,8 +49,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     after_visible = (last > 0x20) & (second_last != 0xC2) & (third_last - np.uint8(0xE1) > 2)
     after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
     is_space = (data == 0x20) | (data - np.uint8(0x09) < 5)
-    is_stop = (data == ord(",")) | (data == ord("."))
-    breaks = np.append(is_space & after_visible | is_stop & after_letter, True)
+    breaks = np.append(is_space & after_visible | _IS_STOP[data] & after_letter, True)
     breaks[offsets] = True
     return np.flatnonzero(breaks)
 
@@ -58,6 +62,14 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        # A word of plain letters is one piece that is prepared letter by letter, so it can go
+        # straight to the merges. That is three times as fast as the tokenizer's whole pipeline.
+        letters = "".join(filter(str.isalpha, map(chr, range(_ALPHABETS_END))))
+        letters = "".join(letter for letter in letters if self._normalized(letter).isalpha())
+        self._plain_word = re.compile(f" ?[{letters}]+")
+        self._spelling = {ord(letter): self._prepared(letter) for letter in letters}
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+        self._merge = self.tokenizer.model.tokenize
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of flat UTF-8 texts, and their offsets."""
@@ -83,22 +95,29 @@ class WordEncoder:
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indices, self._tokenize([words[i].decode() for i in indices])):
-                found[index] = ids
-                if len(words[index]) <= _CACHED_WORD_BYTES:
-                    self._known[words[index]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, words: list[str]) -> np.ndarray:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = batches.binary_array(np.array(encoding.ids, TOKEN), offsets)
-        return ids.to_numpy(zero_copy_only=False)
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+        known = self._known.get
+        return pa.array([known(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._merge(text.translate(self._spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _CACHED_WORD_BYTES:
+            self._known[word] = packed
+        return packed
+
+    def _normalized(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
+
+    def _prepared(self, text: str) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normalized(text))
+        return "".join(piece for piece, _ in pieces)
 
 
 def share_encoder(
