@@ -29,8 +29,6 @@ _PARTS_IN_MEMORY = 50_000
 _CACHED_WRAPPERS = 128
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# A slot with more of its text in links is a menu.
-_MAX_LINK_SHARE = 0.7
 # Fixed text still weighs a little, for hosts whose pages all carry the same article.
 _FIXED_WEIGHT = 0.01
 
@@ -196,9 +194,8 @@ def _article(page: Part) -> list[Part]:
 
 def _slots(part: Part, parent_tag: str = "") -> Iterator[Part]:
     """The text slots below a part that are neither furniture nor menus."""
-    if filling := part.filling:
-        is_menu = filling.link_chars > _MAX_LINK_SHARE * filling.chars
-        if not is_menu or parent_tag in _HEADINGS:
+    if part.filling:
+        if not part.filling.is_menu or parent_tag in _HEADINGS:
             yield part
     elif not _is_furniture(part):
         for child in part.children:

@@ -81,9 +81,10 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
             in_link = not closes and "href" in attributes.lower()
         if tag is not None and tag not in _BLOCKS and tag not in _BREAKS:
             continue
-        if block := " ".join("".join(pending).split()):
-            yield Text(block, min(link_chars, len(block)))
-        pending, link_chars = [], 0
+        if pending:
+            if block := " ".join("".join(pending).split()):
+                yield Text(block, min(link_chars, len(block)))
+            pending, link_chars = [], 0
         if closes and tag in stack:
             in_link = False
             while stack.pop() != tag:
@@ -95,7 +96,7 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
                 yield CLOSE
             if len(stack) < _MAX_DEPTH:
                 stack.append(tag)
-                yield _opening(tag, attributes)
+                yield _opening(tag, attributes) if attributes else _PLAIN_OPENINGS[tag]
     yield from [CLOSE] * len(stack)
 
 
@@ -130,3 +131,6 @@ def _opening(tag: str, attributes: str) -> Open:
     else:
         purpose = ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else ""
     return Open(f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag, purpose)
+
+
+_PLAIN_OPENINGS = {tag: _opening(tag, "") for tag in _BLOCKS}

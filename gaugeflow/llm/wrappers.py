@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 import xxhash
 
@@ -25,12 +26,14 @@ SLOT, MIX = "#text", "#mix"
 # Running text comes in any order, so it forms one repeated group of optional members: a mix.
 PROSE_TAGS = frozenset([SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
 
+_BOXES = ("div", "td")
 _MAX_PERIOD = 4
 # A wrapper forgets its rarest parts beyond these sizes. Pages that have them still keep their text.
 _MAX_WIDTH = 48
 _MAX_PARTS = 1000
 _SKETCH_SIZE = 32
 _PAGES_PER_FIXED_TEXT = 3
+_MAX_LINK_SHARE = 0.7
 
 
 @dataclass
@@ -46,6 +49,11 @@ class Filling:
     is_fixed: bool = False
     """Whether its texts recur from page to page, and so belong to the template."""
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether most of its text is inside links."""
+        return self.link_chars > _MAX_LINK_SHARE * self.chars
+
     def absorb(self, other: Filling) -> None:
         """Add what another slot has seen."""
         self.chars += other.chars
@@ -108,21 +116,29 @@ class Part:
         return f"({body}){count}" if count else body
 
 
+class _Leaf(NamedTuple):
+    """A text, with the element that holds nothing else if there is one."""
+
+    opening: Open | None
+    place: int
+    token: Text
+
+
 def wrapper_of(tokens: Iterable[Open | Text | None], page_hash: int) -> Part:
     """The wrapper of one page, with its repeats folded."""
-    stack = [Part("page")]
+    stack: list[tuple[Open, list]] = [(Open("page", ""), [])]
     for place, token in enumerate(tokens):
         if isinstance(token, Open):
-            stack.append(Part(*token))
+            stack.append((token, []))
         elif isinstance(token, Text):
-            text_hash = xxhash.xxh32_intdigest(token.text.encode())
-            filling = Filling(len(token.text), token.link_chars, [text_hash], [page_hash])
-            stack[-1].children.append(Part(SLOT, filling=filling, blocks=[(place, token.text)]))
-        elif (element := stack.pop()).children or element.purpose:
-            element.children = _folded(element.children)
-            stack[-1].children.append(element)
-    stack[0].children = _folded(stack[0].children)
-    return stack[0]
+            stack[-1][1].append(_Leaf(None, place, token))
+        else:
+            opening, content = stack.pop()
+            if len(content) == 1 and isinstance(content[0], _Leaf) and not content[0].opening:
+                stack[-1][1].append(_Leaf(opening, content[0].place, content[0].token))
+            elif content or opening.purpose:
+                stack[-1][1].append(Part(*opening, _folded(content, page_hash)))
+    return Part("page", children=_folded(stack[0][1], page_hash))
 
 
 def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
@@ -197,10 +213,31 @@ def _distinct(smallest_hashes: list[int]) -> float:
 def _outline(part: Part) -> tuple:
     """A part's key and its children's, which tells apart siblings that have the same tag."""
     inner = (c.children if c.label == MIX else [c] for c in part.children)
-    return part.key, *(child.key for some in inner for child in some)
-
-
-def _folded(siblings: list[Part]) -> list[Part]:
+    return part.key, *((c.key, c.filling and c.filling.is_menu) for some in inner for c in some)
+
+
+def _slot_of(leaves: list[_Leaf], page_hash: int) -> Part:
+    """One slot, in its element, for a run of leaves that are alike: most of a page is such runs."""
+    count, opening = len(leaves), leaves[0].opening
+    texts, link_chars = zip(*(leaf.token for leaf in leaves))
+    hashes = sorted({xxhash.xxh32_intdigest(text.encode()) for text in texts})[:_SKETCH_SIZE]
+    filling = Filling(sum(map(len, texts)), sum(link_chars), hashes, [page_hash])
+    blocks = [(leaf.place, leaf.token.text) for leaf in leaves]
+    slot = Part(SLOT, instances=count, filling=filling, blocks=blocks)
+    if not opening:
+        return slot
+    mix = Part(MIX, children=[slot], repeated=True, instances=count)
+    return Part(*opening, [mix], repeated=count > 1, instances=count)
+
+
+def _folded(content: list[Part | _Leaf], page_hash: int) -> list[Part]:
+    def kind(item: Part | _Leaf):
+        # Neighbouring boxes without a class may serve different ends, so they stay apart here.
+        is_text = isinstance(item, _Leaf) and (not item.opening or item.opening.label not in _BOXES)
+        return item.opening if is_text else id(item)
+
+    runs = (list(run) for _, run in groupby(content, kind))
+    siblings = [run[0] if isinstance(run[0], Part) else _slot_of(run, page_hash) for run in runs]
     parts: list[Part] = []
     for is_prose, run in groupby(siblings, lambda part: part.tag in PROSE_TAGS):
         parts += [_mix(run)] if is_prose else run
@@ -215,7 +252,7 @@ def _mix(parts: Iterable[Part]) -> Part:
         if (first := members.setdefault(part.key, part)) is not part:
             generalize(first, part, same_page=True)
     for member in members.values():
-        member.optional = len(members) > 1
+        member.optional, member.repeated = len(members) > 1, False
     return Part(MIX, children=list(members.values()), repeated=True)
 
 
