@@ -29,8 +29,9 @@ FEATURES = _WORD_SLOTS + _SHAPE_SLOTS
 
 # A shape keeps a word's punctuation and writes each run of letters or digits as one character.
 _SHAPE_RUNS = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
-# One sampled row in so many is kept from the descent, to turn its margins into probabilities.
-_CALIBRATION_STEP = 5
+_REPEAT_SHAPES = 8
+# The model is the mean of so many fits. Each leaves out a fold, whose margins calibrate the scores.
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def dual_coordinate_descent(
     signs: np.ndarray,
     cost: float,
     *,
-    tolerance: float = 0.01,
+    tolerance: float = 0.1,
     max_sweeps: int = 50,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of the linear hinge-loss model for sparse (features, values) and signs ±1."""
@@ -138,8 +139,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     follows = bases[1:] == bases[:-1]
     word_hashes = batches.hash_strings(pc.utf8_lower(vocabulary))[codes]
     shape_hashes = batches.hash_strings(shapes)[codes]
-    # A word that repeats the one before has another shape, so stutter shows in unseen words too.
-    shape_hashes[1:] += follows & (codes[1:] == codes[:-1])
+    # Words that repeat the one before share a shape, so stutter shows in unseen words too.
+    places = np.arange(len(codes))
+    is_repeat = np.append(False, follows & (codes[1:] == codes[:-1]))[: len(codes)]
+    repeats = places - np.maximum.accumulate(np.where(is_repeat, 0, places))
+    shape_hashes[is_repeat] = np.minimum(repeats[is_repeat], _REPEAT_SHAPES)
 
     keys = []
     for hashes, first, slots in (
@@ -196,15 +200,16 @@ def _fit(
         values = left_out[label][features]
         vectors.append((features, values / (np.linalg.norm(values) or 1)))
 
-    aside = np.zeros(len(rows), bool)
-    for label in (0, 1):
-        aside[np.flatnonzero(labels == label)[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]] = True
-    fitted = [vectors[row] for row in np.flatnonzero(~aside)]
-    weights, _ = dual_coordinate_descent(fitted, 2.0 * labels[~aside] - 1, cost)
-    if len(set(labels[aside])) < 2:
-        aside[:] = True
-    margins = np.array([weights[vectors[row][0]] @ vectors[row][1] for row in np.flatnonzero(aside)])
-    return QualityModel(ratios, weights.astype(np.float32), *_calibrate(margins, labels[aside]))
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+    mean_weights, margins = np.zeros(FEATURES, np.float32), np.zeros(len(rows))
+    for fold in range(_FOLDS):
+        fitted = np.flatnonzero(folds != fold)
+        weights, _ = dual_coordinate_descent([vectors[i] for i in fitted], 2 * labels[fitted] - 1, cost)
+        mean_weights += weights / _FOLDS
+        for row in np.flatnonzero(folds == fold):
+            features, values = vectors[row]
+            margins[row] = weights[features] @ values
+    return QualityModel(ratios, mean_weights, *_calibrate(margins, labels))
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
