@@ -163,13 +163,14 @@ TEXT_STATISTICS_SQL = f"""
             [line FOR line IN string_split(coalesce(text, ''), chr(10))
              IF len({_WORDS_SQL.format("line")}) > 0] AS lines
         FROM documents),
+    placed AS (SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM split),
     windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-            unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS run
-        FROM split),
+        SELECT doc_id, start, [{", ".join(f"lead(word, {n}) OVER in_text" for n in range(8))}] AS run
+        FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)),
     covered AS (
         SELECT doc_id, unnest(range(start, start + 8)) AS place
-        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)),
+        FROM (FROM windows WHERE run[8] IS NOT NULL
+              QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)),
     repeats AS (SELECT doc_id, count(DISTINCT place) AS n FROM covered GROUP BY ALL)
     SELECT doc_id, len(words) AS n_words,
         coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
