@@ -31,6 +31,7 @@ _CACHED_WRAPPERS = 128
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Fixed text still weighs a little, for hosts whose pages all carry the same article.
 _FIXED_WEIGHT = 0.01
+_HEADLINE_BONUS = 4
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -125,82 +126,103 @@ def _merged(samples: Iterable[tuple[str, Part]], settle: bool) -> Iterator[pa.Re
 
 def _main_text(page: Part) -> str:
     region = _article(page)
-    slots = [slot for part in region for slot in _slots(part)]
+    everything, running = (
+        [slot for part in region for slot in _slots(part, with_records)]
+        for with_records in (True, False)
+    )
+    # Records are comments or teasers, unless the article consists of little else.
+    slots = running if 5 * sum(map(_weight, running)) >= sum(map(_weight, everything)) else everything
     # If even the bulk of the article recurs, the host's pages are copies and fixedness says nothing.
     if slots and not max(slots, key=_weight).filling.is_fixed:
         slots = [slot for slot in slots if not slot.filling.is_fixed]
     return "\n".join(text for _, text in sorted(block for slot in slots for block in slot.blocks))
 
 
+def _article(page: Part) -> list[Part]:
+    """The parts that make up the article: its body, and a headline that stands just outside."""
+    body = _body(page)
+    return [body] if any(p.tag == "h1" for p in body.walk()) else [*_headlines(page)[-1:], body]
+
+
+def _body(page: Part) -> Part:
+    """The declared article unless it is a mere teaser, else the innermost box that leads its peers."""
+    if declared := _leading([part for part in _content(page) if part.purpose == ARTICLE]):
+        if _headlines(declared) or not declared.children or 3 * _weight(declared) >= _weight(page):
+            return declared
+    body = page
+    while (inner := _leading(body.children)) and inner.label != MIX and not inner.repeated:
+        if not _headlines(inner) and 5 * _weight(inner) < 2 * _weight(body):
+            break
+        body = inner
+    return body
+
+
+def _leading(parts: list[Part]) -> Part | None:
+    """The part likeliest to hold the article. Text counts more if a headline goes with it."""
+
+    def claim(part: Part) -> float:
+        headlines = _headlines(part)
+        text = _weight(part) - sum(map(_weight, headlines))
+        return text * _HEADLINE_BONUS if headlines else text
+
+    return max((part for part in parts if not _is_furniture(part)), key=claim, default=None)
+
+
+def _weight(part: Part) -> float:
+    """How much text of its own a part holds on a page of the site; of records, one counts."""
+    if filling := part.filling:
+        own = (filling.chars - filling.link_chars) / part.pages
+        return own * _FIXED_WEIGHT if filling.is_fixed else own
+    if _is_furniture(part):
+        return 0.0
+    total = sum(map(_weight, part.children))
+    return total * part.pages / part.instances if _is_record(part) else total
+
+
+def _is_header(part: Part) -> bool:
+    return any(word in part.label for word in ("header", "banner", "masthead"))
+
+
 def _is_furniture(part: Part) -> bool:
     """Whether the page calls a part furniture. A frame around headline and text is none."""
     if part.purpose != FURNITURE:
         return False
-    if part.tag not in ("div", "form", "section"):
+    if part.tag not in ("div", "form", "main", "section", "article") or _is_header(part):
         return True
-    tags = {inner.tag for inner in part.walk()}
-    return not ("h1" in tags and tags & {"article", "main", "p" if part.tag == "form" else ""})
+    return not {"h1", "p"} <= {inner.tag for inner in part.walk()}
 
 
 def _is_record(part: Part) -> bool:
     """Whether a part is one of a list of entries with several fields, as comments and teasers are."""
-    if not part.repeated or part.tag != "div" or part.is_group:
+    if not part.repeated or part.tag not in ("article", "div"):
         return False
     inner = list(part.walk())
     fields = sum(1 for below in inner if below.filling)
     return fields > 1 and not any(below.tag in _HEADINGS[:3] for below in inner)
 
 
-def _weight(part: Part) -> float:
-    """How much text of its own a part holds on a page of the site."""
-    if filling := part.filling:
-        own = (filling.chars - filling.link_chars) / part.pages
-        return own * _FIXED_WEIGHT if filling.is_fixed else own
-    if _is_furniture(part):
-        return 0.0
-    total = sum(map(_weight, part.children))
-    return total * part.pages / part.instances if _is_record(part) else total
-
-
-def _declared_articles(part: Part) -> Iterator[Part]:
-    if part.purpose == ARTICLE:
+def _content(part: Part) -> Iterator[Part]:
+    """A part and those below it, in page order, without furniture."""
+    if not _is_furniture(part):
         yield part
-    elif not _is_furniture(part):
         for child in part.children:
-            yield from _declared_articles(child)
+            yield from _content(child)
 
 
-def _article(page: Part) -> list[Part]:
-    """The parts that make up the article: its body, and a headline that stands just outside."""
-    declared = max(_declared_articles(page), key=_weight, default=None)
-    if declared and (not declared.repeated or 2 * _weight(declared) >= _weight(page)):
-        return [declared]
-    region, headlines = page, []
-    while region.children:
-        heaviest = max(region.children, key=_weight)
-        if heaviest.label == MIX or heaviest.repeated or 3 * _weight(heaviest) < 2 * _weight(region):
-            break
-        for sibling in region.children:
-            if sibling is heaviest:
-                break
-            if not _is_furniture(sibling):
-                headlines = [part for part in sibling.walk() if part.tag == "h1"] or headlines
-        region = heaviest
-    if any(part.tag == "h1" for part in region.walk()):
-        headlines = []
-    body = [child for child in region.children if not _is_record(child)]
-    return [] if _is_furniture(region) else headlines + (body or region.children)
-
-
-def _slots(part: Part, parent_tag: str = "") -> Iterator[Part]:
+def _headlines(part: Part) -> list[Part]:
+    return [inner for inner in _content(part) if inner.tag == "h1"]
+
+
+def _slots(part: Part, with_records: bool, parent_tag: str = "") -> Iterator[Part]:
     """The text slots below a part that are neither furniture nor menus."""
     if part.filling:
         if not part.filling.is_menu or parent_tag in _HEADINGS:
             yield part
-    elif not _is_furniture(part):
+    elif _is_furniture(part):
+        # An article's own header is furniture but for the headline.
+        for child in part.children if _is_header(part) else ():
+            for headline in _headlines(child):
+                yield from _slots(headline, with_records)
+    elif with_records or not _is_record(part):
         for child in part.children:
-            yield from _slots(child, parent_tag if part.label == MIX else part.tag)
-    elif "header" in part.label:
-        for headline in part.walk():
-            if headline.tag == "h1" and headline is not part:
-                yield from _slots(headline)
+            yield from _slots(child, with_records, parent_tag if part.label == MIX else part.tag)

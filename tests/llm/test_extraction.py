@@ -25,6 +25,10 @@ LAYOUTS = {
     "obscure": f"""<div class="k1">{MENU}</div><div class="qa">{NOTICE}</div><div class="zz">
         <h1>{{title}}</h1><div class="xb">{{body}}<div class="vv">{{advert}}</div></div>
         <div class="yc">{{comments}}</div></div><div class="wd">{NOTICE}</div>""",
+    "chatty": f"""<div class="post share-enabled"><h1>{{title}}</h1>{{body}}</div>
+        <div class="u">{{comments}}{{comments}}{{comments}}</div><div class="w">{MENU}</div>""",
+    "nested": """<h1>{title}</h1><article>{body}<div class="t"><h3>Replies</h3>{comments}</div></article>
+        <div class="s"><article><p>{advert}</p></article></div>""",
     "classless": f"<div>{MENU}</div><div>{NOTICE}</div><div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div>",
     "tables": f"""<form><table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}
         <tr><td>{NOTICE}</table></form>""",
