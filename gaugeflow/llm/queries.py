@@ -30,6 +30,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+_WORTH_DEALING_OUT = range(2 << 20, 256 << 20)
+
 URL_RULES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -40,8 +42,15 @@ URL_RULES = (
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the folder, with all the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A Parquet table of the folder, with all the columns it has.
+
+    One small file would be read by one task, so its rows are dealt out to the idle cores.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if size in _WORTH_DEALING_OUT and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
