@@ -36,8 +36,9 @@ def encode(
 ) -> DataFrame:
     """Add ``ids``, exactly as the tokenizer encodes the whole text, without added special tokens.
 
-    Also adds ``n_tokens``, ``n_reused_bytes`` (the text that shared chunks covered) and, on request,
-    ``decoded``, the text that the ids decode to. ``chunk_bytes`` is the mean size of a chunk.
+    Also adds ``n_tokens``, ``n_reused_bytes`` (the text that shared chunks covered) and, on
+    request, ``decoded``, the text that the ids decode to. ``chunk_bytes`` is the mean size of a
+    chunk.
 
     A null text counts as empty and has no ids. Rows with null or repeated ids are encoded like any
     other; at worst they reuse less.
@@ -117,7 +118,9 @@ def _shared_chunks(
     texts = docs.select(doc_id(), text_of().alias("text")).where("doc_id IS NOT NULL")
     with Workspace(docs.sparkSession, "chunks") as work:
         uses = work.store(batches.exploded(texts, chunk_keys, "key binary"))
-        holders = uses.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        holders = uses.groupBy("key").agg(
+            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+        )
         assigned = holders.where("doc_id < last").groupBy("doc_id")
         assigned = work.store(assigned.agg(F.collect_list("key").alias("keys")))
         assigned = broadcast_if_small(assigned, ID_BYTES + _KEY_BYTES * F.size("keys"))

@@ -70,7 +70,9 @@ def train_quality_model(
     score: the smoothed share of good labels.
     """
     labels = labels.select(doc_id(), F.col("label").cast("int")).where("label IN (0, 1)").dropna()
-    agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    agreed = labels.groupBy("doc_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("top")
+    )
 
     def labelled_texts(chosen: DataFrame) -> DataFrame:
         texts = docs.select(doc_id(), text_of().alias("text"))
@@ -108,7 +110,7 @@ def dual_coordinate_descent(
     tolerance: float = 0.1,
     max_sweeps: int = 50,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias of the linear hinge-loss model for sparse (features, values) and signs ±1."""
+    """Weights and bias of the hinge-loss model for sparse (features, values) and signs ±1."""
     weights, bias = np.zeros(FEATURES), 0.0
     duals = np.zeros(len(vectors))
     curvatures = [float(values @ values) + 1 for _, values in vectors]
@@ -170,7 +172,9 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
         counts = np.zeros(2 * FEATURES, np.int64)
         for texts, labels in batches.text_slices(text_batches):
             features, offsets = _features(texts)
-            np.add.at(counts, np.repeat(labels.to_numpy(), np.diff(offsets)) * FEATURES + features, 1)
+            np.add.at(
+                counts, np.repeat(labels.to_numpy(), np.diff(offsets)) * FEATURES + features, 1
+            )
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts[cells]], names=["cell", "n"])
 
@@ -204,7 +208,9 @@ def _fit(
     mean_weights, margins = np.zeros(FEATURES, np.float32), np.zeros(len(rows))
     for fold in range(_FOLDS):
         fitted = np.flatnonzero(folds != fold)
-        weights, _ = dual_coordinate_descent([vectors[i] for i in fitted], 2 * labels[fitted] - 1, cost)
+        weights, _ = dual_coordinate_descent(
+            [vectors[i] for i in fitted], 2 * labels[fitted] - 1, cost
+        )
         mean_weights += weights / _FOLDS
         for row in np.flatnonzero(folds == fold):
             features, values = vectors[row]

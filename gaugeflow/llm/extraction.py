@@ -131,8 +131,11 @@ def _main_text(page: Part) -> str:
         for with_records in (True, False)
     )
     # Records are comments or teasers, unless the article consists of little else.
-    slots = running if 5 * sum(map(_weight, running)) >= sum(map(_weight, everything)) else everything
-    # If even the bulk of the article recurs, the host's pages are copies and fixedness says nothing.
+    slots = running if 5 * sum(map(_weight, running)) >= sum(
+        map(_weight, everything)
+    ) else everything
+    # If even the bulk of the article recurs, the host's pages are copies and fixedness says
+    # nothing.
     if slots and not max(slots, key=_weight).filling.is_fixed:
         slots = [slot for slot in slots if not slot.filling.is_fixed]
     return "\n".join(text for _, text in sorted(block for slot in slots for block in slot.blocks))
@@ -145,7 +148,7 @@ def _article(page: Part) -> list[Part]:
 
 
 def _body(page: Part) -> Part:
-    """The declared article unless it is a mere teaser, else the innermost box that leads its peers."""
+    """The declared article unless it is a teaser, else the innermost box to lead its peers."""
     if declared := _leading([part for part in _content(page) if part.purpose == ARTICLE]):
         if _headlines(declared) or not declared.children or 3 * _weight(declared) >= _weight(page):
             return declared
@@ -193,7 +196,7 @@ def _is_furniture(part: Part) -> bool:
 
 
 def _is_record(part: Part) -> bool:
-    """Whether a part is one of a list of entries with several fields, as comments and teasers are."""
+    """Whether a part is a repeated entry with several fields, as comments and teasers are."""
     if not part.repeated or part.tag not in ("article", "div"):
         return False
     inner = list(part.walk())

@@ -92,7 +92,9 @@ def _ring(kmers: Column) -> Column:
         def occurrences(lasts: Column) -> Column:
             def run(last: Column, number: Column) -> Column:
                 length = last - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
-                return F.when(length == 1, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), length))
+                return F.when(length == 1, F.array(F.lit(1))).otherwise(
+                    F.sequence(F.lit(1), length)
+                )
 
             return F.flatten(F.transform(lasts, run))
 

@@ -11,14 +11,18 @@ FURNITURE, ARTICLE = "furniture", "article"
 
 # Elements that break the flow of text. All others are inline and leave no token.
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary
-    table tbody td tfoot th thead tr ul""".split()
+    """
+    address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul
+    """.split()
 )
 _BREAKS = frozenset(["br", "hr"])
 # Elements whose content is code, a control or a stand-in, not text of the page.
 _MUTE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """
+    audio button canvas iframe noscript object script select style svg template textarea title video
+    """.split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -32,10 +36,12 @@ _ENDS = {
 # Tags, and words in classes, ids and roles, by which pages declare what an element is for.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """
+    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
+    sponsored subscribe widget
+    """.split()
 )
 # Such classes describe a layout, as "has-sidebar" does, and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")

@@ -92,7 +92,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         usable = sketched.where("size > 0 AND doc_id IS NOT NULL")
         sketches = work.store(
             usable.groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "values")))
+            .agg(
+                F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "values"))
+            )
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         originals = sketches.select("digest", F.col("doc_id").alias("original"))
@@ -168,7 +170,9 @@ def _links(
     pairs = work.store(_estimated(pairs, sketches, similarity))
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_id"), F.lit(False))
     wanted = wanted.union(listed.where(is_crowded).select("set_id", F.lit(True)))
-    wanted = wanted.toDF("set_id", "crowded").groupBy("set_id").agg(F.max("crowded").alias("crowded"))
+    wanted = wanted.toDF("set_id", "crowded").groupBy("set_id").agg(
+        F.max("crowded").alias("crowded")
+    )
     wanted = work.store(wanted.join(sketches.select("set_id", "doc_id", "digest"), "set_id"))
     sets = work.store(_full_sets(texts, wanted, similarity))
     if wanted.where("crowded").isEmpty():
@@ -208,7 +212,9 @@ def _short_list_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``<side>_doc`` and ``<side>_values`` for the sides ``one`` and ``other``."""
     for side in ("one", "other"):
-        named = sets.select("set_id", "doc_id", "values").toDF(side, f"{side}_doc", f"{side}_values")
+        named = sets.select("set_id", "doc_id", "values").toDF(
+            side, f"{side}_doc", f"{side}_values"
+        )
         pairs = pairs.join(named, side)
     return pairs
 
@@ -269,7 +275,9 @@ def _remaining_pairs(postings: DataFrame, similarity: Similarity, work: Workspac
     largest = shares.groupBy("value").agg(F.max_by("component", "count").alias("largest"))
     sizes = postings.groupBy("value", F.col("size").alias("other_size"))
     sizes = work.store(sizes.agg(F.max("rest").alias("other_rest")).join(largest, "value"))
-    probes = postings.join(sizes, "value").where("component != largest").where(_may_link(similarity))
+    probes = postings.join(sizes, "value").where("component != largest").where(
+        _may_link(similarity)
+    )
     members = postings.select("value", "set_id", "size", "rest", "component").toDF(
         "value", "other", "other_size", "other_rest", "other_component"
     )
@@ -295,7 +303,9 @@ def _local_stars(link_batches):
     one, other = indices.reshape(2, -1)
     roots = np.arange(len(nodes))
     while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        np.minimum.at(
+            roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other])
+        )
         while (roots[roots] != roots).any():
             roots = roots[roots]
     yield pa.record_batch([nodes, nodes[roots]], names=["node", "root"])

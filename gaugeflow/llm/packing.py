@@ -103,7 +103,7 @@ def pack(pieces: DataFrame, bins: Bins = Bins()) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and ``doc_ids`` and ``lengths`` in order."""
+    """One row per packed sequence: its ``ids``, and its ``doc_ids`` and ``lengths`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

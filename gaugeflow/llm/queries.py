@@ -65,7 +65,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     docs = texts(spark, data_dir)
     scanned = scan_secrets(docs, train_secret_model(labelled_samples(docs)))
 
@@ -98,11 +98,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page."""
     pages = table(spark, data_dir, "pages")
-    return extract_main_text(pages, infer_wrappers(pages)).select("page_id", "url", "text", "n_chars")
+    return extract_main_text(pages, infer_wrappers(pages)).select(
+        "page_id", "url", "text", "n_chars"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, from a model that never saw the ``held_out`` fifth's labels."""
+    """Each document's quality score, learned without the labels of the ``held_out`` fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = texts(spark, data_dir)
     labels = table(spark, data_dir, "labels").where(~held_out)
@@ -145,7 +147,8 @@ _WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
     WITH RECURSIVE
-    split AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_SQL.format("text"))} AS words FROM documents),
+    split AS (
+        SELECT doc_id, {_WORDS_SQL.format(_LOWER_SQL.format("text"))} AS words FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ')
                                         FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
@@ -172,9 +175,11 @@ TEXT_STATISTICS_SQL = f"""
             [line FOR line IN string_split(coalesce(text, ''), chr(10))
              IF len({_WORDS_SQL.format("line")}) > 0] AS lines
         FROM documents),
-    placed AS (SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM split),
+    placed AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM split),
     windows AS (
-        SELECT doc_id, start, [{", ".join(f"lead(word, {n}) OVER in_text" for n in range(8))}] AS run
+        SELECT doc_id, start,
+            [{", ".join(f"lead(word, {n}) OVER in_text" for n in range(8))}] AS run
         FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)),
     covered AS (
         SELECT doc_id, unnest(range(start, start + 8)) AS place

@@ -108,7 +108,9 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     fields = f"{new_text} string, removed_spans array<struct<start long, end long>>, "
     noted_text = F.when(F.col(note).isNotNull(), text_of()).otherwise("")
     result = batches.with_computed(
-        with_note(docs, notes, note), rewrite, fields + "n_removed_chars long", noted_text, F.col(note)
+        with_note(
+            docs, notes, note
+        ), rewrite, fields + "n_removed_chars long", noted_text, F.col(note)
     )
     return result.withColumn("text", F.coalesce(new_text, "text")).drop(note, new_text)
 

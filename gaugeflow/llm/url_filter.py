@@ -1,8 +1,8 @@
 """Allow and block rules for URLs that also catch the aliases of what they block.
 
 Redirects and canonical links say that two URLs are one resource. The connected components of these
-edges are the aliases; a block on one of them reaches all that no rule of their own covers. Spellings
-of one URL are a single node, so only pages that point elsewhere enter the graph.
+edges are the aliases; a block on one of them reaches all that no rule of their own covers.
+Spellings of one URL are a single node, so only pages that point elsewhere enter the graph.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def declared_links(pages: DataFrame) -> DataFrame:
     tag = F.col("tag")
     is_canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
     is_refresh = tag.ilike("meta%") & _attribute(tag, "http-equiv").ilike("refresh")
-    refresh_target = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
+    refresh_target = F.regexp_extract(
+        _attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1
+    )
     link = F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refresh_target)
     link = F.trim(F.replace(link, F.lit("&amp;"), F.lit("&")))
     return (
@@ -112,7 +114,9 @@ def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.regexp_extract_all(host_of(url), F.lit(r"(?s)(?<![^.])(?=(.+))"), 1)
     candidates = urls.select("url", path_of(url).alias("path"), F.explode(domains).alias("domain"))
     rule = F.concat("domain", "prefix")
-    fitting = candidates.join(broadcast_if_small(rules, F.octet_length(rule) + len(BLOCK)), "domain")
+    fitting = candidates.join(
+        broadcast_if_small(rules, F.octet_length(rule) + len(BLOCK)), "domain"
+    )
     rank = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     best = fitting.where(F.col("path").startswith(F.col("prefix"))).groupBy("url")
     return best.agg(F.max(rank).alias("best")).select("url", "best.rule", "best.verdict")

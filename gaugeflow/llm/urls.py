@@ -69,5 +69,7 @@ def _without_dot_segments(path: Column) -> Column:
             .otherwise(F.concat(done, F.lit("/"), segment))
         )
 
-    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/([^/]*)"), 1)
+    segments = F.regexp_extract_all(
+        F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/([^/]*)"), 1
+    )
     return F.aggregate(segments, F.lit(""), step)

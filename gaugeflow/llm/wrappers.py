@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over the token streams of a site's pages.
 
 After RoadRunner (Crescenzi et al., 2001). A wrapper is a sequence of tags, text slots, optional
-parts and repeated groups, without alternatives. It starts as one page and is generalized by aligning
-it with the next page or with another wrapper:
+parts and repeated groups, without alternatives. It starts as one page and is generalized by
+aligning it with the next page or with another wrapper:
 
 - where texts differ, the slot records that it varies;
 - where one side has more copies of a run of tags, the run is a repeated group;
@@ -142,7 +142,7 @@ def wrapper_of(tokens: Iterable[Open | Text | None], page_hash: int) -> Part:
 
 
 def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
-    """Change ``wrapper`` so that it also matches what ``sample`` matches. This uses up ``sample``."""
+    """Make ``wrapper`` also match what ``sample`` matches. This uses up ``sample``."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.instances += sample.instances
@@ -161,7 +161,7 @@ def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
 
 
 def match(page: Part, wrapper: Part) -> None:
-    """Give each part of a page what its site's wrapper knows of it; the rest keeps its own counts."""
+    """Give a page's parts what the wrapper knows of them; unknown ones keep their own counts."""
     page.optional, page.repeated = wrapper.optional, wrapper.repeated or page.repeated
     page.pages, page.instances, page.filling = wrapper.pages, wrapper.instances, wrapper.filling
     pairs = _aligned(page, wrapper)
@@ -199,7 +199,9 @@ def from_json(text: str) -> Part:
 
     def part(plain: list) -> Part:
         label, purpose, children, *counts, filling = plain
-        return Part(label, purpose, list(map(part, children)), *counts, filling and Filling(*filling))
+        return Part(
+            label, purpose, list(map(part, children)), *counts, filling and Filling(*filling)
+        )
 
     return part(json.loads(text))
 

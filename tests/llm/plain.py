@@ -65,13 +65,16 @@ def near_duplicate_groups(texts: dict[int, str | None], width: int, percent: int
             holders[value].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     links = [
-        (a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b) for (a, b), n in shared.items() if 100 * n >= percent * (
+            len(sets[a]) + len(sets[b]) - n
+        )
     ]
     return [(i, len(sets[i]), root, i == root) for i, root in components(sets, links).items()]
 
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
     spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if m[2][5:]]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][19:]]

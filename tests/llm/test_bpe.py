@@ -19,7 +19,15 @@ from gaugeflow.llm.tokens import WordEncoder
 from tests.llm.plain import documents, made_up_prose
 
 # Pieces of deliberately awkward text.
-PIECES = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000,.!'#éΣİß中😀", "  ", "'ll", "e\u0301", "the", "The", "12"]
+PIECES = [
+    *" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000,.!'#éΣİß中😀",
+    "  ",
+    "'ll",
+    "e\u0301",
+    "the",
+    "The",
+    "12",
+]
 PIECES += ["<|endoftext|>", " internationalization", "<|startoftext|>"]
 
 
@@ -38,14 +46,21 @@ def test_encoding_word_by_word_changes_nothing(request, which):
     texts = awkward_texts(2000, 12)
     ids, offsets = encoder.encode(*flat_bytes(pa.array(texts)))
     for text, (start, end) in zip(texts, pairwise(offsets)):
-        assert ids[start:end].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids[start:end].tolist() == encoder.tokenizer.encode(
+            text, add_special_tokens=False
+        ).ids
 
 
 def test_reused_chunks_are_repaired_exactly(spark, byte_tokenizer, no_broadcasts):
     passage = made_up_prose(1, 40)
     parts = awkward_texts(30, 400)
     rows = list(enumerate(parts[n] + passage + parts[n - 1] for n in range(30)))
-    rows += [(30, None), (31, ""), (32, made_up_prose(2, 4000).replace(" ", "")), (33, " " * 5000 + "a" * 5000)]
+    rows += [
+        (30, None),
+        (31, ""),
+        (32, made_up_prose(2, 4000).replace(" ", "")),
+        (33, " " * 5000 + "a" * 5000),
+    ]
     rows += [(None, passage), rows[0], (1, "Another text under a used id.")]
     docs = documents(spark, rows).withColumns({"ids": F.lit("clash"), "key": F.lit(1)})
     encoded = bpe.encode(docs, byte_tokenizer, chunk_bytes=48)
@@ -61,7 +76,10 @@ def test_reused_chunks_are_repaired_exactly(spark, byte_tokenizer, no_broadcasts
 
 def test_any_ids_decode_as_in_the_tokenizer(spark, byte_tokenizer):
     dice, tokenizer = random.Random(8), Tokenizer.from_file(byte_tokenizer)
-    lists = [[dice.choice([dice.randrange(256), dice.randrange(50257), 50256, 60000]) for _ in range(9)] for _ in range(200)]
+    lists = [
+        [dice.choice([dice.randrange(256), dice.randrange(50257), 50256, 60000]) for _ in range(9)]
+        for _ in range(200)
+    ]
     rows = spark.createDataFrame([*((packed(ids),) for ids in lists), (None,)], "ids binary")
     decoded = [row.decoded for row in bpe.decode(rows, byte_tokenizer).collect()]
     assert decoded == [*(tokenizer.decode(ids, skip_special_tokens=False) for ids in lists), ""]
@@ -75,9 +93,16 @@ def test_an_empty_table_and_a_lossy_tokenizer(spark, byte_tokenizer, word_tokeni
 
 def test_the_query_digests_the_ids_of_the_corpus(spark, corpus_dir, byte_tokenizer):
     texts = dict(queries.texts(spark, corpus_dir).collect())
-    encoded = Tokenizer.from_file(byte_tokenizer).encode_batch_fast(list(texts.values()), add_special_tokens=False)
+    encoded = Tokenizer.from_file(byte_tokenizer).encode_batch_fast(
+        list(texts.values()), add_special_tokens=False
+    )
     expected = {
-        (doc_id, len(e.ids), hashlib.sha256(packed(e.ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (
+            doc_id,
+            len(e.ids),
+            hashlib.sha256(packed(e.ids)).hexdigest(),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for (doc_id, text), e in zip(texts.items(), encoded)
     }
     assert {row[:4] for row in queries.bpe_round_trip(spark, corpus_dir).collect()} == expected

@@ -22,15 +22,25 @@ def made_up_text(number: int) -> str:
 
 def test_the_descent_finds_the_widest_margin():
     points = [(np.array([0]), np.array([x])) for x in (-3.0, -0.5, 0.5, 2.0)]
-    weights, bias = dual_coordinate_descent(points, np.array([-1, -1, 1, 1]), 100, tolerance=1e-6, max_sweeps=500)
+    weights, bias = dual_coordinate_descent(
+        points, np.array([-1, -1, 1, 1]), 100, tolerance=1e-6, max_sweeps=500
+    )
     assert (weights[0], bias) == pytest.approx((2, 0), abs=1e-4)
 
 
 def test_unseen_and_odd_rows_are_scored(spark, no_broadcasts):
-    odd = [(None, made_up_text(0)), (500, None), (501, ""), (2, made_up_text(2)), (502, made_up_prose(9, 9000))]
+    odd = [
+        (None, made_up_text(0)),
+        (500, None),
+        (501, ""),
+        (2, made_up_text(2)),
+        (502, made_up_prose(9, 9000)),
+    ]
     docs = documents(spark, [*map(made_up_text, range(300)), *odd])
     docs = docs.withColumns({"label": F.lit("clash"), "score": F.lit("clash")})
-    labels = [(n, 1 - n % 2) for n in range(200)] + [(0, 1), (4, 0), (6, None), (None, 1), (999, 0), (500, 0)]
+    labels = [(n, 1 - n % 2) for n in range(200)] + [
+        (0, 1), (4, 0), (6, None), (None, 1), (999, 0), (500, 0)
+    ]
     model = train_quality_model(docs, spark.createDataFrame(labels, LABELS), max_fit_rows=150)
     rows = score_quality(docs, model).collect()
     assert len(rows) == 305 and all(0 <= row.score <= 1 for row in rows)
@@ -39,10 +49,14 @@ def test_unseen_and_odd_rows_are_scored(spark, no_broadcasts):
     assert len({row.score for row in rows if not row.text}) == 1
 
 
-@pytest.mark.parametrize(("texts", "labels", "score"), [([], [], 0.5), (["a", "b"], [(0, 1), (1, 1)], 0.75)])
+@pytest.mark.parametrize(
+    ("texts", "labels", "score"), [([], [], 0.5), (["a", "b"], [(0, 1), (1, 1)], 0.75)]
+)
 def test_without_both_classes_every_text_gets_the_prior(spark, texts, labels, score):
     model = train_quality_model(documents(spark, texts), spark.createDataFrame(labels, LABELS))
-    assert score_quality(documents(spark, ["any text"]), model).first().score == pytest.approx(score)
+    assert score_quality(
+        documents(spark, ["any text"]), model
+    ).first().score == pytest.approx(score)
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, corpus_dir):

@@ -18,7 +18,8 @@ NOTICE = made_up_prose(900, 6)
 
 # Each layout places a headline, paragraphs, a rotating advert and reader comments.
 LAYOUTS = {
-    "declared": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><div class="cookie-bar">{NOTICE}</div>
+    "declared": f"""<header><h1>Site</h1></header><nav>{MENU}</nav>
+        <div class="cookie-bar">{NOTICE}</div>
         <main><article><header><h1>{{title}}</h1><p>By someone</p></header>{{body}}
         <div class="ad">{{advert}}</div><form><p>Your mail</p></form>
         <section id="comments">{{comments}}</section></article></main><aside>{{advert}}</aside>""",
@@ -27,9 +28,11 @@ LAYOUTS = {
         <div class="yc">{{comments}}</div></div><div class="wd">{NOTICE}</div>""",
     "chatty": f"""<div class="post share-enabled"><h1>{{title}}</h1>{{body}}</div>
         <div class="u">{{comments}}{{comments}}{{comments}}</div><div class="w">{MENU}</div>""",
-    "nested": """<h1>{title}</h1><article>{body}<div class="t"><h3>Replies</h3>{comments}</div></article>
+    "nested": """<h1>{title}</h1><article>{body}
+        <div class="t"><h3>Replies</h3>{comments}</div></article>
         <div class="s"><article><p>{advert}</p></article></div>""",
-    "classless": f"<div>{MENU}</div><div>{NOTICE}</div><div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div>",
+    "classless": f"""<div>{MENU}</div><div>{NOTICE}</div>
+        <div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div>""",
     "tables": f"""<form><table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}
         <tr><td>{NOTICE}</table></form>""",
 }
@@ -72,14 +75,19 @@ def test_articles_are_found_in_any_layout(spark, no_broadcasts):
     for site, layout in LAYOUTS.items():
         for number in range(12):
             seed = 10 * len(rows)
-            blocks = [made_up_prose(seed, 1, 4), *(made_up_prose(seed + n, 4) for n in range(1, 3 + number % 3))]
+            blocks = [
+                made_up_prose(seed, 1, 4),
+                *(made_up_prose(seed + n, 4) for n in range(1, 3 + number % 3)),
+            ]
             comment = '<div class="e"><div class="f">{}</div><p>{}</p></div>'
             page = layout.format(
                 title=blocks[0],
                 body="".join(f"<p>{block}" for block in blocks[1:]) + "</p>",
                 advert=made_up_prose(800 + number % 2, 2),
                 comments="".join(
-                    comment.format(f"user{seed + n}", made_up_prose(seed + 5 + n, 2)) for n in range(number % 4)
+                    comment.format(
+                        f"user{seed + n}", made_up_prose(seed + 5 + n, 2)
+                    ) for n in range(number % 4)
                 ),
             )
             expected[len(rows)] = "\n".join(blocks)
@@ -93,10 +101,16 @@ ODD_PAGES = [
     ("<nav>Menu</nav><footer>End</footer>", ""),
     ("<article></article><div>Other</div>", ""),
     ("Just 1 < 2 &amp;amp; text", "Just 1 < 2 &amp; text"),
-    ('<P title="a>b"> A\n\t<B>bo</B>ld &lt;p&gt; &#233;<BR/>next<!-- <p>no --></p></div>', "A bold <p> é\nnext"),
+    (
+        '<P title="a>b"> A\n\t<B>bo</B>ld &lt;p&gt; &#233;<BR/>next<!-- <p>no --></p></div>',
+        "A bold <p> é\nnext",
+    ),
     ('<title>T</title><script>"</p>"</script><p>x<button>Go</button><style>p{', "x"),
     ("<div>" * 5000 + "deep", "deep"),
-    ("<article>" + "<p>many words</p><div>more</div>" * 5000, "\n".join(["many words", "more"] * 5000)),
+    (
+        "<article>" + "<p>many words</p><div>more</div>" * 5000,
+        "\n".join(["many words", "more"] * 5000),
+    ),
 ]
 
 
@@ -107,7 +121,9 @@ def test_odd_pages(spark, url):
 
 
 def test_an_article_that_all_pages_of_a_host_repeat_is_kept(spark):
-    rows = [(n, f"http://a.example/{n}", f"<nav>{n}</nav><div><p>{NOTICE}</p></div>") for n in range(9)]
+    rows = [
+        (n, f"http://a.example/{n}", f"<nav>{n}</nav><div><p>{NOTICE}</p></div>") for n in range(9)
+    ]
     assert set(extracted(spark, rows).values()) == {NOTICE}
 
 
@@ -119,6 +135,9 @@ def test_the_query_returns_the_article_elements_of_the_corpus(spark, corpus_dir)
     pages = {row.page_id: row.html for row in queries.table(spark, corpus_dir, "pages").collect()}
     for row in queries.main_texts(spark, corpus_dir).collect():
         article = re.search("(?s)<article>(.*)</article>", pages.pop(row.page_id))[1]
-        blocks = (html.unescape(b.replace("<b>", "")).split() for b in re.split("</?(?:p|h1|br)>", article))
+        blocks = (
+            html.unescape(b.replace("<b>", "")).split()
+            for b in re.split("</?(?:p|h1|br)>", article)
+        )
         assert row.text == "\n".join(" ".join(block) for block in blocks if block)
     assert not pages

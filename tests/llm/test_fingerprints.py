@@ -17,7 +17,9 @@ WORDS = made_up_words(1, 2000)
 
 def likeness_to_first(spark, texts, **settings):
     pairs = documents(spark, texts).withColumn("first", F.lit(texts[0]))
-    both = with_fingerprint(with_fingerprint(pairs, **settings), text="first", output="own", **settings)
+    both = with_fingerprint(
+        with_fingerprint(pairs, **settings), text="first", output="own", **settings
+    )
     return [row[0] for row in both.select(likeness("fingerprint", "own")).collect()]
 
 
@@ -34,14 +36,18 @@ def test_each_slot_hashes_its_minimal_numbered_kmers_in_text_order(spark):
     for slot in range(16):
         minimal = sorted(kmers, key=lambda row: (row.rank - (slot * 2**28 - 2**31) - 1) % 2**32)[:3]
         tuples.append((slot, [row.kmer for row in sorted(minimal)]))
-    hashes = spark.createDataFrame(tuples, "slot int, kmers array<long>").select(F.hash("slot", "kmers"))
+    hashes = spark.createDataFrame(tuples, "slot int, kmers array<long>").select(
+        F.hash("slot", "kmers")
+    )
     found = with_fingerprint(documents(spark, [" ".join(words)]), tuple_length=3, slots=16).first()
     assert found.fingerprint == [row[0] for row in hashes.collect()]
 
 
 def test_likeness_falls_as_edits_grow(spark):
     edits = [[w if n % step else "x" + w for n, w in enumerate(WORDS)] for step in (50, 10, 4, 1)]
-    same, *falling = likeness_to_first(spark, [" ".join(words) for words in (WORDS, *edits)], slots=256)
+    same, *falling = likeness_to_first(
+        spark, [" ".join(words) for words in (WORDS, *edits)], slots=256
+    )
     assert same == 1 and falling == sorted(set(falling), reverse=True)
     assert falling[0] > 0.7 and falling[-1] == 0
 
@@ -58,7 +64,9 @@ def test_characters_serve_for_texts_without_spaces(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    texts = [(None, None), (1, ""), (1, " \n"), (2, "one"), (2, "one"), (3, "two"), (4, "la " * 100_000)]
+    texts = [
+        (None, None), (1, ""), (1, " \n"), (2, "one"), (2, "one"), (3, "two"), (4, "la " * 100_000)
+    ]
     docs = documents(spark, texts).withColumn("fingerprint", F.lit("clash"))
     printed = with_fingerprint(docs).select(as_hex("fingerprint"))
     prints = [row[0] for row in printed.collect()]

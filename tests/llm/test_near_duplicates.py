@@ -29,7 +29,10 @@ def test_groups_of_every_shape_equal_brute_force(spark, no_broadcasts):
         chain.append(edited(chain[-1], dice, 2))
     long = made_up_words(4, 30_000)
     families = [
-        *(edited(base, dice, dice.randint(1, 6), choices=3)[: dice.randint(125, 150)] for _ in range(120)),
+        *(
+            edited(base, dice, dice.randint(1, 6), choices=3)[: dice.randint(125, 150)]
+            for _ in range(120)
+        ),
         *chain,
         *(banner + made_up_words(seed, seed % 7) for seed in range(100, 140)),
         *(made_up_words(5, count) for count in (102, 87, 74)),
@@ -48,7 +51,9 @@ def test_groups_of_every_shape_equal_brute_force(spark, no_broadcasts):
 def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
     monkeypatch.setattr(
-        near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+        near_duplicates, "_verified", lambda pairs, *rest: compared.append(
+            pairs.count()
+        ) or verify(pairs, *rest)
     )
     dice, base = random.Random(4), made_up_words(7, 150)
     texts = [" ".join(edited(base, dice, number % 8)) for number in range(400)]
@@ -61,7 +66,9 @@ def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch
 
 def test_null_and_repeated_ids(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "a"), (3, "b"), (None, "a"), (4, None)]
-    assert_same_rows(drop_near_duplicates(documents(spark, rows)), [(1, "a"), (None, "a"), (4, None)])
+    assert_same_rows(
+        drop_near_duplicates(documents(spark, rows)), [(1, "a"), (None, "a"), (4, None)]
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -28,7 +28,9 @@ def fills_of(rows, capacity):
 
 def test_an_item_goes_to_the_tightest_bin_that_holds_it():
     homes, offsets, fills = best_fit(np.array([1, 7, 4, 4, 3]), 10)
-    assert (homes.tolist(), offsets.tolist(), fills.tolist()) == ([1, 0, 1, 1, 0], [8, 0, 0, 4, 7], [10, 9])
+    assert (homes.tolist(), offsets.tolist(), fills.tolist()) == (
+        [1, 0, 1, 1, 0], [8, 0, 0, 4, 7], [10, 9]
+    )
     with pytest.raises(ValueError, match="between 0 and 10"):
         best_fit(np.array([11]), 10)
 
@@ -40,9 +42,14 @@ def test_sequences_give_back_every_document(spark, word_tokenizer):
     packed = pack(cut_pieces(docs, word_tokenizer, end_id=1, capacity=64), Bins(capacity=64))
     pieces = packed.collect()
     fills_of(pieces, 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
+        for row in assemble(packed).collect()
+    }
     found = Counter(
-        (p.doc_id, p.piece, p.start, *sequences[p.sequence_id][p.offset :][: p.length]) for p in pieces
+        (
+            p.doc_id, p.piece, p.start, *sequences[p.sequence_id][p.offset :][: p.length]
+        ) for p in pieces
     )
     tokenizer, expected = Tokenizer.from_file(word_tokenizer), Counter()
     for doc_id, text in rows:
@@ -73,7 +80,9 @@ def test_the_query_is_close_to_the_fewest_sequences(spark, corpus_dir, word_toke
     rows = queries.packed_pieces(spark, corpus_dir).collect()
     fills = fills_of(rows, 4096)
     assert len(fills) <= math.ceil(sum(fills.values()) / 4096) + 1
-    texts, tokenizer = dict(queries.texts(spark, corpus_dir).collect()), Tokenizer.from_file(word_tokenizer)
+    texts, tokenizer = dict(
+        queries.texts(spark, corpus_dir).collect()
+    ), Tokenizer.from_file(word_tokenizer)
     encoded = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array([*encoding.ids, 1], "<u4") for doc_id, encoding in zip(texts, encoded)}
     assert sum(fills.values()) == sum(map(len, ids.values()))

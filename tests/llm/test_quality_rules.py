@@ -22,7 +22,12 @@ def test_failing_lines_go_and_the_loss_decides(spark):
     cases = [
         (f"{PROSE}\n\n  \nYes.\nYes.\n{MORE} untidy end\n", None, [], True),
         (f"Home | News | Sport | Contact.\n{PROSE}\nRead more.", PROSE, ["navigation"], True),
-        (f"{PROSE}\nWe use cookies.\nBUY!!! NOW!!! $$$", PROSE, ["boilerplate", "punctuation"], True),
+        (
+            f"{PROSE}\nWe use cookies.\nBUY!!! NOW!!! $$$",
+            PROSE,
+            ["boilerplate", "punctuation"],
+            True,
+        ),
         (f"{PROSE} See our privacy policy.", None, [], True),
         (f"A line that comes twice here.\n{PROSE}\nA line that comes twice here.",
          f"A line that comes twice here.\n{PROSE}", ["repeated"], True),
@@ -33,9 +38,13 @@ def test_failing_lines_go_and_the_loss_decides(spark):
         ("", "", [], False),
         (None, "", [], False),
     ]
-    rows = apply_quality_rules(documents(spark, [case[0] for case in cases])).orderBy("doc_id").collect()
+    rows = apply_quality_rules(
+        documents(spark, [case[0] for case in cases])
+    ).orderBy("doc_id").collect()
     for row, (text, clean, faults, kept) in zip(rows, cases, strict=True):
-        assert (row.clean_text, row.line_faults, row.kept) == (text if clean is None else clean, faults, kept)
+        assert (row.clean_text, row.line_faults, row.kept) == (
+            text if clean is None else clean, faults, kept
+        )
 
 
 def test_statistics_of_odd_texts_match_the_sql(spark, tmp_path):
@@ -49,8 +58,12 @@ def test_statistics_of_odd_texts_match_the_sql(spark, tmp_path):
 
 
 def test_own_rules_odd_ids_and_clashing_columns(spark):
-    docs = documents(spark, [(None, f"{PROSE}\nP.S."), (1, PROSE), (1, PROSE)]).withColumn("kept", F.lit("clash"))
-    judged = apply_quality_rules(docs, line_rules={"postscript": lambda line: line.startswith("P.S.")})
+    docs = documents(spark, [(None, f"{PROSE}\nP.S."), (1, PROSE), (1, PROSE)]).withColumn(
+        "kept", F.lit("clash")
+    )
+    judged = apply_quality_rules(
+        docs, line_rules={"postscript": lambda line: line.startswith("P.S.")}
+    )
     assert [(row.clean_text, row.kept) for row in judged.collect()] == [(PROSE, True)] * 3
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
@@ -58,7 +71,9 @@ def test_own_rules_odd_ids_and_clashing_columns(spark):
 def test_the_query_follows_the_labels_and_its_sql(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
     assert_matches_sql(verdicts.select(*STATISTICS), queries.TEXT_STATISTICS_SQL, corpus_dir)
-    labelled = verdicts.where("n_words >= 20").join(queries.table(spark, corpus_dir, "labels"), "doc_id")
+    labelled = verdicts.where("n_words >= 20").join(
+        queries.table(spark, corpus_dir, "labels"), "doc_id"
+    )
     assert labelled.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] > 0.98
 
 

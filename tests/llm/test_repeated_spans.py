@@ -51,7 +51,9 @@ def test_passages_of_any_build_are_cut_whole(spark):
     ]
     rows = cleaned(spark, [text for text, _ in cases])
     assert [row.text for row in rows] == [text for _, text in cases]
-    assert [tuple(span) for span in rows[2].removed_spans] == [(len(C) + 1, len(C) + 1 + len(run_on))]
+    assert [tuple(span) for span in rows[2].removed_spans] == [
+        (len(C) + 1, len(C) + 1 + len(run_on))
+    ]
     assert rows[2].n_removed_chars == len(run_on) + 1
 
 
@@ -68,7 +70,9 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_empties_later_copies_of_long_documents(spark, corpus_dir):
-    after = {row.doc_id: row.text for row in queries.deduplicated_texts(spark, corpus_dir).collect()}
+    after = {
+        row.doc_id: row.text for row in queries.deduplicated_texts(spark, corpus_dir).collect()
+    }
     seen, copies = set(), []
     for doc_id, text in sorted(queries.texts(spark, corpus_dir).collect()):
         copies += [after[doc_id]] if text in seen and len(text.split()) > 50 else []

@@ -26,18 +26,26 @@ def canonical(url: str) -> str:
 def test_components_of_chains_hubs_and_tangles(spark):
     dice = random.Random(10)
     edges = [(n, n + 1) for n in range(40)] + [(n, 999) for n in range(100, 200)]
-    edges += [(dice.randrange(200, 400), dice.randrange(200, 400)) for _ in range(130)] + [(500, 500)]
+    edges += [
+        (dice.randrange(200, 400), dice.randrange(200, 400)) for _ in range(130)
+    ] + [(500, 500)]
     roots = components({node for edge in edges for node in edge}, edges)
     with Workspace(spark, "test") as work:
         graph = spark.createDataFrame([*edges, edges[0], (None, 1)], "a long, b long")
-        assert_same_rows(connected_components(graph, work), [p for p in roots.items() if p[0] != p[1]])
+        assert_same_rows(
+            connected_components(graph, work), [p for p in roots.items() if p[0] != p[1]]
+        )
 
 
 def test_blocks_reach_aliases_but_not_through_an_allow(spark, no_broadcasts):
     refresh = '<meta http-equiv="Refresh" content="0; URL=//b.test/next?a=1&amp;b=2">'
     cases = [
         ("http://a.test/start", refresh, "block"),
-        ("https://www.b.test/next/?a=1&utm_source=x&b=2#top", canonical("http://m.bad.test/x"), "block"),
+        (
+            "https://www.b.test/next/?a=1&utm_source=x&b=2#top",
+            canonical("http://m.bad.test/x"),
+            "block",
+        ),
         ("http://c.test/mirror", None, "block"),
         ("http://bad.test/spam", canonical("http://good.test/page"), "block"),
         ("http://good.test/page", canonical("http://bad.test/spam"), "allow"),
@@ -49,17 +57,33 @@ def test_blocks_reach_aliases_but_not_through_an_allow(spark, no_broadcasts):
         (None, canonical("http://bad.test/"), "allow"),
         ("bad.test/x", canonical("http://bad.test/"), "allow"),
     ]
-    pages = spark.createDataFrame([(n, url, html) for n, (url, html, _) in enumerate(cases)] * 2, PAGES)
+    pages = spark.createDataFrame(
+        [(n, url, html) for n, (url, html, _) in enumerate(cases)] * 2, PAGES
+    )
     pages = pages.withColumns({"verdict": F.lit(1), "node": F.lit(2), "source": F.lit(3)})
-    crawled = spark.createDataFrame([("http://a.test/start", "http://c.test/mirror")], "source string, target string")
+    crawled = spark.createDataFrame(
+        [("http://a.test/start", "http://c.test/mirror")], "source string, target string"
+    )
     judged = filter_urls(pages, rule_table(spark, RULES), declared_links(pages).union(crawled))
-    assert_same_rows(judged.select("page_id", "verdict"), [(n, case[2]) for n, case in enumerate(cases)] * 2)
+    assert_same_rows(
+        judged.select("page_id", "verdict"), [(n, case[2]) for n, case in enumerate(cases)] * 2
+    )
     assert judged.where("page_id = 2").first().blocked_alias == "http://m.bad.test/x"
 
 
 def test_links_resolve_as_in_a_browser(spark):
     base = "https://a.test/b/c/d?q=1"
-    links = ["e", "../e?x=../y", "./", "..", "/e/./f", "../../../e", "//z.test/e", "?r=2", "http://z.test"]
+    links = [
+        "e",
+        "../e?x=../y",
+        "./",
+        "..",
+        "/e/./f",
+        "../../../e",
+        "//z.test/e",
+        "?r=2",
+        "http://z.test",
+    ]
     rows = spark.createDataFrame([(link,) for link in [*links, "mailto:x"]], "link string")
     found = [row[0] for row in rows.select(resolved(F.lit(base), F.col("link"))).collect()]
     assert found == [*(urljoin(base, link) for link in links), None]
@@ -71,8 +95,22 @@ def test_an_empty_table_and_no_rules(spark):
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir, tmp_path):
-    urls = [None, "", "org/", "x://ORG/", "http://a.org", "http://a.org?x=/", "http://borg/", "://a.com/de/"]
-    urls += ["http://Example.org/en/10", "http://xexample.org/es/", "http://a.org:80/", "http://É.com/FR/"]
+    urls = [
+        None,
+        "",
+        "org/",
+        "x://ORG/",
+        "http://a.org",
+        "http://a.org?x=/",
+        "http://borg/",
+        "://a.com/de/",
+    ]
+    urls += [
+        "http://Example.org/en/10",
+        "http://xexample.org/es/",
+        "http://a.org:80/",
+        "http://É.com/FR/",
+    ]
     odd = spark.createDataFrame([(-n, url, None) for n, url in enumerate(urls, 1)], PAGES)
     queries.table(spark, corpus_dir, "pages").union(odd).write.parquet(f"{tmp_path}/pages.parquet")
     verdicts = queries.url_verdicts(spark, str(tmp_path))
