@@ -10,11 +10,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
 from gaugeflow.jobs import (
     alerts,
     delivery,
+    history,
     ingest,
     lateness,
     monitor,
@@ -28,7 +27,7 @@ from gaugeflow.jobs import (
     windows,
     words,
 )
-from gaugeflow.session import build_session
+from gaugeflow.session import MAX_BATCH_BYTES, build_session, defaults_applied
 from gaugeflow.streaming.job import StreamJob
 
 JOBS = (
@@ -36,9 +35,12 @@ JOBS = (
     ingest.load_strictly,
     ingest.label_lines,
     ingest.print_lines,
+    ingest.collect_text_files,
     ingest.collect_socket,
     ingest.stamp_readings,
     ingest.drop_resent,
+    history.archive_feed,
+    history.merge_archive,
     routing.fan_out_lines,
     routing.split_bands,
     routing.route_readings,
@@ -54,10 +56,12 @@ JOBS = (
     rolling.number_records,
     rolling.number_per_sensor,
     rolling.track_maximum,
+    rolling.track_extremes,
     rolling.track_hottest,
     rolling.attach_history,
     rolling.average_recent,
     rolling.publish_changelog,
+    rolling.log_map_accesses,
     windows.count_windows,
     windows.sum_windows,
     windows.close_windows,
@@ -70,6 +74,7 @@ JOBS = (
     lateness.store_window_sums,
     lateness.reconcile_window_sums,
     alerts.alert_on_jumps,
+    alerts.alert_on_text_jumps,
     alerts.alert_on_jumps_warm,
     alerts.alert_on_window_jumps,
     alerts.merge_alerts,
@@ -78,6 +83,7 @@ JOBS = (
     timers.alert_on_rises,
     timers.alert_on_rises_live,
     topics.consume_topic,
+    topics.upsert_from_topic,
     topics.publish_records,
     topics.publish_sensor_csv,
     topics.keep_topic_stats,
@@ -114,20 +120,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
     spark = build_session()
-    outcome = options.job(spark, *(getattr(options, p.name) for p in _parameters(options.job)))
+    with defaults_applied(spark, {MAX_BATCH_BYTES: getattr(options, "max_batch_bytes", 0)}):
+        outcome = options.job(spark, *(getattr(options, p.name) for p in _parameters(options.job)))
 
-    if isinstance(outcome, DataFrame):
-        if options.save:
-            outcome.write.parquet(options.save)
-        else:
-            outcome.show(truncate=False)
-    elif options.every:
-        outcome.start(options.every)
-        spark.streams.awaitAnyTermination()
+    if isinstance(outcome, StreamJob):
+        _run_stream(outcome, options)
+    elif options.save:
+        outcome.write.parquet(options.save)
     else:
-        outcome.catch_up()
+        outcome.show(truncate=False)
+
+
+def _run_stream(job: StreamJob, options: argparse.Namespace) -> None:
+    if options.every:
+        job.start(options.every)
+        job.spark.streams.awaitAnyTermination()
+    elif not options.read_only:
+        job.catch_up()
         if options.end_input:
-            outcome.end_input()
+            job.end_input()
+    if options.save:
+        job.result().write.parquet(options.save)
+    elif options.read_only:
+        job.result().show(truncate=False)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -146,10 +161,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             default = parameter.default
             command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
+    command.add_argument("--save", help="write the job's result here as plain Parquet")
     if inspect.signature(job).return_annotation != StreamJob.__name__:
-        command.add_argument("--save", help="write the result here instead of printing some rows")
         return
+    command.add_argument(
+        "--max-batch-bytes", type=int, default=0, help="bound the size of a micro-batch"
+    )
     how = command.add_mutually_exclusive_group()
+    how.add_argument("--read-only", action="store_true", help="only show or save the stored result")
     how.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
     how.add_argument(
         "--end-input", action="store_true", help="catch up, then fire all open windows and timers"

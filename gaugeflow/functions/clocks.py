@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
+
 
 def micros(seconds: float) -> int:
     """A duration in whole microseconds."""

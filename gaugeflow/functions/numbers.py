@@ -37,9 +37,12 @@ def parse_decimal(text: Column) -> Column:
 def decimal_text(number: Column) -> Column:
     """The shortest text that reads back as the same double, such as ``36.0`` or ``1.25E7``.
 
-    Before Java 19 a cast prints some doubles with surplus digits, so this calls the formatter of
-    the JSON library that ships with Spark.
+    Before Java 19 a cast prints some doubles with surplus digits. A short text has none, as no two
+    decimals of up to 15 digits read as the same normal double. The rest go to the formatter of the
+    JSON library that ships with Spark.
     """
+    text = number.cast("string")
+    is_normal = (F.abs(number) >= sys.float_info.min) | (number == 0)
     formatter = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     shortest = F.java_method(formatter, F.lit("toString"), number, F.lit(True))
-    return F.when(number.isNotNull(), shortest)
+    return F.when(is_normal & (F.length(text) <= 15), text).when(number.isNotNull(), shortest)

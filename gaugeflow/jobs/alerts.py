@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import plus_seconds
 from gaugeflow.functions.temperature import HIGH_LIMIT, HIGH_WARNING, is_above
-from gaugeflow.jobs.lateness import TOO_LATE, classify
+from gaugeflow.jobs.lateness import TOO_LATE, high_water_before
 from gaugeflow.operators import jumps
 from gaugeflow.operators.jumps import JUMP_THRESHOLD
+from gaugeflow.operators.parsing import parse_lines
 from gaugeflow.operators.routing import merge_feeds
-from gaugeflow.operators.watermarks import WindowPolicy
+from gaugeflow.operators.watermarks import WindowPolicy, with_lateness
 from gaugeflow.operators.windows import window_minima
 from gaugeflow.schemas import READING_COLUMNS, SENSOR_TEMPERATURE
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_readings, read_rows
+from gaugeflow.sources.numbered import FileOrder, follow_text_files, numbered_lines
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import Clock
 from gaugeflow.streaming.job import StreamJob, each_batch, in_order
@@ -40,6 +42,31 @@ def alert_on_jumps(
     return in_order(stream, operator, AppendTable(spark, output, JUMP), checkpoint)
 
 
+def alert_on_text_jumps(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    threshold: float = JUMP_THRESHOLD,
+    file_order: str | FileOrder = "modified",
+) -> StreamJob:
+    """Alert on jumps in a folder of raw text files, in order of delivery, file and line.
+
+    ``file_order`` ranks the files of one batch: by "modified", "name" or "suffix".
+    """
+    schema = JUMP.replace("seq bigint", "file_name string, line_no bigint")
+    alerts = AppendTable(spark, output, schema)
+
+    def step(batch: MicroBatch) -> None:
+        lines = numbered_lines(batch.rows, batch.id, file_order)
+        readings, place = batch.share(parse_lines(lines).drop("ts")), ["file_name", "line_no"]
+        batch.write(
+            alerts, jumps.jumps(readings, threshold, place=place, scan=batch.scan("previous"))
+        )
+
+    return each_batch(follow_text_files(spark, source), step, checkpoint, alerts.read)
+
+
 def alert_on_jumps_warm(
     spark: SparkSession,
     source: Source,
@@ -103,10 +130,11 @@ def merge_alerts(
     feed = AppendTable(spark, output, schema)
 
     def step(batch: MicroBatch) -> None:
+        classified = with_lateness(batch.rows, policy, high_water_before(batch))
         alerts = {
             HIGH_WARNING: batch.rows.where(is_above(F.col("temperature"), limit)).select(*_COMMON),
             "jump": jumps.jumps(batch.rows, threshold, scan=batch.scan("previous")),
-            "too_late": classify(batch, policy).where(TOO_LATE).select(*_COMMON, "watermark"),
+            "too_late": classified.where(TOO_LATE).select(*_COMMON, "watermark"),
         }
         batch.write(feed, merge_feeds(alerts, tag="kind"))
 

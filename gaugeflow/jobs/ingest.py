@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,21 @@ from gaugeflow.operators.parsing import accepted, check_lines, parse_lines, reje
 from gaugeflow.schemas import FEED, READING, READING_COLUMNS, SENSOR_LINE, TEXT_LINE
 from gaugeflow.sinks.files import Console
 from gaugeflow.sinks.tables import AppendTable
-from gaugeflow.sources.custom import Reader, follow_reader
+from gaugeflow.sources.custom import Reader, follow_reader, shares_before
 from gaugeflow.sources.files import Source, follow_lines, follow_readings, follow_rows, read_rows
+from gaugeflow.sources.numbered import FileOrder, follow_text_files, numbered_lines
 from gaugeflow.sources.sockets import socket_lines
 from gaugeflow.storage import make_folder
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import stamped
-from gaugeflow.streaming.job import StreamJob, each_batch, to_files, to_sink
+from gaugeflow.streaming.job import (
+    Progress,
+    StreamJob,
+    committed_offset,
+    each_batch,
+    to_files,
+    to_sink,
+)
 
 QUARANTINE = "seq bigint, line string, status string"
 
@@ -80,6 +90,25 @@ def print_lines(spark: SparkSession, source: Source, checkpoint: str, label: str
     return to_sink(follow_lines(spark, source), Console(label), checkpoint)
 
 
+def collect_text_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    file_order: str | FileOrder = "modified",
+) -> StreamJob:
+    """Store the lines of text files with arrival numbers, for any job that reads sensor lines.
+
+    ``file_order`` ranks the files of one batch: by "modified", "name" or "suffix".
+    """
+    lines = AppendTable(spark, make_folder(spark, output), f"{SENSOR_LINE}, line_no bigint")
+
+    def step(batch: MicroBatch) -> None:
+        batch.write(lines, numbered_lines(batch.rows, batch.id, file_order))
+
+    return each_batch(follow_text_files(spark, source), step, checkpoint, lines.read)
+
+
 def collect_socket(
     spark: SparkSession, host: str, port: int, output: str, checkpoint: str
 ) -> StreamJob:
@@ -114,8 +143,14 @@ def copy_from_reader(
     shares_per_batch: int = 1024,
 ) -> StreamJob:
     """Stream the rows of a caller's own reader into Parquet files."""
+
+    def progress() -> Progress:
+        return Progress(shares_before(committed_offset(spark, checkpoint)), len(reader.shares()))
+
+    if shares_per_batch < 1:
+        raise ValueError(f"shares_per_batch must be at least 1, not {shares_per_batch}")
     stream = follow_reader(spark, reader, schema, f"{checkpoint}/bookmarks", shares_per_batch)
-    return to_files(stream, output, checkpoint)
+    return replace(to_files(stream, output, checkpoint), progress=progress)
 
 
 def stamp_readings(spark: SparkSession, source: Source, output: str, checkpoint: str) -> StreamJob:
@@ -132,11 +167,9 @@ def drop_resent(spark: SparkSession, source: Source, output: str, checkpoint: st
     cleaned = AppendTable(spark, output, READING)
 
     def step(batch: MicroBatch) -> None:
-        # A repeat makes the aggregation report the first arrival again, with its old number.
-        passed = batch.high_mark("passed")
-        fresh = batch.rows if passed is None else batch.rows.where(F.col("seq") > passed)
-        cleaned.write(fresh, batch.id)
-        batch.raise_mark("passed", cleaned.read_batches([batch.id]).select("seq"))
+        batch.write(cleaned, batch.rows.where("is_new"))
 
-    stream = first_arrivals(follow_readings(spark, source, *READING_COLUMNS))
+    # A repeat makes the aggregation report its measurement again, but under a later batch's time.
+    readings = stamped(follow_readings(spark, source, *READING_COLUMNS), "batch_time")
+    stream = first_arrivals(readings, F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return each_batch(stream, step, checkpoint, cleaned.read, mode="update")

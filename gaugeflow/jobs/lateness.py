@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import lateness
 from gaugeflow.operators.parsing import complete
-from gaugeflow.operators.watermarks import WindowPolicy, with_lateness
+from gaugeflow.operators.watermarks import WindowPolicy, with_lateness_only
 from gaugeflow.operators.windows import SENSOR_WINDOW, merge_coldest
 from gaugeflow.schemas import READING, READING_COLUMNS, ddl_of
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
@@ -18,10 +18,9 @@ from gaugeflow.streaming.job import StreamJob, each_batch
 TOO_LATE = "lateness = 'too_late'"
 
 
-def classify(batch: MicroBatch, policy: WindowPolicy) -> DataFrame:
-    """The batch's readings ``with_lateness``, under a watermark that continues across batches."""
-    batch.raise_mark("high_water", batch.rows.select("ts"))
-    return with_lateness(batch.rows, policy, start=batch.high_mark("high_water"))
+def high_water_before(batch: MicroBatch) -> int | None:
+    """The greatest event time of the earlier batches, from which the watermark continues."""
+    return batch.marks("high_water", ordered_by="seq", ts=F.col("ts"))["ts"].before
 
 
 def coldest_per_window(
@@ -44,7 +43,7 @@ def coldest_per_window(
     set_aside = AppendTable(spark, side_output, READING)
 
     def step(batch: MicroBatch) -> None:
-        classified = classify(batch, policy)
+        classified = batch.share(with_lateness_only(batch.rows, policy, high_water_before(batch)))
         batch.write(results, merge_coldest(classified.where(f"NOT {TOO_LATE}")))
         batch.write(set_aside, classified.where(TOO_LATE))
 
@@ -73,11 +72,10 @@ def publish_firings(
         return (needed <= high_water).eqNullSafe(True)
 
     def step(batch: MicroBatch) -> None:
-        before, last_seq = batch.high_mark("high_water"), batch.high_mark("seq")
-        after = batch.raise_mark("high_water", batch.rows.select("ts"))
-        batch.raise_mark("seq", batch.rows.select("seq"))
+        marks = batch.marks("high_water", ordered_by="seq", ts=F.col("ts"))
+        (before, after, _), last_seq = marks["ts"], marks["seq"].before
 
-        accepted = lateness.accepted_rows(with_lateness(batch.rows, policy, before))
+        accepted = lateness.accepted_rows(with_lateness_only(batch.rows, policy, before))
         kept = batch.held("windows", ddl_of(accepted))
         updates = batch.share(lateness.window_updates(accepted.unionByName(kept)))
         batch.hold("windows", updates.where(~has_reached(after, lateness_s)))
@@ -106,7 +104,8 @@ def capture_too_late(
     set_aside = AppendTable(spark, output, READING)
 
     def step(batch: MicroBatch) -> None:
-        batch.write(set_aside, classify(batch, policy).where(TOO_LATE))
+        classified = with_lateness_only(batch.rows, policy, high_water_before(batch))
+        batch.write(set_aside, classified.where(TOO_LATE))
 
     stream = follow_readings(spark, source, *READING_COLUMNS)
     return each_batch(stream, step, checkpoint, set_aside.read)
@@ -121,12 +120,17 @@ def store_window_sums(
     delay_s: int = 3,
     lateness_s: int = 60,
 ) -> DataFrame:
-    """Store the window sums of a feed's accepted readings, and set the too-late ones aside."""
+    """Store the window sums of a feed's accepted readings, and set the too-late ones aside.
+
+    The watermark belongs to one feed, so both locations must be unused.
+    """
+    sums, set_aside = _window_sums(spark, output), AppendTable(spark, side_output, READING)
+    if not sums.is_new() or set_aside.batch_ids():
+        raise FileExistsError(f"{output} or {side_output} already holds the results of a feed")
     readings = complete(read_rows(spark, source, READING))
-    classified = with_lateness(readings, WindowPolicy(size_s, delay_s, lateness_s))
-    sums = _window_sums(spark, output)
+    classified = with_lateness_only(readings, WindowPolicy(size_s, delay_s, lateness_s))
     sums.seed(lateness.accepted_window_sums(classified))
-    AppendTable(spark, side_output, READING).write(classified.where(TOO_LATE), 0)
+    set_aside.write(classified.where(TOO_LATE), 0)
     return sums.read()
 
 

@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from gaugeflow.operators import rolling
+from gaugeflow.operators.maps import map_accesses
 from gaugeflow.operators.parsing import parse_csv
-from gaugeflow.schemas import FEED, READING_COLUMNS, SENSOR_LINE
+from gaugeflow.schemas import EVENT, FEED, READING_COLUMNS, SENSOR_LINE
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_parsed, follow_readings, follow_rows
-from gaugeflow.streaming.job import StreamJob, in_order
+from gaugeflow.streaming.batch import MicroBatch
+from gaugeflow.streaming.job import StreamJob, each_batch, in_order
 
 
 def number_records(spark: SparkSession, source: Source, output: str, checkpoint: str) -> StreamJob:
@@ -38,6 +40,17 @@ def track_maximum(spark: SparkSession, source: Source, output: str, checkpoint:
     return in_order(stream, rolling.max_with_latest_time, maxima, checkpoint, cache=True)
 
 
+def track_extremes(spark: SparkSession, source: Source, output: str, checkpoint: str) -> StreamJob:
+    """For every sensor line, emit the sensor's maximum, minimum and coldest reading so far."""
+    schema = (
+        "seq bigint, sensor_id string, first_ts bigint, max_temperature double, "
+        "min_temperature double, coldest_seq bigint, coldest_ts bigint"
+    )
+    extremes = AppendTable(spark, output, schema)
+    stream = follow_parsed(spark, source)
+    return in_order(stream, rolling.rolling_extremes, extremes, checkpoint, cache=True)
+
+
 def track_hottest(spark: SparkSession, source: Source, output: str, checkpoint: str) -> StreamJob:
     """For every reading, emit its sensor's hottest reading so far."""
     schema = "seq bigint, sensor_id string, best_seq bigint, ts bigint, temperature double"
@@ -78,3 +91,20 @@ def publish_changelog(
     changelog = AppendTable(spark, output, schema)
     stream = parse_csv(follow_rows(spark, source, SENSOR_LINE).select("seq", "line")).drop("ts")
     return in_order(stream, rolling.stats_changelog, changelog, checkpoint, cache=True)
+
+
+def log_map_accesses(
+    spark: SparkSession, source: Source, output: str, checkpoint: str, clearing_type: str = "error"
+) -> StreamJob:
+    """For every event, emit what it found in its user's map before it wrote or cleared that."""
+    schema = (
+        "event_id bigint, user_id bigint, event_type string, previous_value double, "
+        "size_before int, size_after int"
+    )
+    accesses = AppendTable(spark, output, schema)
+
+    def step(batch: MicroBatch) -> None:
+        found = map_accesses(batch.rows, clearing_type, scans=batch.scan, share=batch.share)
+        batch.write(accesses, found)
+
+    return each_batch(follow_rows(spark, source, EVENT), step, checkpoint, accesses.read)

@@ -7,12 +7,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import aggregates
-from gaugeflow.operators.parsing import parse_lines
+from gaugeflow.operators.parsing import mentioning, parse_lines
 from gaugeflow.operators.routing import merge_feeds
 from gaugeflow.schemas import BY_SENSOR, MEASUREMENT, SENSOR_TEMPERATURE
 from gaugeflow.sinks.files import csv_table_writer
 from gaugeflow.sinks.tables import UpsertTable
-from gaugeflow.sources.files import Source, declare_table, follow_csv, read_csv, read_lines
+from gaugeflow.sources.files import (
+    Source,
+    declare_table,
+    follow_csv,
+    follow_lines,
+    read_csv,
+    read_lines,
+)
 from gaugeflow.streaming.job import StreamJob, to_files, to_sink
 
 
@@ -53,8 +60,7 @@ def keep_csv_stats(
     stored = UpsertTable(spark, f"{output}/stats", schema, BY_SENSOR)
     job = to_sink(stats, stored, checkpoint, mode="update")
 
-    watched = aggregates.sensor_temperatures(readings, sensor_id)
-    appender = to_files(watched, f"{output}/watched", checkpoint)
+    appender = to_files(_follow_sensor(spark, source, sensor_id), f"{output}/watched", checkpoint)
     return replace(job, writers=[*job.writers, *appender.writers])
 
 
@@ -62,8 +68,12 @@ def export_sensor_csv(
     spark: SparkSession, source: Source, output: str, checkpoint: str, sensor_id: str
 ) -> StreamJob:
     """Append one sensor's id and temperature from a CSV table to another."""
-    kept = aggregates.sensor_temperatures(follow_csv(spark, source, MEASUREMENT), sensor_id)
-    writer = csv_table_writer(kept, output, SENSOR_TEMPERATURE)
+    writer = csv_table_writer(_follow_sensor(spark, source, sensor_id), output, SENSOR_TEMPERATURE)
     return StreamJob(
         spark, [writer], checkpoint, lambda: read_csv(spark, output, SENSOR_TEMPERATURE)
     )
+
+
+def _follow_sensor(spark: SparkSession, source: Source, sensor_id: str) -> DataFrame:
+    lines = mentioning(follow_lines(spark, source), sensor_id)
+    return aggregates.sensor_temperatures(follow_csv(spark, lines, MEASUREMENT), sensor_id)

@@ -15,13 +15,16 @@ from gaugeflow.operators import keyed_logic
 from gaugeflow.operators.parsing import complete
 from gaugeflow.operators.rises import FIRED, IDLE, PENDING, TRACE, trace_rises
 from gaugeflow.operators.timers import arrival_timers, collapse_timers, silences
-from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER, FEED
+from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER, FEED, READING_COLUMNS, ddl_of
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_readings, follow_rows
+from gaugeflow.sources.literal import no_rows
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import Clock, stamped, with_heartbeat
 from gaugeflow.streaming.job import StreamJob, each_batch
 
+SET_ASIDE = f"{FEED}, watermark bigint"
+
 _FIRING = "sensor_id string, fired_at timestamp"
 
 
@@ -120,16 +123,47 @@ def run_keyed_logic(
     logic: keyed_logic.KeyedLogic,
 ) -> StreamJob:
     """Run a caller's own per-sensor rules for rows and timers, and append what they emit."""
-    emitted = AppendTable(spark, output, f"sensor_id string, {logic.output_schema}")
+    stream = follow_readings(spark, source, *READING_COLUMNS, "arrived_at")
+    states = keyed_logic.as_states(stream, logic)
+    emitted = AppendTable(spark, output, ddl_of(keyed_logic.emitted_rows(states, logic)))
 
     def step(batch: MicroBatch) -> None:
-        clock = Clock(batch)
-        saved = batch.held("sensors", logic.saved_schema)
-        advanced = batch.share(
-            keyed_logic.advance(complete(clock.rows), logic, clock.now, saved, batch.is_last)
-        )
-        batch.write(emitted, keyed_logic.emitted_rows(advanced))
-        batch.hold("sensors", keyed_logic.saved_rows(advanced))
+        clock, pending = Clock(batch), batch.held("pending", ddl_of(states))
+        folded = batch.share(keyed_logic.fold_states(clock.rows, logic, pending, batch.share))
+        has_ended = F.isnull("timer") | clock.has_passed(F.col("timer"))
+        batch.write(emitted, keyed_logic.emitted_rows(folded.where(has_ended), logic))
+        batch.hold("pending", folded.where(~has_ended))
 
-    stream = follow_rows(spark, source, FEED)
+    return each_batch(stream, step, checkpoint, emitted.read, holds_back=True)
+
+
+def run_timer_logic(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    side_output: str,
+    logic: keyed_logic.TimerLogic,
+) -> StreamJob:
+    """Run a caller's own rules for event-time and processing-time timers, in arrival order.
+
+    What fired timers emit is appended to ``output``, and rows set aside to ``side_output``.
+    """
+    fired_timers = no_rows(spark, f"{keyed_logic.TIMER}, fired_seq bigint, watermark bigint")
+    emitted = AppendTable(spark, output, ddl_of(logic.on_timer(fired_timers)))
+    set_aside = AppendTable(spark, side_output, SET_ASIDE)
+
+    def step(batch: MicroBatch) -> None:
+        pending = batch.held("timers", keyed_logic.TIMER)
+        if batch.is_last:
+            batch.write(emitted, logic.on_timer(fired_timers.unionByName(pending, True)))
+            return
+        clocked = keyed_logic.with_clocks(batch.rows, logic.delay_s, scan=batch.scan("clocks"))
+        ruled = batch.share(logic.on_row(clocked))
+        timers = batch.share(keyed_logic.settle_timers(ruled, pending, logic.delay_s, batch.share))
+        batch.write(set_aside, ruled.where("is_aside"))
+        batch.write(emitted, logic.on_timer(timers.where("fired_seq IS NOT NULL")))
+        batch.hold("timers", timers.where("fired_seq IS NULL").select(*pending.columns))
+
+    stream = follow_readings(spark, source, *READING_COLUMNS, "arrived_at")
     return each_batch(stream, step, checkpoint, emitted.read, holds_back=True)

@@ -2,38 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import decimal_text
 from gaugeflow.functions.records import csv_record, record_text
-from gaugeflow.operators.aggregates import sensor_temperatures
-from gaugeflow.operators.parsing import parse_csv, parse_lines
-from gaugeflow.schemas import BY_SENSOR, GROUP_OFFSET, MEASUREMENT
+from gaugeflow.operators.aggregates import sensor_stats
+from gaugeflow.operators.parsing import mentioning, parse_csv, parse_lines
+from gaugeflow.schemas import BY_SENSOR, GROUP_OFFSET, MEASUREMENT, SENSOR_TEMPERATURE, ddl_of
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 from gaugeflow.sinks.topics import publisher
 from gaugeflow.sources import topics
 from gaugeflow.sources.files import Source, read_rows
 from gaugeflow.streaming.batch import MicroBatch
-from gaugeflow.streaming.job import StreamJob, each_batch
-
-
-def _subscribe(spark: SparkSession, broker: str, topic: str) -> DataFrame:
-    messages = topics.read_topic(spark, broker, topic, follow=True)
-    return messages.select("shard", "msg_offset", "payload")
-
-
-def _new_lines(batch: MicroBatch) -> DataFrame:
-    """The batch's payloads without redeliveries, for a job that reads a topic from its start."""
-    positions = batch.held("positions", topics.POSITION)
-    batch.hold("positions", topics.advanced_positions(batch.rows, positions))
-    return topics.unread_lines(batch.rows, positions).select("line")
-
-
-def _owned(positions: DataFrame, topic: str, group: str) -> DataFrame:
-    return positions.withColumns({"group_name": F.lit(group), "topic": F.lit(topic)})
+from gaugeflow.streaming.job import StreamJob, each_batch, to_sink
 
 
 def join_group(
@@ -44,9 +26,10 @@ def join_group(
         spark, f"{output}/positions", GROUP_OFFSET, ["group_name", "topic", "shard"]
     )
     if positions.is_new():
-        stored = topics.read_topic(spark, source, topic)
         saved = read_rows(spark, offsets, GROUP_OFFSET)
-        positions.seed(_owned(topics.starting_positions(stored, saved, topic, group), topic, group))
+        start = _start_table(spark, output)
+        start.write(topics.starting_positions(source, saved, topic, group), 0)
+        positions.seed(_owned(start.read(), topic, group))
     return positions
 
 
@@ -58,32 +41,72 @@ def consume_topic(
     topic: str,
     group: str,
     offsets: Source,
+    shards: int = 0,
 ) -> StreamJob:
     """Read a topic as text for a consumer group, from where ``offsets`` says that it stopped.
 
-    Lines go to ``output/lines``, and the group's new positions to ``output/positions``.
+    Lines go to ``output/lines``, and the group's new positions to ``output/positions``. On Kafka,
+    give the number of ``shards`` if the highest ones have no saved offset.
     """
     lines = AppendTable(spark, f"{output}/lines", "shard bigint, msg_offset bigint, line string")
-    committed = join_group(spark, source, output, topic, group, offsets)
+    positions = join_group(spark, source, output, topic, group, offsets)
 
     def step(batch: MicroBatch) -> None:
-        positions = committed.read(before=batch.id).select("shard", "next_offset")
-        batch.write(lines, topics.unread_lines(batch.rows, positions))
-        advanced = topics.advanced_positions(batch.rows, positions)
-        batch.write(committed, _owned(advanced, topic, group))
+        lines.write(batch.rows, batch.id)
+        _commit(batch, positions, lines.read_batches([batch.id]), topic, group)
 
-    return each_batch(_subscribe(spark, source, topic), step, checkpoint, lines.read)
+    unread = topics.as_lines(_follow_group(spark, source, output, topic, shards))
+    return each_batch(topics.once_each(unread, source), step, checkpoint, lines.read)
+
+
+def upsert_from_topic(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    topic: str,
+    group: str,
+    offsets: Source,
+    stored: Source,
+    shards: int = 0,
+) -> StreamJob:
+    """Consume sensor lines for a group, and upsert each sensor's latest temperature.
+
+    ``output/latest`` starts as the table ``stored``. Offsets order the messages of a shard; among
+    a sensor's last messages in the shards, the latest ``sent_at`` wins, then the highest shard.
+    Taking maxima needs no record of what was seen, so redeliveries and disorder do no harm.
+    """
+    schema = f"{SENSOR_TEMPERATURE}, shard bigint, msg_offset bigint"
+    target = UpsertTable(spark, f"{output}/latest", schema, BY_SENSOR)
+    no_message = dict.fromkeys(topics.MESSAGE_ID, F.lit(None).cast("bigint"))
+    target.seed(read_rows(spark, stored, SENSOR_TEMPERATURE).withColumns(no_message))
+    positions = join_group(spark, source, output, topic, group, offsets)
+
+    def last_of(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+        last = F.max_by(F.struct(*rows.columns), F.struct(*order))
+        return rows.groupBy(*keys).agg(last.alias("last")).select("last.*")
+
+    def step(batch: MicroBatch) -> None:
+        in_shard = ["sensor_id", "shard"]
+        readings = parse_lines(topics.as_lines(batch.rows, "sent_at")).drop("ts")
+        fresh = batch.share(last_of(readings, in_shard, "msg_offset"))
+        state = batch.state("shards", ddl_of(fresh), in_shard)
+        known = state.read(before=batch.id, matching=fresh.select("sensor_id"))
+        heads = batch.share(last_of(fresh.unionByName(known), in_shard, "msg_offset"))
+        batch.write(state, heads)
+        batch.write(target, last_of(heads, ["sensor_id"], "sent_at", "shard"))
+        _commit(batch, positions, batch.rows, topic, group)
+
+    stream = _follow_group(spark, source, output, topic, shards).drop("topic", "msg_key")
+    return each_batch(stream, step, checkpoint, target.read)
 
 
 def publish_records(
     spark: SparkSession, source: str, output: str, checkpoint: str, topic: str, output_topic: str
 ) -> StreamJob:
     """Parse a topic of sensor lines and publish each reading as record text."""
-
-    def render(lines: DataFrame) -> DataFrame:
-        return parse_lines(lines).select(record_text())
-
-    return _republish(_subscribe(spark, source, topic), render, output, output_topic, checkpoint)
+    readings = parse_lines(topics.once_each(_lines(spark, source, topic), source))
+    return _publish(readings, record_text(), output, output_topic, checkpoint)
 
 
 def publish_sensor_csv(
@@ -96,48 +119,53 @@ def publish_sensor_csv(
     sensor_id: str,
 ) -> StreamJob:
     """From a topic of CSV messages, publish one sensor's id and temperature as CSV messages."""
+    kept = sensor_messages(_lines(spark, source, topic), source, sensor_id)
+    record = csv_record(F.col("sensor_id"), decimal_text(F.col("temperature")))
+    return _publish(kept, record, output, output_topic, checkpoint)
 
-    def render(lines: DataFrame) -> DataFrame:
-        kept = sensor_temperatures(parse_csv(lines, MEASUREMENT), sensor_id)
-        return kept.select(csv_record(F.col("sensor_id"), decimal_text(F.col("temperature"))))
 
-    return _republish(_subscribe(spark, source, topic), render, output, output_topic, checkpoint)
+def sensor_messages(lines: DataFrame, broker: str, sensor_id: str) -> DataFrame:
+    """One sensor's readings among CSV messages, once each. The others never reach the shuffle."""
+    readings = parse_csv(mentioning(lines, sensor_id), MEASUREMENT)
+    return topics.once_each(readings.where(F.col("sensor_id") == sensor_id), broker)
 
 
-def _republish(
-    messages: DataFrame,
-    render: Callable[[DataFrame], DataFrame],
-    broker: str,
-    topic: str,
-    checkpoint: str,
+def keep_topic_stats(
+    spark: SparkSession, source: str, output: str, checkpoint: str, topic: str
 ) -> StreamJob:
-    sink = publisher(messages.sparkSession, broker, topic)
+    """Keep a table of count and mean temperature per sensor from a topic of CSV messages."""
+    stats = UpsertTable(spark, output, "sensor_id string, cnt bigint, avg_temp double", BY_SENSOR)
+    readings = parse_csv(topics.once_each(_lines(spark, source, topic), source), MEASUREMENT)
+    return to_sink(sensor_stats(readings), stats, checkpoint, mode="update")
 
-    def step(batch: MicroBatch) -> None:
-        batch.write(sink, render(_new_lines(batch)).toDF("value").withColumn("topic", F.lit(topic)))
 
-    return each_batch(messages, step, checkpoint, sink.read)
+def _lines(spark: SparkSession, broker: str, topic: str) -> DataFrame:
+    return topics.as_lines(topics.follow_topic(spark, broker, topic))
 
 
-def keep_topic_stats(
-    spark: SparkSession, source: str, output: str, checkpoint: str, topic: str
-) -> StreamJob:
-    """Keep a table of count and mean temperature per sensor from a topic of CSV messages."""
-    schema = "sensor_id string, cnt bigint, avg_temp double, sum_temp double"
-    stats = UpsertTable(spark, output, schema, BY_SENSOR)
+def _publish(rows: DataFrame, value: Column, broker: str, topic: str, checkpoint: str) -> StreamJob:
+    messages = rows.select(F.lit(topic).alias("topic"), value.alias("value"))
+    return to_sink(messages, publisher(rows.sparkSession, broker, topic), checkpoint)
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("sensor_id").agg(
-            F.expr("sum(cnt) AS cnt"),
-            F.expr("sum(sum_temp) / sum(cnt) AS avg_temp"),
-            F.expr("sum(sum_temp) AS sum_temp"),
-        )
 
-    def step(batch: MicroBatch) -> None:
-        readings = parse_csv(_new_lines(batch), MEASUREMENT)
-        fresh = batch.share(add_up(readings.selectExpr("*", "1 AS cnt", "temperature AS sum_temp")))
-        stored = stats.read(before=batch.id, matching=fresh.select("sensor_id"))
-        batch.write(stats, add_up(fresh.unionByName(stored)))
+def _start_table(spark: SparkSession, output: str) -> AppendTable:
+    """Where the group stood when it joined: one row per shard, which never changes."""
+    return AppendTable(spark, f"{output}/start", "shard bigint, next_offset bigint")
+
+
+def _follow_group(
+    spark: SparkSession, broker: str, output: str, topic: str, shards: int
+) -> DataFrame:
+    start = dict(_start_table(spark, output).read().collect())
+    return topics.follow_topic(spark, broker, topic, start, shards)
 
-    stream = _subscribe(spark, source, topic)
-    return each_batch(stream, step, checkpoint, lambda: stats.read().drop("sum_temp"))
+
+def _commit(
+    batch: MicroBatch, positions: UpsertTable, read: DataFrame, topic: str, group: str
+) -> None:
+    before = positions.read(before=batch.id).select("shard", "next_offset")
+    batch.write(positions, _owned(topics.advanced_positions(read, before), topic, group))
+
+
+def _owned(positions: DataFrame, topic: str, group: str) -> DataFrame:
+    return positions.withColumns({"group_name": F.lit(group), "topic": F.lit(topic)})

@@ -5,28 +5,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import clock_window, event_window, plus_seconds
+from gaugeflow.operators.record_reduce import Rule, held_records, reduce_records, reduced_rows
 from gaugeflow.operators.user_rules import (
     Accumulator,
     Piece,
+    WindowRule,
+    accumulate_count_windows,
     apply_to_windows,
     fold_temperatures,
     merge_accumulators,
     partial_accumulators,
 )
 from gaugeflow.operators.windows import SENSOR_WINDOW
-from gaugeflow.schemas import BY_SENSOR, FEED, READING_COLUMNS
+from gaugeflow.schemas import BY_SENSOR, FEED, READING_COLUMNS, ddl_of
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
-from gaugeflow.sources.files import Source, follow_readings
+from gaugeflow.sources.files import Source, follow_readings, follow_rows
+from gaugeflow.sources.literal import no_rows
 from gaugeflow.streaming.batch import MicroBatch
 from gaugeflow.streaming.clock import Clock
-from gaugeflow.streaming.job import StreamJob, each_batch
+from gaugeflow.streaming.job import StreamJob, each_batch, in_order
 
 
 def keep_folded(
@@ -36,20 +40,67 @@ def keep_folded(
     checkpoint: str,
     rule: Callable[[float, float], float],
     splice: Callable[[float, Piece], float] | None = None,
+    associative: bool = False,
 ) -> StreamJob:
     """Keep a table of each sensor's temperatures, folded in arrival order."""
-    folded = UpsertTable(spark, output, "sensor_id string, last_ts bigint, value double", BY_SENSOR)
+    schema = "sensor_id string, last_ts bigint, value double"
+    folded = UpsertTable(spark, output, schema, BY_SENSOR, sorted_by_key=True)
 
     def step(batch: MicroBatch) -> None:
+        batch.marks("order", ordered_by="seq")
         # A fold starts from its first value, so the stored one goes in front as a reading.
         stored = folded.read(before=batch.id, matching=batch.rows.select("sensor_id"))
         resumed = stored.select(F.lit(-(2**63)), "*").toDF(*READING_COLUMNS)
-        batch.write(folded, fold_temperatures(batch.rows.unionByName(resumed), rule, splice))
+        rows = batch.rows.unionByName(resumed)
+        batch.write(folded, fold_temperatures(rows, rule, splice, associative))
 
     stream = follow_readings(spark, source, *READING_COLUMNS)
     return each_batch(stream, step, checkpoint, folded.read)
 
 
+def reduce_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    schema: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: Rule,
+    associative: bool,
+) -> StreamJob:
+    """For every record of any ``schema``, append the record that its key holds after it."""
+    results = AppendTable(spark, output, schema)
+
+    def step(batch: MicroBatch) -> None:
+        batch.marks("order", ordered_by=order[0])
+        batch_keys = batch.rows.select(*keys)
+        state = batch.state("records", f"{ddl_of(batch_keys)}, record struct<{schema}>", keys)
+        held = state.read(before=batch.id, matching=batch_keys)
+        reduced = reduce_records(batch.rows, keys, order, rule, associative=associative, held=held)
+        batch.write(results, reduced_rows(batch.share(reduced)))
+        batch.write(state, held_records(reduced))
+
+    stream = follow_rows(spark, source, schema).select(*results.columns)
+    return each_batch(stream, step, checkpoint, results.read)
+
+
+def accumulate_recent(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    accumulator: Accumulator,
+    size: int = 10,
+    slide: int = 2,
+) -> StreamJob:
+    """On every ``slide``-th reading of a sensor, append the aggregate of its last ``size``."""
+    results = AppendTable(spark, output, f"seq bigint, sensor_id string, {accumulator.schema}")
+    stream = follow_readings(spark, source, "seq", "sensor_id", "temperature")
+    operator = partial(accumulate_count_windows, accumulator=accumulator, size=size, slide=slide)
+    return in_order(stream, operator, results, checkpoint)
+
+
 def accumulate_windows(
     spark: SparkSession,
     source: Source,
@@ -80,25 +131,21 @@ def summarise_windows(
     source: Source,
     output: str,
     checkpoint: str,
-    rule: Callable[..., tuple],
-    schema: str,
+    rule: WindowRule,
     size_s: int = 15,
-    for_crowded: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
     """Hand each window of ``arrived_at`` to a rule when it is complete. Needs clock order.
 
     ``window_start`` is in epoch seconds. Rows of open windows wait in the checkpoint.
     """
-    summaries = AppendTable(spark, output, f"sensor_id string, window_start bigint, {schema}")
+    summaries = AppendTable(spark, output, ddl_of(apply_to_windows(no_rows(spark, FEED), rule)))
 
     def step(batch: MicroBatch) -> None:
         clock, start = Clock(batch), clock_window(size_s)
         rows = clock.rows.unionByName(batch.held("open", FEED))
         closed = clock.has_reached(plus_seconds(start, size_s))
         batch.hold("open", rows.where(~closed))
-        seconds = F.unix_seconds(start)
-        applied = apply_to_windows(rows.where(closed), rule, schema, seconds, for_crowded)
-        batch.write(summaries, applied)
+        batch.write(summaries, apply_to_windows(rows.where(closed), rule, F.unix_seconds(start)))
 
     stream = follow_readings(spark, source, *READING_COLUMNS, "arrived_at")
     return each_batch(stream, step, checkpoint, summaries.read, holds_back=True)

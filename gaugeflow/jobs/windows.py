@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import plus_seconds
 from gaugeflow.operators import windows
 from gaugeflow.operators.aggregates import active_sensors
-from gaugeflow.operators.sessions import SESSION, SESSION_KEY, join_sessions, session_cells
+from gaugeflow.operators.sessions import (
+    SESSION,
+    SESSION_KEY,
+    join_sessions,
+    session_cells,
+    within_reach,
+)
 from gaugeflow.operators.windows import SENSOR_WINDOW
 from gaugeflow.schemas import FEED, READING_COLUMNS
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
@@ -102,20 +110,29 @@ def keep_sessions(
 ) -> StreamJob:
     """Maintain a table of event-time sessions that any late reading can extend or join.
 
-    A stored session that is absorbed by one with an earlier start is marked ``superseded``.
+    A stored session that is absorbed by one with an earlier start is marked ``superseded``. A batch
+    reads only the sessions that its own readings could touch.
     """
-    table = UpsertTable(spark, output, f"{SESSION}, superseded boolean", SESSION_KEY)
+    schema = f"{SESSION}, superseded boolean"
+    table = UpsertTable(spark, output, schema, SESSION_KEY, sorted_by_key=True)
 
     def standing(rows: DataFrame) -> DataFrame:
         return rows.where("NOT superseded").drop("superseded")
 
     def step(batch: MicroBatch) -> None:
         cells = batch.share(session_cells(batch.rows, gap_s))
-        stored = standing(table.read(before=batch.id, matching=cells.select("sensor_id")))
+        nearby = table.read(batch.id, cells.select("sensor_id"), partial(within_reach, cells=cells))
+        stored = batch.share(standing(nearby))
         merged = join_sessions(cells.unionByName(stored), gap_s)
-        sizes = stored.select(*SESSION_KEY, F.col("n").alias("n_before"))
-        changed = merged.join(sizes, list(SESSION_KEY), "full").where("n IS DISTINCT FROM n_before")
-        batch.write(table, changed.withColumn("superseded", F.isnull("n")))
+        before = stored.selectExpr(*SESSION_KEY, "n AS n_before", "session_end AS end_before")
+        changed = merged.join(before, list(SESSION_KEY), "full").where(
+            "n IS DISTINCT FROM n_before"
+        )
+        # A superseded row keeps its end, so it is within reach whenever an older version is.
+        marks = {
+            "superseded": F.isnull("n"), "session_end": F.coalesce("session_end", "end_before")
+        }
+        batch.write(table, changed.withColumns(marks))
 
     stream = follow_readings(spark, source, "sensor_id", "ts", "temperature")
     return each_batch(stream, step, checkpoint, lambda: standing(table.read()))

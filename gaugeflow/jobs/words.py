@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import words
-from gaugeflow.schemas import TEXT_LINE
+from gaugeflow.schemas import TEXT_LINE, ddl_of
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
 from gaugeflow.sources.files import Source, follow_rows, read_lines
 from gaugeflow.streaming.batch import MicroBatch
@@ -23,8 +23,8 @@ def count_words_live(
 ) -> StreamJob:
     """Emit each word's updated count at every occurrence."""
     updates = AppendTable(spark, output, "seq bigint, pos int, word string, n bigint")
-    stream = follow_rows(spark, source, TEXT_LINE).select("seq", "line")
-    return in_order(stream, words.running_word_counts, updates, checkpoint)
+    stream = words.tokenize(follow_rows(spark, source, TEXT_LINE).select("seq", "line"))
+    return in_order(stream, words.running_word_counts, updates, checkpoint, cache=True)
 
 
 def keep_word_totals(
@@ -46,20 +46,22 @@ def rank_words(
 ) -> StreamJob:
     """Report the most frequent words per window of ``arrived_at``.
 
-    No line is late, so any word may still rise: the output keeps all counts and the result ranks
-    them.
+    No line is late, so any word may still rise. The checkpoint keeps all counts, and each batch
+    stores a new ranking of the windows that it touches.
     """
     keys = ["window_start", "word"]
-    counts = UpsertTable(
-        spark,
-        output,
-        "window_start timestamp, word string, n bigint",
-        keys,
-        merge=lambda parts: parts.groupBy(*keys).agg(F.sum("n").alias("n")),
-    )
+    schema = "window_start timestamp, place int, word string, n bigint"
+    ranking = UpsertTable(spark, output, schema, ["window_start", "place"])
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
     def step(batch: MicroBatch) -> None:
-        batch.write(counts, words.window_word_counts(batch.rows, size_s))
+        fresh = batch.share(words.window_word_counts(batch.rows, size_s))
+        counts = batch.state("counts", ddl_of(fresh), keys, add_up)
+        earlier = counts.read(before=batch.id, matching=fresh.select("window_start"))
+        batch.write(counts, fresh)
+        batch.write(ranking, words.top_words(add_up(fresh.unionByName(earlier)), places))
 
     stream = follow_rows(spark, source, TEXT_LINE).select("arrived_at", "line")
-    return each_batch(stream, step, checkpoint, lambda: words.top_words(counts.read(), places))
+    return each_batch(stream, step, checkpoint, ranking.read)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import clock_window
@@ -47,14 +47,17 @@ def latest_temperatures(readings: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
-    """One row per measurement: of the readings equal in id, time and temperature, the first."""
+def first_arrivals(readings: DataFrame, *extras: Column) -> DataFrame:
+    """One row per measurement: of the readings equal in id, time and temperature, the first.
+
+    ``extras`` are further aggregates over a measurement's readings.
+    """
     # Grouping turns -0.0 into 0.0, so the temperature is taken from the row itself.
     same = readings.groupBy("sensor_id", "ts", F.col("temperature").alias("_value"))
     firsts = same.agg(
-        F.min("seq").alias("seq"), F.min_by("temperature", "seq").alias("temperature")
+        F.min("seq").alias("seq"), F.min_by("temperature", "seq").alias("temperature"), *extras
     )
-    return firsts.select("seq", "sensor_id", "ts", "temperature")
+    return firsts.drop("_value")
 
 
 def latest_entries(events: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,19 @@ def _jumped(earlier: str, later: str, threshold: float) -> Column:
 
 
 def jumps(
-    readings: DataFrame, threshold: float = JUMP_THRESHOLD, *, scan: Scanner = running
+    readings: DataFrame,
+    threshold: float = JUMP_THRESHOLD,
+    *,
+    place: Sequence[str] = ARRIVAL_ORDER,
+    scan: Scanner = running,
 ) -> DataFrame:
-    """Readings at least ``threshold`` degrees away from their sensor's previous arrival."""
+    """Readings at least ``threshold`` degrees away from their sensor's previous arrival.
+
+    ``place`` names the columns by which an alert points to its reading.
+    """
     paired = scan(readings, BY_SENSOR, ARRIVAL_ORDER, previous_temperature=previous("temperature"))
     return paired.where(_jumped("previous_temperature", "temperature", threshold)).select(
-        "seq", "sensor_id", "previous_temperature", "temperature"
+        *place, "sensor_id", "previous_temperature", "temperature"
     )
 
 

@@ -1,196 +1,193 @@
-"""A caller's own per-sensor logic, with state and timers on the clock of ``arrived_at``."""
+"""A caller's own per-sensor logic with timers, stated as column expressions.
+
+A timer is not an entry in a queue. It is a value on the row that sets it, and whether it fires
+follows from the sensor's next row and from the clock. Both are found by sliced scans, so the rules
+run in the JVM and a busy sensor is spread over the cluster without any help from the caller.
+"""
 
 from __future__ import annotations
 
-import pickle
-from collections import namedtuple
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import chain
-from typing import Any, NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.plans.groups import Sorted, as_list, each_group, map_sorted_to_rows
-from gaugeflow.plans.slices import SLICE, Slices
-from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER
-from gaugeflow.sources.literal import no_rows
+from gaugeflow.plans.folds import Fold, highest, latest, lowest, previous
+from gaugeflow.plans.scan import Scanner, running
+from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, CLOCK_ORDER
 
-_SLICE_KEY = ("sensor_id", SLICE)
+EVENT, PROCESSING = "event", "processing"
+TIMER = "sensor_id string, seq bigint, clock string, time bigint"
 
+Share = Callable[[DataFrame], DataFrame]
 
-@dataclass(slots=True)
-class Context:
-    """What a rule knows about one sensor. Times are epoch microseconds.
 
-    A rule may replace ``state``, add to or remove from ``timers``, and ``emit`` output rows.
+@dataclass(frozen=True)
+class KeyedLogic:
+    """State that a sensor keeps for as long as it has a timer pending on the clock ``arrived_at``.
+
+    ``on_row`` gives the instant to which a reading moves its sensor's timer; null cancels the
+    timer. ``state`` is folded over the readings that set it, and ends when it fires or is
+    cancelled. Then ``on_timer`` or ``on_cancel`` gives the output columns, from ``sensor_id``, the
+    state and ``now``. A reading exactly at a timer's time comes before the timer.
     """
 
-    key: str
-    now: int | None = None
-    state: tuple | None = None
-    timers: set[int] = field(default_factory=set)
-    emitted: list[tuple] = field(default_factory=list)
+    on_row: Column
+    state: Mapping[str, Fold]
+    on_timer: Mapping[str, Column]
+    on_cancel: Mapping[str, Column]
+
+
+def process_keyed(readings: DataFrame, logic: KeyedLogic) -> DataFrame:
+    """Everything that the logic emits over a whole table, at whose end all timers fire."""
+    return emitted_rows(fold_states(readings, logic), logic)
+
+
+def as_states(readings: DataFrame, logic: KeyedLogic) -> DataFrame:
+    """Each reading as a state of its own: its place, its ``timer`` and its part in the folds."""
+    timer = logic.on_row.cast("timestamp")
+    parts = (
+        F.when(timer.isNotNull(), F.expr(f.value)).alias(name) for name, f in logic.state.items()
+    )
+    return readings.select("sensor_id", *CLOCK_ORDER, timer.alias("timer"), *parts)
 
-    def emit(self, *values) -> None:
-        """Output one row, in the order of the logic's ``output_schema``."""
-        self.emitted.append(values)
 
+def fold_states(
+    readings: DataFrame,
+    logic: KeyedLogic,
+    pending: DataFrame | None = None,
+    share: Share = lambda rows: rows,
+) -> DataFrame:
+    """One row for the life of each state, with the place and ``timer`` of its last reading.
 
-class Standing(NamedTuple):
-    """A sensor's state and timers just after a row."""
+    ``pending`` holds earlier results whose timer had not fired yet.
+    """
+    entries = as_states(readings, logic)
+    if pending is not None:
+        entries = entries.unionByName(pending)
+    paired = running(entries, BY_SENSOR, CLOCK_ORDER, _earlier=previous("struct(timer)"))
+    marked = paired.withColumn(
+        "_continues", F.expr("_earlier.timer >= arrived_at")
+    ).drop("_earlier")
+    involved = share(marked.where("_continues OR timer IS NOT NULL"))
+    lives = running(involved, BY_SENSOR, CLOCK_ORDER, _life=latest("if(_continues, NULL, seq)"))
+
+    position = f"struct({', '.join(CLOCK_ORDER)})"
+    folded = (
+        F.expr(fold.grouped.format(x=f"`{name}`", position=position)).alias(name)
+        for name, fold in logic.state.items()
+    )
+    last = F.max(F.struct(*CLOCK_ORDER, "timer")).alias("_last")
+    return lives.groupBy("sensor_id", "_life").agg(last, *folded).select(
+        "sensor_id", "_last.*", *logic.state
+    )
 
-    state: tuple | None
-    timers: set[int]
+
+def emitted_rows(ended: DataFrame, logic: KeyedLogic) -> DataFrame:
+    """The output for results of ``fold_states`` whose timer was cancelled or has fired."""
+    outputs = (
+        F.when(F.isnull("timer"), logic.on_cancel[name]).otherwise(fired).alias(name)
+        for name, fired in logic.on_timer.items()
+    )
+    return ended.withColumn("now", F.coalesce("timer", "arrived_at")).select("sensor_id", *outputs)
 
 
 @dataclass(frozen=True)
-class KeyedLogic:
-    """The rules for a row and for a timer, and the schemas of their state and output.
+class TimerLogic:
+    """Timers on two clocks that follow all sensors' readings in arrival order.
 
-    ``on_row`` gets a named tuple of ``arrived_at``, ``seq`` and the ``columns``. A row exactly at a
-    timer's time comes before the timer.
+    ``on_row`` gets the readings with the ``watermark`` and ``processing_time`` that each one meets,
+    and adds four columns: ``event_timer`` (epoch seconds) and ``processing_timer`` (an instant) to
+    set, or null; ``deletes_timers``, which first deletes the sensor's pending ones; and
+    ``is_aside`` for rows that go to the side output.
 
-    ``splice(before, first_row, alone)`` gives the standing after a stretch of rows, from the
-    standing before it, its first row, and the standing that it reaches when run alone. With it, a
-    busy sensor is spread over many tasks. Without it, a sensor's rows pass through one task, a
-    batch at a time.
+    ``on_timer`` turns fired timers into output. They have the ``TIMER`` columns, where ``seq`` set
+    them and ``clock`` is ``EVENT`` or ``PROCESSING``, and the ``fired_seq`` and ``watermark`` after
+    which they fired. These two are null if the end of input fired them.
     """
 
-    on_row: Callable[[Context, tuple], None]
-    on_timer: Callable[[Context], None]
-    state_schema: str
-    output_schema: str
-    columns: Sequence[str] = ("temperature",)
-    splice: Callable[[Standing, Mapping[str, Any], Standing], Standing] | None = None
-
-    @property
-    def saved_schema(self) -> str:
-        """The schema in which a sensor's state and timers are kept between runs."""
-        return f"sensor_id string, state struct<{self.state_schema}>, timers array<bigint>"
+    on_row: Callable[[DataFrame], DataFrame]
+    on_timer: Callable[[DataFrame], DataFrame]
+    delay_s: int = 3
 
 
-def process_keyed(readings: DataFrame, logic: KeyedLogic) -> DataFrame:
-    """Everything that the logic emits over a whole table."""
-    clock = readings.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-    return emitted_rows(advance(readings, logic, clock, is_last=True))
+def with_clocks(readings: DataFrame, delay_s: int, *, scan: Scanner = running) -> DataFrame:
+    """Add the ``watermark`` and ``processing_time`` that all earlier arrivals have led to."""
+    clocks = {
+        "watermark": highest(f"try_subtract(ts, {delay_s:d})").before(),
+        "processing_time": highest("arrived_at").before(),
+    }
+    return scan(readings, [], ARRIVAL_ORDER, **clocks)
 
 
-def advance(
-    readings: DataFrame,
-    logic: KeyedLogic,
-    clock: int | None,
-    saved: DataFrame | None = None,
-    is_last: bool = False,
+def settle_timers(
+    ruled: DataFrame, pending: DataFrame, delay_s: int, share: Share = lambda rows: rows
 ) -> DataFrame:
-    """Apply the readings on top of ``saved`` and fire the timers that lie before ``clock``.
+    """The ``pending`` and newly set timers that no row deletes in time, with their firing.
 
-    At the end of input the remaining timers fire too, once. Take the result apart with
-    ``emitted_rows`` and ``saved_rows``.
+    ``ruled`` is the result of ``on_row``. ``fired_seq`` is null for timers that are still pending.
     """
-    if saved is None:
-        saved = no_rows(readings.sparkSession, logic.saved_schema)
-    # Spark converts long runs of null lists to Arrow very slowly, but not runs of empty ones.
-    rows = readings.withColumn("arrived_at", F.unix_micros("arrived_at")).select(
-        "sensor_id", *CLOCK_ORDER, *logic.columns, F.array().alias("timers")
+    rows = ruled.selectExpr(
+        "sensor_id",
+        "seq",
+        "deletes_timers",
+        f"struct(bigint(event_timer) {EVENT}, unix_micros(processing_timer) {PROCESSING}) AS sets",
+        f"struct(watermark {EVENT}, unix_micros(processing_time) {PROCESSING}) AS before",
+        f"""struct(greatest(watermark, try_subtract(ts, {delay_s:d})) {EVENT},
+                   unix_micros(greatest(processing_time, arrived_at)) {PROCESSING}) AS after""",
+    )
+    timers = share(_undeleted(rows, pending))
+
+    # Going back in time, a timer sees the rows that moved its clock to its time or beyond.
+    steps = _per_clock(rows, "before", "after").where("(after > before) IS NOT FALSE")
+    firing = "struct(seq AS fired_seq, watermark) AS firing"
+    entries = timers.withColumn("is_timer", F.lit(1)).unionByName(
+        steps.selectExpr("clock", "after AS time", "seq", firing, "0 AS is_timer").dropna(),
+        allowMissingColumns=True,
+    )
+    order = ["backwards", "is_timer", "seq"]
+    seen = running(
+        entries.withColumn("backwards", F.expr("~time")), ["clock"], order, first=lowest("firing")
+    )
+    settled = seen.where("is_timer = 1").withColumn("firing", F.coalesce("at_once", "first"))
+    return settled.select(*pending.columns, "firing.*")
+
+
+def _undeleted(rows: DataFrame, pending: DataFrame) -> DataFrame:
+    """The timers whose clock gets there before their sensor's next deleting row, if any."""
+    resumed = ", ".join(
+        f"if(clock = '{clock}', time, NULL) {clock}" for clock in (EVENT, PROCESSING)
+    )
+    entries = rows.unionByName(
+        pending.selectExpr(
+            "sensor_id", "seq", f"struct({resumed}) AS sets"
+        ), allowMissingColumns=True
+    )
+    deletion = previous("if(deletes_timers, before, NULL)")
+    followed = running(
+        entries.withColumn("backwards", F.expr("~seq")), BY_SENSOR, ["backwards"], deleted=deletion
+    )
+    return (
+        _per_clock(followed, "sets", "after", "deleted", others=["deleted IS NULL AS stays"])
+        .where("sets IS NOT NULL AND (stays OR sets <= deleted)")
+        .selectExpr(
+            "sensor_id",
+            "seq",
+            "clock",
+            "sets AS time",
+            "if(sets <= after, struct(seq AS fired_seq, watermark), NULL) AS at_once",
+        )
+    )
+
+
+def _per_clock(rows: DataFrame, *pairs: str, others: Sequence[str] = ()) -> DataFrame:
+    """Each row once per ``clock``, with that clock's field of each of the ``pairs``."""
+    sides = (
+        F.struct(F.lit(clock).alias("clock"), *(F.col(pair)[clock].alias(pair) for pair in pairs))
+        for clock in (EVENT, PROCESSING)
+    )
+    watermark = F.col("after")[EVENT].alias("watermark")
+    return rows.select(
+        "sensor_id", "seq", watermark, *map(F.expr, others), F.inline(F.array(*sides))
     )
-    slices = Slices.plan(rows, BY_SENSOR, CLOCK_ORDER) if logic.splice else Slices()
-    # Saved rows have no position, so they sort ahead of their sensor's readings.
-    entries = slices.label(rows.unionByName(saved, allowMissingColumns=True))
-    runner = _Runner(logic, clock, is_last)
-    if slices.cuts:
-        trial = f"sensor_id string, {SLICE} int, run binary"
-        busy = entries.where(slices.is_split)
-        trials = map_sorted_to_rows(busy, _SLICE_KEY, CLOCK_ORDER, runner.run_alone, trial)
-        start = f"{logic.saved_schema}, {SLICE} int"
-        starts = map_sorted_to_rows(trials, BY_SENSOR, [SLICE], runner.relay, start)
-        entries = entries.unionByName(starts, allowMissingColumns=True)
-    result = f"{logic.saved_schema}, output struct<{logic.output_schema}>"
-    return map_sorted_to_rows(entries, _SLICE_KEY, CLOCK_ORDER, runner.run, result)
-
-
-def emitted_rows(advanced: DataFrame) -> DataFrame:
-    """The output among the results of ``advance``."""
-    return advanced.where("output IS NOT NULL").select("sensor_id", "output.*")
-
-
-def saved_rows(advanced: DataFrame) -> DataFrame:
-    """The open states and timers among the results of ``advance``."""
-    return advanced.where("output IS NULL").drop("output")
-
-
-class _Runner:
-    """The parts of ``advance`` that run in tasks."""
-
-    def __init__(self, logic: KeyedLogic, clock: int | None, is_last: bool) -> None:
-        self._logic, self._clock, self._is_last = logic, clock, is_last
-        self._record = namedtuple("Record", [*CLOCK_ORDER, *logic.columns])
-
-    def run_alone(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
-        """Each slice's first row and the standing that it reaches alone. Output is ignored."""
-        for head, context, batches in self._groups(parts):
-            for _ in self._apply_rows(context, batches):
-                pass
-            yield context.key, head[SLICE], pickle.dumps((head, context.state, context.timers))
-
-    def relay(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
-        """The standing in which each slice starts; that after a sensor's last goes to slice 0."""
-        for batches in each_group(parts):
-            trials = [trial for batch in batches for trial in batch.to_pylist()]
-            standing = None
-            for trial, following in zip(trials, [*(trial[SLICE] for trial in trials[1:]), 0]):
-                head, *reached = pickle.loads(trial["run"])
-                alone = Standing(*reached)
-                standing = self._logic.splice(standing, head, alone) if standing else alone
-                yield trial["sensor_id"], standing.state, sorted(standing.timers), following
-
-    def run(self, parts: Iterator[Sorted]) -> Iterator[tuple]:
-        """The output of each slice, and what is left open for each sensor."""
-        for head, context, batches in self._groups(parts):
-            yield from self._apply_rows(context, batches)
-            if head[SLICE] != 0:
-                continue
-            if self._clock is not None:
-                self._fire_before(context, self._clock)
-            if self._is_last:
-                for timer in sorted(context.timers):
-                    self._fire(context, timer)
-            elif context.state is not None or context.timers:
-                yield context.key, context.state, sorted(context.timers), None
-            yield from self._drain(context)
-
-    @staticmethod
-    def _groups(parts: Iterator[Sorted]) -> Iterator[tuple[dict, Context, Iterator]]:
-        for batches in each_group(parts):
-            first = next(batches)
-            head = first[:1].to_pylist()[0]
-            context = Context(head["sensor_id"])
-            if head["seq"] is None:
-                context.state = head["state"] and tuple(head["state"].values())
-                context.timers, first = set(head["timers"]), first[1:]
-            yield head, context, chain([first], batches)
-
-    def _apply_rows(self, context: Context, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for row in map(self._record, *(as_list(batch[name]) for name in self._record._fields)):
-                self._fire_before(context, row.arrived_at)
-                context.now = row.arrived_at
-                self._logic.on_row(context, row)
-            yield from self._drain(context)
-
-    def _fire_before(self, context: Context, time: int) -> None:
-        while context.timers and (timer := min(context.timers)) < time:
-            self._fire(context, timer)
-
-    def _fire(self, context: Context, timer: int) -> None:
-        if timer in context.timers:
-            context.timers.remove(timer)
-            context.now = timer
-            self._logic.on_timer(context)
-
-    @staticmethod
-    def _drain(context: Context) -> list[tuple]:
-        emitted, context.emitted = context.emitted, []
-        return [(context.key, None, None, output) for output in emitted]

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clocks import event_window
-from gaugeflow.operators.watermarks import WindowPolicy, with_high_water, with_lateness
+from gaugeflow.operators.watermarks import (
+    WindowPolicy,
+    with_high_water,
+    with_lateness,
+    with_lateness_only,
+)
 from gaugeflow.operators.windows import SENSOR_WINDOW
 from gaugeflow.plans.folds import lowest, total
 from gaugeflow.plans.scan import running
@@ -27,7 +32,7 @@ def window_firings(readings: DataFrame, policy: WindowPolicy = WindowPolicy()) -
 
     Firing 0 covers a window's on-time rows. Each late row adds a firing that includes it.
     """
-    updates = window_updates(accepted_rows(with_lateness(readings, policy)))
+    updates = window_updates(accepted_rows(with_lateness_only(readings, policy)))
     return fire_windows(materialize(updates, "window-updates"))
 
 

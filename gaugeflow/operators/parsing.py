@@ -30,6 +30,11 @@ def complete(readings: DataFrame) -> DataFrame:
     return filled.where(is_finite(F.col("temperature")))
 
 
+def mentioning(lines: DataFrame, sensor_id: str) -> DataFrame:
+    """The lines that can be about a sensor, quoted or not. Cheap, so it goes ahead of parsing."""
+    return lines.where(F.col("line").contains(max(sensor_id.split('"'), key=len)))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and, where it is ``ok``, the measurement that each ``line`` holds.
 

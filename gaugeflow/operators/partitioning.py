@@ -1,7 +1,7 @@
 """Assigning rows to a fixed number of parallel outputs.
 
-A slot is a column, not a Spark partition: every task writes its own share of every slot. So there
-is no shuffle, and four slots do not limit a job to four tasks.
+A slot is a column, not a Spark partition: every task writes its own share of every slot, so four
+slots do not limit a job to four tasks.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark keeps a row's place within its partition in the low 33 bits of its generated id.
-_ROW_BITS = 33
+from gaugeflow.plans.folds import row_count
+from gaugeflow.plans.scan import running
 
 
 def slots_by_key(rows: DataFrame, key: Column | str, slots: int) -> DataFrame:
@@ -23,10 +23,9 @@ def slots_at_random(rows: DataFrame, slots: int, seed: int = 0, row_id: str = "s
     return _with_slot(rows, F.xxhash64(F.lit(seed), row_id), slots)
 
 
-def slots_in_turn(rows: DataFrame, slots: int) -> DataFrame:
-    """Each task deals its rows to the slots in turn, and neighbouring tasks start one apart."""
-    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    return _with_slot(rows, place + F.spark_partition_id(), slots)
+def slots_in_turn(rows: DataFrame, slots: int, row_id: str = "seq") -> DataFrame:
+    """Deal the rows out in order of their unique id. Slots differ by one row at most."""
+    return _with_slot(running(rows, [], [row_id], slot=row_count()), F.col("slot") - 1, slots)
 
 
 def _with_slot(rows: DataFrame, number: Column, slots: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A rise sets a deadline unless one is pending, a fall cancels it, and an equal value does nothing.
 Rows exactly at a deadline apply before it fires. Which rise sets the next deadline depends on the
-one before, which no window expression can follow, so sorted slices are traced with numpy.
+one before, which no window expression can follow, so sorted rows are traced with numpy, one Arrow
+batch at a time.
 
 A busy sensor is still traced by many tasks. Each of its slices is first summarised as a small
 table from "deadline pending on entry" to "deadline pending on exit". Following these tables gives
@@ -13,13 +14,14 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.plans.groups import Sorted, each_group, map_sorted, map_sorted_to_rows, whole_groups
+from gaugeflow.plans.groups import Sorted, each_group, map_sorted, map_sorted_to_rows
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import BY_SENSOR
 
@@ -28,6 +30,7 @@ IDLE, PENDING, FIRED = 0, 1, 2
 
 _ORDER = ("at", "seq")
 _SLICE_KEY = ("sensor_id", SLICE)
+_BATCHES_PER_SUMMARY = 100
 _SUMMARY = (
     f"{TRACE}, {SLICE} int, last_at bigint, last_seq bigint, last_temperature double, "
     "has_fall boolean, entry_at array<bigint>, exit_at array<bigint>, exit_seq array<bigint>"
@@ -60,13 +63,13 @@ def trace_rises(
             rows.where(slices.is_split),
             _SLICE_KEY,
             _ORDER,
-            lambda parts: (_summarise(group, interval) for group in each_group(parts)),
+            lambda parts: (_summarise(piece, interval) for piece in _pieces(parts)),
             _SUMMARY,
         )
         starts = map_sorted_to_rows(
             summaries,
             BY_SENSOR,
-            [SLICE],
+            _ORDER,
             lambda parts: (
                 start for group in each_group(parts) for start in _relay(group, interval, baseline)
             ),
@@ -74,16 +77,32 @@ def trace_rises(
         )
         rows = rows.unionByName(starts)
     return map_sorted(
-        rows,
-        _SLICE_KEY,
-        _ORDER,
-        lambda parts: (_trace(part, interval, baseline) for part in whole_groups(parts)),
-        TRACE,
+        rows, _SLICE_KEY, _ORDER, lambda parts: _trace_all(parts, interval, baseline), TRACE
     )
 
 
-def _trace(part: Sorted, interval: int, baseline: float) -> pa.RecordBatch:
-    """Alerts and closing states of whole slices. A PENDING state acts as the rise that it names."""
+def _trace_all(parts: Iterator[Sorted], interval: int, baseline: float) -> Iterator[pa.RecordBatch]:
+    """Trace batch after batch. The state in which one ends becomes the first row of the next."""
+
+    def reported(traced: pa.RecordBatch) -> pa.RecordBatch:
+        # The state in which a cut slice ends is already the first row of the slice after it.
+        wanted = (traced["status"].to_numpy() == FIRED) | (traced[SLICE].to_numpy() == 0)
+        return traced.filter(wanted).drop_columns(SLICE)
+
+    carried = None
+    for rows, opens in parts:
+        if carried is not None:
+            rows, opens = pa.concat_batches([carried, rows]), np.append(True, opens)
+        traced, last_rows = _trace(Sorted(rows, opens), interval, baseline)
+        is_carried = last_rows == len(rows) - 1
+        carried = traced.filter(is_carried)
+        yield reported(traced.filter(~is_carried))
+    if carried is not None:
+        yield reported(carried)
+
+
+def _trace(part: Sorted, interval: int, baseline: float) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Alerts and closing states, and the last row of each. A PENDING state acts as its rise."""
     temperature, status, opens = part.array("temperature"), part.array("status"), part.opens
     before = np.where(opens, baseline, np.roll(temperature, 1))
     is_point = (status != IDLE) & (status != PENDING)
@@ -100,19 +119,20 @@ def _trace(part: Sorted, interval: int, baseline: float) -> pa.RecordBatch:
     idle = np.setdiff1d(np.flatnonzero(closes), last)
     outcome = np.append(np.where(closes[last], PENDING, FIRED), np.full(len(idle), IDLE))
     first, last = np.append(first, idle), np.append(last, idle)
-    # The state in which a cut slice ends is already the first row of the slice after it.
-    wanted = (outcome == FIRED) | (part.array(SLICE)[last] == 0)
-    return (
-        part.rows.select(["sensor_id", *_ORDER])
-        .take(first[wanted])
-        .append_column("temperature", pa.array(temperature[last[wanted]]))
-        .append_column("status", pa.array(outcome[wanted], pa.int32()))
-    )
+    columns = {name: part.rows[name].take(first) for name in part.rows.schema.names}
+    columns |= {"temperature": temperature[last], "status": outcome.astype(np.int32)}
+    return pa.record_batch(columns, part.rows.schema), last
+
+
+def _pieces(parts: Iterator[Sorted]) -> Iterator[pa.Table]:
+    """The slices, in consecutive pieces of bounded size."""
+    for batches in each_group(parts):
+        while piece := list(islice(batches, _BATCHES_PER_SUMMARY)):
+            yield pa.Table.from_batches(piece)
 
 
-def _summarise(batches: Iterator[pa.RecordBatch], interval: int) -> tuple:
-    """A slice's first and last rows, and the last deadline reached from each possible first one."""
-    rows = pa.Table.from_batches(batches)
+def _summarise(rows: pa.Table, interval: int) -> tuple:
+    """A piece's first and last rows, and the last deadline reached from each possible first one."""
     at, seq, temperature = (rows[name].to_numpy() for name in (*_ORDER, "temperature"))
     falls = np.flatnonzero(temperature[1:] < temperature[:-1]) + 1
     rises = np.flatnonzero(temperature[1:] > temperature[:-1]) + 1
@@ -137,10 +157,11 @@ def _summarise(batches: Iterator[pa.RecordBatch], interval: int) -> tuple:
 
 def _relay(summaries: Iterator[pa.RecordBatch], interval: int, baseline: float) -> Iterator[tuple]:
     """The state in which each slice of a sensor starts; its closing state goes to slice 0."""
-    setter, temperature, state = None, baseline, None
+    setter, temperature, state, current = None, baseline, None, None
     for piece in (row for batch in summaries for row in batch.to_pylist()):
-        if state:
+        if state and piece[SLICE] != current:
             yield *state, piece[SLICE]
+        current = piece[SLICE]
 
         first = piece["at"], piece["seq"]
         if setter and (piece["temperature"] < temperature or piece["at"] > setter[0] + interval):

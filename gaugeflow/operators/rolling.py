@@ -59,21 +59,46 @@ def coldest_so_far(readings: DataFrame, *, scan: Scanner = running) -> DataFrame
     )
 
 
+def rolling_extremes(readings: DataFrame, *, scan: Scanner = running) -> DataFrame:
+    """``rolling_max`` and ``coldest_so_far`` in one pass."""
+    folds = {
+        "first_ts": earliest("ts"),
+        "max_temperature": highest("temperature"),
+        "coldest": lowest("struct(temperature, seq, ts)"),
+    }
+    return scan(readings, BY_SENSOR, ARRIVAL_ORDER, **folds).selectExpr(
+        "seq",
+        "sensor_id",
+        "first_ts",
+        "max_temperature",
+        "coldest.temperature AS min_temperature",
+        "coldest.seq AS coldest_seq",
+        "coldest.ts AS coldest_ts",
+    )
+
+
 def with_history(readings: DataFrame, length: int = 10, *, scan: Scanner = running) -> DataFrame:
     """Attach the sensor's last ``length`` temperatures before each reading, oldest first."""
     rows = readings.select("seq", "sensor_id", "temperature")
     return scan(rows, BY_SENSOR, ARRIVAL_ORDER, history=recent("temperature", length).before())
 
 
-def count_window_means(
-    readings: DataFrame, size: int = 10, slide: int = 2, *, scan: Scanner = running
+def count_windows(
+    readings: DataFrame, size: int, slide: int, *, scan: Scanner = running
 ) -> DataFrame:
-    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` temperatures."""
+    """On every ``slide``-th reading of a sensor, its last ``size`` temperatures as ``members``."""
     if slide < 1:
         raise ValueError(f"slide must be at least 1, not {slide}")
     folds = {"number": row_count(), "members": recent("temperature", size)}
     windows = scan(readings, BY_SENSOR, ARRIVAL_ORDER, **folds).where(f"number % {slide:d} = 0")
-    return windows.selectExpr(
+    return windows.select("seq", "sensor_id", "members")
+
+
+def count_window_means(
+    readings: DataFrame, size: int = 10, slide: int = 2, *, scan: Scanner = running
+) -> DataFrame:
+    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` temperatures."""
+    return count_windows(readings, size, slide, scan=scan).selectExpr(
         "seq",
         "sensor_id",
         "size(members) AS n",

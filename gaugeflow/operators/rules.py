@@ -1,21 +1,22 @@
-"""Ready-made rules for the extension points in ``user_rules`` and ``keyed_logic``."""
+"""Ready-made rules for ``user_rules``, ``record_reduce`` and ``keyed_logic``."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.clocks import micros
+from gaugeflow.functions.clocks import plus_seconds
 from gaugeflow.functions.temperature import HIGH_LIMIT
-from gaugeflow.operators.keyed_logic import Context, KeyedLogic, Standing
+from gaugeflow.operators.keyed_logic import KeyedLogic, TimerLogic
 from gaugeflow.operators.quantiles import ranked_values
 from gaugeflow.operators.user_rules import Accumulator, Piece
 from gaugeflow.operators.windows import SENSOR_WINDOW
-from gaugeflow.plans.folds import previous
+from gaugeflow.plans.folds import earliest, highest, previous, row_count
 from gaugeflow.plans.scan import running
 from gaugeflow.schemas import EVENT_ORDER
 
@@ -38,6 +39,37 @@ def count_and_mean() -> Accumulator:
     return Accumulator(lambda: (0, 0, 0.0), add, merge, finish, schema)
 
 
+def range_and_variance() -> Accumulator:
+    """The number of values, their greatest minus their least, and their population variance."""
+
+    def merge(left: tuple, right: tuple) -> tuple:
+        (n, mean, squares, low, high), (
+            more, its_mean, its_squares, its_low, its_high
+        ) = left, right
+        share, gap = more / max(n + more, 1), its_mean - mean
+        squares += its_squares + n * share * gap * gap
+        return n + more, mean + share * gap, squares, min(low, its_low), max(high, its_high)
+
+    def add(totals: tuple, values: np.ndarray) -> tuple:
+        # Count windows are short, and on few values plain Python is quicker than numpy.
+        values = values.tolist()
+        mean = sum(values) / len(values)
+        squares = sum((value - mean) * (value - mean) for value in values)
+        return merge(totals, (len(values), mean, squares, min(values), max(values)))
+
+    def finish(totals: tuple) -> tuple:
+        n, _, squares, low, high = totals
+        return n, high - low, squares / n
+
+    schema = "n int, temp_range double, temp_variance double"
+    return Accumulator(lambda: (0, 0.0, 0.0, math.inf, -math.inf), add, merge, finish, schema)
+
+
+def greatest_value_at_latest_time(held: dict, new: dict) -> dict:
+    """The new event, with the value and properties of the held one unless its own is greater."""
+    return new if new["value"] > held["value"] else new | {k: held[k] for k in ("value", "props")}
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """Exponential smoothing that gives each new value the share ``weight``."""
@@ -53,22 +85,8 @@ class Smoothing:
         return piece.value + (1 - self.weight) ** piece.n * (level - piece.first)
 
 
-MEDIAN_AND_STEP = "n bigint, median double, max_step double"
-
-
-def median_and_step(_sensor_id: str, _window_start: int, rows: Mapping[str, np.ndarray]) -> tuple:
-    """A window's size, its median temperature, and the largest step between neighbours."""
-    values = rows["temperature"]
-    n = len(values)
-    if n == 1:
-        return n, values[0], None
-    ordered = np.sort(values)
-    median = ordered[(n - 1) // 2] / 2 + ordered[n // 2] / 2
-    return n, median, np.abs(values[1:] - values[:-1]).max()
-
-
-def median_and_step_distributed(windowed: DataFrame) -> DataFrame:
-    """``median_and_step`` for windows of any size."""
+def median_and_step(windowed: DataFrame) -> DataFrame:
+    """Each window's size, its median temperature, and the largest step between neighbours."""
 
     def half_of(rank: str) -> str:
         return f"max(temperature / 2) FILTER (WHERE {rank} BETWEEN first_rank AND last_rank)"
@@ -88,33 +106,36 @@ def median_and_step_distributed(windowed: DataFrame) -> DataFrame:
 
 def hot_episodes(limit: float = HIGH_LIMIT, patience_s: float = 60) -> KeyedLogic:
     """Track spells above ``limit``; one ends as ``cooled``, or as ``silent`` after a pause."""
-    patience = micros(patience_s)
-
-    def close(context: Context, reason: str) -> None:
-        start_seq, n, peak = context.state
-        context.emit(start_seq, context.now, reason, n, peak)
-        context.state = None
-        context.timers.clear()
-
-    def on_row(context: Context, row: tuple) -> None:
-        if row.temperature > limit:
-            start_seq, n, peak = context.state or (row.seq, 0, row.temperature)
-            context.state = start_seq, n + 1, max(peak, row.temperature)
-            context.timers = {context.now + patience}
-        elif context.state:
-            close(context, "cooled")
-
-    def splice(before: Standing, first_row: Mapping, alone: Standing) -> Standing:
-        unbroken = alone.state and alone.state[0] == first_row["seq"]
-        if not (unbroken and before.state and first_row["arrived_at"] <= min(before.timers)):
-            return alone
-        (start_seq, n_before, peak_before), (_, n, peak) = before.state, alone.state
-        return Standing((start_seq, n_before + n, max(peak_before, peak)), alone.timers)
+
+    def ended(reason: str) -> Mapping[str, Column]:
+        columns = {
+            "start_seq": F.col("start_seq"), "ended_at": F.col("now"), "reason": F.lit(reason)
+        }
+        return columns | {"n": F.col("n"), "peak": F.col("peak")}
 
     return KeyedLogic(
-        on_row=on_row,
-        on_timer=lambda context: close(context, "silent"),
-        state_schema="start_seq bigint, n bigint, peak double",
-        output_schema="start_seq bigint, ended_at timestamp, reason string, n bigint, peak double",
-        splice=splice,
+        on_row=F.when(F.col("temperature") > limit, plus_seconds("arrived_at", patience_s)),
+        state={"start_seq": earliest("seq"), "n": row_count(), "peak": highest("temperature")},
+        on_timer=ended("silent"),
+        on_cancel=ended("cooled"),
     )
+
+
+def watchdogs(event_s: int = 10, processing_s: float = 5) -> TimerLogic:
+    """Each reading restarts a timer on both clocks; one behind the watermark is set aside."""
+
+    def on_row(readings: DataFrame) -> DataFrame:
+        is_late = (F.col("ts") < F.col("watermark")).eqNullSafe(True)
+        return readings.withColumns(
+            {
+                "is_aside": is_late,
+                "deletes_timers": ~is_late,
+                "event_timer": F.when(~is_late, F.try_add("ts", F.lit(event_s))),
+                "processing_timer": F.when(~is_late, plus_seconds("arrived_at", processing_s)),
+            }
+        )
+
+    def on_timer(timers: DataFrame) -> DataFrame:
+        return timers.selectExpr("clock AS kind", "seq", "sensor_id", "fired_seq", "watermark")
+
+    return TimerLogic(on_row, on_timer)

@@ -53,6 +53,16 @@ def join_sessions(parts: DataFrame, gap_s: int = 60) -> DataFrame:
     return _join_within(within_blocks.withColumn("_scope", scope))
 
 
+def within_reach(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    """The stored sessions that overlap the stretch of time which their sensor's new cells span."""
+    start, end = F.min("session_start").alias("_start"), F.max("session_end").alias("_end")
+    # The bounds of all cells together are constants, by which the scan skips older files.
+    first, last = cells.agg(start, end).first()
+    recent = stored.where((F.col("session_end") >= first) & (F.col("session_start") <= last))
+    spanned = recent.join(cells.groupBy("sensor_id").agg(start, end), "sensor_id")
+    return spanned.where("session_end >= _start AND session_start <= _end").select(*stored.columns)
+
+
 def _join_within(parts: DataFrame) -> DataFrame:
     window = "PARTITION BY sensor_id, _scope ORDER BY session_start"
     reached = f"max(session_end) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -1,7 +1,7 @@
 """Extension points for a caller's own rules.
 
 Per-record rules are functions of columns, so they stay in the JVM when written with built-in
-functions; a Spark UDF is such a function too. Rules over many rows are Python and are given numpy
+functions; a Spark UDF is such a function too. Rules over many rows are given a DataFrame or numpy
 arrays. ``operators.rules`` has an example of each.
 """
 
@@ -20,21 +20,27 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeflow.functions.clocks import event_window
+from gaugeflow.operators.rolling import count_windows
 from gaugeflow.operators.windows import SENSOR_WINDOW
 from gaugeflow.plans.groups import (
     Sorted,
     as_list,
+    batched,
     each_group,
     map_sorted_to_rows,
     values_by_key,
     whole_groups,
 )
+from gaugeflow.plans.scan import Scanner, running
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, EVENT_ORDER
 
+WindowRule = Callable[[DataFrame], DataFrame]
+
 _PICKLED = "accumulator binary"
 _PIECE = "sensor_id string, seq bigint, last_ts bigint, value double, first double, n bigint"
 
@@ -123,6 +129,27 @@ def merge_accumulators(
     return map_sorted_to_rows(partials, keys, [], merge, schema)
 
 
+def accumulate_count_windows(
+    readings: DataFrame, accumulator: Accumulator, size: int, slide: int, *, scan: Scanner = running
+) -> DataFrame:
+    """On every ``slide``-th reading of a sensor, the aggregate of its last ``size`` temperatures.
+
+    The scan brings each window's values together, whichever slice or batch they came from, so an
+    accumulator is filled in one step and none has to be merged or stored.
+    """
+    windows = count_windows(readings, size, slide, scan=scan)
+    schema = _schema(windows, ["seq", "sensor_id"], accumulator.schema)
+    layout = to_arrow_schema(schema)
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            members = batch["members"].to_numpy(zero_copy_only=False)
+            for *window, values in zip(as_list(batch["seq"]), as_list(batch["sensor_id"]), members):
+                yield *window, *accumulator.finish(accumulator.add(accumulator.create(), values))
+
+    return windows.mapInArrow(lambda batches: batched(finished(batches), layout), schema)
+
+
 class Piece(NamedTuple):
     """A stretch of values folded on its own: the result, its first value, and its length."""
 
@@ -135,14 +162,19 @@ def fold_temperatures(
     readings: DataFrame,
     step: Callable[[float, float], float],
     splice: Callable[[float, Piece], float] | None = None,
+    associative: bool = False,
 ) -> DataFrame:
     """Fold each sensor's temperatures in arrival order, starting from the first.
 
-    Returns ``sensor_id``, ``last_ts`` and ``value``. ``splice`` continues a fold across a stretch
-    that was folded on its own; for an associative rule it is ``step(earlier, piece.value)``. With
-    it, a busy sensor is folded by many tasks. Without it, a sensor's values pass through one task,
-    a batch at a time.
+    Returns ``sensor_id``, ``last_ts`` and ``value``. A busy sensor is folded by many tasks if the
+    rule is ``associative``, or if ``splice`` says how a fold continues across a stretch that was
+    folded on its own. Otherwise its values pass through one task, a batch at a time, with a
+    warning.
     """
+    if associative and splice is None:
+
+        def splice(earlier: float, piece: Piece) -> float:
+            return step(earlier, piece.value)
 
     def fold_slices(parts: Iterator[Sorted]) -> Iterator[tuple]:
         for batches in each_group(parts):
@@ -161,7 +193,7 @@ def fold_temperatures(
             yield folded[-1]["sensor_id"], folded[-1]["last_ts"], reduce(splice, rest, first.value)
 
     rows = readings.select("sensor_id", "seq", "ts", "temperature")
-    slices = Slices.plan(rows, BY_SENSOR, ARRIVAL_ORDER) if splice else Slices()
+    slices = Slices.plan(rows, BY_SENSOR, ARRIVAL_ORDER).if_allowed(splice is not None)
     pieces = map_sorted_to_rows(
         slices.label(rows), ["sensor_id", SLICE], ARRIVAL_ORDER, fold_slices, _PIECE
     )
@@ -172,19 +204,28 @@ def fold_temperatures(
 
 
 def apply_to_windows(
-    readings: DataFrame,
-    rule: Callable[[str, int, Mapping[str, np.ndarray]], tuple],
-    schema: str,
-    window_start: Column | None = None,
-    for_crowded: Callable[[DataFrame], DataFrame] | None = None,
+    readings: DataFrame, rule: WindowRule, window_start: Column | None = None
 ) -> DataFrame:
-    """Call ``rule(sensor_id, window_start, columns)`` with all rows of each window.
+    """Hand all rows of all windows to ``rule``, and return what it makes of them.
 
-    Windows are 15 seconds of event time unless ``window_start`` gives another integer for each row.
-    ``columns`` holds ``ts``, ``seq`` and ``temperature`` in event order. A stuck clock can put more
-    rows in one window than a task should hold. Such windows go to ``for_crowded``, which gets their
-    rows as a DataFrame with ``window_start`` and must compute the same result with Spark. Without
-    it, they go to ``rule`` like the others.
+    The rule gets a DataFrame of ``sensor_id``, ``window_start``, ``ts``, ``seq`` and
+    ``temperature`` and groups it by the first two. As Spark does the work, the same rule serves a
+    window of any size. Windows are 15 seconds of event time unless ``window_start`` gives another
+    integer for each row.
+    """
+    start = event_window(15) if window_start is None else window_start
+    return rule(
+        readings.select("sensor_id", start.alias("window_start"), *EVENT_ORDER, "temperature")
+    )
+
+
+def array_rule(
+    rule: Callable[[str, int, Mapping[str, np.ndarray]], tuple], schema: str
+) -> WindowRule:
+    """A window rule that calls ``rule(sensor_id, window_start, columns)`` for every window.
+
+    ``columns`` holds ``ts``, ``seq`` and ``temperature`` in event order. Choose this form only if
+    each window fits into a task's memory; a stuck clock can put a sensor's whole history in one.
     """
     names = (*EVENT_ORDER, "temperature")
 
@@ -201,12 +242,7 @@ def apply_to_windows(
         output = _schema(rows, SENSOR_WINDOW, schema)
         return map_sorted_to_rows(rows, SENSOR_WINDOW, EVENT_ORDER, run, output)
 
-    start = event_window(15) if window_start is None else window_start
-    windowed = readings.select("sensor_id", start.alias("window_start"), *names)
-    if for_crowded is None or not (slices := Slices.plan(windowed, SENSOR_WINDOW, ["seq"])).cuts:
-        return in_tasks(windowed)
-    ordinary = in_tasks(windowed.where(~slices.is_split))
-    return ordinary.unionByName(for_crowded(windowed.where(slices.is_split)))
+    return in_tasks
 
 
 def _schema(rows: DataFrame, keys: Sequence[str], values: str) -> StructType:

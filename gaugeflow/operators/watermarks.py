@@ -6,6 +6,7 @@ a column: it depends on arrival order alone, and late rows stay to be counted or
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.clocks import event_window
+from gaugeflow.functions.clocks import LAST_SECOND, event_window
 from gaugeflow.plans.folds import highest
 from gaugeflow.plans.scan import running
 from gaugeflow.schemas import ARRIVAL_ORDER
 from gaugeflow.session import MAX_WATERMARK_STEPS, setting
 
-# The last second of the year 9999.
-_LAST_SECOND = 253_402_300_799
 _MAX_STEPS_PER_BIN = 64
 
 
@@ -85,24 +84,40 @@ def with_lateness(
     The end of the row's window decides, not its own time: the row is ``late`` once the watermark
     has reached that end, ``too_late`` once it is the allowed lateness past it, else ``on_time``.
     """
-    return (
-        with_high_water(readings, start)
-        .select(
-            *readings.columns,
-            event_window(policy.size_s).alias("window_start"),
-            F.expr(f"try_subtract(high_water, {policy.delay_s}) AS watermark"),
-        )
-        .selectExpr(
-            "*",
-            f"""CASE
-            WHEN watermark >= try_add(window_start, {policy.size_s + policy.lateness_s})
-                THEN 'too_late'
-            WHEN watermark >= try_add(window_start, {policy.size_s}) THEN 'late'
-            ELSE 'on_time' END AS lateness""",
-        )
+    return _classified(with_high_water(readings, start), policy)
+
+
+def _classified(marked: DataFrame, policy: WindowPolicy) -> DataFrame:
+    return marked.select(
+        *marked.drop("high_water").columns,
+        event_window(policy.size_s).alias("window_start"),
+        F.expr(f"try_subtract(high_water, {policy.delay_s}) AS watermark"),
+    ).selectExpr(
+        "*",
+        f"""CASE
+        WHEN watermark >= try_add(window_start, {policy.size_s + policy.lateness_s}) THEN 'too_late'
+        WHEN watermark >= try_add(window_start, {policy.size_s}) THEN 'late'
+        ELSE 'on_time' END AS lateness""",
     )
 
 
+def with_lateness_only(
+    readings: DataFrame, policy: WindowPolicy = WindowPolicy(), start: int | None = None
+) -> DataFrame:
+    """``with_lateness`` without the ``watermark``, for a far longer history without a shuffle.
+
+    A row's class only changes when the watermark reaches a window's end, with or without the
+    allowed lateness. The staircase needs no steps between those moments.
+    """
+    grid = math.gcd(policy.size_s, policy.lateness_s)
+    past_grid = f"pmod(pmod(ts, {grid}) - {policy.delay_s}, {grid})"
+    coarse = readings.withColumns(
+        {"_exact": F.col("ts"), "ts": F.expr(f"coalesce(try_subtract(ts, {past_grid}), ts)")}
+    )
+    marked = with_high_water(coarse, start).withColumn("ts", F.col("_exact")).drop("_exact")
+    return _classified(marked, policy).drop("watermark")
+
+
 def out_of_order(readings: DataFrame, size_s: int = 15) -> DataFrame:
     """The readings that break ascending event time, and whether their window had closed."""
     behind = with_high_water(readings).where("ts < high_water")
@@ -122,7 +137,7 @@ def event_time_table(readings: DataFrame, delay_s: int = 2) -> DataFrame:
     push the watermark beyond every sound reading. A stream gets Spark's own watermark in place of
     the column, ready for its window aggregations.
     """
-    sound = readings.where(F.col("ts").between(0, _LAST_SECOND))
+    sound = readings.where(F.col("ts").between(0, LAST_SECOND))
     columns = "seq", "sensor_id", "timestamp_seconds(ts) AS event_time", "temperature"
     if readings.isStreaming:
         return sound.selectExpr(*columns).withWatermark("event_time", f"{delay_s} seconds")

@@ -37,9 +37,9 @@ def word_totals(lines: DataFrame) -> DataFrame:
     return words.agg(F.count("*").alias("n"), F.max("seq").alias("last_seq"))
 
 
-def running_word_counts(lines: DataFrame, *, scan: Scanner = running) -> DataFrame:
-    """Every token with the number of occurrences of its word so far."""
-    return scan(tokenize(lines.select("seq", "line")), ["word"], ["seq", "pos"], n=row_count())
+def running_word_counts(tokens: DataFrame, *, scan: Scanner = running) -> DataFrame:
+    """Every row of ``tokenize`` with the number of occurrences of its word so far."""
+    return scan(tokens.select("seq", "pos", "word"), ["word"], ["seq", "pos"], n=row_count())
 
 
 def window_word_counts(lines: DataFrame, size_s: int = 15) -> DataFrame:

@@ -64,7 +64,7 @@ def map_sorted_to_rows(
     """``map_sorted`` for a function that yields plain tuples."""
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return map_sorted(
-        rows, groups, order, lambda parts: _batched(function(parts), layout), schema, shuffle
+        rows, groups, order, lambda parts: batched(function(parts), layout), schema, shuffle
     )
 
 
@@ -118,7 +118,7 @@ def as_list(column: pa.Array) -> list:
     return column.to_numpy().tolist() if is_number and not column.null_count else column.to_pylist()
 
 
-def _batched(records: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def batched(records: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Tuples as Arrow batches of bounded size."""
     remaining = iter(records)
     while chunk := list(islice(remaining, _OUTPUT_ROWS)):
@@ -130,10 +130,16 @@ def _joined(parts: list[Sorted]) -> Sorted:
     return Sorted(pa.concat_batches(batches), np.concatenate(masks))
 
 
+def _plain_fields(column: pa.Array) -> list[pa.Array]:
+    if not pa.types.is_struct(column.type):
+        return [column]
+    return [field for child in column.flatten() for field in _plain_fields(child)]
+
+
 def _mark_groups(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Iterator[Sorted]:
     last_key = None
     for rows in filter(len, batches):
-        columns = [rows[name] for name in groups]
+        columns = [field for name in groups for field in _plain_fields(rows[name])]
         opens = np.zeros(len(rows), dtype=bool)
         opens[0] = [column[0].as_py() for column in columns] != last_key
         for column in columns:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from gaugeflow.plans.folds import Fold
 from gaugeflow.plans.slices import SLICE, Slices, quoted
+from gaugeflow.schemas import ddl_of
+
+_END = "_end"
 
 
 class Scanner(Protocol):
@@ -41,7 +44,8 @@ def running(
 class Scan:
     """One ordered pass. It can continue from a ``start``: the ``per_key`` of an earlier pass.
 
-    ``share`` is offered the summaries, for a caller that wants to cache them between results.
+    ``share`` caches what ``per_key`` and ``per_row`` have in common. That is the summaries, or the
+    folded rows if the summaries would need a sort of their own.
     """
 
     def __init__(
@@ -50,7 +54,7 @@ class Scan:
         keys: Sequence[str],
         order: Sequence[str],
         folds: Mapping[str, Fold],
-        share: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
+        share: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._keys, self._order, self._folds = list(keys), list(order), dict(folds)
         self._slice_key = [*keys, SLICE]
@@ -58,9 +62,16 @@ class Scan:
         self._slices = Slices.plan(rows, keys, order)
         values = self._each(lambda _, fold: fold.value)
         self._entries = self._slices.label(rows.selectExpr(*self._columns, *values))
+        self._share = share or (lambda shared: shared)
+        self._folded_from: dict[DataFrame | None, DataFrame] = {}
         self._summaries = None
-        if all(fold.grouped for fold in folds.values()):
-            self._summaries = share(self._aggregate(self._in_reach(), self._slice_key, self._order))
+        if all(fold.grouped and not (share and fold.reach) for fold in folds.values()):
+            summaries = self._aggregate(self._in_reach(), self._slice_key, self._order)
+            self._summaries = self._share(summaries)
+
+    def key_schema(self) -> str:
+        """The schema of ``per_key``."""
+        return ddl_of(self._entries.select(*quoted([*self._keys, *self._folds])))
 
     def keys(self) -> DataFrame:
         """The keys in the input, possibly repeated."""
@@ -73,9 +84,7 @@ class Scan:
 
     def per_row(self, start: DataFrame | None = None) -> DataFrame:
         """The input rows with their running values."""
-        window = _window(self._slice_key, self._order)
-        values = self._each(lambda name, fold: fold.over(name, window))
-        rows = self._headed(start).selectExpr(*self._columns, SLICE, *values)
+        rows = self._folded(start).drop(_END)
         if start is not None:
             rows = rows.where(F.col(self._order[0]).isNotNull())
         if not self._slices.cuts:
@@ -89,6 +98,30 @@ class Scan:
         carried = F.broadcast(self._carried(start).selectExpr("struct(*) AS _before"))
         return rows.join(carried, F.expr(same_slice), "left").selectExpr(*self._columns, *combined)
 
+    def _folded(self, start: DataFrame | None) -> DataFrame:
+        """The rows folded within their slices. A last row may also hold its slice's summary."""
+        if start in self._folded_from:
+            return self._folded_from[start]
+        window = _window(self._slice_key, self._order)
+        columns = [*self._columns, SLICE, *self._each(lambda name, fold: fold.over(name, window))]
+        if self._summaries is not None:
+            return self._headed(start).selectExpr(*columns)
+
+        own = f"struct({', '.join(quoted(self._folds))})"
+        rows = self._headed(start).selectExpr(
+            *columns, f"if(lead(false, 1, true) OVER ({window}), {own}, NULL) AS {_END}"
+        )
+        totals = self._each(
+            lambda name, fold: (
+                name if fold.includes_row else fold.combined.format(
+                    earlier=name, later=f"{_END}.{name}"
+                )
+            )
+        )
+        summary = F.expr(f"if({_END} IS NULL, NULL, struct({', '.join(totals)}))")
+        self._folded_from[start] = self._share(rows.withColumn(_END, summary))
+        return self._folded_from[start]
+
     def _headed(self, start: DataFrame | None) -> DataFrame:
         """The entries and start rows. Those have no position, so they sort first without a join."""
         if start is None:
@@ -99,7 +132,8 @@ class Scan:
     def _stretches(self, start: DataFrame | None) -> DataFrame:
         """The folds over consecutive stretches of each key, numbered like slices."""
         if self._summaries is None:
-            return self._fold_sorted(self._headed(start), self._slice_key, self._order)
+            ends = self._folded(start).where(f"{_END} IS NOT NULL")
+            return ends.select(*self._slice_key, f"{_END}.*")
         if start is None:
             return self._summaries
         return self._summaries.unionByName(start.withColumn(SLICE, F.lit(-1)))

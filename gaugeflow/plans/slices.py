@@ -11,9 +11,10 @@ constants of the plan, so a recomputed task labels its rows exactly as the lost
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 def quoted(names: Iterable[str]) -> list[str]:
     """Column names as they are written in SQL."""
@@ -59,8 +62,13 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the busy keys in one pass. ``order`` must be filled and unique within a key."""
-        spark = rows.sparkSession
+        """Find the busy keys in one pass.
+
+        Cuts follow ``order`` up to its first text column. These columns must be filled, and rows
+        that are equal in them stay in one slice.
+        """
+        spark, kinds = rows.sparkSession, dict(rows.dtypes)
+        order = [order[0], *takewhile(lambda name: kinds[name] != "string", order[1:])]
         key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
         axes = [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
         min_rows = setting(spark, MIN_SLICE_ROWS)
@@ -82,6 +90,14 @@ class Slices:
                     filled = 0
         return cls(axes, cuts)
 
+    def if_allowed(self, rule_can_be_split: bool) -> Slices:
+        """These cuts, or none and a warning if the caller's rule needs each key in one piece."""
+        if rule_can_be_split or not self.cuts:
+            return self
+        busy = len({cut[0] for cut in self.cuts})
+        _log.warning("%d busy keys each pass through one task, as the rule cannot be split", busy)
+        return Slices()
+
     @property
     def is_split(self) -> Column:
         """True for the rows of keys that are cut."""

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.jobs import alerts
 from gaugeflow.jobs.monitor import monitor_sensors
 from gaugeflow.operators.jumps import jumps_in_either_order
 from gaugeflow.queries import inputs
-from gaugeflow.queries.inputs import BY_ARRIVAL_SQL, COMPLETE_SQL, PARSED_SQL, clock_window_sql
+from gaugeflow.queries.inputs import (
+    BY_ARRIVAL_SQL,
+    COMPLETE_SQL,
+    PARSED_SQL,
+    clock_window_sql,
+    parsed_sql,
+)
 from gaugeflow.queries.lateness import CLASSIFIED_SQL
+from gaugeflow.sources.numbered import FILE_ORDERS, TextFile
+from gaugeflow.streaming.replay import FileReplay
 
 JUMP_ALERT_SQL = f"""
 SELECT seq, sensor_id, lag(temperature) OVER {BY_ARRIVAL_SQL} AS previous_temperature, temperature
@@ -22,6 +33,32 @@ def jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.replay_readings(spark, data_dir).run(alerts.alert_on_jumps)
 
 
+_FILE_LINES_SQL = """(
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY seq) AS line_no,
+        regexp_extract(file_name, '(?s)-(.*)', 1) AS suffix
+    FROM sensor_lines)"""
+
+TEXT_FOLDER_ALERTS_SQL = f"""
+SELECT file_name, line_no, sensor_id,
+    lag(temperature) OVER (PARTITION BY sensor_id ORDER BY suffix, file_name, line_no)
+        AS previous_temperature,
+    temperature
+FROM {parsed_sql(_FILE_LINES_SQL)} QUALIFY abs(temperature - previous_temperature) >= 10
+"""
+
+
+def text_folder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jumps in the gateways' own text files, taken in order of the time in their names."""
+    by_suffix = FILE_ORDERS["suffix"]
+    replay = FileReplay(inputs.table(spark, data_dir, "sensor_lines"), by_suffix)
+
+    def as_delivered(file: TextFile):
+        return by_suffix(file._replace(name=unquote(file.name.removesuffix("%"))))
+
+    found = replay.run(alerts.alert_on_text_jumps, file_order=as_delivered)
+    return found.withColumn("file_name", F.url_decode(F.rtrim("file_name", F.lit("%"))))
+
+
 JUMP_ALERT_WARM_START_SQL = f"""
 SELECT seq, sensor_id, coalesce(earlier, stored) AS previous_temperature, temperature,
     earlier IS NULL AS from_store

@@ -60,18 +60,16 @@ CUSTOM_SOURCE_SQL = "SELECT seq, sensor_id, ts, temperature FROM readings"
 
 
 def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings as a custom reader serves them, in two batches with a stop in between."""
+    """The readings as a custom reader serves them, in batches of one share per core."""
     archive = ParquetArchive(inputs.table_path(data_dir, "readings"))
-    # A small table is cut finer, so that both batches still have a share for every core.
-    per_core = sum(file.size for file in archive.files()) // spark.sparkContext.defaultParallelism
+    # A small table is cut finer, so that it still makes two batches with a restart between them.
+    cores = spark.sparkContext.defaultParallelism
+    per_core = sum(file.size for file in archive.files()) // cores
     archive = replace(archive, share_bytes=min(archive.share_bytes, per_core // 2 + 1))
-    half = (len(archive.shares()) + 1) // 2
     folder = inputs.fresh_output(spark)
     job = ingest.copy_from_reader(
-        spark, archive, READING, f"{folder}/rows", f"{folder}/checkpoint", shares_per_batch=half
+        spark, archive, READING, f"{folder}/rows", f"{folder}/checkpoint", shares_per_batch=cores
     )
-    # Each catch-up asks a Python source for one batch.
-    job.catch_up()
     job.catch_up()
     return job.result()
 

@@ -8,6 +8,7 @@ from gaugeflow.jobs import rolling as jobs
 from gaugeflow.operators import rolling
 from gaugeflow.queries import inputs
 from gaugeflow.queries.inputs import BY_ARRIVAL_SQL, COMPLETE_SQL, PARSED_SQL, csv_sql
+from gaugeflow.streaming.replay import Replay
 
 ROLLING_MAX_SQL = f"""
 SELECT seq, sensor_id, first_value(ts) OVER so_far AS first_ts,
@@ -59,6 +60,21 @@ def rolling_min_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.coldest_so_far(inputs.complete_readings(spark, data_dir))
 
 
+ROLLING_EXTREMES_STREAM_SQL = f"""
+SELECT seq, sensor_id, first_ts, max_temperature, coldest.temperature AS min_temperature,
+    coldest.seq AS coldest_seq, coldest.ts AS coldest_ts
+FROM (SELECT seq, sensor_id, first_value(ts) OVER so_far AS first_ts,
+        max(temperature) OVER so_far AS max_temperature,
+        min(struct_pack(temperature, seq, ts)) OVER so_far AS coldest
+      FROM {PARSED_SQL} WINDOW so_far AS {BY_ARRIVAL_SQL})
+"""
+
+
+def rolling_extremes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every streamed line, its sensor's maximum, minimum and coldest reading so far."""
+    return inputs.replay_lines(spark, data_dir).run(jobs.track_extremes)
+
+
 RUNNING_RECORD_COUNT_SQL = "SELECT seq, row_number() OVER (ORDER BY seq) AS n FROM readings"
 
 
@@ -118,3 +134,28 @@ SELECT next_seq, false, sensor_id, cnt, avg_temp FROM additions WHERE next_seq I
 def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog of the running count and mean per sensor."""
     return inputs.replay_lines(spark, data_dir).run(jobs.publish_changelog)
+
+
+MAP_STATE_CLEAR_SQL = """
+WITH numbered AS MATERIALIZED (
+    SELECT *, event_type = 'error' AS clears,
+        row_number() OVER (ORDER BY event_id, event_type, value) AS place
+    FROM events
+    WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND (clears OR NOT isnan(value))),
+dated AS (
+    SELECT *,
+        count(*) FILTER (clears) OVER (PARTITION BY user_id ORDER BY place) - clears::INT AS era
+    FROM numbered)
+SELECT event_id, user_id, event_type,
+    lag(value) OVER (PARTITION BY user_id, era, event_type ORDER BY place) AS previous_value,
+    (count(DISTINCT event_type) OVER (in_era ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW))::INT
+        AS size_before,
+    CASE WHEN clears THEN 0 ELSE count(DISTINCT event_type) OVER in_era END::INT AS size_after
+FROM dated WINDOW in_era AS (PARTITION BY user_id, era ORDER BY place)
+"""
+
+
+def map_state_clear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each streamed event found in its user's map, which errors clear."""
+    replay = Replay(inputs.table(spark, data_dir, "events"), "event_id")
+    return replay.run(jobs.log_map_accesses, clearing_type="error")

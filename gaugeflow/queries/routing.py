@@ -13,7 +13,7 @@ from gaugeflow.queries import inputs
 from gaugeflow.queries.inputs import COMPLETE_SQL, PARSED_SQL, parsed_sql
 from gaugeflow.queries.topics import SENSOR_TOPIC_SQL
 from gaugeflow.schemas import MEASUREMENT_COLUMNS
-from gaugeflow.sources.topics import read_topic, unread_lines
+from gaugeflow.sources.topics import as_lines, once_each, read_topic
 
 LINE_FANOUT_SQL = r"""
 SELECT 'length' AS branch, seq, 0 AS pos, NULL::VARCHAR AS value,
@@ -88,10 +88,10 @@ UNION ALL SELECT 'topic', sensor_id, ts, temperature FROM {parsed_sql(SENSOR_TOP
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements of the live feed, the text files and the topic, duplicates included."""
-    messages = read_topic(spark, inputs.table_path(data_dir, "sensor_messages"), "sensor")
+    broker = inputs.table_path(data_dir, "sensor_messages")
     feeds = {
         "live": inputs.complete_readings(spark, data_dir),
         "file": inputs.parsed_lines(spark, data_dir),
-        "topic": parse_lines(unread_lines(messages)),
+        "topic": parse_lines(once_each(as_lines(read_topic(spark, broker, "sensor")), broker)),
     }
     return merge_feeds(feeds, tag="source").select("source", *MEASUREMENT_COLUMNS)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs import timers
 from gaugeflow.operators.rises import sustained_rises
-from gaugeflow.operators.rules import hot_episodes
+from gaugeflow.operators.rules import hot_episodes, watchdogs
 from gaugeflow.operators.timers import event_timers
 from gaugeflow.queries import inputs
 from gaugeflow.queries.inputs import COMPLETE_SQL, floor_sql
+from gaugeflow.session import CLOCK_TOLERANCE_MS, setting
+from gaugeflow.sinks.tables import AppendTable
+from gaugeflow.streaming.replay import Replay
 
 PROCESSING_TIMER_SQL = f"""
 SELECT sensor_id, make_timestamp({floor_sql("epoch_us(arrived_at)", 1000)} + 5000000) AS fired_at,
@@ -105,14 +108,18 @@ def sustained_rise_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_clock_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rise alerts that the machine's clock fires in two seconds of silence after the feed."""
-    interval_s = 2
-    source, folder = inputs.table_path(data_dir, "readings"), inputs.fresh_output(spark)
+    """The rises that no fall followed for ten seconds of the machine's clock.
+
+    The feed comes in deliveries some seconds apart, and is followed by silence.
+    """
+    interval_s = 10
+    replay = Replay(inputs.table(spark, data_dir, "readings"), "seq", deliveries=3)
     job = timers.alert_on_rises_live(
-        spark, source, f"{folder}/alerts", f"{folder}/checkpoint", interval_s
+        spark, replay.inbox, replay.output, replay.checkpoint, interval_s
     )
-    job.catch_up()
-    time.sleep(interval_s)
+    for _ in replay.deliver():
+        job.catch_up()
+    time.sleep(interval_s + setting(spark, CLOCK_TOLERANCE_MS) / 1000)
     job.catch_up()
     return job.result()
 
@@ -141,3 +148,39 @@ def keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes above 30 degrees, as custom logic with state and timers finds them."""
     replay = inputs.replay_feed(spark, data_dir, "arrived_at")
     return replay.run(timers.run_keyed_logic, logic=hot_episodes())
+
+
+KEYED_TIMER_DOMAINS_SQL = f"""
+WITH clocked AS (
+    SELECT seq, sensor_id, ts, epoch_us(arrived_at) AS moment,
+        max(ts) OVER earlier - 3 AS missed, max(ts) OVER (ORDER BY seq) - 3 AS watermark,
+        max(epoch_us(arrived_at)) OVER (ORDER BY seq) AS now
+    FROM {COMPLETE_SQL}
+    WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+setters AS (
+    SELECT *, lead(seq) OVER (PARTITION BY sensor_id ORDER BY seq) AS deleted_seq
+    FROM clocked WHERE (ts < missed) IS NOT TRUE),
+timers AS (
+    SELECT *, 'event' AS kind, ts + 10 AS due FROM setters
+    UNION ALL SELECT *, 'processing', moment + 5000000 FROM setters),
+steps AS (
+    SELECT 'event' AS kind, watermark AS reached, min(seq) AS seq FROM clocked GROUP BY ALL
+    UNION ALL SELECT 'processing', now, min(seq) FROM clocked GROUP BY ALL),
+firings AS (
+    SELECT t.kind, t.seq, sensor_id, deleted_seq,
+        CASE WHEN s.seq < t.seq THEN t.seq ELSE s.seq END AS fired_seq
+    FROM timers t ASOF LEFT JOIN steps s ON t.kind = s.kind AND due <= reached)
+SELECT kind, f.seq, f.sensor_id, fired_seq, watermark
+FROM firings f LEFT JOIN clocked c ON c.seq = fired_seq
+WHERE deleted_seq IS NULL OR fired_seq < deleted_seq
+UNION ALL SELECT 'late', seq, sensor_id, NULL, missed FROM clocked WHERE ts < missed
+"""
+
+
+def keyed_timer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchdog timers that fired on either clock, and the readings that came too late."""
+    replay = inputs.replay_feed(spark, data_dir, "seq")
+    late = AppendTable(spark, f"{replay.folder}/late", timers.SET_ASIDE)
+    fired = replay.run(timers.run_timer_logic, side_output=late.path, logic=watchdogs())
+    set_aside = late.read().selectExpr("'late' AS kind", "seq", "sensor_id", "watermark")
+    return fired.unionByName(set_aside, allowMissingColumns=True)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs import topics
 from gaugeflow.queries import inputs
 from gaugeflow.queries.inputs import TEMPERATURE_TEXT_SQL, csv_sql, parsed_sql
 from gaugeflow.sources.topics import consumer_lag
+from gaugeflow.streaming.job import StreamJob
 from gaugeflow.streaming.replay import Replay
 
 # In hexadecimal: a run of ASCII, the longest sound start of a longer character, or any other byte.
@@ -18,7 +21,7 @@ _UTF8_PIECE = (
 )
 
 SENSOR_TOPIC_SQL = f"""(
-    SELECT shard, msg_offset, array_to_string(
+    SELECT shard, msg_offset, sent_at, array_to_string(
         [CASE WHEN encode(decode(unhex(piece), 'replace')) = unhex(piece)
             THEN decode(unhex(piece), 'replace') ELSE chr(65533) END
          FOR piece IN regexp_extract_all(hex(payload), '{_UTF8_PIECE}')], '') AS line
@@ -29,14 +32,10 @@ def _replay_messages(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(inputs.table(spark, data_dir, "sensor_messages"), "msg_offset")
 
 
-TOPIC_CONSUME_SQL = f"""
-SELECT shard, msg_offset, line FROM {SENSOR_TOPIC_SQL} JOIN topic_offsets USING (shard)
-WHERE group_name = 'consumer-group' AND topic = 'sensor' AND msg_offset >= next_offset
-"""
-
-
-def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of topic ``sensor`` that ``consumer-group`` had yet to read, as text."""
+def _run_for_group(
+    spark: SparkSession, data_dir: str, build: Callable[..., StreamJob], **parameters
+) -> DataFrame:
+    """Replay topic ``sensor`` through a job that consumes it for ``consumer-group``."""
     replay = _replay_messages(spark, data_dir)
     member = {
         "topic": "sensor",
@@ -46,7 +45,37 @@ def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     # A shard's latest position is the end of its stored history, not of the first delivery.
     history = inputs.table_path(data_dir, "sensor_messages")
     topics.join_group(spark, history, replay.output, **member)
-    return replay.run(topics.consume_topic, **member)
+    return replay.run(build, **member, **parameters)
+
+
+_UNREAD_SQL = f"""(
+    SELECT shard, msg_offset, sent_at, line FROM {SENSOR_TOPIC_SQL} JOIN topic_offsets USING (shard)
+    WHERE group_name = 'consumer-group' AND topic = 'sensor' AND msg_offset >= next_offset)"""
+
+TOPIC_CONSUME_SQL = f"SELECT shard, msg_offset, line FROM {_UNREAD_SQL}"
+
+
+def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of topic ``sensor`` that ``consumer-group`` had yet to read, as text."""
+    return _run_for_group(spark, data_dir, topics.consume_topic)
+
+
+TOPIC_LATEST_UPSERT_SQL = f"""
+WITH heads AS (
+    FROM {parsed_sql(_UNREAD_SQL)}
+    QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY sensor_id, shard)),
+winners AS (
+    SELECT sensor_id, temperature, shard, msg_offset FROM heads
+    QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY sent_at DESC, shard DESC) = 1)
+FROM winners
+UNION ALL SELECT *, NULL, NULL FROM sensor_temp ANTI JOIN winners USING (sensor_id)
+"""
+
+
+def topic_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that starts as ``sensor_temp``, with the group's unread messages upserted."""
+    stored = inputs.table_path(data_dir, "sensor_temp")
+    return _run_for_group(spark, data_dir, topics.upsert_from_topic, stored=stored)
 
 
 TOPIC_CONSUMER_LAG_SQL = """

@@ -16,8 +16,11 @@ from gaugeflow.jobs import user_rules as jobs
 from gaugeflow.operators import rules, user_rules
 from gaugeflow.operators.words import word_records
 from gaugeflow.queries import inputs
-from gaugeflow.queries.inputs import COMPLETE_SQL, clock_window_sql
+from gaugeflow.queries.inputs import BY_ARRIVAL_SQL, COMPLETE_SQL, clock_window_sql
 from gaugeflow.queries.words import TOKENS_SQL
+from gaugeflow.schemas import FULL_EVENT
+from gaugeflow.sources.files import follow_rows, read_rows
+from gaugeflow.streaming.replay import Replay
 
 _log = logging.getLogger(__name__)
 
@@ -135,12 +138,8 @@ UDF_WINDOW_APPLY_SQL = _median_and_step_sql(COMPLETE_SQL)
 
 def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the largest step of each sensor's 15-second windows."""
-    return user_rules.apply_to_windows(
-        inputs.complete_readings(spark, data_dir),
-        rules.median_and_step,
-        rules.MEDIAN_AND_STEP,
-        for_crowded=rules.median_and_step_distributed,
-    )
+    readings = inputs.complete_readings(spark, data_dir)
+    return user_rules.apply_to_windows(readings, rules.median_and_step)
 
 
 UDF_WINDOW_APPLY_STREAM_SQL = _median_and_step_sql(
@@ -151,9 +150,48 @@ UDF_WINDOW_APPLY_STREAM_SQL = _median_and_step_sql(
 
 def udf_window_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the largest step of each 15 seconds of the collector's clock, as it ends."""
-    return inputs.replay_feed(spark, data_dir, "arrived_at").run(
-        jobs.summarise_windows,
-        rule=rules.median_and_step,
-        schema=rules.MEDIAN_AND_STEP,
-        for_crowded=rules.median_and_step_distributed,
+    replay = inputs.replay_feed(spark, data_dir, "arrived_at")
+    return replay.run(jobs.summarise_windows, rule=rules.median_and_step)
+
+
+UDAF_COUNT_WINDOW_SQL = f"""
+SELECT seq, sensor_id, len(members)::INT AS n, list_max(members) - list_min(members) AS temp_range,
+    list_var_pop(members) AS temp_variance
+FROM (
+    SELECT *, list(temperature) OVER (PARTITION BY sensor_id ORDER BY seq ROWS 9 PRECEDING) members
+    FROM {COMPLETE_SQL} QUALIFY row_number() OVER {BY_ARRIVAL_SQL} % 2 = 0)
+"""
+
+
+def udaf_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every second streamed reading of a sensor, the range and variance of its last ten."""
+    replay, accumulator = inputs.replay_readings(spark, data_dir), rules.range_and_variance()
+    return replay.run(jobs.accumulate_recent, accumulator=accumulator, size=10, slide=2)
+
+
+UDF_RECORD_REDUCE_SQL = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY event_id, value, props NULLS FIRST) AS place
+    FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND NOT isnan(value))
+SELECT user_id, event_type, event_id, ts, best.value, best.props
+FROM (SELECT *, max(struct_pack(value, seniority := -place, props))
+        OVER (PARTITION BY user_id, event_type ORDER BY place) AS best FROM numbered)
+"""
+
+
+def udf_record_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every streamed event, the greatest value so far of its user and type, at its own time."""
+    replay = Replay(read_rows(spark, inputs.table_path(data_dir, "events"), FULL_EVENT), "event_id")
+    keys = ["user_id", "event_type"]
+    job = jobs.reduce_stream(
+        spark,
+        follow_rows(spark, replay.inbox, FULL_EVENT).dropna(subset=[*keys, "value"]),
+        replay.output,
+        replay.checkpoint,
+        FULL_EVENT,
+        keys,
+        order=["event_id", "value", "props"],
+        rule=rules.greatest_value_at_latest_time,
+        associative=True,
     )
+    return replay.play(job)

@@ -56,7 +56,7 @@ QUALIFY place <= 10
 
 def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every 15 seconds of a stream."""
-    return inputs.run_in_place(spark, data_dir, "text_lines", words.rank_words)
+    return Replay(inputs.table(spark, data_dir, "text_lines"), "seq").run(words.rank_words)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

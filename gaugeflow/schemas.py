@@ -14,6 +14,9 @@ SENSOR_LINE = "seq bigint, file_name string, line string"
 TEXT_LINE = "seq bigint, arrived_at timestamp, line string"
 DOCUMENT = "doc_id bigint, text string"
 EVENT = "event_id bigint, user_id bigint, event_type string, value double"
+FULL_EVENT = (
+    "user_id bigint, event_type string, event_id bigint, ts timestamp, value double, props string"
+)
 
 MESSAGE = (
     "msg_offset bigint, topic string, shard bigint, sent_at timestamp, "

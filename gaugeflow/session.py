@@ -11,8 +11,20 @@ from pyspark.sql import SparkSession
 MIN_SLICE_ROWS = "spark.gaugeflow.minSliceRows"
 MAX_WATERMARK_STEPS = "spark.gaugeflow.maxWatermarkSteps"
 REPLAY_DELIVERIES = "spark.gaugeflow.replayDeliveries"
-
-_DEFAULTS = {MIN_SLICE_ROWS: 32_768, MAX_WATERMARK_STEPS: 200_000, REPLAY_DELIVERIES: 2}
+MAX_BATCH_BYTES = "spark.gaugeflow.maxBatchBytes"
+MAX_BATCH_MESSAGES = "spark.gaugeflow.maxBatchMessages"
+CLOCK_TOLERANCE_MS = "spark.gaugeflow.clockToleranceMs"
+MIN_LOOKUP_BYTES = "spark.gaugeflow.minLookupBytes"
+
+_DEFAULTS = {
+    MIN_SLICE_ROWS: 32_768,
+    MAX_WATERMARK_STEPS: 200_000,
+    REPLAY_DELIVERIES: 2,
+    MAX_BATCH_BYTES: 0,
+    MAX_BATCH_MESSAGES: 1_000_000_000,
+    CLOCK_TOLERANCE_MS: 2_000,
+    MIN_LOOKUP_BYTES: 4 << 20,
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

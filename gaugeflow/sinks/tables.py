@@ -8,15 +8,16 @@ table belongs to one job and needs a file system with atomic renames.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow import storage
+from gaugeflow.session import MIN_LOOKUP_BYTES, setting
 from gaugeflow.sinks import Sink
 from gaugeflow.sources.literal import no_rows
 
@@ -24,6 +25,10 @@ _BATCH = "batch"
 _SEED_ID = -1
 _MERGE_FANOUT = 16
 
+# Parquet skips by the key range of each page, so small sorted pages make a lookup read little.
+_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "2000"}
+_MAX_LOOKUP_KEYS = 256
+
 
 @dataclass(frozen=True)
 class AppendTable(Sink):
@@ -32,6 +37,7 @@ class AppendTable(Sink):
     spark: SparkSession
     path: str
     schema: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -56,7 +62,7 @@ class AppendTable(Sink):
         signature = f"_written-by-{query_id or 'batch-job'}"
         if not self.has(batch_id):
             staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-            rows.select(*self.columns).write.parquet(staged)
+            rows.select(*self.columns).write.save(staged, "parquet", **self.write_options)
             storage.touch(self.spark, f"{staged}/{signature}")
             storage.publish(self.spark, staged, self.folder(batch_id))
         elif storage.exists(self.spark, f"{self.folder(batch_id)}/{signature}"):
@@ -84,6 +90,9 @@ class UpsertTable(Sink):
     Reading takes each key's newest row, or reduces all its rows with ``merge`` if there is one. To
     keep reads short, every 16th batch also holds the 15 before it, every 256th the 255 before it,
     and so on, which rewrites a row only a few times in its life.
+
+    A table that batches look keys up in should be ``sorted_by_key``: a batch with few keys then
+    reads only the Parquet pages that hold them.
     """
 
     spark: SparkSession
@@ -91,10 +100,12 @@ class UpsertTable(Sink):
     schema: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by_key: bool = False
 
     @cached_property
     def _batches(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, self.schema)
+        layout = _LOOKUP_LAYOUT if self.sorted_by_key else {}
+        return AppendTable(self.spark, self.path, self.schema, layout)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -103,7 +114,7 @@ class UpsertTable(Sink):
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that has been written to stays as it is."""
         if self.is_new():
-            self._batches.write(rows, _SEED_ID)
+            self.write(rows, _SEED_ID)
 
     def next_batch_id(self) -> int:
         """The number under which a batch job can write its changes."""
@@ -115,19 +126,31 @@ class UpsertTable(Sink):
             covered = [n for n in self._current(batch_id) if n >= _first_covered(batch_id)]
             own = rows.select(*self._batches.columns, F.lit(batch_id).alias(_BATCH))
             rows = self._reduce(own.unionByName(self._batches.read_batches(covered)))
+        if self.sorted_by_key and self.keys:
+            rows = rows.sortWithinPartitions(*self.keys)
         self._batches.write(rows, batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The table now, or as batch ``before`` found it.
 
         ``matching`` has some of the key columns, and limits the result to its values of them.
+        ``narrow`` filters the stored versions; with any version it must keep the key's later ones.
         """
         current = self._current(before)
         rows = self._batches.read_batches(current)
         if current and matching is not None and matching.columns:
+            if self.sorted_by_key and self.keys[0] in matching.columns and _is_large(rows):
+                rows = rows.where(_scan_filter(matching, self.keys[0]))
             wanted = matching.distinct().toDF(*(f"_{key}" for key in matching.columns))
             same = [F.expr(f"`{key}` <=> `_{key}`") for key in matching.columns]
             rows = rows.join(wanted, same, "left_semi")
+        if current and narrow:
+            rows = narrow(rows)
         return self._reduce(rows) if len(current) > 1 else rows.drop(_BATCH)
 
     def parts(self) -> DataFrame:
@@ -158,6 +181,26 @@ class UpsertTable(Sink):
         return rows.groupBy(*self.keys).agg(*newest).select(*columns)
 
 
+def _is_large(stored: DataFrame) -> bool:
+    """Whether the files are worth a pass over the batch to find out which parts to skip."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size >= setting(stored.sparkSession, MIN_LOOKUP_BYTES)
+
+
+def _scan_filter(matching: DataFrame, name: str) -> Column:
+    """A condition that Parquet can skip by, met by all values of a column of ``matching``."""
+    key = F.col(name)
+    values = matching.select(name).distinct().limit(_MAX_LOOKUP_KEYS + 1).toArrow()[0].to_pylist()
+    if len(values) > _MAX_LOOKUP_KEYS:
+        ends = matching.agg(F.min(name), F.max(name)).toArrow()
+        return key.between(ends[0][0].as_py(), ends[1][0].as_py()) | key.isNull()
+    # Parquet would reduce a list to its two ends, but tests each branch of a tree of equalities.
+    tests = [key.eqNullSafe(value) for value in values] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 def _first_covered(batch_id: int) -> int:
     span = 1
     while batch_id >= 0 and (batch_id + 1) % (span * _MERGE_FANOUT) == 0:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
@@ -54,6 +55,11 @@ def follow_reader(
     return spark.readStream.format(name).schema(schema).load()
 
 
+def shares_before(offset: str | None) -> int:
+    """The number of shares that a logged offset of ``follow_reader`` stands for."""
+    return json.loads(offset)["shares"] if offset else 0
+
+
 @dataclass
 class _ShareStream(DataSourceStreamReader):
     reader: Reader

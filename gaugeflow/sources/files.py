@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators.parsing import complete, parse_csv, parse_lines
 from gaugeflow.schemas import FEED, MEASUREMENT, SENSOR_LINE
+from gaugeflow.session import MAX_BATCH_BYTES, setting
 
 # Where a job reads: a location, or a DataFrame that the caller opened with options of their own.
 Source = str | DataFrame
@@ -25,11 +26,11 @@ def read_rows(spark: SparkSession, source: Source, schema: str) -> DataFrame:
 def follow_rows(spark: SparkSession, source: Source, schema: str, **options: str) -> DataFrame:
     """The Parquet files that appear at or below a location, as a stream.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``options`` go to Spark's file source. Under a bound on batches, the oldest files come first.
     """
     if isinstance(source, DataFrame):
         return source
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(**_bounded(spark, options))
     return reader.parquet(source, recursiveFileLookup=True)
 
 
@@ -57,7 +58,8 @@ def follow_lines(spark: SparkSession, source: Source, **options: str) -> DataFra
     """``read_lines`` as a stream."""
     if isinstance(source, DataFrame):
         return source
-    return spark.readStream.options(**options).text(source, recursiveFileLookup=True).toDF("line")
+    reader = spark.readStream.options(**_bounded(spark, options))
+    return reader.text(source, recursiveFileLookup=True).toDF("line")
 
 
 def read_csv(spark: SparkSession, source: Source, schema: str = MEASUREMENT) -> DataFrame:
@@ -75,3 +77,11 @@ def declare_table(name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
     _log.info("table %s has schema %s", name, rows.schema.treeString())
     return rows.sparkSession.table(name)
+
+
+def _bounded(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """Add the session's bound on the bytes of a micro-batch, unless the caller has set one."""
+    most = setting(spark, MAX_BATCH_BYTES)
+    if not most or "maxFilesPerTrigger" in options:
+        return options
+    return {"maxBytesPerTrigger": str(most), **options}

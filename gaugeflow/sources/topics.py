@@ -1,20 +1,27 @@
 """Message topics and the positions of their consumers.
 
 A broker is ``kafka://host:port[,host:port]``, or a location of Parquet files in the ``MESSAGE``
-schema. Each shard is a log: new messages reach it in order of offset.
+schema. Files may come in any order and may repeat messages.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import decode_utf8
 from gaugeflow.schemas import MESSAGE
+from gaugeflow.session import MAX_BATCH_MESSAGES, setting
 from gaugeflow.sources.files import follow_rows, read_rows
 
 KAFKA = "kafka://"
-POSITION = "shard bigint, next_offset bigint"
+MESSAGE_ID = ("shard", "msg_offset")
+
+# The offset that means "after the last message" to Spark's Kafka connector.
+_LATEST = -1
 
 
 def kafka_options(broker: str) -> dict[str, str]:
@@ -34,14 +41,45 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, broker: str, topic: str, *, follow: bool = False) -> DataFrame:
-    """The messages of a topic from its start: those stored now, or with ``follow`` a stream."""
+def subscription_options(
+    broker: str, topic: str, start: Mapping[int, int] | None = None, shards: int = 0
+) -> dict[str, str]:
+    """Options that read a Kafka topic from its beginning, or from a ``start`` offset per shard.
+
+    Shards that ``start`` leaves out begin after their last message. The connector refuses a start
+    that does not list every shard, so give their number if the highest ones have no offset.
+    """
+    offsets = "earliest" if start is None else "latest"
+    if start:
+        numbers = range(max(shards, max(start) + 1))
+        offsets = json.dumps({topic: {shard: start.get(shard, _LATEST) for shard in numbers}})
+    return {**kafka_options(broker), "subscribe": topic, "startingOffsets": offsets}
+
+
+def read_topic(spark: SparkSession, broker: str, topic: str) -> DataFrame:
+    """The messages that a topic holds now."""
     if broker.startswith(KAFKA):
-        reader = (spark.readStream if follow else spark.read).format("kafka")
-        options = {**kafka_options(broker), "subscribe": topic, "startingOffsets": "earliest"}
-        return from_kafka(reader.options(**options).load())
-    messages = (follow_rows if follow else read_rows)(spark, broker, MESSAGE)
-    return messages.where(F.col("topic") == topic)
+        return from_kafka(spark.read.load(format="kafka", **subscription_options(broker, topic)))
+    return read_rows(spark, broker, MESSAGE).where(F.col("topic") == topic)
+
+
+def follow_topic(
+    spark: SparkSession,
+    broker: str,
+    topic: str,
+    start: Mapping[int, int] | None = None,
+    shards: int = 0,
+) -> DataFrame:
+    """A topic as a stream, from its beginning or from a ``start`` offset per shard."""
+    if broker.startswith(KAFKA):
+        options = subscription_options(broker, topic, start, shards)
+        options["maxOffsetsPerTrigger"] = str(setting(spark, MAX_BATCH_MESSAGES))
+        return from_kafka(spark.readStream.load(format="kafka", **options))
+    messages = follow_rows(spark, broker, MESSAGE).where(F.col("topic") == topic)
+    if not start:
+        return messages
+    offsets = ", ".join(f"{shard:d}L, {offset:d}L" for shard, offset in start.items())
+    return messages.where(f"(msg_offset < try_element_at(map({offsets}), shard)) IS NOT TRUE")
 
 
 def advanced_positions(messages: DataFrame, positions: DataFrame | None = None) -> DataFrame:
@@ -51,25 +89,30 @@ def advanced_positions(messages: DataFrame, positions: DataFrame | None = None)
     return candidates.groupBy("shard").agg(F.max("next_offset").alias("next_offset"))
 
 
-def starting_positions(stored: DataFrame, offsets: DataFrame, topic: str, group: str) -> DataFrame:
-    """Where a group resumes. A shard without a saved offset starts after its stored messages."""
-    in_topic = F.col("topic") == topic
-    saved = offsets.where(in_topic & (F.col("group_name") == group))
+def starting_positions(broker: str, offsets: DataFrame, topic: str, group: str) -> DataFrame:
+    """Where a group resumes. A shard without a saved offset starts after its stored messages.
+
+    Kafka finds those ends itself when the stream starts, so they are only listed for folders.
+    """
+    saved = offsets.where((F.col("topic") == topic) & (F.col("group_name") == group))
     saved = saved.select("shard", "next_offset").dropna()
-    latest = advanced_positions(stored.where(in_topic))
+    if broker.startswith(KAFKA):
+        return saved
+    latest = advanced_positions(read_topic(offsets.sparkSession, broker, topic))
     return saved.unionByName(latest.join(saved, "shard", "left_anti"))
 
 
-def unread_lines(messages: DataFrame, positions: DataFrame | None = None) -> DataFrame:
-    """One topic's messages from their shard's position on, once each, decoded as ``line``.
+def as_lines(messages: DataFrame, *others: str) -> DataFrame:
+    """Each message's id, the named ``others`` of its columns, and its payload as ``line``."""
+    return messages.select(*MESSAGE_ID, *others, decode_utf8(F.col("payload")).alias("line"))
+
+
+def once_each(rows: DataFrame, broker: str) -> DataFrame:
+    """Drop what stems from redeliveries. Filter first: only the rows that are left are shuffled.
 
-    The positions reject redeliveries of old messages, so no record of single offsets is needed.
+    Spark reads each Kafka offset once anyway. On a folder, its state store remembers the ids.
     """
-    if positions is not None:
-        placed = messages.join(positions, "shard", "left")
-        messages = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
-    once = messages.select("shard", "msg_offset", "payload").distinct()
-    return once.select("shard", "msg_offset", decode_utf8(F.col("payload")).alias("line"))
+    return rows if broker.startswith(KAFKA) else rows.dropDuplicates(list(MESSAGE_ID))
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:

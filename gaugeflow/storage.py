@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from urllib.parse import urlparse
 
 from pyarrow import fs as arrow_fs
@@ -36,6 +37,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in files.listStatus(location)]
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each file directly inside a folder, by name, without the hidden ones."""
+    files, location = _locate(spark, path)
+    sizes = {c.getPath().getName(): c.getLen() for c in files.listStatus(location) if c.isFile()}
+    return {name: size for name, size in sizes.items() if name[0] not in "_."}
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder with its parents, and return its path."""
     files, location = _locate(spark, path)
@@ -49,8 +57,22 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; there must be none at ``path``."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished folder its public name, so that readers see all of it or none."""
+    """Give a finished file or folder its public name, so that readers see all of it or none."""
     files, location = _locate(spark, staged)
     if not files.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {staged} to {target}")

@@ -3,26 +3,39 @@
 Spark's per-key state operators give all of a key's rows to one task, in no order. Order-dependent
 jobs therefore run their table plan on each micro-batch and keep what the next batch needs in small
 tables inside the checkpoint. A batch only reads state that earlier batches wrote, so replaying it
-after a failure gives the same rows.
+after a failure gives the same rows. A row that belongs before one of an earlier batch cannot be
+folded in any more, and fails the job.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow import storage
-from gaugeflow.plans.folds import Fold
+from gaugeflow.plans.folds import Fold, highest
 from gaugeflow.plans.scan import Scan, Scanner
 from gaugeflow.schemas import ddl_of
 from gaugeflow.session import for_thread
 from gaugeflow.sinks import Sink
 from gaugeflow.sinks.tables import AppendTable, UpsertTable
-from gaugeflow.sources.literal import from_rows
 
-_MARK = "mark bigint"
+_REACHED = "_reached"
+_OUT_OF_ORDER = "input out of order: {} %s came in a later batch than %s"
+
+
+class Mark(NamedTuple):
+    """The greatest value before this batch and with it, and this batch's least; or None."""
+
+    before: int | None
+    after: int | None
+    least: int | None
 
 
 class MicroBatch:
@@ -65,33 +78,74 @@ class MicroBatch:
         if not self.is_last:
             self.write(self._held_table(name, ddl_of(rows)), rows)
 
-    def high_mark(self, name: str) -> int | None:
-        """The greatest value that earlier batches have passed to ``raise_mark``."""
-        return self.held(name, _MARK).first()[0] if self.id else None
-
-    def raise_mark(self, name: str, values: DataFrame) -> int | None:
-        """Keep and return the greatest value so far of one integer column. Call it every batch."""
-        mark = self.held(name, _MARK).union(values).selectExpr("max(mark)").first()[0]
-        self.hold(name, from_rows(self.spark, [(mark,)], _MARK))
-        return mark
-
-    def state(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+    def marks(self, name: str, ordered_by: str | None = None, **values: Column) -> dict[str, Mark]:
+        """Follow the greatest of some integer ``values``, in one pass. Call it in every batch.
+
+        The column ``ordered_by`` gets a mark too, and the batch fails if it starts below that.
+        """
+        table = self._held_table(name, schema="")
+        if ordered_by:
+            values = {ordered_by: F.col(ordered_by), **values}
+        before = dict.fromkeys(values)
+        if self.id:
+            before = json.loads(storage.read_text(self.spark, table.folder(self.id - 1)))
+        if self.is_last:
+            return {key: Mark(mark, mark, None) for key, mark in before.items()}
+
+        extents = self.rows.agg(*(F.array(F.min(v), F.max(v)) for v in values.values())).first()
+        marks = {
+            key: Mark(before[key], max({before[key], most} - {None}, default=None), least)
+            for key, (least, most) in zip(values, extents)
+        }
+        if (order := marks.get(ordered_by)) and None not in order and order.least < order.before:
+            raise ValueError(_OUT_OF_ORDER.format(ordered_by) % (order.least, order.before))
+        if not table.has(self.id):
+            staged = f"{table.path}/_staged-{uuid.uuid4().hex}"
+            storage.write_text(
+                self.spark, staged, json.dumps({k: m.after for k, m in marks.items()})
+            )
+            storage.publish(self.spark, staged, table.folder(self.id))
+        return marks
+
+    def state(
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> UpsertTable:
         """A table for per-key values that last for the life of the job."""
-        return UpsertTable(self.spark, f"{self._checkpoint}/keyed/{name}", schema, keys)
+        path = f"{self._checkpoint}/keyed/{name}"
+        return UpsertTable(self.spark, path, schema, keys, merge, sorted_by_key=True)
+
+    def scan(
+        self, name: str, initial: Callable[[], DataFrame] | None = None, epoch: str | None = None
+    ) -> Scanner:
+        """A ``running`` that continues across batches, from ``initial()`` in the first one.
 
-    def scan(self, name: str, initial: Callable[[], DataFrame] | None = None) -> Scanner:
-        """A ``running`` that continues across batches, from ``initial()`` in the first one."""
+        ``epoch`` names a key column that only ever rises, so that only its highest value is kept.
+        """
 
         def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold):
+            folds[_REACHED] = highest(f"`{order[0]}`")
             scan = Scan(rows, keys, order, folds, self.share)
-            state = self.state(name, ddl_of(scan.per_key()), keys)
+            stored_by = [key for key in keys if key != epoch]
+            state = self.state(name, scan.key_schema(), stored_by)
             if initial is not None and self.id == 0:
-                state.seed(initial())
+                kind = rows.schema[order[0]].dataType
+                state.seed(initial().withColumn(_REACHED, F.lit(None).cast(kind)))
             start = None
             if initial is not None or self.id > 0:
-                start = state.read(before=self.id, matching=scan.keys())
-            self.write(state, scan.per_key(start))
-            return scan.per_row(start)
+                start = state.read(before=self.id, matching=scan.keys().select(*stored_by))
+            ends = scan.per_key(start)
+            if epoch:
+                newest = F.max_by(F.struct(*ends.columns), epoch).alias("newest")
+                ends = ends.groupBy(*stored_by).agg(newest).select("newest.*")
+            self.write(state, ends)
+
+            message = F.format_string(_OUT_OF_ORDER.format(order[0]), order[0], _REACHED)
+            is_in_order = F.when(F.col(order[0]) < F.col(_REACHED), F.raise_error(message))
+            return scan.per_row(start).where(is_in_order.otherwise(True)).drop(_REACHED)
 
         return scanner
 
@@ -109,7 +163,7 @@ class MicroBatch:
 
 
 def obsolete_state(spark: SparkSession, checkpoint: str) -> list[str]:
-    """The folders of carried state that a job will not read again, for a retention job to drop."""
+    """The paths of carried state that a job will not read again, for a retention job to drop."""
     folders = []
     for name in storage.child_names(spark, f"{checkpoint}/held"):
         held = AppendTable(spark, f"{checkpoint}/held/{name}", schema="")

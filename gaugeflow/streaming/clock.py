@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.schemas import ddl_of
+from gaugeflow.session import CLOCK_TOLERANCE_MS, setting
 from gaugeflow.streaming.batch import MicroBatch
 
+_log = logging.getLogger(__name__)
+
 
 class Clock:
-    """How far ``arrived_at`` has got by the end of a batch. Make one in every batch of a job.
+    """How far ``arrived_at`` has safely got by the end of a batch. Make one in every batch.
 
-    ``now`` is in epoch microseconds, and None until the first row. The clock never goes back: in
-    ``rows``, one that is stamped before the previous batch ended counts as arriving at that end.
-    So no row is lost, and none can reopen a window or precede a timer that has fired. The end of
-    input lies beyond every moment.
+    ``now`` is in epoch microseconds, and None until the first row. It trails the latest stamp by a
+    tolerance, and ``rows`` are those up to it; newer ones wait for a later batch. So a collector's
+    clock may step back by the tolerance without the result depending on where batches end.
+
+    A row from further back is logged and counts as arriving when the previous batch ended. So no
+    row is lost, and none can reopen a window or precede a timer that has fired. The end of input
+    lies beyond every moment.
     """
 
     def __init__(self, batch: MicroBatch) -> None:
-        before = batch.high_mark("clock")
-        floor = F.timestamp_micros(F.lit(before).cast("bigint"))
-        self.rows = batch.rows.withColumn("arrived_at", F.greatest("arrived_at", floor))
-        self._is_last = batch.is_last
-        moments = batch.rows.selectExpr("unix_micros(arrived_at)")
-        self.now = before if batch.is_last else batch.raise_mark("clock", moments)
+        tolerance = 1000 * setting(batch.spark, CLOCK_TOLERANCE_MS)
+        stamp = F.unix_micros("arrived_at")
+        mark = batch.marks("clock", now=stamp - tolerance)["now"]
+        self.rows, self.now, self._is_last = batch.rows, mark.after, batch.is_last
+
+        if None not in (mark.least, mark.before) and mark.least + tolerance < mark.before:
+            behind = self.rows.where(stamp < mark.before).count()
+            _log.warning("batch %d: %d rows lie further back than the tolerance", batch.id, behind)
+            raised = F.timestamp_micros(F.greatest(stamp, F.lit(mark.before)))
+            self.rows = self.rows.withColumn("arrived_at", raised)
+        self.rows = self.rows.unionByName(batch.held("ahead", ddl_of(batch.rows)))
+        is_due = self.has_reached(F.col("arrived_at"))
+        batch.hold("ahead", self.rows.where(~is_due))
+        self.rows = self.rows.where(is_due)
 
     def has_passed(self, moment: Column) -> Column:
         """Whether a timer at ``moment`` is due: no further row can arrive at or before it."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,12 +38,20 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 
+class Progress(NamedTuple):
+    """How far a job has committed its source, and how far the source reaches."""
+
+    committed: int
+    available: int
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and to start again from their checkpoint.
 
     ``result`` reads what the job's main output holds. ``flush``, for jobs that hold back open
-    windows or pending timers, releases them at the end of input.
+    windows or pending timers, releases them at the end of input. ``progress`` is for sources of
+    which Spark takes only one batch when asked for all that is available.
     """
 
     spark: SparkSession
@@ -50,6 +59,7 @@ class StreamJob:
     checkpoint: str
     result: Callable[[], DataFrame]
     flush: Callable[[], None] | None = None
+    progress: Callable[[], Progress] = lambda: Progress(0, 0)
 
     def start(self, every: str = "0 seconds") -> list[StreamingQuery]:
         """Follow the input, looking for more at the given interval, until stopped."""
@@ -57,19 +67,18 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. More may follow later."""
-        queries = self._start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        goal = self.progress().available
+        self._run_available()
+        while self.progress().committed < goal:
+            self._run_available()
 
     def end_input(self) -> None:
         """Tell a stopped job that nothing more will come. It cannot be started again."""
         begun = f"offsets/{_next_batch_id(self.spark, self.checkpoint)}"
         if storage.exists(self.spark, f"{_query_folder(self.checkpoint)}/{begun}"):
             raise RuntimeError("the job stopped in the middle of a batch; let it catch up first")
+        if (progress := self.progress()).committed < progress.available:
+            raise RuntimeError("the job has not read all of its input; let it catch up first")
         if self.flush:
             with self._defaults():
                 self.flush()
@@ -88,6 +97,15 @@ class StreamJob:
                 defaults |= _LOCAL_DISK_DEFAULTS
         return defaults_applied(self.spark, defaults)
 
+    def _run_available(self) -> None:
+        queries = self._start(availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
     def _start(self, **trigger) -> list[StreamingQuery]:
         if storage.exists(self.spark, self._ended):
             raise RuntimeError(f"the input of the job at {self.checkpoint} has been ended")
@@ -165,6 +183,13 @@ def in_order(
     return each_batch(stream, step, checkpoint, sink.read)
 
 
+def committed_offset(spark: SparkSession, checkpoint: str) -> str | None:
+    """The offset up to which a job with one source has committed it, as Spark logged it."""
+    batches = _next_batch_id(spark, checkpoint)
+    log = f"{_query_folder(checkpoint)}/offsets/{batches - 1}"
+    return storage.read_text(spark, log).splitlines()[-1] if batches else None
+
+
 def _next_batch_id(spark: SparkSession, checkpoint: str) -> int:
     """The number after that of a job's last committed batch."""
     commits = storage.child_names(spark, f"{_query_folder(checkpoint)}/commits")

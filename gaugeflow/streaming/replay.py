@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from itertools import pairwise
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeflow import storage
 from gaugeflow.session import REPLAY_DELIVERIES, for_thread, setting
+from gaugeflow.sources.numbered import FileOrder, TextFile
 from gaugeflow.streaming.job import StreamJob
 
 _MIN_FILE_ROWS = 10_000
@@ -84,3 +86,41 @@ class Replay:
             maxRecordsPerFile=max(_MIN_FILE_ROWS, self._extent.n // files),
         )
         return staged
+
+
+class FileReplay(Replay):
+    """Stored sensor lines as the text files that they came in, delivered in ``file_order``.
+
+    A file holds only its lines, in order of ``seq``. Its name is percent-encoded where needed.
+    """
+
+    def __init__(self, lines: DataFrame, file_order: FileOrder, deliveries: int | None = None):
+        super().__init__(lines, "seq", deliveries)
+        self._file_order = file_order
+
+    def deliver(self) -> Iterator[int]:
+        staged = f"{self.folder}/staged"
+        coded = self._rows.selectExpr("concat('x', hex(file_name)) AS name", "seq", "line")
+        ordered = coded.repartition("name").sortWithinPartitions("name", "seq").drop("seq")
+        ordered.write.partitionBy("name").option("maxRecordsPerFile", 0).text(staged)
+        folders = {
+            TextFile(bytes.fromhex(folder.removeprefix("name=x")).decode(), 0): f"{staged}/{folder}"
+            for folder in storage.child_names(self._spark, staged)
+            if folder.startswith("name=")
+        }
+        files = sorted(folders, key=self._file_order)
+        edges = [len(files) * step // self._deliveries for step in range(self._deliveries + 1)]
+        for number, (first, end) in enumerate(pairwise(edges), 1):
+            delivery = storage.make_folder(self._spark, f"{staged}-{number}")
+            for file in files[first:end]:
+                (part,) = storage.file_sizes(self._spark, folders[file])
+                target = f"{delivery}/{_visible_name(file.name)}"
+                storage.publish(self._spark, f"{folders[file]}/{part}", target)
+            storage.publish(self._spark, delivery, f"{self.inbox}/{number}")
+            yield number
+
+
+def _visible_name(name: str) -> str:
+    """A file name that Spark does not take for hidden. A lone ``%`` stands for the empty name."""
+    coded = quote(name, safe="") or "%"
+    return f"%{ord(coded[0]):X}{coded[1:]}" if coded[0] in "._" else coded

@@ -10,9 +10,11 @@ from tests.odd_rows import copy_with_odd_rows
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session that cuts even small keys into slices, as a cluster would cut large ones."""
     conf = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -44,6 +46,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def tables_root() -> Path:
     """The folder that holds the test tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

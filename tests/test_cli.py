@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from gaugeflow.cli import JOBS, main
+from gaugeflow.schemas import TEXT_LINE
+from gaugeflow.sources.literal import from_rows
 from tests.compare import assert_same_rows
 from tests.feeds import SECOND, deliver, locations, readings
 
@@ -29,3 +31,14 @@ def test_a_report_is_saved(spark, tmp_path):
     deliver(readings(spark, [("a", 0, 1.0), ("a", 60, 2.0), ("a", 90, None)]), inbox)
     main(["report", "--source", inbox, "--name", "sessions", "--save", output])
     assert_same_rows(spark.read.parquet(output), [("a", 0, 120, 2, 1.0, 2.0)])
+
+
+def test_a_ranking_made_in_bounded_batches_is_saved(spark, tmp_path):
+    inbox, output, checkpoint = locations(tmp_path)
+    for seq, line in enumerate(["a a b c", "c b", "c"]):
+        deliver(from_rows(spark, [(seq, 0, line)], TEXT_LINE), inbox)
+    job = ["rank-words", "--source", inbox, "--output", output, "--checkpoint", checkpoint]
+    main([*job, "--places", "2", "--max-batch-bytes", "1"])
+    main([*job, "--read-only", "--save", f"{tmp_path}/saved"])
+    assert len(list(tmp_path.glob("output/batch=*"))) == 3
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved"), [(0, 1, "c", 3), (0, 2, "a", 2)])

@@ -20,6 +20,7 @@ from gaugeflow.operators.watermarks import (
     event_time_table,
     with_high_water,
     with_lateness,
+    with_lateness_only,
 )
 from gaugeflow.schemas import FEED
 from gaugeflow.session import MAX_WATERMARK_STEPS
@@ -82,6 +83,15 @@ def test_both_plans_give_the_running_maximum(spark, configure, most_steps, last_
     assert ("Exchange hashpartitioning" in plan_of(marked)) == shuffles_rows
 
 
+def test_a_coarse_staircase_gives_the_same_classes_without_a_shuffle(spark, configure):
+    configure(MAX_WATERMARK_STEPS, 150)
+    feed = readings(spark, [("a", n - n * n % 41 - 200, 1.0) for n in range(600)])
+    policy = WindowPolicy(size_s=15, delay_s=3, lateness_s=10)
+    coarse, exact = with_lateness_only(feed, policy), with_lateness(feed, policy)
+    assert ("Window" in plan_of(coarse), "Window" in plan_of(exact)) == (False, True)
+    assert_same_rows(coarse, exact.drop("watermark"))
+
+
 def test_a_stream_corrects_stored_windows_and_sets_the_rest_aside(spark, tmp_path):
     replay = Replay(readings(spark, TRACE), "seq", deliveries=4)
     stored = replay.run(coldest_per_window, side_output=str(tmp_path))

@@ -60,6 +60,9 @@ def crashes(monkeypatch, configure):
         (alerts.sensor_monitor, alerts.SENSOR_MONITOR_SQL),
         (ingest.drop_resent_readings, ingest.DROP_RESENT_READINGS_SQL),
         (timers.sustained_rise_alert, timers.SUSTAINED_RISE_ALERT_SQL),
+        (timers.keyed_timer_domains, timers.KEYED_TIMER_DOMAINS_SQL),
+        (alerts.text_folder_alerts, alerts.TEXT_FOLDER_ALERTS_SQL),
+        (topics.topic_latest_upsert, topics.TOPIC_LATEST_UPSERT_SQL),
         (topics.topic_stats_upsert, topics.TOPIC_STATS_UPSERT_SQL),
         (windows.tumbling_full_window, windows.TUMBLING_FULL_WINDOW_SQL),
         (words.word_totals_upsert, words.WORD_TOTALS_UPSERT_SQL),
@@ -107,10 +110,8 @@ def test_state_is_obsolete_once_no_replay_can_need_it(spark, tmp_path, monkeypat
 
 
 def test_work_folders_lie_in_the_shared_folder_of_the_session(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
     folder = Path(urlparse(storage.work_folder(spark, "test")).path)
-    assert folder.is_dir()
-    assert shared is None or folder.parent == Path(urlparse(shared).path)
+    assert folder.is_dir() and folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_new_checkpoint_cannot_take_over_an_old_output(spark, tmp_path):

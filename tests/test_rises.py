@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 
 from gaugeflow.jobs.timers import alert_on_rises, alert_on_rises_live
+from gaugeflow.operators import rises
 from gaugeflow.operators.rises import sustained_rises
 from gaugeflow.queries.timers import live_clock_rise_alert
 from gaugeflow.session import MIN_SLICE_ROWS
@@ -59,6 +60,25 @@ def test_history_equals_a_loop_however_it_is_cut(spark, configure, min_slice_row
     assert_same_rows(sustained_rises(readings(spark, measurements)), by_loop(measurements))
 
 
+@pytest.mark.parametrize("min_slice_rows", [200, 10**9])
+def test_a_long_history_is_traced_one_batch_at_a_time(
+    spark, configure, monkeypatch, min_slice_rows
+):
+    configure(MIN_SLICE_ROWS, min_slice_rows)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    trace = rises._trace
+
+    def bounded_trace(part, *settings):
+        if len(part.rows) > 17:
+            raise MemoryError("more than a batch and its carried state")
+        return trace(part, *settings)
+
+    monkeypatch.setattr(rises, "_trace", bounded_trace)
+    monkeypatch.setattr(rises, "_BATCHES_PER_SUMMARY", 2)
+    measurements = [("a", n // 3, float(n % 700)) for n in range(2000)]
+    assert_same_rows(sustained_rises(readings(spark, measurements)), by_loop(measurements))
+
+
 def test_a_stream_equals_a_loop_across_restarts(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 16)
     measurements = wandering_sensors(5)

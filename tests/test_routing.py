@@ -9,6 +9,7 @@ import pytest
 
 from gaugeflow.jobs import routing
 from gaugeflow.jobs.ingest import ingest_lines, load_strictly
+from gaugeflow.operators.partitioning import slots_in_turn
 from gaugeflow.schemas import SENSOR_LINE
 from gaugeflow.sources.literal import from_rows
 from tests.compare import assert_same_rows, rows_of
@@ -63,6 +64,11 @@ def test_dealing_in_turn_evens_out_uneven_partitions(spark, tmp_path, skewed_lin
     assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) <= 8
 
 
+def test_dealing_in_turn_is_even_over_many_tiny_partitions(spark):
+    rows = spark.range(0, 800, 1, 200).where("id % 4 >= id div 4 % 4").toDF("seq")
+    assert_same_rows(slots_in_turn(rows, 4).groupBy("slot").count(), enumerate([125] * 4))
+
+
 def test_gathered_counts_are_one_file(spark, configure, tmp_path, skewed_lines):
     configure("spark.sql.files.maxRecordsPerFile", 10)
     assert routing.gather_counts(spark, skewed_lines, str(tmp_path / "out")).count() == 2000

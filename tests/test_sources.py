@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from gaugeflow.jobs import topics
 from gaugeflow.jobs.alerts import alert_on_jumps
 from gaugeflow.jobs.ingest import collect_lines, copy_from_reader
-from gaugeflow.schemas import GROUP_OFFSET, MESSAGE
+from gaugeflow.schemas import GROUP_OFFSET, MESSAGE, SENSOR_TEMPERATURE
 from gaugeflow.sources.custom import ParquetArchive
 from gaugeflow.sources.files import follow_lines
 from gaugeflow.sources.literal import from_rows, no_rows
 from gaugeflow.sources.sockets import socket_lines
-from gaugeflow.sources.topics import from_kafka
+from gaugeflow.sources.topics import as_lines, from_kafka, read_topic, subscription_options
 from gaugeflow.streaming.clock import stamped
 from tests.compare import assert_same_rows, rows_of
-from tests.feeds import deliver, locations
+from tests.feeds import deliver, locations, plan_of
 
 
 def messages(spark, *places):
@@ -46,6 +50,38 @@ def test_a_message_redelivered_in_a_later_batch_counts_once(spark, tmp_path):
     assert_same_rows(job.result(), [("a", 3, 2.0)])
 
 
+def test_offsets_order_a_shard_and_sending_times_the_shards(spark, tmp_path):
+    inbox, *rest = locations(tmp_path)
+    offsets = from_rows(spark, [("g", "t", shard, 0) for shard in (0, 1)], GROUP_OFFSET)
+    stored = from_rows(spark, [("a", 0.0), ("idle", 1.0)], SENSOR_TEMPERATURE)
+    job = topics.upsert_from_topic(spark, inbox, *rest, "t", "g", offsets, stored)
+    # The last message of shard 0 was sent first, which hands the lead back to shard 1.
+    for sent in ([(0, 1, 90), (1, 1, 50)], [(0, 3, 10)], [(0, 2, 99)]):
+        rows = [(offset, "t", shard, at, None, b"a,1,%d" % at) for shard, offset, at in sent]
+        deliver(from_rows(spark, rows, MESSAGE), inbox)
+        job.catch_up()
+    assert_same_rows(job.result(), [("a", 50.0, 1, 1), ("idle", 1.0, None, None)])
+
+
+def test_kafka_starts_at_the_offsets_of_the_group():
+    def start(*arguments):
+        return subscription_options(
+            "kafka://broker.invalid:9092", "t", *arguments
+        )["startingOffsets"]
+
+    assert (start(), start({})) == ("earliest", "latest")
+    assert json.loads(start({1: 7}, 3)) == {"t": {"0": -1, "1": 7, "2": -1}}
+
+
+def test_messages_are_filtered_before_redeliveries_are_shuffled_out(spark, data_dir):
+    broker = f"{data_dir}/sensor_messages.parquet"
+    plan = plan_of(
+        topics.sensor_messages(as_lines(read_topic(spark, broker, "sensor")), broker, "s6")
+    )
+    assert plan.count("Exchange") == 1
+    assert re.search(r"(?s)Exchange.*sensor_id = s6.*Generate.*Contains", plan)
+
+
 def test_kafka_records_take_the_message_schema(spark):
     layout = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -82,7 +118,7 @@ def test_the_shares_of_an_archive_hold_every_row_once(tmp_path):
     assert pa.Table.from_batches(batches) == rows
 
 
-def test_a_custom_reader_stops_on_request_and_resumes(spark, tmp_path):
+def counting_job(spark, tmp_path, shares_per_batch):
     class Counting:
         def shares(self):
             return range(12)
@@ -91,7 +127,20 @@ def test_a_custom_reader_stops_on_request_and_resumes(spark, tmp_path):
             yield pa.record_batch([[2 * share, 2 * share + 1]], schema)
 
     _, output, checkpoint = locations(tmp_path)
-    job = copy_from_reader(spark, Counting(), "n bigint", output, checkpoint, shares_per_batch=2)
+    return copy_from_reader(spark, Counting(), "n bigint", output, checkpoint, shares_per_batch)
+
+
+def test_one_catch_up_reads_all_shares(spark, tmp_path):
+    job = counting_job(spark, tmp_path, shares_per_batch=4)
+    with pytest.raises(RuntimeError, match="not read all"):
+        job.end_input()
+    job.catch_up()
+    job.end_input()
+    assert_same_rows(job.result(), spark.range(24))
+
+
+def test_a_custom_reader_stops_on_request_and_resumes(spark, tmp_path):
+    job = counting_job(spark, tmp_path, shares_per_batch=2)
     (query,) = job.start(every="1 hour")
     while query.lastProgress is None:
         query.awaitTermination(0.2)

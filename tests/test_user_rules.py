@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 import random
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from gaugeflow.jobs.timers import run_keyed_logic
+from gaugeflow.jobs.timers import run_keyed_logic, run_timer_logic
+from gaugeflow.jobs.user_rules import accumulate_recent, reduce_stream
 from gaugeflow.operators import rules, user_rules
 from gaugeflow.operators.keyed_logic import KeyedLogic, process_keyed
+from gaugeflow.plans.folds import latest, row_count
 from gaugeflow.queries.user_rules import partition_map
-from gaugeflow.sources.literal import from_values
+from gaugeflow.schemas import FEED
+from gaugeflow.sources.literal import from_rows, from_values
 from gaugeflow.streaming.replay import Replay
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import SECOND, deliver, readings
@@ -100,56 +104,139 @@ def test_a_fold_is_the_same_in_one_piece_or_many(spark, spliced):
     assert_same_rows(folded, [("a", -199, reduce(smoothing.step, values)), ("b", 5, 1.0)])
 
 
-def test_a_crowded_window_gets_the_same_result_from_spark(spark):
+def test_only_an_associative_fold_is_spread_without_a_warning(spark, caplog):
+    feed = readings(spark, [("a", 0, float(n % 17)) for n in range(100)])
+    for associative in (True, False):
+        folded = user_rules.fold_temperatures(feed, max, associative=associative)
+        assert_same_rows(folded, [("a", 0, 16.0)])
+        assert ("cannot be split" in caplog.text) != associative
+
+
+def test_a_window_rule_on_arrays_agrees_with_the_one_on_spark(spark):
     dice = random.Random(13)
     stuck = [(sensor, dice.randint(0, 2), float(dice.randint(0, 99))) for sensor in "aab" * 67]
     feed = readings(spark, [*stuck, ("a", -1, 1.0), ("c", 15, 1.0), ("c", 16, 4.0)])
 
-    def small_windows_only(sensor_id, window_start, rows):
-        assert len(rows["seq"]) < 50
-        return rules.median_and_step(sensor_id, window_start, rows)
+    def median_and_step(_sensor_id, _window_start, rows):
+        values = rows["temperature"]
+        return len(values), np.median(values), max(np.abs(np.diff(values)), default=None)
 
+    on_arrays = user_rules.array_rule(median_and_step, "n bigint, median double, max_step double")
     assert_same_rows(
-        user_rules.apply_to_windows(
-            feed,
-            small_windows_only,
-            rules.MEDIAN_AND_STEP,
-            for_crowded=rules.median_and_step_distributed,
-        ),
-        user_rules.apply_to_windows(feed, rules.median_and_step, rules.MEDIAN_AND_STEP),
+        user_rules.apply_to_windows(feed, rules.median_and_step),
+        user_rules.apply_to_windows(feed, on_arrays),
     )
 
 
-def test_a_timer_that_sets_the_next_one_ends_with_the_input(spark):
-    def on_row(context, _row):
-        if context.state is None:
-            context.timers.add(context.now + 10 * SECOND)
-        context.state = ((context.state or (0,))[0] + 1,)
-
-    def on_timer(context):
-        context.emit(context.now // SECOND, *context.state)
-        context.timers.add(context.now + 10 * SECOND)
-
-    ticker = KeyedLogic(on_row, on_timer, "n bigint", "at bigint, n bigint")
-    feed = readings(spark, [("a", 0, 1.0), ("a", 10, 1.0), ("a", 11, 1.0), ("b", 35, 1.0)])
-    expected = [("a", 10, 2), ("a", 20, 3), ("a", 30, 3), ("a", 40, 3), ("b", 45, 1)]
-    assert_same_rows(process_keyed(feed, ticker), expected)
-    assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=ticker), expected)
+def test_one_window_rule_serves_small_and_large_windows(spark):
+    feed = spark.range(101_000).selectExpr(
+        "id AS seq", "if(id < 1000, 'small', 'large') AS sensor_id", "0L AS ts", "0D AS temperature"
+    )
+    on_arrays = user_rules.array_rule(lambda _, __, rows: (len(rows["seq"]),), "n bigint")
+    for rule in (on_arrays, lambda rows: rows.groupBy("sensor_id", "window_start").count()):
+        sizes = user_rules.apply_to_windows(feed, rule)
+        assert_same_rows(sizes, [("small", 0, 1000), ("large", 0, 100_000)])
+
+
+def test_a_reading_chooses_its_own_timer(spark):
+    def output(reason):
+        return {"reason": F.lit(reason), "at": F.unix_seconds("now"), "seen": F.expr("n * last")}
+
+    # A temperature is the number of seconds to wait; zero cancels.
+    logic = KeyedLogic(
+        on_row=F.expr("timestamp_seconds(ts + nullif(temperature, 0))"),
+        state={"n": row_count(), "last": latest("temperature")},
+        on_timer=output("fired"),
+        on_cancel=output("cancelled"),
+    )
+    feed = readings(
+        spark, [("a", 0, 10.0), ("a", 10, 2.0), ("a", 13, 9.0), ("a", 22, 0.0), ("b", 35, 1.0)]
+    )
+    expected = [("a", "fired", 12, 4.0), ("a", "cancelled", 22, 9.0), ("b", "fired", 36, 1.0)]
+    assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=logic), expected)
 
 
-def test_a_sensor_that_seldom_or_never_cools_is_spliced_exactly(spark):
-    dice, measurements = random.Random(14), []
+def test_episodes_of_sensors_that_seldom_or_never_cool_equal_a_loop(spark):
+    dice, measurements, expected = random.Random(14), [], []
     for sensor, cools, pauses in [("always", 0, 0), ("cooling", 0.03, 0), ("pausing", 0, 0.2)]:
-        ts = 0
+        ts, episode = 0, None
         for _ in range(300):
-            ts += dice.choices([0, 60, 61], [5, 1, pauses])[0]
-            temperature = 30.0 if dice.random() < cools else dice.uniform(31, 60)
+            gap = dice.choices([0, 60, 61], [5, 1, pauses])[0]
+            ts, temperature = ts + gap, 30.0 if dice.random() < cools else dice.uniform(31, 60)
             measurements.append((sensor, ts, temperature))
+            episode = episode if gap <= 60 else None
+            if temperature > 30:
+                if not episode:
+                    expected.append(episode := [sensor, len(measurements), 0, "", 0, 0.0])
+                episode[2:] = (ts + 60) * SECOND, "silent", episode[4] + 1, max(
+                    episode[5], temperature
+                )
+            elif episode:
+                episode[2:4], episode = (ts * SECOND, "cooled"), None
     feed, logic = readings(spark, measurements), rules.hot_episodes()
-    unsliced = rows_of(process_keyed(feed, replace(logic, splice=None)))
-    assert [row[4] for row in unsliced if row[0] == "always"] == [300]
-    assert_same_rows(process_keyed(feed, logic), unsliced)
-    assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=logic), unsliced)
+    assert_same_rows(process_keyed(feed, logic), expected)
+    assert_same_rows(Replay(feed, "arrived_at", 3).run(run_keyed_logic, logic=logic), expected)
+
+
+def test_timers_on_both_clocks_equal_a_loop(spark):
+    dice, rows, expected, pending = random.Random(15), [], [], {}
+    clocks = {"event": -math.inf, "processing": -math.inf}
+    for seq in range(200):
+        sensor, ts, at = dice.choice(
+            "aaaabcdef"
+        ), seq + dice.randint(-6, 6), seq + dice.randint(-7, 1)
+        rows.append((seq, sensor, ts, 1.0, at * SECOND))
+        if ts >= clocks["event"]:
+            pending |= {(sensor, "event"): (seq, ts + 10), (sensor, "processing"): (seq, at + 5)}
+        clocks = {
+            "event": max(clocks["event"], ts - 3), "processing": max(clocks["processing"], at)
+        }
+        for (owner, clock), (set_seq, time) in list(pending.items()):
+            if time <= clocks[clock]:
+                expected.append((clock, set_seq, owner, seq, clocks["event"]))
+                del pending[owner, clock]
+    expected += [(clock, seq, owner, None, None) for (owner, clock), (seq, _) in pending.items()]
+    replay = Replay(from_rows(spark, rows, FEED), "seq", 3)
+    fired = replay.run(
+        run_timer_logic, side_output=f"{replay.folder}/late", logic=rules.watchdogs()
+    )
+    assert_same_rows(fired, expected)
+
+
+@pytest.mark.parametrize("associative", [True, False])
+def test_whole_records_are_reduced_as_in_a_loop(spark, associative):
+    def rule(held, new):
+        trail = held["trail"] + new["trail"]
+        return new | {"trail": trail if associative else trail[::-1]}
+
+    schema = "place bigint, team string, trail array<int>"
+    rows = [{"place": n, "team": ["x", "x", "x", None][n % 4], "trail": [n]} for n in range(60)]
+    replay = Replay(from_rows(spark, rows, schema), "place", 3)
+    reduced = replay.run(
+        reduce_stream, schema=schema, keys=["team"], order=[
+            "place"
+        ], rule=rule, associative=associative
+    )
+    teams = ([row for row in rows if row["team"] == team] for team in ("x", None))
+    assert_same_rows(
+        reduced, [record.values() for team in teams for record in accumulate(team, rule)]
+    )
+
+
+def test_count_windows_reach_an_accumulator_across_restarts(spark):
+    values = [float(n * n % 11) for n in range(40)]
+    replay = Replay(readings(spark, [("a", 0, value) for value in values]), "seq", 3)
+    found = replay.run(accumulate_recent, accumulator=rules.range_and_variance(), size=5, slide=3)
+    windows = {end: values[max(end - 5, 0) : end] for end in range(3, 41, 3)}
+    assert_same_rows(
+        found, [(end, "a", len(w), np.ptp(w), np.var(w)) for end, w in windows.items()]
+    )
+
+
+def test_variances_merge():
+    spread, values = rules.range_and_variance(), np.array([1.0, 5.0, 2.0, 9.0, 4.0])
+    merged = spread.merge(*(spread.add(spread.create(), part) for part in (values[:2], values[2:])))
+    assert spread.finish(merged) == pytest.approx((5, 8.0, values.var()))
 
 
 def test_the_mean_accumulator_counts_faulty_values_but_skips_them(spark):

@@ -13,6 +13,7 @@ from gaugeflow.operators.sessions import SESSION, join_sessions, sessions
 from gaugeflow.queries.ingest import proctime_attribute
 from gaugeflow.queries.windows import live_clock_windows
 from gaugeflow.sources.literal import from_rows
+from gaugeflow.session import CLOCK_TOLERANCE_MS
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import SECOND, deliver, locations, readings
 
@@ -20,6 +21,12 @@ from tests.feeds import SECOND, deliver, locations, readings
 BLOCK_EDGE = 2**30
 
 
+@pytest.fixture
+def strict_clock(configure):
+    """A clock that does not wait for stragglers."""
+    configure(CLOCK_TOLERANCE_MS, 0)
+
+
 def feed_in_turn(spark, job, inbox, *deliveries):
     """The job's result after each delivery."""
     results = []
@@ -68,7 +75,7 @@ def test_counts_take_rows_from_a_clock_that_stepped_far_back(spark, tmp_path):
     assert counts == [("a", 0, 2), ("a", 9000 * SECOND, 1)]
 
 
-def test_a_window_is_emitted_once_when_it_is_complete(spark, tmp_path):
+def test_a_window_is_emitted_once_when_it_is_complete(spark, tmp_path, strict_clock):
     inbox, *rest = locations(tmp_path)
     job = close_windows(spark, inbox, *rest)
     early, later = feed_in_turn(
@@ -82,7 +89,7 @@ def test_a_window_is_emitted_once_when_it_is_complete(spark, tmp_path):
         job.catch_up()
 
 
-def test_a_row_at_the_time_of_a_timer_cancels_it_from_the_next_batch(spark, tmp_path):
+def test_a_row_at_the_time_of_a_timer_cancels_it_from_the_next_batch(spark, tmp_path, strict_clock):
     inbox, *rest = locations(tmp_path)
     job = alert_on_silence(spark, inbox, *rest)
     early, later = feed_in_turn(
@@ -91,13 +98,14 @@ def test_a_row_at_the_time_of_a_timer_cancels_it_from_the_next_batch(spark, tmp_
     assert (early, later) == ([], [("a", 20 * SECOND, 100), ("b", 20 * SECOND, 1)])
 
 
-def test_the_timer_clock_never_goes_back(spark, tmp_path):
+def test_the_timer_clock_never_goes_back(spark, tmp_path, strict_clock, caplog):
     inbox, output, checkpoint = locations(tmp_path)
     job = time_readings(spark, inbox, output, checkpoint)
     feed_in_turn(spark, job, inbox, [("a", 0, 1.0), ("\U0001f321", 20, 1.0)], [("a", 0, 1.0)])
     job.end_input()
     expected = [("a", 5 * SECOND, 1), ("a", 25 * SECOND, 1), ("\U0001f321", 25 * SECOND, 1)]
     assert_same_rows(job.result(), expected)
+    assert "1 rows lie further back than the tolerance" in caplog.text
     lengths = spark.read.parquet(f"{output}/id_lengths").drop("batch")
     assert_same_rows(lengths, [(0, 1), (1, 2), (100, 1)])
 
