@@ -34,8 +34,7 @@ def with_computed(
     def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in _slices(*(batch if isinstance(batch, tuple) else [batch])):
-                columns = _typed(compute(*part), arrow_fields)
-                yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+                yield struct_of(compute(*part), arrow_fields)
 
     name = unused_name()
     function = F.arrow_udf(computed, schema)
@@ -48,13 +47,13 @@ def exploded(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields: s
     ``compute(texts)`` returns the index of each new row's text, followed by the columns.
     """
     schema = StructType.fromDDL(f"doc_id long, {fields}")
-    arrow_schema = pa.schema(list(to_arrow_type(schema)))
+    arrow_fields = list(to_arrow_type(schema))
 
     def explode(batches):
         for texts, ids in text_slices(batches):
             owners, *columns = compute(texts)
             columns = [ids.take(pa.array(owners, pa.int64())), *columns]
-            yield pa.record_batch(_typed(columns, arrow_schema), schema=arrow_schema)
+            yield pa.RecordBatch.from_struct_array(struct_of(columns, arrow_fields))
 
     return docs.select(text_of().alias("text"), doc_id()).mapInArrow(explode, schema)
 
@@ -72,11 +71,13 @@ def _slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
         yield [column[first:end] for column in (texts, *others)]
 
 
-def _typed(columns: Sequence, fields: Iterable[pa.Field]) -> list[pa.Array]:
-    return [
+def struct_of(columns: Sequence, fields: Sequence[pa.Field]) -> pa.StructArray:
+    """Arrow arrays, numpy arrays or lists as the given fields of a struct."""
+    typed = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
         for column, field in zip(columns, fields, strict=True)
     ]
+    return pa.StructArray.from_arrays(typed, fields=fields)
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

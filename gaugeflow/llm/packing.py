@@ -9,7 +9,7 @@ number of them.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from gaugeflow.llm import batches
+from gaugeflow.llm.expressions import doc_id, text_of
 from gaugeflow.llm.tables import Workspace
 from gaugeflow.llm.tokens import share_encoder
 from gaugeflow.storage import materialize
@@ -48,27 +50,36 @@ class Bins:
             raise ValueError("capacity must be at least 1 and fan_in at least 2")
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = Bins.capacity
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, *, end_id: int, bins: Bins = Bins()
 ) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut only what is longer than ``capacity``.
+    """Encode each text, append ``end_id``, cut only what exceeds a sequence, and ``pack`` it.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids``. A null or empty text gives one piece with the end id. Each row gives its own pieces,
-    also where ids are null or repeated. Other columns are ignored.
+    Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
+    ``length``, ``ids``, ``sequence_id`` and ``offset``. A null or empty text gives one piece with
+    the end id. Each row gives its own pieces, also where ids are null or repeated. Other columns
+    are ignored.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
+    row_type = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    fields = list(to_arrow_type(row_type))
+
+    def pieces(text_batches):
+        for texts, doc_ids in batches.text_slices(text_batches):
+            ids, offsets = encoder().encode(*batches.flat_bytes(texts))
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            piece_offsets = batches.offsets_of(-(-np.diff(offsets) // bins.capacity))
+            owners = batches.owners_of(piece_offsets)
+            numbers = np.arange(len(owners)) - piece_offsets[owners]
+            starts = numbers * bins.capacity
+            cuts = np.append(offsets[owners] + starts, len(ids))
+            lengths, cut_ids = np.diff(cuts), batches.binary_array(ids, cuts)
+            rows = batches.struct_of(
+                [doc_ids.take(owners), numbers, starts, lengths, cut_ids], fields
+            )
+            yield pa.record_batch([lengths, rows], names=["size", "row"])
 
-    def pieces(texts: pa.Array):
-        ids, offsets = encoder().encode(*batches.flat_bytes(texts))
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        piece_offsets = batches.offsets_of(-(-np.diff(offsets) // capacity))
-        owners = batches.owners_of(piece_offsets)
-        numbers = np.arange(len(owners)) - piece_offsets[owners]
-        cuts = np.append(offsets[owners] + numbers * capacity, len(ids))
-        return owners, numbers, numbers * capacity, np.diff(cuts), batches.binary_array(ids, cuts)
-
-    return batches.exploded(docs, pieces, "piece int, start long, length long, ids binary")
+    return _packed(docs.select(text_of().alias("text"), doc_id()), pieces, row_type, bins)
 
 
 def pack(pieces: DataFrame, bins: Bins = Bins()) -> DataFrame:
@@ -83,23 +94,7 @@ def pack(pieces: DataFrame, bins: Bins = Bins()) -> DataFrame:
     rows = pieces.select(
         F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"), F.struct("*").alias("row")
     )
-
-    def pack_task(piece_batches):
-        first_bin = TaskContext.get().partitionId() << _BIN_BITS
-        for table in _buffers(piece_batches):
-            homes, offsets, fills = best_fit(table["size"].to_numpy(), bins.capacity)
-            places = first_bin + homes, offsets, fills[homes], _stay_open(fills, bins)[homes]
-            names = ["row", "bin", "offset", "fill", "is_open"]
-            yield from pa.table([table["row"], *places], names=names).to_batches()
-            first_bin += len(fills)
-
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(_PLACE_FIELDS)])
-    placed = materialize(rows.mapInArrow(pack_task, schema), "pieces")
-    waiting = placed.where("is_open")
-    moved = waiting.join(_merge_tree(waiting.select("bin", "fill").distinct(), bins), "bin")
-    closed = placed.where("NOT is_open").select("row", F.col("bin").alias("sequence_id"), "offset")
-    merged = moved.select("row", "target", F.col("offset") + F.col("shift"))
-    return closed.union(merged).select("row.*", "sequence_id", "offset")
+    return _packed(rows, iter, rows.schema["row"].dataType, bins)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -139,6 +134,27 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return homes, offsets, np.array(fills, np.int64)
 
 
+def _packed(source: DataFrame, pieces: Callable, row_type: StructType, bins: Bins) -> DataFrame:
+    """Pack the batches of ``size`` and ``row`` that ``pieces`` makes of each task's input."""
+
+    def pack_task(source_batches):
+        first_bin = TaskContext.get().partitionId() << _BIN_BITS
+        for table in _buffers(pieces(source_batches)):
+            homes, offsets, fills = best_fit(table["size"].to_numpy(), bins.capacity)
+            places = first_bin + homes, offsets, fills[homes], _stay_open(fills, bins)[homes]
+            names = ["row", "bin", "offset", "fill", "is_open"]
+            yield from pa.table([table["row"], *places], names=names).to_batches()
+            first_bin += len(fills)
+
+    schema = StructType([StructField("row", row_type), *StructType.fromDDL(_PLACE_FIELDS)])
+    placed = materialize(source.mapInArrow(pack_task, schema), "pieces")
+    waiting = placed.where("is_open")
+    moved = waiting.join(_merge_tree(waiting.select("bin", "fill").distinct(), bins), "bin")
+    closed = placed.where("NOT is_open").select("row", F.col("bin").alias("sequence_id"), "offset")
+    merged = moved.select("row", "target", F.col("offset") + F.col("shift"))
+    return closed.union(merged).select("row.*", "sequence_id", "offset")
+
+
 def _buffers(piece_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, pieces, size = [], 0, 0
     for batch in piece_batches:

@@ -13,7 +13,7 @@ from gaugeflow.llm import bpe
 from gaugeflow.llm.classifier import score_quality, train_quality_model
 from gaugeflow.llm.extraction import extract_main_text, infer_wrappers
 from gaugeflow.llm.near_duplicates import Similarity, find_near_duplicates
-from gaugeflow.llm.packing import cut_pieces, pack
+from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality_rules import apply_quality_rules
 from gaugeflow.llm.repeated_spans import remove_repeated_spans
 from gaugeflow.llm.secret_scan import (
@@ -58,10 +58,13 @@ def texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def document_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces that training sequences are packed from, each with the checksum ``ids_crc32``."""
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), end_id=END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces in sequences of 4,096 tokens, each with the checksum ``ids_crc32``."""
+    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), end_id=END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return pack(document_pieces(texts(spark, data_dir)).drop("ids"))
+    return training_pieces(texts(spark, data_dir)).drop("ids")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

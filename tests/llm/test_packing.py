@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeflow.llm import queries
-from gaugeflow.llm.packing import Bins, assemble, best_fit, cut_pieces, pack
+from gaugeflow.llm.packing import Bins, assemble, best_fit, pack, pack_documents
 from tests.llm.plain import documents, made_up_prose
 
 
@@ -39,7 +39,7 @@ def test_sequences_give_back_every_document(spark, word_tokenizer):
     rows = [(0, made_up_prose(1, 3000)), (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64)]
     rows += [(5, "Twice."), (5, "Twice."), (None, "No id.")]
     docs = documents(spark, rows).withColumn("length", F.lit("clash"))
-    packed = pack(cut_pieces(docs, word_tokenizer, end_id=1, capacity=64), Bins(capacity=64))
+    packed = pack_documents(docs, word_tokenizer, end_id=1, bins=Bins(capacity=64))
     pieces = packed.collect()
     fills_of(pieces, 64)
     sequences = {
@@ -73,7 +73,7 @@ def test_bins_that_are_not_passed_on_keep_their_pieces(spark):
 
 
 def test_an_empty_table_has_no_sequences(spark, word_tokenizer):
-    assert pack(cut_pieces(documents(spark, []), word_tokenizer, end_id=1)).collect() == []
+    assert pack_documents(documents(spark, []), word_tokenizer, end_id=1).collect() == []
 
 
 def test_the_query_is_close_to_the_fewest_sequences(spark, corpus_dir, word_tokenizer):
