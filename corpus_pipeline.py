@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.near_duplicates import drop_near_duplicates
-from gaugeflow.llm.packing import pack
 from gaugeflow.llm.quality_rules import apply_quality_rules
-from gaugeflow.llm.queries import document_pieces, table
+from gaugeflow.llm.queries import table, training_pieces
 from gaugeflow.llm.repeated_spans import remove_repeated_spans
 from gaugeflow.llm.secret_scan import labelled_samples, scan_secrets, train_secret_model
 from gaugeflow.storage import materialize
@@ -43,7 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
-    return pack(document_pieces(docs))
+    return training_pieces(docs)
 
 
 STAGES = [
