@@ -56,7 +56,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     merged = hosted.where("host != ''").mapInArrow(
         lambda page_batches: _merged(page_wrappers(page_batches), False), _WRAPPER_FIELDS
     )
-    salt = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))
+    salt = F.spark_partition_id() % _MERGE_SALTS
     for keys, settle in ((["host", salt], False), (["host"], True)):
         ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
         merged = ordered.mapInArrow(partial(merge, settle=settle), _WRAPPER_FIELDS)

@@ -20,6 +20,9 @@ from gaugeflow.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# A host and each of its parent domains. No domain name is longer than 253 characters.
+_DOMAIN = r"(?s)(?<![^.])(?=(.{1,253}+)\z)"
+
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _POINTING_TAG = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
@@ -111,7 +114,7 @@ def _usable(rules: DataFrame) -> DataFrame:
 def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url``, ``rule`` and ``verdict`` of the URLs that a rule fits."""
     url = F.col("url")
-    domains = F.regexp_extract_all(host_of(url), F.lit(r"(?s)(?<![^.])(?=(.+))"), 1)
+    domains = F.regexp_extract_all(host_of(url), F.lit(_DOMAIN), 1)
     candidates = urls.select("url", path_of(url).alias("path"), F.explode(domains).alias("domain"))
     rule = F.concat("domain", "prefix")
     fitting = candidates.join(
