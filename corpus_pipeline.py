@@ -3,18 +3,24 @@
 Each stage is a function of (spark, docs, sf_dir) and works on all that the one before kept. All but
 the last return the columns they were given, with ``text`` and ``n_chars`` brought up to date.
 Null texts go in the first stage; the operators' docstrings cover the other odd rows.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.near_duplicates import drop_near_duplicates
+from gaugeflow.llm.packing import assemble
 from gaugeflow.llm.quality_rules import apply_quality_rules
 from gaugeflow.llm.queries import table, training_pieces
 from gaugeflow.llm.repeated_spans import remove_repeated_spans
 from gaugeflow.llm.secret_scan import labelled_samples, scan_secrets, train_secret_model
+from gaugeflow.session import build_session
 from gaugeflow.storage import materialize
 
 
@@ -62,6 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="an unused location for the sequences")
+    options = parser.parse_args()
+    assemble(run(build_session(), options.tables)).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set the whole row aside, so that an operator's new columns cannot replace any of its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -73,3 +88,7 @@ def _with_text(wrapped: DataFrame, text: str) -> DataFrame:
     if "n_chars" in wrapped.schema["row"].dataType.names:
         row = row.withField("n_chars", F.length(text).cast("long"))
     return wrapped.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
