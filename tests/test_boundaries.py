@@ -9,6 +9,7 @@ from gaugeflow.jobs.rolling import log_map_accesses
 from gaugeflow.jobs.tables import keep_csv_stats
 from gaugeflow.operators.timers import event_timers
 from gaugeflow.operators.windows import band_census, fleet_hottest, window_rollup
+from gaugeflow.queries.lateness import rowtime_attribute
 from gaugeflow.schemas import EVENT, GROUP_OFFSET, MESSAGE
 from gaugeflow.sources.literal import from_rows
 from gaugeflow.sources.topics import consumer_lag
@@ -69,6 +70,12 @@ def test_a_declared_table_reports_its_schema(spark, tmp_path, caplog):
     )
 
 
+def test_the_event_time_table_reports_its_schema(spark, data_dir, caplog):
+    with caplog.at_level(logging.INFO, "gaugeflow"):
+        rowtime_attribute(spark, data_dir)
+    assert "event_time: timestamp" in caplog.text and "watermark: timestamp" in caplog.text
+
+
 def test_cleared_entries_stay_gone_after_a_stop(spark):
     steps = [
         ((1, 7, "a", 1.0), (None, 0, 1)),
