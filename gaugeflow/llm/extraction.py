@@ -20,7 +20,7 @@ from gaugeflow.llm.expressions import text_of, unused_name
 from gaugeflow.llm.html_tokens import ARTICLE, FURNITURE, tokenize
 from gaugeflow.llm.tables import broadcast_if_small
 from gaugeflow.llm.urls import host_of
-from gaugeflow.llm.wrappers import MIX, Part
+from gaugeflow.llm.wrappers import MIX, PROSE_TAGS, Part
 from gaugeflow.storage import materialize
 
 _WRAPPER_FIELDS = "host string, wrapper string"
@@ -32,6 +32,9 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Fixed text still weighs a little, for hosts whose pages all carry the same article.
 _FIXED_WEIGHT = 0.01
 _HEADLINE_BONUS = 4
+# Without a headline, a box needs this share of the weight around it to count as the article.
+_MIN_BODY_SHARE = 0.4
+_MIN_RUNNING_SHARE = 0.2
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -131,14 +134,29 @@ def _main_text(page: Part) -> str:
         for with_records in (True, False)
     )
     # Records are comments or teasers, unless the article consists of little else.
-    slots = running if 5 * sum(map(_weight, running)) >= sum(
-        map(_weight, everything)
-    ) else everything
-    # If even the bulk of the article recurs, the host's pages are copies and fixedness says
-    # nothing.
-    if slots and not max(slots, key=_weight).filling.is_fixed:
-        slots = [slot for slot in slots if not slot.filling.is_fixed]
-    return "\n".join(text for _, text in sorted(block for slot in slots for block in slot.blocks))
+    is_enough = sum(map(_weight, running)) >= _MIN_RUNNING_SHARE * sum(map(_weight, everything))
+    slots = running if is_enough else everything
+    blocks = (block for slot in _without_template(slots, region) for block in slot.blocks)
+    return "\n".join(text for _, text in sorted(blocks))
+
+
+def _without_template(slots: list[Part], region: list[Part]) -> list[Part]:
+    """Leave out the slots whose texts recur on the site, such as notices and rotating adverts."""
+    bulk = max(slots, key=_weight, default=None)
+    if bulk is None or bulk.filling.is_fixed:
+        # The host's pages are copies of each other, so recurring says nothing.
+        return slots
+    mixes = (inner for part in region for inner in part.walk() if inner.label == MIX)
+    run = next(mix for mix in mixes if any(inner is bulk for inner in mix.walk()))
+    plain = (member for member in run.children if member.label in PROSE_TAGS)
+    running_text = {id(inner) for member in plain for inner in member.walk()}
+
+    def is_template(slot: Part) -> bool:
+        # Headings and quotations may well recur, so these must be the same on most pages.
+        is_constant = slot.filling.variants == 1 and 2 * slot.pages > bulk.pages
+        return slot.filling.is_fixed and (is_constant or id(slot) not in running_text)
+
+    return [slot for slot in slots if not is_template(slot)]
 
 
 def _article(page: Part) -> list[Part]:
@@ -150,16 +168,20 @@ def _article(page: Part) -> list[Part]:
 def _body(page: Part) -> Part:
     """The declared article unless it is a teaser, else the innermost box to lead its peers."""
     if declared := _leading([part for part in _content(page) if part.purpose == ARTICLE]):
-        if _headlines(declared) or not declared.children or 3 * _weight(declared) >= _weight(page):
+        if not declared.children or _stands_out(declared, page):
             return declared
     body = page
     while (inner := _leading(body.children)) and inner.label != MIX and not inner.repeated:
-        if not _headlines(inner) and 5 * _weight(inner) < 2 * _weight(body):
+        if not _stands_out(inner, body):
             break
         body = inner
     return body
 
 
+def _stands_out(part: Part, around: Part) -> bool:
+    return bool(_headlines(part)) or _weight(part) >= _MIN_BODY_SHARE * _weight(around)
+
+
 def _leading(parts: list[Part]) -> Part | None:
     """The part likeliest to hold the article. Text counts more if a headline goes with it."""
 

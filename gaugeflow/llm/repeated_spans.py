@@ -23,6 +23,8 @@ from gaugeflow.llm.expressions import text_of, unused_name
 from gaugeflow.llm.tables import Workspace, with_note
 from gaugeflow.storage import materialize
 
+_REMOVAL_FIELDS = "removed_spans array<struct<start long, end long>>, n_removed_chars long"
+
 # A sentence runs to the end of its line or to a closing mark that white space follows.
 _CLOSERS = r"""["'”’»)\]]*"""
 _SENTENCE = re.compile(
@@ -105,13 +107,10 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
         notes = materialize(notes, "span-notes")
 
     note, new_text = unused_name(), unused_name()
-    fields = f"{new_text} string, removed_spans array<struct<start long, end long>>, "
+    fields = f"{new_text} string, {_REMOVAL_FIELDS}"
     noted_text = F.when(F.col(note).isNotNull(), text_of()).otherwise("")
-    result = batches.with_computed(
-        with_note(
-            docs, notes, note
-        ), rewrite, fields + "n_removed_chars long", noted_text, F.col(note)
-    )
+    noted = with_note(docs, notes, note)
+    result = batches.with_computed(noted, rewrite, fields, noted_text, F.col(note))
     return result.withColumn("text", F.coalesce(new_text, "text")).drop(note, new_text)
 
 

@@ -46,6 +46,8 @@ class Filling:
     """The smallest hashes of its different texts."""
     sources: list[int]
     """The smallest hashes of the different pages that filled it."""
+    variants: int = 0
+    """About how many different texts it has held."""
     is_fixed: bool = False
     """Whether its texts recur from page to page, and so belong to the template."""
 
@@ -62,8 +64,9 @@ class Filling:
         self.sources = sorted({*self.sources, *other.sources})[:_SKETCH_SIZE]
 
     def settle(self) -> None:
-        """Decide ``is_fixed`` once all pages are in, and let go of the hashes."""
-        self.is_fixed = _distinct(self.texts) * _PAGES_PER_FIXED_TEXT <= _distinct(self.sources)
+        """Draw the conclusions once all pages are in, and let go of the hashes."""
+        self.variants = int(_distinct(self.texts))
+        self.is_fixed = self.variants * _PAGES_PER_FIXED_TEXT <= _distinct(self.sources)
         self.texts, self.sources = [], []
 
 

@@ -85,9 +85,8 @@ def test_articles_are_found_in_any_layout(spark, no_broadcasts):
                 body="".join(f"<p>{block}" for block in blocks[1:]) + "</p>",
                 advert=made_up_prose(800 + number % 2, 2),
                 comments="".join(
-                    comment.format(
-                        f"user{seed + n}", made_up_prose(seed + 5 + n, 2)
-                    ) for n in range(number % 4)
+                    comment.format(f"user{seed + n}", made_up_prose(seed + 5 + n, 2))
+                    for n in range(number % 4)
                 ),
             )
             expected[len(rows)] = "\n".join(blocks)
@@ -127,6 +126,13 @@ def test_an_article_that_all_pages_of_a_host_repeat_is_kept(spark):
     assert set(extracted(spark, rows).values()) == {NOTICE}
 
 
+def test_headlines_that_recur_stay_but_a_constant_heading_goes(spark):
+    texts = {n: f"Weekly report {n % 2}\n{made_up_prose(n, 3)}" for n in range(12)}
+    layout = "<article><h1>{}</h1><p>{}</p><h3>Share this</h3></article>"
+    rows = [(n, "http://a.example/", layout.format(*text.split("\n"))) for n, text in texts.items()]
+    assert extracted(spark, rows) == texts
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extracted(spark, []) == {}
 

@@ -50,11 +50,12 @@ def test_groups_of_every_shape_equal_brute_force(spark, no_broadcasts):
 
 def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
-    monkeypatch.setattr(
-        near_duplicates, "_verified", lambda pairs, *rest: compared.append(
-            pairs.count()
-        ) or verify(pairs, *rest)
-    )
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
     dice, base = random.Random(4), made_up_words(7, 150)
     texts = [" ".join(edited(base, dice, number % 8)) for number in range(400)]
     assert_same_rows(

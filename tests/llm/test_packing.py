@@ -47,9 +47,8 @@ def test_sequences_give_back_every_document(spark, word_tokenizer):
         for row in assemble(packed).collect()
     }
     found = Counter(
-        (
-            p.doc_id, p.piece, p.start, *sequences[p.sequence_id][p.offset :][: p.length]
-        ) for p in pieces
+        (p.doc_id, p.piece, p.start, *sequences[p.sequence_id][p.offset :][: p.length])
+        for p in pieces
     )
     tokenizer, expected = Tokenizer.from_file(word_tokenizer), Counter()
     for doc_id, text in rows:
@@ -80,9 +79,8 @@ def test_the_query_is_close_to_the_fewest_sequences(spark, corpus_dir, word_toke
     rows = queries.packed_pieces(spark, corpus_dir).collect()
     fills = fills_of(rows, 4096)
     assert len(fills) <= math.ceil(sum(fills.values()) / 4096) + 1
-    texts, tokenizer = dict(
-        queries.texts(spark, corpus_dir).collect()
-    ), Tokenizer.from_file(word_tokenizer)
+    texts = dict(queries.texts(spark, corpus_dir).collect())
+    tokenizer = Tokenizer.from_file(word_tokenizer)
     encoded = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array([*encoding.ids, 1], "<u4") for doc_id, encoding in zip(texts, encoded)}
     assert sum(fills.values()) == sum(map(len, ids.values()))

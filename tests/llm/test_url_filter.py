@@ -25,10 +25,8 @@ def canonical(url: str) -> str:
 
 def test_components_of_chains_hubs_and_tangles(spark):
     dice = random.Random(10)
-    edges = [(n, n + 1) for n in range(40)] + [(n, 999) for n in range(100, 200)]
-    edges += [
-        (dice.randrange(200, 400), dice.randrange(200, 400)) for _ in range(130)
-    ] + [(500, 500)]
+    edges = [(n, n + 1) for n in range(40)] + [(n, 999) for n in range(100, 200)] + [(500, 500)]
+    edges += [(dice.randrange(200, 400), dice.randrange(200, 400)) for _ in range(130)]
     roots = components({node for edge in edges for node in edge}, edges)
     with Workspace(spark, "test") as work:
         graph = spark.createDataFrame([*edges, edges[0], (None, 1)], "a long, b long")
