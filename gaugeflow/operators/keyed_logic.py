@@ -159,11 +159,8 @@ def _undeleted(rows: DataFrame, pending: DataFrame) -> DataFrame:
     resumed = ", ".join(
         f"if(clock = '{clock}', time, NULL) {clock}" for clock in (EVENT, PROCESSING)
     )
-    entries = rows.unionByName(
-        pending.selectExpr(
-            "sensor_id", "seq", f"struct({resumed}) AS sets"
-        ), allowMissingColumns=True
-    )
+    earlier = pending.selectExpr("sensor_id", "seq", f"struct({resumed}) AS sets")
+    entries = rows.unionByName(earlier, allowMissingColumns=True)
     deletion = previous("if(deletes_timers, before, NULL)")
     followed = running(
         entries.withColumn("backwards", F.expr("~seq")), BY_SENSOR, ["backwards"], deleted=deletion

@@ -39,11 +39,8 @@ def map_accesses(
     found = found.withColumn("previous_value", F.expr("if(entry.epoch = epoch, entry.value, NULL)"))
     adds = "NOT clears AND previous_value IS NULL"
     # Of equal rows, the one that found nothing came first, and nulls sort first.
-    sized = scans("sizes", epoch="epoch")(
-        share(found.drop("entry")), ["user_id", "epoch"], [
-            *_ORDER, "previous_value"
-        ], size=total(adds)
-    )
+    order, found = [*_ORDER, "previous_value"], share(found.drop("entry"))
+    sized = scans("sizes", epoch="epoch")(found, ["user_id", "epoch"], order, size=total(adds))
     return sized.selectExpr(
         "event_id",
         "user_id",

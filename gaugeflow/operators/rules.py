@@ -43,9 +43,8 @@ def range_and_variance() -> Accumulator:
     """The number of values, their greatest minus their least, and their population variance."""
 
     def merge(left: tuple, right: tuple) -> tuple:
-        (n, mean, squares, low, high), (
-            more, its_mean, its_squares, its_low, its_high
-        ) = left, right
+        n, mean, squares, low, high = left
+        more, its_mean, its_squares, its_low, its_high = right
         share, gap = more / max(n + more, 1), its_mean - mean
         squares += its_squares + n * share * gap * gap
         return n + more, mean + share * gap, squares, min(low, its_low), max(high, its_high)

@@ -182,9 +182,8 @@ def test_timers_on_both_clocks_equal_a_loop(spark):
     dice, rows, expected, pending = random.Random(15), [], [], {}
     clocks = {"event": -math.inf, "processing": -math.inf}
     for seq in range(200):
-        sensor, ts, at = dice.choice(
-            "aaaabcdef"
-        ), seq + dice.randint(-6, 6), seq + dice.randint(-7, 1)
+        sensor = dice.choice("aaaabcdef")
+        ts, at = seq + dice.randint(-6, 6), seq + dice.randint(-7, 1)
         rows.append((seq, sensor, ts, 1.0, at * SECOND))
         if ts >= clocks["event"]:
             pending |= {(sensor, "event"): (seq, ts + 10), (sensor, "processing"): (seq, at + 5)}
@@ -212,11 +211,8 @@ def test_whole_records_are_reduced_as_in_a_loop(spark, associative):
     schema = "place bigint, team string, trail array<int>"
     rows = [{"place": n, "team": ["x", "x", "x", None][n % 4], "trail": [n]} for n in range(60)]
     replay = Replay(from_rows(spark, rows, schema), "place", 3)
-    reduced = replay.run(
-        reduce_stream, schema=schema, keys=["team"], order=[
-            "place"
-        ], rule=rule, associative=associative
-    )
+    layout = {"schema": schema, "keys": ["team"], "order": ["place"]}
+    reduced = replay.run(reduce_stream, **layout, rule=rule, associative=associative)
     teams = ([row for row in rows if row["team"] == team] for team in ("x", None))
     assert_same_rows(
         reduced, [record.values() for team in teams for record in accumulate(team, rule)]
