@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -38,11 +39,15 @@ class SpanSize:
 
     A run is long enough with ``sentences`` sentences and ``min_words`` words, so that "Yes. No.
     Yes." is not. With ``ample_words`` words it is long enough however few sentences it has.
+
+    A passage that is pasted into a sentence matches only part of that one. So a longer sentence
+    also gives spans of ``ample_words``, counted from both its ends. No passage of twice that
+    length is then missed if it starts or ends with a sentence.
     """
 
     sentences: int = 3
     min_words: int = 20
-    ample_words: int = 30
+    ample_words: int = 25
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.ample_words) < 1:
@@ -119,14 +124,32 @@ def _spans(text: str, size: SpanSize) -> list[tuple[bytes, int, int]]:
     sentences = list(_SENTENCE.finditer(text))
     words = [sentence[0].split() for sentence in sentences]
     plain = [" ".join(sentence).encode() for sentence in words]
-    return [
+    spans = {
         (
             xxhash.xxh3_128_digest(b" ".join(plain[first:end])),
             sentences[first].start(),
             sentences[end - 1].end(),
         )
         for first, end in size.runs([len(sentence) for sentence in words])
-    ]
+    }
+    for sentence, own_words in zip(sentences, words):
+        if len(own_words) > size.ample_words:
+            spans.update(_parts_of_sentence(text, sentence.start(), own_words, size.ample_words))
+    return sorted(spans, key=itemgetter(1, 2))
+
+
+def _parts_of_sentence(
+    text: str, start: int, words: list[str], length: int
+) -> Iterator[tuple[bytes, int, int]]:
+    """The spans of ``length`` words that tile a sentence from its start, and from its end."""
+    all_but_last = re.compile(rf"(?:\S+\s+){{{length - 1}}}")
+    for skipped in {0, len(words) % length}:
+        place = re.compile(rf"(?:\S+\s+){{{skipped}}}").match(text, start).end()
+        for first in range(skipped, len(words) - length + 1, length):
+            own = words[first : first + length]
+            begin = text.index(own[0], place)
+            place = all_but_last.match(text, begin).end() + len(own[-1])
+            yield xxhash.xxh3_128_digest(" ".join(own).encode()), begin, place
 
 
 def _cuts(text: str, size: SpanSize, taken: Iterable[bytes]) -> list[tuple[int, int]]:

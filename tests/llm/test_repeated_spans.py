@@ -57,6 +57,22 @@ def test_passages_of_any_build_are_cut_whole(spark):
     assert rows[2].n_removed_chars == len(run_on) + 1
 
 
+def test_passages_pasted_into_a_sentence_are_found_wherever_their_sentences_end(spark):
+    def host(seed, passage):
+        return f"{made_up_prose(seed, 1, 3 + seed % 7)[:-1]} {passage} {made_up_prose(-seed, 1)}"
+
+    passages = [
+        f"{made_up_prose(n, 1, n)} {made_up_prose(99 + n, 1, 51 - n)}" for n in range(1, 51)
+    ]
+    texts = [host(1000 + n, passage) for n, passage in enumerate(passages * 2)]
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[:50]] == texts[:50]
+    for row, text, passage in zip(rows[50:], texts[50:], passages):
+        (span,) = row.removed_spans
+        assert text[span.start : span.end] in passage
+        assert len(text.split()) - len(row.text.split()) >= 25
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (2, A), (None, PASSAGE)])
     docs = docs.withColumns({"key": F.lit(7), "removed_spans": F.lit("clash")})
