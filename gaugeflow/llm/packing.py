@@ -28,7 +28,7 @@ from gaugeflow.storage import materialize
 
 # A bin's id is the number of its task followed by so many bits that count the task's bins.
 _BIN_BITS = 36
-_BUFFER_BYTES = 48 * 2**20
+_BUFFER_BYTES = 16 * 2**20
 _BUFFER_PIECES = 100_000
 _PLACE_FIELDS = "bin long, offset long, fill long, is_open boolean"
 
