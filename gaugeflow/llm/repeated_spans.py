@@ -11,8 +11,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from operator import itemgetter
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -31,6 +31,7 @@ _CLOSERS = r"""["'”’»)\]]*"""
 _SENTENCE = re.compile(
     rf"(?=\S)(?:[^.!?。！？\n]+|[.!?](?!{_CLOSERS}(?:\s|$)))*(?:[.!?。！？]{_CLOSERS})?"
 )
+_WORD = re.compile(r"\S+")
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,10 @@ class SpanSize:
     A run is long enough with ``sentences`` sentences and ``min_words`` words, so that "Yes. No.
     Yes." is not. With ``ample_words`` words it is long enough however few sentences it has.
 
-    A passage that is pasted into a sentence matches only part of that one. So a longer sentence
-    also gives spans of ``ample_words``, counted from both its ends. No passage of twice that
-    length is then missed if it starts or ends with a sentence.
+    A passage that is pasted into a sentence matches only part of that one. Where sentences are so
+    long that it could hide between the runs, windows of ``ample_words`` are spans too. Every
+    passage of twice that length then holds a span that all its copies share, wherever they start
+    and end, as long as they break their lines alike.
     """
 
     sentences: int = 3
@@ -53,20 +55,41 @@ class SpanSize:
         if min(self.sentences, self.min_words, self.ample_words) < 1:
             raise ValueError("all sizes must be at least 1")
 
-    def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
-        """The shortest long-enough run that starts, and the one that ends, at each sentence."""
-        before = [0, *accumulate(word_counts)]
+    def runs(self, bounds: list[int]) -> set[tuple[int, int]]:
+        """The shortest long-enough run that starts, and the one that ends, at each sentence.
+
+        ``bounds`` are the numbers of words before each sentence, and last the number of all words.
+        Runs are ranges of words.
+        """
         found = set()
-        for index, words in enumerate(before):
-            end = max(index + self.sentences, bisect_left(before, words + self.min_words))
-            end = min(end, bisect_left(before, words + self.ample_words))
-            if end < len(before):
-                found.add((index, end))
-            first = min(index - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            first = max(first, bisect_right(before, words - self.ample_words) - 1)
+        for index, place in enumerate(bounds):
+            end = max(index + self.sentences, bisect_left(bounds, place + self.min_words))
+            end = min(end, bisect_left(bounds, place + self.ample_words))
+            if end < len(bounds):
+                found.add((place, bounds[end]))
+            first = min(index - self.sentences, bisect_right(bounds, place - self.min_words) - 1)
+            first = max(first, bisect_right(bounds, place - self.ample_words) - 1)
             if first >= 0:
-                found.add((first, index))
-        return sorted(found)
+                found.add((bounds[first], place))
+        return found
+
+    def windows(
+        self, words: list[str], bounds: list[int], runs: set[tuple[int, int]]
+    ) -> set[tuple[int, int]]:
+        """A window for every passage of twice ``ample_words`` that has no run strictly inside.
+
+        It starts with the first sentence that begins in the passage's first half, or else with the
+        word of least hash there. Either choice depends on the passage alone, so copies agree.
+        """
+        length, starts = self.ample_words, []
+        nearest_ends = dict(sorted(runs, reverse=True))
+        for first, end in pairwise(bounds):
+            if end - first >= length:
+                starts += (first + place for place in _minimizers(words[first:end], length))
+            earliest = max(first, end - length + 1)
+            if nearest_ends.get(end, len(words)) >= earliest + 2 * length:
+                starts.append(end)
+        return {(start, start + length) for start in starts if start + length <= len(words)}
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -119,50 +142,53 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     return result.withColumn("text", F.coalesce(new_text, "text")).drop(note, new_text)
 
 
-def _spans(text: str, size: SpanSize) -> list[tuple[bytes, int, int]]:
-    """The key, start and end of each span, in text order."""
-    sentences = list(_SENTENCE.finditer(text))
-    words = [sentence[0].split() for sentence in sentences]
-    plain = [" ".join(sentence).encode() for sentence in words]
-    spans = {
-        (
-            xxhash.xxh3_128_digest(b" ".join(plain[first:end])),
-            sentences[first].start(),
-            sentences[end - 1].end(),
-        )
-        for first, end in size.runs([len(sentence) for sentence in words])
-    }
-    for sentence, own_words in zip(sentences, words):
-        if len(own_words) > size.ample_words:
-            spans.update(_parts_of_sentence(text, sentence.start(), own_words, size.ample_words))
-    return sorted(spans, key=itemgetter(1, 2))
-
-
-def _parts_of_sentence(
-    text: str, start: int, words: list[str], length: int
-) -> Iterator[tuple[bytes, int, int]]:
-    """The spans of ``length`` words that tile a sentence from its start, and from its end."""
-    all_but_last = re.compile(rf"(?:\S+\s+){{{length - 1}}}")
-    for skipped in {0, len(words) % length}:
-        place = re.compile(rf"(?:\S+\s+){{{skipped}}}").match(text, start).end()
-        for first in range(skipped, len(words) - length + 1, length):
-            own = words[first : first + length]
-            begin = text.index(own[0], place)
-            place = all_but_last.match(text, begin).end() + len(own[-1])
-            yield xxhash.xxh3_128_digest(" ".join(own).encode()), begin, place
+def _spans(text: str, size: SpanSize) -> Iterator[tuple[bytes, int, int]]:
+    """The key of each span and its range of words, in text order."""
+    sentences = [sentence.split() for sentence in _SENTENCE.findall(text)]
+    words = list(chain.from_iterable(sentences))
+    bounds = [0, *accumulate(map(len, sentences))]
+    runs = size.runs(bounds)
+    for first, end in sorted(runs | size.windows(words, bounds, runs)):
+        yield xxhash.xxh3_128_digest(" ".join(words[first:end]).encode()), first, end
+
+
+def _minimizers(words: list[str], length: int) -> Iterator[int]:
+    """Where each ``length`` consecutive words have their first word of least hash."""
+    hashes = [xxhash.xxh32_intdigest(word.encode()) for word in words]
+    least = -1
+    for first, last in enumerate(range(length - 1, len(hashes))):
+        if least < first or hashes[last] < hashes[least]:
+            least = min(range(first, last + 1), key=hashes.__getitem__)
+            yield least
 
 
 def _cuts(text: str, size: SpanSize, taken: Iterable[bytes]) -> list[tuple[int, int]]:
     """The stretches covered by spans seen before, in other documents or earlier in this one."""
-    seen, cuts = set(taken), []
-    for key, start, end in _spans(text, size):
+    seen, covered = set(taken), []
+    for key, first, end in _spans(text, size):
         if key not in seen:
             seen.add(key)
-        elif cuts and not text[cuts[-1][1] : start].strip():
-            cuts[-1] = (cuts[-1][0], max(cuts[-1][1], end))
+        elif covered and first <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(covered[-1][1], end))
         else:
-            cuts.append((start, end))
-    return cuts
+            covered.append((first, end))
+    return _in_code_points(text, covered)
+
+
+def _in_code_points(text: str, word_ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where ascending ranges of words lie in the text."""
+    sentences = list(_SENTENCE.finditer(text))
+    bounds = [0, *accumulate(len(sentence[0].split()) for sentence in sentences)]
+
+    @lru_cache(1)
+    def word_places(sentence: int) -> list[tuple[int, int]]:
+        return [word.span() for word in _WORD.finditer(text, *sentences[sentence].span())]
+
+    def place(word: int) -> tuple[int, int]:
+        sentence = bisect_right(bounds, word) - 1
+        return word_places(sentence)[word - bounds[sentence]]
+
+    return [(place(first)[0], place(end - 1)[1]) for first, end in word_ranges]
 
 
 def _without(text: str, cuts: list[tuple[int, int]]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm import queries
 from gaugeflow.llm.repeated_spans import SpanSize, remove_repeated_spans
 from tests.compare import assert_same_rows
-from tests.llm.plain import documents, made_up_prose
+from tests.llm.plain import documents, made_up_prose, made_up_words
 
 PASSAGE = made_up_prose(1, 6)
 A, B, C, D = (made_up_prose(seed, 2) for seed in range(2, 6))
@@ -73,6 +73,31 @@ def test_passages_pasted_into_a_sentence_are_found_wherever_their_sentences_end(
         assert len(text.split()) - len(row.text.split()) >= 25
 
 
+def test_no_passage_of_fifty_words_survives_wherever_it_starts_and_ends(spark):
+    dice, originals, copies = random.Random(11), [], []
+    for seed in range(0, 900, 3):
+        stop_chance = dice.choice([0, 0.02, 0.05, 0.1, 0.4])
+        words = [word + "." * (dice.random() < stop_chance) for word in made_up_words(seed, 300)]
+        start = dice.randrange(100)
+        passage = words[start : start + dice.choice([50, 51, 72, 200])]
+        head, tail = (made_up_words(seed + n, dice.randrange(40)) for n in (1, 2))
+        originals.append(" ".join(words))
+        copies.append((head, passage, tail))
+    rows = cleaned(spark, [*originals, *(" ".join(sum(parts, [])) for parts in copies)])
+    assert [row.text for row in rows[: len(originals)]] == originals
+    for row, (head, passage, tail) in zip(rows[len(originals) :], copies):
+        left = row.text.split()
+        assert len(row.removed_spans) == 1
+        assert left[: len(head)] == head and left[len(left) - len(tail) :] == tail
+        assert len(left) - len(head) - len(tail) <= min(len(passage) - 20, 2 * 30)
+
+
+def test_places_count_code_points_in_scripts_without_spaces(spark):
+    passage = "一二三。四五😀六！七八九？"
+    rows = cleaned(spark, [passage, f"甲乙。{passage}丙丁。"], SpanSize(min_words=1))
+    assert [tuple(span) for span in rows[1].removed_spans] == [(3, 3 + len(passage))]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (2, A), (None, PASSAGE)])
     docs = docs.withColumns({"key": F.lit(7), "removed_spans": F.lit("clash")})
