@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import batches
 from gaugeflow.llm.expressions import doc_id, text_of, unused_name
-from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small, with_note
+from gaugeflow.llm.tables import ID_BYTES, Workspace, join_listed, with_note
 from gaugeflow.llm.tokens import TOKEN, WordEncoder, share_encoder, word_starts
 from gaugeflow.storage import materialize
 
@@ -123,8 +123,8 @@ def _shared_chunks(
         )
         assigned = holders.where("doc_id < last").groupBy("doc_id")
         assigned = work.store(assigned.agg(F.collect_list("key").alias("keys")))
-        assigned = broadcast_if_small(assigned, ID_BYTES + _KEY_BYTES * F.size("keys"))
-        sources = texts.join(assigned, "doc_id").select("text", "keys")
+        row_bytes = ID_BYTES + _KEY_BYTES * F.size("keys")
+        sources = join_listed(texts, assigned, row_bytes).select("text", "keys")
         encoded = sources.mapInArrow(encode_assigned, "key binary, ids binary")
         handed = uses.join(work.store(encoded.dropDuplicates(["key"])), "key")
         notes = handed.groupBy("doc_id").agg(F.collect_set(F.struct("key", "ids")).alias("note"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import batches
 from gaugeflow.llm.expressions import doc_id, text_of
-from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small
+from gaugeflow.llm.tables import ID_BYTES, Workspace, join_listed
 
 # Shapes have slots of their own, where the far more numerous words cannot dilute them.
 _WORD_SLOTS = 2**18
@@ -76,7 +76,7 @@ def train_quality_model(
 
     def labelled_texts(chosen: DataFrame) -> DataFrame:
         texts = docs.select(doc_id(), text_of().alias("text"))
-        return texts.join(broadcast_if_small(chosen, ID_BYTES + 1), "doc_id")
+        return join_listed(texts, chosen, ID_BYTES + 1)
 
     with Workspace(docs.sparkSession, "labels") as work:
         labels = work.store(agreed.where("label = top").drop("top"))

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import batches
 from gaugeflow.llm.components import connected_components
-from gaugeflow.llm.expressions import doc_id, text_of, unused_name
-from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small
+from gaugeflow.llm.expressions import doc_id, text_of
+from gaugeflow.llm.tables import ID_BYTES, Workspace, join_listed, without_listed
 from gaugeflow.storage import materialize
 
 _DIGEST_BYTES = 16
@@ -114,19 +114,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If several rows have that id, one of them stays for each different text. Rows without an id
     all stay. See ``find_near_duplicates`` for the other cases.
     """
-    key = unused_name()
     groups = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
-    counted = groups.groupBy(F.col("doc_id").alias(key), "kept").count()
+    counted = groups.groupBy("doc_id", "kept").count()
     special = materialize(counted.where("NOT kept OR count > 1"), "duplicate-ids")
-
-    def rows(ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_small(ids.select(key), ID_BYTES)
-        return docs.join(ids, F.col("doc_id") == F.col(key), how)
-
-    single, repeated = rows(special, "left_anti"), special.where("kept")
+    single, repeated = without_listed(docs, special), special.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.union(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    versions = join_listed(docs, repeated, ID_BYTES).dropDuplicates(["doc_id", "text"])
+    return single.unionByName(versions)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -170,9 +165,7 @@ def _links(
     pairs = work.store(_estimated(pairs, sketches, similarity))
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_id"), F.lit(False))
     wanted = wanted.union(listed.where(is_crowded).select("set_id", F.lit(True)))
-    wanted = wanted.toDF("set_id", "crowded").groupBy("set_id").agg(
-        F.max("crowded").alias("crowded")
-    )
+    wanted = wanted.toDF("set_id", "flag").groupBy("set_id").agg(F.max("flag").alias("crowded"))
     wanted = work.store(wanted.join(sketches.select("set_id", "doc_id", "digest"), "set_id"))
     sets = work.store(_full_sets(texts, wanted, similarity))
     if wanted.where("crowded").isEmpty():
@@ -231,7 +224,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the wanted documents again, which is far cheaper than storing all sets."""
     wanted = wanted.withColumnRenamed("digest", "wanted")
-    found = texts.join(broadcast_if_small(wanted, 2 * ID_BYTES + _DIGEST_BYTES), "doc_id")
+    found = join_listed(texts, wanted, 2 * ID_BYTES + _DIGEST_BYTES)
     versions = _with_shingles(found, similarity, None)
     fields = F.struct("doc_id", "crowded", "size", "values")
     chosen = F.max_by(fields, F.col("digest") == F.col("wanted"))
@@ -275,9 +268,8 @@ def _remaining_pairs(postings: DataFrame, similarity: Similarity, work: Workspac
     largest = shares.groupBy("value").agg(F.max_by("component", "count").alias("largest"))
     sizes = postings.groupBy("value", F.col("size").alias("other_size"))
     sizes = work.store(sizes.agg(F.max("rest").alias("other_rest")).join(largest, "value"))
-    probes = postings.join(sizes, "value").where("component != largest").where(
-        _may_link(similarity)
-    )
+    outsiders = postings.join(sizes, "value").where("component != largest")
+    probes = outsiders.where(_may_link(similarity))
     members = postings.select("value", "set_id", "size", "rest", "component").toDF(
         "value", "other", "other_size", "other_rest", "other_component"
     )

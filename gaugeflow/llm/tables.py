@@ -16,6 +16,8 @@ MAX_BROADCAST_BYTES = "spark.gaugeflow.maxBroadcastBytes"
 ID_BYTES = 8
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
+# A slot of a bitmap is its number and a word of 64 bits.
+_SLOT_BYTES = 16
 
 
 class Workspace:
@@ -42,27 +44,65 @@ class Workspace:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcast if it is small; otherwise its joins shuffle."""
+    return F.broadcast(table) if is_small(table, row_bytes) else table
+
+
 def is_small(table: DataFrame, row_bytes: Column | int) -> bool:
     """Whether the measured size of a stored table is within the bound for broadcasts."""
-    bound = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= bound
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= _broadcast_bound(table)
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark a stored table for broadcast if it is small; otherwise its joins shuffle."""
-    return F.broadcast(table) if is_small(table, row_bytes) else table
+def join_listed(docs: DataFrame, table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """The inner join of documents and a stored table on ``doc_id``."""
+    if is_small(table, row_bytes):
+        return docs.join(F.broadcast(table), "doc_id")
+    suspects, _ = sieve(docs, table)
+    return suspects.join(table, "doc_id")
 
 
-def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the ``note`` that a stored table holds for each ``doc_id``, or null.
+def without_listed(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is null or not in a stored table."""
+    key = unused_name()
+    ids, matches = table.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key)
+    if is_small(ids, ID_BYTES):
+        return docs.join(F.broadcast(ids), matches, "left_anti")
+    suspects, others = sieve(docs, table)
+    return others.union(suspects.join(ids, matches, "left_anti"))
 
-    While the noted ids are few enough to broadcast, only their documents are shuffled.
-    """
+
+def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the ``note`` that a stored table holds for each ``doc_id``, or null."""
     key = unused_name()
+    suspects, others = sieve(docs, notes)
     notes = notes.select(F.col("doc_id").alias(key), F.col("note").alias(name))
-    matches = F.col("doc_id") == F.col(key)
-    if not is_small(notes, ID_BYTES):
-        return docs.join(notes, matches, "left").drop(key)
-    ids = F.broadcast(notes.select(key))
-    noted = docs.join(ids, matches, "left_semi").join(notes, matches).drop(key)
-    return docs.join(ids, matches, "left_anti").withColumn(name, F.lit(None)).union(noted)
+    noted = suspects.join(notes, F.col("doc_id") == F.col(key), "left").drop(key)
+    return others.withColumn(name, F.lit(None)).union(noted)
+
+
+def sieve(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` a stored table may hold, and those that it surely does not.
+
+    The table's ids are hashed into a bitmap that fits the bound for broadcasts however many they
+    are, so no text is shuffled. Each 64 consecutive ids share a word of it. The fuller the bitmap,
+    the more documents are suspected in vain, which costs a join work but never changes its result.
+    """
+    slots = _broadcast_bound(table) // _SLOT_BYTES
+    if slots < 1:
+        return docs, docs.limit(0)
+    number = F.col("doc_id").cast("long")
+    block = F.xxhash64(F.shiftright(number, 6))
+    own_slot = F.pmod(block, F.lit(slots))
+    own_bit = number.bitwiseXOR(F.shiftright(block, 58)).bitwiseAND(63).cast("int")
+
+    slot, word = unused_name(), unused_name()
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), own_bit)
+    bitmap = table.groupBy(own_slot.alias(slot)).agg(F.bit_or(flag).alias(word))
+    is_set = (own_slot == F.col(slot)) & (F.getbit(word, own_bit) == 1)
+    bitmap = F.broadcast(bitmap)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
+def _broadcast_bound(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
