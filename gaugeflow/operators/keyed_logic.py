@@ -67,9 +67,8 @@ def fold_states(
     if pending is not None:
         entries = entries.unionByName(pending)
     paired = running(entries, BY_SENSOR, CLOCK_ORDER, _earlier=previous("struct(timer)"))
-    marked = paired.withColumn(
-        "_continues", F.expr("_earlier.timer >= arrived_at")
-    ).drop("_earlier")
+    continues = F.expr("_earlier.timer >= arrived_at")
+    marked = paired.withColumn("_continues", continues).drop("_earlier")
     involved = share(marked.where("_continues OR timer IS NOT NULL"))
     lives = running(involved, BY_SENSOR, CLOCK_ORDER, _life=latest("if(_continues, NULL, seq)"))
 
@@ -79,9 +78,8 @@ def fold_states(
         for name, fold in logic.state.items()
     )
     last = F.max(F.struct(*CLOCK_ORDER, "timer")).alias("_last")
-    return lives.groupBy("sensor_id", "_life").agg(last, *folded).select(
-        "sensor_id", "_last.*", *logic.state
-    )
+    states = lives.groupBy("sensor_id", "_life").agg(last, *folded)
+    return states.select("sensor_id", "_last.*", *logic.state)
 
 
 def emitted_rows(ended: DataFrame, logic: KeyedLogic) -> DataFrame:

@@ -69,6 +69,10 @@ def parse_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     if strict:
         failure = "raise_error(format_string('unreadable line (%s): %s', status, line))"
         checked = checked.withColumn("status", F.expr(f"if(status = 'ok', status, {failure})"))
+    else:
+        # With the id taken straight from the line, filters on it move ahead of the parsing.
+        first_field = F.substring_index("line", ",", 1)
+        checked = checked.withColumn("sensor_id", F.make_valid_utf8(first_field))
     return accepted(checked)
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from gaugeflow.jobs.reports import REPORTS, report
+from gaugeflow.jobs.tables import select_sensor
 from gaugeflow.operators.lateness import lateness_by_sensor
 from gaugeflow.operators.partitioning import slots_by_key
 from gaugeflow.operators.quantiles import ranked_values
@@ -32,6 +33,13 @@ def test_lines_are_parsed_once_and_spread_without_a_shuffle(spark, data_dir):
     assert "Exchange" not in plan
 
 
+def test_a_view_of_parsed_lines_parses_only_the_selected_sensor(spark, data_dir):
+    plan = plan_of(select_sensor(spark, inputs.sensor_lines(spark, data_dir), "sensor_1"))
+    below_parsers = plan.split("Generate inline")[1:]
+    assert len(below_parsers) == 2
+    assert all("= sensor_1" in below.split("FileScan")[0] for below in below_parsers)
+
+
 def test_the_lateness_report_shuffles_only_partial_counts(spark, data_dir):
     plan = plan_of(lateness_by_sensor(inputs.complete_readings(spark, data_dir)))
     assert plan.count("Exchange hashpartitioning") == 1
