@@ -26,7 +26,14 @@ _SEED_ID = -1
 _MERGE_FANOUT = 16
 
 # Parquet skips by the key range of each page, so small sorted pages make a lookup read little.
-_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "2000"}
+# Every task's file spans all keys, though; a Bloom filter rules out those that hold no wanted one.
+_LOOKUP_LAYOUT = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.block.size": str(16 << 20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.enabled#{key}": "true",
+    "parquet.bloom.filter.candidates.number#{key}": "8",
+}
 _MAX_LOOKUP_KEYS = 256
 
 
@@ -104,7 +111,9 @@ class UpsertTable(Sink):
 
     @cached_property
     def _batches(self) -> AppendTable:
-        layout = _LOOKUP_LAYOUT if self.sorted_by_key else {}
+        layout = {}
+        if self.sorted_by_key and self.keys:
+            layout = {name.format(key=self.keys[0]): v for name, v in _LOOKUP_LAYOUT.items()}
         return AppendTable(self.spark, self.path, self.schema, layout)
 
     def is_new(self) -> bool:

@@ -30,6 +30,18 @@ def test_ten_keys_read_a_small_part_of_a_million(spark, configure, tmp_path):
     assert 0 < scanned_rows(found) <= 40_000
 
 
+def test_a_lookup_skips_the_files_that_hold_none_of_its_keys(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    wanted = [123_456, 567_890, 876_543]
+    keys = from_rows(spark, [(f"s{n}",) for n in wanted], "key string")
+    state = MicroBatch(keys, 1, str(tmp_path)).state("counts", "key string, n bigint", ["key"])
+    rows = spark.range(10**6).selectExpr("concat('s', id) AS key", "id AS n")
+    state.write(rows.repartition(40, "key"), 0)
+    found = state.read(before=1, matching=keys)
+    assert sorted(row.n for row in found.collect()) == wanted
+    assert 0 < scanned_rows(found) <= 24_000
+
+
 def test_only_sessions_near_a_batch_are_read(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", False)
     table = UpsertTable(spark, str(tmp_path), SESSION, SESSION_KEY, sorted_by_key=True)
