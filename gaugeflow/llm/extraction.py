@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import takewhile
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +21,7 @@ from gaugeflow.llm.expressions import text_of, unused_name
 from gaugeflow.llm.html_tokens import ARTICLE, FURNITURE, tokenize
 from gaugeflow.llm.tables import broadcast_if_small
 from gaugeflow.llm.urls import host_of
-from gaugeflow.llm.wrappers import MIX, PROSE_TAGS, Part
+from gaugeflow.llm.wrappers import HEADINGS, MIX, PROSE_TAGS, Part
 from gaugeflow.storage import materialize
 
 _WRAPPER_FIELDS = "host string, wrapper string"
@@ -28,13 +29,15 @@ _MERGE_SALTS = 256
 _PARTS_IN_MEMORY = 50_000
 _CACHED_WRAPPERS = 128
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_FRAMES = ("div", "form", "main", "section", "article")
 # Fixed text still weighs a little, for hosts whose pages all carry the same article.
 _FIXED_WEIGHT = 0.01
 _HEADLINE_BONUS = 4
 # Without a headline, a box needs this share of the weight around it to count as the article.
 _MIN_BODY_SHARE = 0.4
 _MIN_RUNNING_SHARE = 0.2
+# A shorter paragraph between headline and body is a byline or a date.
+_MIN_LEAD_CHARS = 100
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -71,8 +74,9 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
 
     The article is the element that the page declares as such, or else the one around most of the
     text that varies between the host's pages. Menus, declared furniture, records such as reader
-    comments, and slots with fixed text are left out of it. Parts that the wrapper does not know,
-    and pages without a wrapper, are judged on the page alone.
+    comments, slots with fixed text and a paragraph that opens or closes every article of the host
+    are left out of it. Parts that the wrapper does not know, and pages without a wrapper, are
+    judged on the page alone.
 
     A page that is null, empty or all furniture has an empty text. Repeated rows each get theirs.
     """
@@ -107,7 +111,7 @@ def _merged(samples: Iterable[tuple[str, Part]], settle: bool) -> Iterator[pa.Re
         for wrapper in held.values() if settle else ():
             for part in wrapper.walk():
                 if part.filling:
-                    part.filling.settle()
+                    part.filling.settle(part.instances)
         texts = list(map(wrappers.to_json, held.values()))
         return pa.record_batch([list(held), texts], names=["host", "wrapper"])
 
@@ -128,6 +132,7 @@ def _merged(samples: Iterable[tuple[str, Part]], settle: bool) -> Iterator[pa.Re
 
 
 def _main_text(page: Part) -> str:
+    _open_frame(page)
     region = _article(page)
     everything, running = (
         [slot for part in region for slot in _slots(part, with_records)]
@@ -136,10 +141,30 @@ def _main_text(page: Part) -> str:
     # Records are comments or teasers, unless the article consists of little else.
     is_enough = sum(map(_weight, running)) >= _MIN_RUNNING_SHARE * sum(map(_weight, everything))
     slots = running if is_enough else everything
-    blocks = (block for slot in _without_template(slots, region) for block in slot.blocks)
+    blocks = (
+        (place, text)
+        for slot in _without_template(slots, region)
+        for place, text in slot.blocks
+        if not slot.filling.is_constant(text)
+    )
     return "\n".join(text for _, text in sorted(blocks))
 
 
+def _open_frame(page: Part) -> None:
+    """On a page that is all furniture, take a box with a title and paragraphs for a mere frame."""
+    outside = list(_content(page))
+    if any(part.purpose == ARTICLE for part in outside) or _weight(page):
+        return
+    boxes = (box for part in outside for box in part.children if _is_furniture(box))
+    frames = (
+        box
+        for box in boxes
+        if box.tag in _FRAMES and {"h2", "p"} <= {inner.tag for inner in box.walk()}
+    )
+    if frame := max(frames, key=lambda box: sum(map(_weight, box.children)), default=None):
+        frame.purpose = ""
+
+
 def _without_template(slots: list[Part], region: list[Part]) -> list[Part]:
     """Leave out the slots whose texts recur on the site, such as notices and rotating adverts."""
     bulk = max(slots, key=_weight, default=None)
@@ -160,9 +185,20 @@ def _without_template(slots: list[Part], region: list[Part]) -> list[Part]:
 
 
 def _article(page: Part) -> list[Part]:
-    """The parts that make up the article: its body, and a headline that stands just outside."""
+    """The parts that make up the article: its body, and a headline and lead that stand before."""
     body = _body(page)
-    return [body] if any(p.tag == "h1" for p in body.walk()) else [*_headlines(page)[-1:], body]
+    if any(part.tag == "h1" for part in body.walk()):
+        return [body]
+    has_lead = body.purpose != ARTICLE
+    opening: list[Part] = []
+    for part in takewhile(lambda part: part is not body, _content(page)):
+        if part.tag == "h1":
+            opening = [part]
+        elif part.tag in HEADINGS:
+            has_lead = False
+        elif opening and has_lead and part.tag == "p" and _weight(part) >= _MIN_LEAD_CHARS:
+            opening.append(part)
+    return [*opening, body]
 
 
 def _body(page: Part) -> Part:
@@ -212,7 +248,7 @@ def _is_furniture(part: Part) -> bool:
     """Whether the page calls a part furniture. A frame around headline and text is none."""
     if part.purpose != FURNITURE:
         return False
-    if part.tag not in ("div", "form", "main", "section", "article") or _is_header(part):
+    if part.tag not in _FRAMES or _is_header(part):
         return True
     return not {"h1", "p"} <= {inner.tag for inner in part.walk()}
 
@@ -223,7 +259,7 @@ def _is_record(part: Part) -> bool:
         return False
     inner = list(part.walk())
     fields = sum(1 for below in inner if below.filling)
-    return fields > 1 and not any(below.tag in _HEADINGS[:3] for below in inner)
+    return fields > 1 and not any(below.tag in HEADINGS[:3] for below in inner)
 
 
 def _content(part: Part) -> Iterator[Part]:
@@ -234,20 +270,28 @@ def _content(part: Part) -> Iterator[Part]:
             yield from _content(child)
 
 
-def _headlines(part: Part) -> list[Part]:
-    return [inner for inner in _content(part) if inner.tag == "h1"]
+def _headlines(part: Part, tag: str = "h1") -> list[Part]:
+    return [inner for inner in _content(part) if inner.tag == tag]
+
+
+def _title(header: Part) -> list[Part]:
+    """The headings of the first rank in a header, or else those of the second."""
+    first, second = (
+        [heading for child in header.children for heading in _headlines(child, tag)]
+        for tag in HEADINGS[:2]
+    )
+    return first or second
 
 
 def _slots(part: Part, with_records: bool, parent_tag: str = "") -> Iterator[Part]:
     """The text slots below a part that are neither furniture nor menus."""
     if part.filling:
-        if not part.filling.is_menu or parent_tag in _HEADINGS:
+        if not part.filling.is_menu or parent_tag in HEADINGS:
             yield part
     elif _is_furniture(part):
         # An article's own header is furniture but for the headline.
-        for child in part.children if _is_header(part) else ():
-            for headline in _headlines(child):
-                yield from _slots(headline, with_records)
+        for headline in _title(part) if _is_header(part) else ():
+            yield from _slots(headline, with_records)
     elif with_records or not _is_record(part):
         for child in part.children:
             yield from _slots(child, with_records, parent_tag if part.label == MIX else part.tag)

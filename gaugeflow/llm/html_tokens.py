@@ -35,14 +35,16 @@ _ENDS = {
 }
 # Tags, and words in classes, ids and roles, by which pages declare what an element is for.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget
+    banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    related replies reply share sidebar social subscribe widget
     """.split()
 )
+# Inline elements that lose their content if they are hidden or adverts.
+_INLINE_BOXES = frozenset(["ins", "small", "span"])
 # Such classes describe a layout, as "has-sidebar" does, and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
 # Elements below this depth only break the text.
@@ -117,8 +119,10 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str | None, str]]:
         tag = tag.lower()
         yield html[place : markup.start()], bool(slash), tag, attributes
         place = markup.end()
-        if tag in _MUTE and not (slash or attributes.endswith("/") or tag in never_closed):
-            if end := re.compile(rf"(?i)</{tag}\b").search(html, place):
+        if slash or attributes.endswith("/") or tag in never_closed:
+            continue
+        if _is_mute(tag, attributes):
+            if end := _end_tag(tag, html, place):
                 place = end.start()
             elif tag in ("script", "style"):
                 place = len(html)
@@ -127,12 +131,28 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str | None, str]]:
     yield html[place:], False, None, ""
 
 
-def _opening(tag: str, attributes: str) -> Open:
+def _is_mute(tag: str, attributes: str) -> bool:
+    if tag in _INLINE_BOXES and attributes:
+        return _opening(tag, attributes, _ADVERT_WORDS).purpose == FURNITURE
+    return tag in _MUTE
+
+
+def _end_tag(tag: str, html: str, place: int) -> re.Match | None:
+    """The end of the element whose content starts at ``place``. Only inline boxes nest."""
+    depth = 1
+    for found in re.compile(rf"(?i)<(/?){tag}\b").finditer(html, place):
+        depth += -1 if found[1] else tag in _INLINE_BOXES
+        if depth == 0:
+            return found
+    return None
+
+
+def _opening(tag: str, attributes: str, unwanted: frozenset[str] = _FURNITURE_WORDS) -> Open:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = re.findall("[a-z]+", " ".join(n for n in names if not n.startswith(_LAYOUT_PREFIXES)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+    if hidden or tag in _FURNITURE_TAGS or not unwanted.isdisjoint(words):
         purpose = FURNITURE
     else:
         purpose = ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else ""

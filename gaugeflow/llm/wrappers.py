@@ -12,6 +12,7 @@ aligning it with the next page or with another wrapper:
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -19,12 +20,13 @@ from typing import NamedTuple
 
 import xxhash
 
-from gaugeflow.llm.html_tokens import Open, Text
+from gaugeflow.llm.html_tokens import FURNITURE, Open, Text
 
 SLOT, MIX = "#text", "#mix"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Running text comes in any order, so it forms one repeated group of optional members: a mix.
-PROSE_TAGS = frozenset([SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
+PROSE_TAGS = frozenset([SLOT, *HEADINGS, *"blockquote dl figure ol p pre ul".split()])
 
 _BOXES = ("div", "td")
 _MAX_PERIOD = 4
@@ -33,7 +35,13 @@ _MAX_WIDTH = 48
 _MAX_PARTS = 1000
 _SKETCH_SIZE = 32
 _PAGES_PER_FIXED_TEXT = 3
+_PAGES_PER_CONSTANT = 8
 _MAX_LINK_SHARE = 0.7
+# Headings of reader comments and of links to other articles, in English, German, French, Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"(?i)[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare?"
+    r"|commentaires?|comentarios?|related(?: articles| posts| stories)?)[\W\d]*"
+)
 
 
 @dataclass
@@ -46,6 +54,8 @@ class Filling:
     """The smallest hashes of its different texts."""
     sources: list[int]
     """The smallest hashes of the different pages that filled it."""
+    constants: list[int]
+    """Hashes of the texts that start or end a run of its blocks on every page."""
     variants: int = 0
     """About how many different texts it has held."""
     is_fixed: bool = False
@@ -56,17 +66,26 @@ class Filling:
         """Whether most of its text is inside links."""
         return self.link_chars > _MAX_LINK_SHARE * self.chars
 
-    def absorb(self, other: Filling) -> None:
+    def is_constant(self, text: str) -> bool:
+        """Whether every page has this very block among others that vary. Only a wrapper knows."""
+        return self.variants > len(self.constants) > 0 and _hash(text) in self.constants
+
+    def absorb(self, other: Filling, same_page: bool) -> None:
         """Add what another slot has seen."""
+        combined = set.union if same_page else set.intersection
+        self.constants = sorted(combined(set(self.constants), other.constants))[:_SKETCH_SIZE]
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.texts = sorted({*self.texts, *other.texts})[:_SKETCH_SIZE]
         self.sources = sorted({*self.sources, *other.sources})[:_SKETCH_SIZE]
 
-    def settle(self) -> None:
-        """Draw the conclusions once all pages are in, and let go of the hashes."""
+    def settle(self, blocks: int) -> None:
+        """Draw the conclusions once all ``blocks`` are in, and let go of the sketches."""
         self.variants = int(_distinct(self.texts))
         self.is_fixed = self.variants * _PAGES_PER_FIXED_TEXT <= _distinct(self.sources)
+        # Edited copies of one article start and end alike too, but most of their blocks recur.
+        if _distinct(self.sources) < _PAGES_PER_CONSTANT or 2 * self.variants < blocks:
+            self.constants = []
         self.texts, self.sources = [], []
 
 
@@ -140,8 +159,8 @@ def wrapper_of(tokens: Iterable[Open | Text | None], page_hash: int) -> Part:
             if len(content) == 1 and isinstance(content[0], _Leaf) and not content[0].opening:
                 stack[-1][1].append(_Leaf(opening, content[0].place, content[0].token))
             elif content or opening.purpose:
-                stack[-1][1].append(Part(*opening, _folded(content, page_hash)))
-    return Part("page", children=_folded(stack[0][1], page_hash))
+                stack[-1][1].append(Part(*opening, _children(content, page_hash)))
+    return Part("page", children=_children(stack[0][1], page_hash))
 
 
 def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
@@ -151,7 +170,7 @@ def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
     wrapper.instances += sample.instances
     wrapper.pages += 0 if same_page else sample.pages
     if wrapper.filling:
-        wrapper.filling.absorb(sample.filling)
+        wrapper.filling.absorb(sample.filling, same_page)
         wrapper.blocks += sample.blocks
         return
     pairs = _aligned(wrapper, sample)
@@ -209,6 +228,10 @@ def from_json(text: str) -> Part:
     return part(json.loads(text))
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh32_intdigest(text.encode())
+
+
 def _distinct(smallest_hashes: list[int]) -> float:
     if len(smallest_hashes) < _SKETCH_SIZE:
         return len(smallest_hashes)
@@ -225,8 +248,9 @@ def _slot_of(leaves: list[_Leaf], page_hash: int) -> Part:
     """One slot, in its element, for a run of leaves that are alike: most of a page is such runs."""
     count, opening = len(leaves), leaves[0].opening
     texts, link_chars = zip(*(leaf.token for leaf in leaves))
-    hashes = sorted({xxhash.xxh32_intdigest(text.encode()) for text in texts})[:_SKETCH_SIZE]
-    filling = Filling(sum(map(len, texts)), sum(link_chars), hashes, [page_hash])
+    hashes = list(map(_hash, texts))
+    smallest, ends = sorted(set(hashes))[:_SKETCH_SIZE], sorted({hashes[0], hashes[-1]})
+    filling = Filling(sum(map(len, texts)), sum(link_chars), smallest, [page_hash], ends)
     blocks = [(leaf.place, leaf.token.text) for leaf in leaves]
     slot = Part(SLOT, instances=count, filling=filling, blocks=blocks)
     if not opening:
@@ -235,6 +259,20 @@ def _slot_of(leaves: list[_Leaf], page_hash: int) -> Part:
     return Part(*opening, [mix], repeated=count > 1, instances=count)
 
 
+def _children(content: list[Part | _Leaf], page_hash: int) -> list[Part]:
+    """The parts of an element. A last section with a heading such as "Comments" is furniture."""
+    later_rank = len(HEADINGS)
+    for index in reversed(range(len(content))):
+        item = content[index]
+        tag = item.opening.label[:2] if isinstance(item, _Leaf) and item.opening else ""
+        if tag in HEADINGS[:later_rank]:
+            later_rank = HEADINGS.index(tag)
+            if later_rank and _APPENDIX_HEADING.fullmatch(item.token.text):
+                appendix = Part("aside", FURNITURE, _folded(content[index:], page_hash))
+                return [*_folded(content[:index], page_hash), appendix]
+    return _folded(content, page_hash)
+
+
 def _folded(content: list[Part | _Leaf], page_hash: int) -> list[Part]:
     def kind(item: Part | _Leaf):
         # Neighbouring boxes without a class may serve different ends, so they stay apart here.

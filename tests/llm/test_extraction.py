@@ -35,6 +35,14 @@ LAYOUTS = {
         <div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div>""",
     "tables": f"""<form><table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{{advert}}
         <tr><td>{NOTICE}</table></form>""",
+    "framed": f"""<form><div>{MENU}</div><div class="b"><h2>{{title}}</h2>{{body}}</div></form>""",
+    "second-rank": """<header><h1>Site</h1></header><div class="content sidebar-right">
+        <article><header><h2>{title}</h2></header>{body}</article></div>""",
+    "appendix": """<div class="b"><h1>{title}</h1>{body}
+        <h3>2 Comments</h3><ul><li>On {title}<li><h4>Someone</h4>{body}</ul></div>""",
+    "inline": """<article><h1>{title}<span hidden>x <span>y</span> z</span></h1>
+        <ins class="advert">On {title}</ins>{body}</article>""",
+    "signed": "<article><h1>{title}</h1>{body}<p>Subscribe for more.</p></article>",
 }
 
 
@@ -105,6 +113,12 @@ ODD_PAGES = [
         "A bold <p> é\nnext",
     ),
     ('<title>T</title><script>"</p>"</script><p>x<button>Go</button><style>p{', "x"),
+    ('<p>a <span class="ad">b <span class="comment">c</span></p>', "a b c"),
+    ("<h2>Comments</h2><p>Use #.</p><h2>Loops</h2>", "Comments\nUse #.\nLoops"),
+    (
+        f"<h1>Top</h1><p>By me</p><div><p>{NOTICE}</div><section><p>{NOTICE * 2}</section>",
+        f"Top\n{NOTICE}\n{NOTICE * 2}",
+    ),
     ("<div>" * 5000 + "deep", "deep"),
     (
         "<article>" + "<p>many words</p><div>more</div>" * 5000,
@@ -126,6 +140,13 @@ def test_an_article_that_all_pages_of_a_host_repeat_is_kept(spark):
     assert set(extracted(spark, rows).values()) == {NOTICE}
 
 
+def test_edited_copies_of_one_article_keep_their_common_paragraphs(spark):
+    common = [made_up_prose(seed, 3) for seed in range(4)]
+    blocks = {n: [*common[:2], made_up_prose(50 + n, 3), *common[2:]] for n in range(12)}
+    rows = [(n, "http://a.example/", "<p>" + "<p>".join(some)) for n, some in blocks.items()]
+    assert extracted(spark, rows) == {n: "\n".join(some) for n, some in blocks.items()}
+
+
 def test_headlines_that_recur_stay_but_a_constant_heading_goes(spark):
     texts = {n: f"Weekly report {n % 2}\n{made_up_prose(n, 3)}" for n in range(12)}
     layout = "<article><h1>{}</h1><p>{}</p><h3>Share this</h3></article>"
