@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gaugeflow.llm.expressions import unused_name
 from gaugeflow.storage import work_folder
@@ -72,26 +73,28 @@ def without_listed(docs: DataFrame, table: DataFrame) -> DataFrame:
     return others.union(suspects.join(ids, matches, "left_anti"))
 
 
-def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the ``note`` that a stored table holds for each ``doc_id``, or null."""
+def with_note(docs: DataFrame, notes: DataFrame, name: str, on: str = "doc_id") -> DataFrame:
+    """Add as ``name`` the ``note`` that a stored table holds for each value of ``on``, or null."""
     key = unused_name()
-    suspects, others = sieve(docs, notes)
-    notes = notes.select(F.col("doc_id").alias(key), F.col("note").alias(name))
-    noted = suspects.join(notes, F.col("doc_id") == F.col(key), "left").drop(key)
+    suspects, others = sieve(docs, notes, on)
+    notes = notes.select(F.col(on).alias(key), F.col("note").alias(name))
+    noted = suspects.join(notes, F.col(on) == F.col(key), "left").drop(key)
     return others.withColumn(name, F.lit(None)).union(noted)
 
 
-def sieve(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` a stored table may hold, and those that it surely does not.
+def sieve(docs: DataFrame, table: DataFrame, on: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The documents whose id ``on`` a stored table may hold, and those that it surely does not.
 
-    The table's ids are hashed into a bitmap that fits the bound for broadcasts however many they
-    are, so no text is shuffled. Each 64 consecutive ids share a word of it. The fuller the bitmap,
-    the more documents are suspected in vain, which costs a join work but never changes its result.
+    The table's ids, integers or strings, are hashed into a bitmap that fits the bound for
+    broadcasts however many they are, so no text is shuffled. Each 64 consecutive integers share a
+    word of it. The fuller the bitmap, the more documents are suspected in vain, which costs a join
+    work but never changes its result.
     """
     slots = _broadcast_bound(table) // _SLOT_BYTES
     if slots < 1:
         return docs, docs.limit(0)
-    number = F.col("doc_id").cast("long")
+    is_text = isinstance(table.schema[on].dataType, StringType)
+    number = F.xxhash64(F.col(on).cast("string")) if is_text else F.col(on).cast("long")
     block = F.xxhash64(F.shiftright(number, 6))
     own_slot = F.pmod(block, F.lit(slots))
     own_bit = number.bitwiseXOR(F.shiftright(block, 58)).bitwiseAND(63).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.expressions import let, text_of, unused_name
-from gaugeflow.llm.tables import Workspace, broadcast_if_small
+from gaugeflow.llm.tables import Workspace, broadcast_if_small, with_note
 from gaugeflow.llm.urls import host_of, normal_form, path_of, resolved
 from gaugeflow.storage import materialize
 
@@ -69,35 +69,32 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Repeated rows
     get the same verdict. Links with a null end and rules without a host or a known verdict are
     ignored; a rule without a path covers its whole host.
+
+    Decisions are made on the distinct URLs alone. A page is then shuffled at most once, and only
+    if a rule or a block may apply to it.
     """
+    url = F.col("url").cast("string")
     with Workspace(pages.sparkSession, "aliases") as work:
         links = work.store(links.select("source", "target").where("source != target"))
         ends = links.select(F.explode(F.array("source", "target")).alias("url"))
-        urls = ends.union(pages.select("url")).distinct()
-        ruled = materialize(_ruled(urls, work.store(_usable(rules))), "url-rules")
-        blocked = materialize(_blocked_nodes(ruled, links, work), "blocked-aliases")
-
-    own, inherited = unused_name(), unused_name()
-    url = F.col("url").cast("string")
-    judged = pages.join(
-        ruled.select(F.struct("*").alias(own)), url == F.col(own)["url"], "left"
-    ).join(
-        blocked.select(F.struct("*").alias(inherited)),
-        normal_form(url) == F.col(inherited)["node"],
-        "left",
-    )
-    rule = F.col(own)["rule"]
-    alias = F.when(rule.isNull(), F.col(inherited)["blocked_alias"])
-    verdict = F.coalesce(F.col(own)["verdict"], F.when(alias.isNull(), ALLOW).otherwise(BLOCK))
-    return judged.withColumns(
-        {
-            "host": host_of(url),
-            "path": path_of(url),
-            "rule": rule,
-            "verdict": verdict,
-            "blocked_alias": alias,
-        }
-    ).drop(own, inherited)
+        urls = work.store(ends.union(pages.select(url)).distinct())
+        ruled = work.store(_ruled(urls, work.store(_usable(rules))))
+        aliases = urls.join(_blocked_nodes(ruled, links, work), normal_form(url) == F.col("node"))
+        inherited = aliases.join(ruled, "url", "left_anti").withColumn("verdict", F.lit(BLOCK))
+        decided = ruled.unionByName(inherited, allowMissingColumns=True)
+        note = F.struct("rule", "verdict", "blocked_alias").alias("note")
+        decisions = materialize(decided.select("url", note), "url-decisions")
+
+    name = unused_name()
+    decision = F.col(name)
+    added = {
+        "host": host_of(url),
+        "path": path_of(url),
+        "rule": decision["rule"],
+        "verdict": F.coalesce(decision["verdict"], F.lit(ALLOW)),
+        "blocked_alias": decision["blocked_alias"],
+    }
+    return with_note(pages, decisions, name, on="url").withColumns(added).drop(name)
 
 
 def _attribute(tag: Column, name: str) -> Column:

@@ -13,6 +13,7 @@ from gaugeflow.llm.tables import Workspace
 from gaugeflow.llm.url_filter import declared_links, filter_urls, rule_table
 from gaugeflow.llm.urls import resolved
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.feeds import plan_of
 from tests.llm.plain import components
 
 PAGES = "page_id long, url string, html string"
@@ -69,6 +70,16 @@ def test_blocks_reach_aliases_but_not_through_an_allow(spark, no_broadcasts):
     assert judged.where("page_id = 2").first().blocked_alias == "http://m.bad.test/x"
 
 
+def test_pages_meet_one_shuffled_join_and_no_python(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    hosts = ["bad.test", "good.test", "other.test"]
+    pages = spark.createDataFrame([(n, f"http://{h}/", h) for n, h in enumerate(hosts)], PAGES)
+    judged = filter_urls(pages, rule_table(spark, RULES), declared_links(pages))
+    plan = plan_of(judged)
+    assert plan.count("SortMergeJoin") == 1 and "Python" not in plan
+    assert_same_rows(judged.select("html", "verdict"), list(zip(hosts, ["block", "allow", "allow"])))
+
+
 def test_links_resolve_as_in_a_browser(spark):
     base = "https://a.test/b/c/d?q=1"
     links = [
