@@ -10,12 +10,12 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from functools import cached_property
-from itertools import islice
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,8 +23,8 @@ from gaugeflow.llm import batches
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 650_000
-_CACHED_WORD_BYTES = 64
+# A slot of the cache has so many cells for a word's bytes and for its ids, lengths included.
+_WORD_CELLS, _ID_CELLS = 24, 12
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x500
 _IS_STOP = np.isin(np.arange(256), list(b",.;:!?#$%&*)"))
@@ -54,6 +54,50 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(breaks)
 
 
+class WordCache:
+    """The ids of short words in flat arrays of a fixed size; a new word takes over its slot.
+
+    A slot has 48 bytes if ids fit into 16 bits, a fraction of an entry in a dictionary.
+    """
+
+    def __init__(self, largest_id: int, slots: int = 2**20):
+        self._words = np.zeros((slots, _WORD_CELLS), np.uint8).view(np.uint64)
+        self._ids = np.zeros((slots, _ID_CELLS), np.min_scalar_type(largest_id))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The packed ids of each word, from ``encode`` for those that the cache does not hold."""
+        spelled = _as_cells(*batches.flat_bytes(words), _WORD_CELLS)
+        keys = spelled.view(np.uint64)
+        slots = (reduce(batches.chain_hashes, keys.T) % len(self._words)).astype(np.int64)
+        is_held = (self._words[slots] == keys).all(axis=1)
+        held, new = np.flatnonzero(is_held), np.flatnonzero(~is_held)
+        held_ids, held_offsets = _from_cells(self._ids[slots[held]])
+        new_ids = pa.array(map(encode, words.take(new).to_pylist()), pa.large_binary())
+
+        data, offsets = batches.flat_bytes(new_ids)
+        cells = _as_cells(data.view(TOKEN), offsets // TOKEN.itemsize, _ID_CELLS)
+        fitting = np.flatnonzero((spelled[new, 0] < _WORD_CELLS) & (cells[:, 0] < _ID_CELLS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._words[taken], self._ids[taken] = keys[new[fitting[first]]], cells[fitting[first]]
+
+        both = [batches.binary_array(held_ids.astype(TOKEN), held_offsets), new_ids]
+        return pa.concat_arrays(both).take(np.argsort(np.append(held, new), kind="stable"))
+
+
+def _as_cells(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """A row per item: its length, its values, then zeros. A length of ``width`` means too long."""
+    lengths = np.minimum(np.diff(offsets), width)
+    rows = sliding_window_view(np.pad(values, (1, width)), width)[offsets[:-1]]
+    rows *= np.arange(width) <= lengths[:, None]
+    rows[:, 0] = lengths
+    return rows
+
+
+def _from_cells(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = rows[:, 1:]
+    return values[np.arange(values.shape[1]) < rows[:, :1]], batches.offsets_of(rows[:, 0])
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, from a bounded cache of words."""
 
@@ -61,7 +105,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache(max(self.tokenizer.get_vocab().values()))
         # A word of plain letters is one piece that is prepared letter by letter, so it can go
         # straight to the merges. That is three times as fast as the tokenizer's whole pipeline.
         letters = "".join(filter(str.isalpha, map(chr, range(_ALPHABETS_END))))
@@ -75,7 +119,7 @@ class WordEncoder:
         """The ids of flat UTF-8 texts, and their offsets."""
         starts = word_starts(data, offsets)
         words = batches.binary_array(data, starts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._cache.ids_of(words.dictionary, self._encode_word)
         ids, byte_offsets = batches.flat_bytes(distinct.take(words.indices))
         return ids.view(TOKEN), byte_offsets[np.searchsorted(starts, offsets)] // TOKEN.itemsize
 
@@ -93,23 +137,13 @@ class WordEncoder:
             table[index] = token.encode() if plain else token.translate(to_byte).encode("latin-1")
         return pa.array(table, pa.large_binary())
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        known = self._known.get
-        return pa.array([known(word) or self._learn(word) for word in words], pa.large_binary())
-
-    def _learn(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
         if self._plain_word.fullmatch(text):
             ids = [token.id for token in self._merge(text.translate(self._spelling))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _normalized(self, text: str) -> str:
         normalizer = self.tokenizer.normalizer

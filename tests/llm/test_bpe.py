@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from gaugeflow.llm import bpe, queries
 from gaugeflow.llm.batches import flat_bytes
-from gaugeflow.llm.tokens import WordEncoder
+from gaugeflow.llm.tokens import WordCache, WordEncoder
 from tests.llm.plain import documents, made_up_prose
 
 # Pieces of deliberately awkward text.
@@ -106,3 +106,23 @@ def test_the_query_digests_the_ids_of_the_corpus(spark, corpus_dir, byte_tokeniz
         for (doc_id, text), e in zip(texts.items(), encoded)
     }
     assert {row[:4] for row in queries.bpe_round_trip(spark, corpus_dir).collect()} == expected
+
+
+@pytest.mark.parametrize("slots, largest_id", [(1, 255), (7, 50_000), (4096, 200_000)])
+def test_the_cache_gives_the_same_ids_however_words_collide(slots, largest_id):
+    def encode(word: bytes) -> bytes:
+        return np.array([largest_id - byte for byte in word.strip()], "<u4").tobytes()
+
+    dice, cache = random.Random(5), WordCache(largest_id, slots)
+    pool = [end * length for end in (b"\0", b"a", b" ") for length in (*range(30), 256, 300)]
+    pool += [b" " * length + end for end in (b"a", b"b") for length in range(20, 27)]
+    for count in [0, 1, *[60] * 20]:
+        words = dice.choices(pool, k=count)
+        found = cache.ids_of(pa.array(words, pa.large_binary()), encode)
+        assert found.to_pylist() == list(map(encode, words))
+
+
+def test_a_cached_word_is_not_encoded_again():
+    cache, words = WordCache(255), pa.array([b"one", b" two"], pa.large_binary())
+    first = cache.ids_of(words, lambda word: len(word).to_bytes(4, "little"))
+    assert cache.ids_of(words, lambda word: pytest.fail("encoded again")) == first
