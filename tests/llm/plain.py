@@ -65,9 +65,9 @@ def near_duplicate_groups(texts: dict[int, str | None], width: int, percent: int
             holders[value].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     links = [
-        (a, b) for (a, b), n in shared.items() if 100 * n >= percent * (
-            len(sets[a]) + len(sets[b]) - n
-        )
+        (a, b)
+        for (a, b), n in shared.items()
+        if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
     return [(i, len(sets[i]), root, i == root) for i, root in components(sets, links).items()]
 

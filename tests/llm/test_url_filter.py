@@ -77,7 +77,8 @@ def test_pages_meet_one_shuffled_join_and_no_python(spark, configure):
     judged = filter_urls(pages, rule_table(spark, RULES), declared_links(pages))
     plan = plan_of(judged)
     assert plan.count("SortMergeJoin") == 1 and "Python" not in plan
-    assert_same_rows(judged.select("html", "verdict"), list(zip(hosts, ["block", "allow", "allow"])))
+    expected = list(zip(hosts, ["block", "allow", "allow"]))
+    assert_same_rows(judged.select("html", "verdict"), expected)
 
 
 def test_links_resolve_as_in_a_browser(spark):
