@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from gaugeflow.operators.sessions import SESSION, SESSION_KEY, session_cells, within_reach
+from gaugeflow.session import MIN_LOOKUP_BYTES
 from gaugeflow.sinks.tables import UpsertTable
 from gaugeflow.sources.literal import from_rows
 from gaugeflow.streaming.batch import MicroBatch
@@ -42,6 +43,17 @@ def test_a_lookup_skips_the_files_that_hold_none_of_its_keys(spark, configure, t
     assert 0 < scanned_rows(found) <= 24_000
 
 
+def test_skipping_loses_no_odd_key(spark, configure, tmp_path):
+    configure(MIN_LOOKUP_BYTES, 0)
+    odd, schema = [None, "", " a", "\u00e9", "e\u0301", "😀" * 100], "n bigint, key string"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], sorted_by_key=True)
+    filler = spark.range(100, 5000).selectExpr("id", "string(id)")
+    table.write(from_rows(spark, list(enumerate(odd)), schema).union(filler).repartition(3), 0)
+    for n, key in enumerate(odd):
+        found = table.read(matching=from_rows(spark, [(key,)], "key string"))
+        assert found.collect() == [(n, key)]
+
+
 def test_only_sessions_near_a_batch_are_read(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", False)
     table = UpsertTable(spark, str(tmp_path), SESSION, SESSION_KEY, sorted_by_key=True)
