@@ -3,6 +3,8 @@
 Each task folds its pages into one wrapper per host, and these partial wrappers are merged in two
 salted steps. No page is shuffled for that, and a host with a third of all pages is spread like any
 other. Each page is then matched against its host's wrapper, whose slots tell content from template.
+
+A host with more layouts than a wrapper can hold gets the same statistics from ``part_counts``.
 """
 
 from __future__ import annotations
@@ -10,21 +12,25 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gaugeflow.llm import batches, wrappers
+from gaugeflow.llm import batches, part_counts, wrappers
 from gaugeflow.llm.expressions import text_of, unused_name
 from gaugeflow.llm.html_tokens import ARTICLE, FURNITURE, tokenize
-from gaugeflow.llm.tables import broadcast_if_small
+from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small, is_small, with_note
 from gaugeflow.llm.urls import host_of
 from gaugeflow.llm.wrappers import HEADINGS, MIX, PROSE_TAGS, Part
 from gaugeflow.storage import materialize
 
-_WRAPPER_FIELDS = "host string, wrapper string"
+_WRAPPER_FIELDS = "host string, wrapper string, is_partial boolean"
+_PAGE_FIELDS = f"page long, source long, parts array<struct<{part_counts.PART_FIELDS}>>"
 _MERGE_SALTS = 256
 _PARTS_IN_MEMORY = 50_000
 _CACHED_WRAPPERS = 128
@@ -40,36 +46,65 @@ _MIN_RUNNING_SHARE = 0.2
 _MIN_LEAD_CHARS = 100
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table of ``host`` and ``wrapper``, which ``wrappers.from_json`` reads.
+class Sites(NamedTuple):
+    """The stored tables that describe the hosts of some pages."""
+
+    wrappers: DataFrame
+    """Per ``host`` its ``wrapper``, which ``wrappers.from_json`` reads, and ``is_partial``."""
+    layouts: DataFrame
+    """For each page of a host with a partial wrapper, the host's counts of the page's parts."""
+
+
+def infer_wrappers(pages: DataFrame) -> Sites:
+    """The wrappers and counts of all hosts, from one pass over the pages.
 
     Pages without a host belong to no site and get no wrapper.
     """
-
-    def page_wrappers(page_batches) -> Iterator[tuple[str, Part]]:
-        for htmls, hosts in batches.text_slices(page_batches):
-            for html, host in zip(htmls.to_pylist(), hosts.to_pylist()):
+    schema = StructType.fromDDL(f"{_WRAPPER_FIELDS}, {_PAGE_FIELDS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(page_batches):
+        held = _HostWrappers(settle=False)
+        for columns in batches.text_slices(page_batches):
+            rows = []
+            for html, host, key in zip(*(column.to_pylist() for column in columns)):
                 page = _parsed(html)
+                parts = part_counts.part_rows(page, host)
+                rows.append({"host": host, "page": key, "source": key, "parts": parts})
                 for part in page.walk():
                     part.blocks.clear()
-                yield host, page
+                rows += held.add(host, page)
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        yield pa.RecordBatch.from_pylist(held.release(), arrow_schema)
 
     def merge(wrapper_batches, settle: bool):
-        rows = (row for batch in wrapper_batches for row in zip(*batch.to_pydict().values()))
-        return _merged(((host, wrappers.from_json(text)) for host, text in rows), settle)
-
-    hosted = pages.select(text_of("html").alias("html"), host_of(F.col("url")).alias("host"))
-    merged = hosted.where("host != ''").mapInArrow(
-        lambda page_batches: _merged(page_wrappers(page_batches), False), _WRAPPER_FIELDS
+        held = _HostWrappers(settle)
+        for row in (row for batch in wrapper_batches for row in batch.to_pylist()):
+            sample = wrappers.from_json(row["wrapper"])
+            sample.is_partial = row["is_partial"]
+            if rows := held.add(row["host"], sample):
+                yield pa.RecordBatch.from_pylist(rows)
+        if rows := held.release():
+            yield pa.RecordBatch.from_pylist(rows)
+
+    hosted = pages.select(
+        text_of("html").alias("html"), host_of(F.col("url")).alias("host"), _page_key().alias("key")
     )
-    salt = F.spark_partition_id() % _MERGE_SALTS
-    for keys, settle in ((["host", salt], False), (["host"], True)):
-        ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        merged = ordered.mapInArrow(partial(merge, settle=settle), _WRAPPER_FIELDS)
-    return materialize(merged, "wrappers")
-
-
-def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    with Workspace(pages.sparkSession, "sites") as work:
+        described = work.store(hosted.where("host != ''").mapInArrow(describe, schema))
+        merged = described.where("wrapper IS NOT NULL").select("host", "wrapper", "is_partial")
+        salt = F.spark_partition_id() % _MERGE_SALTS
+        for keys, settle in ((["host", salt], False), (["host"], True)):
+            ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
+            merged = ordered.mapInArrow(partial(merge, settle=settle), _WRAPPER_FIELDS)
+        merged = materialize(merged, "wrappers")
+        listed = described.where("page IS NOT NULL")
+        large = merged.where("is_partial").select("host")
+        large = broadcast_if_small(large, F.octet_length("host"))
+        return Sites(merged, part_counts.layout_notes(listed.join(large, "host"), work))
+
+
+def extract_main_text(pages: DataFrame, sites: Sites) -> DataFrame:
     """Add ``text``, the blocks of the page's article on one line each, and its ``n_chars``.
 
     The article is the element that the page declares as such, or else the one around most of the
@@ -81,54 +116,75 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     A page that is null, empty or all furniture has an empty text. Repeated rows each get theirs.
     """
 
-    def extract(htmls: pa.Array, known: pa.Array):
+    def extract(*columns: pa.Array):
         read = lru_cache(_CACHED_WRAPPERS)(wrappers.from_json)
         texts = []
-        for html, wrapper in zip(htmls.to_pylist(), known.to_pylist()):
+        for html, host, wrapper, layout in zip(*(column.to_pylist() for column in columns)):
             page = _parsed(html)
-            if wrapper:
+            if layout:
+                part_counts.apply_layout(page, host, layout)
+            elif wrapper:
                 wrappers.match(page, read(wrapper))
             texts.append(_main_text(page))
         return texts, list(map(len, texts))
 
-    host, wrapper = unused_name(), unused_name()
-    named = host_wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
+    host, wrapper, layout = added = [unused_name() for _ in range(3)]
+    named = sites.wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
     named = broadcast_if_small(named, F.octet_length(host) + F.octet_length(wrapper))
-    paired = pages.join(named, host_of(F.col("url")) == F.col(host), "left")
+    noted = _with_page_note(pages, sites.layouts, layout, part_counts.LAYOUT_BYTES)
+    paired = noted.join(named, host_of(F.col("url")) == F.col(host), "left")
     fields = "text string, n_chars long"
-    extracted = batches.with_computed(paired, extract, fields, text_of("html"), F.col(wrapper))
-    return extracted.drop(host, wrapper)
+    extracted = batches.with_computed(paired, extract, fields, text_of("html"), *map(F.col, added))
+    return extracted.drop(*added)
+
+
+def _page_key() -> Column:
+    return F.xxhash64(host_of(F.col("url")), text_of("html"))
+
+
+def _with_page_note(pages: DataFrame, notes: DataFrame, name: str, entry_bytes: int) -> DataFrame:
+    """Add each page's note as ``name``. Pages are shuffled only for notes too many to broadcast."""
+    key = unused_name()
+    keyed, notes = pages.withColumn(key, _page_key()), notes.withColumnRenamed("page", key)
+    if is_small(notes, ID_BYTES + entry_bytes * F.size("note")):
+        return keyed.join(F.broadcast(notes.withColumnRenamed("note", name)), key, "left").drop(key)
+    return with_note(keyed, notes, name, key).drop(key)
 
 
 def _parsed(html: str) -> Part:
     return wrappers.wrapper_of(tokenize(html), xxhash.xxh32_intdigest(html.encode()))
 
 
-def _merged(samples: Iterable[tuple[str, Part]], settle: bool) -> Iterator[pa.RecordBatch]:
-    """Fold wrappers by host in bounded memory. Samples in order of host give one row per host."""
-
-    def rows() -> pa.RecordBatch:
-        for wrapper in held.values() if settle else ():
+class _HostWrappers:
+    """Folds wrappers by host in bounded memory. Samples in order of host give one row per host."""
+
+    def __init__(self, settle: bool):
+        self._settle = settle
+        self._held: dict[str, Part] = {}
+        self._sizes: dict[str, int] = {}
+        self._total = 0
+
+    def add(self, host: str, sample: Part) -> list[dict]:
+        """Fold a sample in, and return the rows of the wrappers that had to make room for it."""
+        rows = self.release() if host not in self._held and self._total > _PARTS_IN_MEMORY else []
+        if self._held.setdefault(host, sample) is not sample:
+            wrappers.generalize(self._held[host], sample)
+        size = wrappers.prune(self._held[host])
+        self._total += size - self._sizes.get(host, 0)
+        self._sizes[host] = size
+        return rows
+
+    def release(self) -> list[dict]:
+        """Hand over all wrappers as rows."""
+        held, self._held, self._sizes, self._total = self._held, {}, {}, 0
+        for wrapper in held.values() if self._settle else ():
             for part in wrapper.walk():
                 if part.filling:
                     part.filling.settle(part.instances)
-        texts = list(map(wrappers.to_json, held.values()))
-        return pa.record_batch([list(held), texts], names=["host", "wrapper"])
-
-    held: dict[str, Part] = {}
-    sizes: dict[str, int] = {}
-    total = 0
-    for host, sample in samples:
-        if host not in held and total > _PARTS_IN_MEMORY:
-            yield rows()
-            held, sizes, total = {}, {}, 0
-        if held.setdefault(host, sample) is not sample:
-            wrappers.generalize(held[host], sample)
-        size = wrappers.prune(held[host])
-        total += size - sizes.get(host, 0)
-        sizes[host] = size
-    if held:
-        yield rows()
+        return [
+            {"host": host, "wrapper": wrappers.to_json(wrapper), "is_partial": wrapper.is_partial}
+            for host, wrapper in held.items()
+        ]
 
 
 def _main_text(page: Part) -> str:

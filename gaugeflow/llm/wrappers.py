@@ -28,9 +28,9 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Running text comes in any order, so it forms one repeated group of optional members: a mix.
 PROSE_TAGS = frozenset([SLOT, *HEADINGS, *"blockquote dl figure ol p pre ul".split()])
 
-_BOXES = ("div", "td")
+BOXES = ("div", "td")
 _MAX_PERIOD = 4
-# A wrapper forgets its rarest parts beyond these sizes. Pages that have them still keep their text.
+# Beyond these sizes a wrapper is partial, and its site is counted by ``part_counts`` instead.
 _MAX_WIDTH = 48
 _MAX_PARTS = 1000
 _SKETCH_SIZE = 32
@@ -81,12 +81,16 @@ class Filling:
 
     def settle(self, blocks: int) -> None:
         """Draw the conclusions once all ``blocks`` are in, and let go of the sketches."""
-        self.variants = int(_distinct(self.texts))
-        self.is_fixed = self.variants * _PAGES_PER_FIXED_TEXT <= _distinct(self.sources)
+        self.conclude(blocks, int(_distinct(self.texts)), _distinct(self.sources))
+        self.texts, self.sources = [], []
+
+    def conclude(self, blocks: int, variants: int, sources: float) -> None:
+        """Judge the slot by its numbers of blocks, of different texts and of different sources."""
+        self.variants = variants
+        self.is_fixed = variants * _PAGES_PER_FIXED_TEXT <= sources
         # Edited copies of one article start and end alike too, but most of their blocks recur.
-        if _distinct(self.sources) < _PAGES_PER_CONSTANT or 2 * self.variants < blocks:
+        if sources < _PAGES_PER_CONSTANT or 2 * variants < blocks:
             self.constants = []
-        self.texts, self.sources = [], []
 
 
 @dataclass
@@ -103,6 +107,8 @@ class Part:
     filling: Filling | None = None
     blocks: list[tuple[int, str]] = field(default_factory=list)
     """In the wrapper of a single page, the texts of a slot and their places."""
+    is_partial: bool = False
+    """At the root, whether parts were pruned, so that the counts of any part may be too low."""
 
     @property
     def tag(self) -> str:
@@ -165,6 +171,7 @@ def wrapper_of(tokens: Iterable[Open | Text | None], page_hash: int) -> Part:
 
 def generalize(wrapper: Part, sample: Part, *, same_page: bool = False) -> None:
     """Make ``wrapper`` also match what ``sample`` matches. This uses up ``sample``."""
+    wrapper.is_partial |= sample.is_partial
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.instances += sample.instances
@@ -194,10 +201,11 @@ def match(page: Part, wrapper: Part) -> None:
 
 
 def prune(wrapper: Part) -> int:
-    """Forget the rarest parts of a wrapper that has grown too large, and return its size."""
+    """Cut a wrapper that has grown too large to its commonest parts, and return its size."""
     parts = list(wrapper.walk())
     if len(parts) <= _MAX_PARTS and all(len(part.children) <= _MAX_WIDTH for part in parts):
         return len(parts)
+    wrapper.is_partial = True
     kept = set(map(id, sorted(parts, key=lambda part: -part.pages)[:_MAX_PARTS]))
     for part in wrapper.walk():
         widest = set(map(id, sorted(part.children, key=lambda child: -child.pages)[:_MAX_WIDTH]))
@@ -276,7 +284,7 @@ def _children(content: list[Part | _Leaf], page_hash: int) -> list[Part]:
 def _folded(content: list[Part | _Leaf], page_hash: int) -> list[Part]:
     def kind(item: Part | _Leaf):
         # Neighbouring boxes without a class may serve different ends, so they stay apart here.
-        is_text = isinstance(item, _Leaf) and (not item.opening or item.opening.label not in _BOXES)
+        is_text = isinstance(item, _Leaf) and (not item.opening or item.opening.label not in BOXES)
         return item.opening if is_text else id(item)
 
     runs = (list(run) for _, run in groupby(content, kind))

@@ -102,6 +102,36 @@ def test_articles_are_found_in_any_layout(spark, no_broadcasts):
     assert extracted(spark, rows) == expected
 
 
+def count_wrong(spark, pages, expected):
+    found = extracted(spark, [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)])
+    return sum(found[n] != text for n, text in enumerate(expected))
+
+
+def letters(number: int) -> str:
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize(("outer", "inner"), [(1, 60), (12, 12)], ids=["wide", "large"])
+def test_a_host_with_more_layouts_than_a_wrapper_holds_loses_its_adverts(
+    spark, request, outer, inner
+):
+    if outer > 1:
+        request.getfixturevalue("no_broadcasts")
+    pages, expected = [], []
+    for n in range(8 * outer * inner):
+        frame, section = map(letters, divmod(n // 8, inner))
+        title, *body = made_up_prose(3 * n, 1, 4), *(made_up_prose(3 * n + k, 4) for k in (1, 2))
+        page = LAYOUTS["obscure"].format(
+            title=title,
+            body="".join(f"<p>{block}</p>" for block in [*body, "Thanks for reading."]),
+            advert=made_up_prose(9000 + n % 2, 2),
+            comments="",
+        )
+        pages.append(f'<div class="f-{frame}">' + page.replace('"zz"', f'"s-{section}"'))
+        expected.append("\n".join([title, *body]))
+    assert count_wrong(spark, pages, expected) == 0
+
+
 ODD_PAGES = [
     (None, ""),
     ("", ""),
