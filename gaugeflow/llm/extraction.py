@@ -4,14 +4,16 @@ Each task folds its pages into one wrapper per host, and these partial wrappers
 salted steps. No page is shuffled for that, and a host with a third of all pages is spread like any
 other. Each page is then matched against its host's wrapper, whose slots tell content from template.
 
-A host with more layouts than a wrapper can hold gets the same statistics from ``part_counts``.
+A host with more layouts than a wrapper can hold gets the same statistics from ``part_counts``,
+which also counts for every block how many different articles have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache, partial
 from itertools import takewhile
+from statistics import median_low
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,9 +26,9 @@ from pyspark.sql.types import StructType
 from gaugeflow.llm import batches, part_counts, wrappers
 from gaugeflow.llm.expressions import text_of, unused_name
 from gaugeflow.llm.html_tokens import ARTICLE, FURNITURE, tokenize
-from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small, is_small, with_note
+from gaugeflow.llm.tables import ID_BYTES, Workspace, broadcast_if_small, is_small, sieve, with_note
 from gaugeflow.llm.urls import host_of
-from gaugeflow.llm.wrappers import HEADINGS, MIX, PROSE_TAGS, Part
+from gaugeflow.llm.wrappers import ARTICLES_PER_FIXED_TEXT, HEADINGS, MIX, PROSE_TAGS, Part
 from gaugeflow.storage import materialize
 
 _WRAPPER_FIELDS = "host string, wrapper string, is_partial boolean"
@@ -52,7 +54,11 @@ class Sites(NamedTuple):
     wrappers: DataFrame
     """Per ``host`` its ``wrapper``, which ``wrappers.from_json`` reads, and ``is_partial``."""
     layouts: DataFrame
-    """For each page of a host with a partial wrapper, the host's counts of the page's parts."""
+    """The counts of all parts of the hosts whose wrappers are partial."""
+    recurrences: DataFrame
+    """The blocks that several articles of a host have in the same slot."""
+    pages: DataFrame
+    """The parts and block hashes of each page, which save parsing it once more."""
 
 
 def infer_wrappers(pages: DataFrame) -> Sites:
@@ -60,22 +66,6 @@ def infer_wrappers(pages: DataFrame) -> Sites:
 
     Pages without a host belong to no site and get no wrapper.
     """
-    schema = StructType.fromDDL(f"{_WRAPPER_FIELDS}, {_PAGE_FIELDS}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def describe(page_batches):
-        held = _HostWrappers(settle=False)
-        for columns in batches.text_slices(page_batches):
-            rows = []
-            for html, host, key in zip(*(column.to_pylist() for column in columns)):
-                page = _parsed(html)
-                parts = part_counts.part_rows(page, host)
-                rows.append({"host": host, "page": key, "source": key, "parts": parts})
-                for part in page.walk():
-                    part.blocks.clear()
-                rows += held.add(host, page)
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-        yield pa.RecordBatch.from_pylist(held.release(), arrow_schema)
 
     def merge(wrapper_batches, settle: bool):
         held = _HostWrappers(settle)
@@ -87,21 +77,16 @@ def infer_wrappers(pages: DataFrame) -> Sites:
         if rows := held.release():
             yield pa.RecordBatch.from_pylist(rows)
 
-    hosted = pages.select(
-        text_of("html").alias("html"), host_of(F.col("url")).alias("host"), _page_key().alias("key")
-    )
-    with Workspace(pages.sparkSession, "sites") as work:
-        described = work.store(hosted.where("host != ''").mapInArrow(describe, schema))
-        merged = described.where("wrapper IS NOT NULL").select("host", "wrapper", "is_partial")
-        salt = F.spark_partition_id() % _MERGE_SALTS
-        for keys, settle in ((["host", salt], False), (["host"], True)):
-            ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
-            merged = ordered.mapInArrow(partial(merge, settle=settle), _WRAPPER_FIELDS)
-        merged = materialize(merged, "wrappers")
-        listed = described.where("page IS NOT NULL")
-        large = merged.where("is_partial").select("host")
-        large = broadcast_if_small(large, F.octet_length("host"))
-        return Sites(merged, part_counts.layout_notes(listed.join(large, "host"), work))
+    described = materialize(_described(_hosted(pages)), "page-parts")
+    merged = described.where("wrapper IS NOT NULL").select("host", "wrapper", "is_partial")
+    salt = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))
+    for keys, settle in ((["host", salt], False), (["host"], True)):
+        ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        merged = ordered.mapInArrow(partial(merge, settle=settle), _WRAPPER_FIELDS)
+    merged = materialize(merged, "wrappers")
+    listed = described.where("page IS NOT NULL")
+    layouts = part_counts.count_layouts(_of_partial_hosts(listed, merged))
+    return Sites(merged, layouts, part_counts.count_recurrences(listed), listed)
 
 
 def extract_main_text(pages: DataFrame, sites: Sites) -> DataFrame:
@@ -109,9 +94,10 @@ def extract_main_text(pages: DataFrame, sites: Sites) -> DataFrame:
 
     The article is the element that the page declares as such, or else the one around most of the
     text that varies between the host's pages. Menus, declared furniture, records such as reader
-    comments, slots with fixed text and a paragraph that opens or closes every article of the host
-    are left out of it. Parts that the wrapper does not know, and pages without a wrapper, are
-    judged on the page alone.
+    comments, blocks beside the running text that three different articles have, and a paragraph
+    that opens or closes every article of the host are left out of it. Copies of an article count
+    once. Parts that ``sites`` does not know, and pages without a wrapper, are judged on the page
+    alone. The pages need not be those from which ``sites`` was inferred.
 
     A page that is null, empty or all furniture has an empty text. Repeated rows each get theirs.
     """
@@ -119,25 +105,70 @@ def extract_main_text(pages: DataFrame, sites: Sites) -> DataFrame:
     def extract(*columns: pa.Array):
         read = lru_cache(_CACHED_WRAPPERS)(wrappers.from_json)
         texts = []
-        for html, host, wrapper, layout in zip(*(column.to_pylist() for column in columns)):
+        for html, host, wrapper, layout, recurring in zip(*(c.to_pylist() for c in columns)):
             page = _parsed(html)
+            articles = part_counts.articles_by_place(page, host, recurring) if recurring else {}
             if layout:
                 part_counts.apply_layout(page, host, layout)
             elif wrapper:
                 wrappers.match(page, read(wrapper))
-            texts.append(_main_text(page))
+            texts.append(_main_text(page, articles))
         return texts, list(map(len, texts))
 
-    host, wrapper, layout = added = [unused_name() for _ in range(3)]
+    with Workspace(pages.sparkSession, "new-pages") as work:
+        hosted, listed = _hosted(pages), sites.pages
+        wanted, known = (table.select("page").distinct() for table in (hosted, listed))
+        new = work.store(work.store(wanted).join(known, "page", "left_anti"))
+        if not new.isEmpty():
+            suspects, _ = sieve(hosted, new, "page")
+            listed = listed.union(work.store(_described(suspects).where("page IS NOT NULL")))
+        layouts = part_counts.layout_notes(_of_partial_hosts(listed, sites.wrappers), sites.layouts)
+        recurrences = part_counts.recurrence_notes(listed, sites.recurrences)
+
+    host, wrapper, layout, recurring = added = [unused_name() for _ in range(4)]
     named = sites.wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
     named = broadcast_if_small(named, F.octet_length(host) + F.octet_length(wrapper))
-    noted = _with_page_note(pages, sites.layouts, layout, part_counts.LAYOUT_BYTES)
+    noted = _with_page_note(pages, layouts, layout, part_counts.LAYOUT_BYTES)
+    noted = _with_page_note(noted, recurrences, recurring, part_counts.RECURRENCE_BYTES)
     paired = noted.join(named, host_of(F.col("url")) == F.col(host), "left")
     fields = "text string, n_chars long"
     extracted = batches.with_computed(paired, extract, fields, text_of("html"), *map(F.col, added))
     return extracted.drop(*added)
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    html, host = text_of("html").alias("html"), host_of(F.col("url")).alias("host")
+    return pages.select(html, host, _page_key().alias("page")).where("host != ''")
+
+
+def _described(hosted: DataFrame) -> DataFrame:
+    """Rows of two kinds: the parts of each page, and each task's wrapper of each host."""
+    schema = StructType.fromDDL(f"{_WRAPPER_FIELDS}, {_PAGE_FIELDS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(page_batches):
+        held = _HostWrappers(settle=False)
+        for columns in batches.text_slices(page_batches):
+            rows = []
+            for html, host, key in zip(*(column.to_pylist() for column in columns)):
+                page = _parsed(html)
+                source, parts = _article_hash(page), part_counts.part_rows(page, host)
+                rows.append({"host": host, "page": key, "source": source >> 1, "parts": parts})
+                for part in page.walk():
+                    if part.filling:
+                        part.blocks, part.filling.sources = [], [source >> 32]
+                rows += held.add(host, page)
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        yield pa.RecordBatch.from_pylist(held.release(), arrow_schema)
+
+    return hosted.mapInArrow(describe, schema)
+
+
+def _of_partial_hosts(listed: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    hosts = host_wrappers.where("is_partial").select("host")
+    return listed.join(broadcast_if_small(hosts, F.octet_length("host")), "host")
+
+
 def _page_key() -> Column:
     return F.xxhash64(host_of(F.col("url")), text_of("html"))
 
@@ -152,7 +183,7 @@ def _with_page_note(pages: DataFrame, notes: DataFrame, name: str, entry_bytes:
 
 
 def _parsed(html: str) -> Part:
-    return wrappers.wrapper_of(tokenize(html), xxhash.xxh32_intdigest(html.encode()))
+    return wrappers.wrapper_of(tokenize(html), 0)
 
 
 class _HostWrappers:
@@ -187,30 +218,58 @@ class _HostWrappers:
         ]
 
 
-def _main_text(page: Part) -> str:
+def _main_text(page: Part, articles: dict[int, int]) -> str:
     _open_frame(page)
     region = _article(page)
+    slots = _article_slots(region)
+    template = _template_places(slots, region, articles)
+    blocks = (
+        (place, text)
+        for slot in slots
+        for place, text in slot.blocks
+        if place not in template and not slot.filling.is_constant(text)
+    )
+    return "\n".join(text for _, text in sorted(blocks))
+
+
+def _article_hash(page: Part) -> int:
+    """A hash that copies of an article share, whatever adverts and comments surround them.
+
+    The longest text of a page may be a notice, so the headings, or else the paragraphs, count too.
+    """
+    frame = _open_frame(page)
+    region = _article(page)
+    slots = _article_slots(region)
+    bulk = sorted(slots, key=_weight)[-1:]
+    if frame:
+        frame.purpose = FURNITURE
+    marks = _within(slots, region, HEADINGS[:2]) or _within(slots, region, ["p"]) or slots
+    texts = (text for slot in [*bulk, *marks] for _, text in slot.blocks)
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode())
+
+
+def _article_slots(region: list[Part]) -> list[Part]:
     everything, running = (
         [slot for part in region for slot in _slots(part, with_records)]
         for with_records in (True, False)
     )
     # Records are comments or teasers, unless the article consists of little else.
     is_enough = sum(map(_weight, running)) >= _MIN_RUNNING_SHARE * sum(map(_weight, everything))
-    slots = running if is_enough else everything
-    blocks = (
-        (place, text)
-        for slot in _without_template(slots, region)
-        for place, text in slot.blocks
-        if not slot.filling.is_constant(text)
-    )
-    return "\n".join(text for _, text in sorted(blocks))
+    return running if is_enough else everything
+
+
+def _within(slots: list[Part], region: list[Part], tags: Container[str]) -> list[Part]:
+    """The slots that lie in an element with one of the tags."""
+    elements = (inner for part in region for inner in part.walk() if inner.tag in tags)
+    inside = {id(inner) for element in elements for inner in element.walk()}
+    return [slot for slot in slots if id(slot) in inside]
 
 
-def _open_frame(page: Part) -> None:
+def _open_frame(page: Part) -> Part | None:
     """On a page that is all furniture, take a box with a title and paragraphs for a mere frame."""
     outside = list(_content(page))
     if any(part.purpose == ARTICLE for part in outside) or _weight(page):
-        return
+        return None
     boxes = (box for part in outside for box in part.children if _is_furniture(box))
     frames = (
         box
@@ -219,25 +278,39 @@ def _open_frame(page: Part) -> None:
     )
     if frame := max(frames, key=lambda box: sum(map(_weight, box.children)), default=None):
         frame.purpose = ""
+    return frame
 
 
-def _without_template(slots: list[Part], region: list[Part]) -> list[Part]:
-    """Leave out the slots whose texts recur on the site, such as notices and rotating adverts."""
+def _template_places(slots: list[Part], region: list[Part], articles: dict[int, int]) -> set[int]:
+    """The places of the blocks whose own text recurs, such as notices and rotating adverts."""
     bulk = max(slots, key=_weight, default=None)
-    if bulk is None or bulk.filling.is_fixed:
-        # The host's pages are copies of each other, so recurring says nothing.
-        return slots
+    # With a fixed bulk the host's pages are copies of each other, so recurring says nothing.
+    if not articles or bulk is None or bulk.filling.is_fixed:
+        return set()
     mixes = (inner for part in region for inner in part.walk() if inner.label == MIX)
     run = next(mix for mix in mixes if any(inner is bulk for inner in mix.walk()))
     plain = (member for member in run.children if member.label in PROSE_TAGS)
-    running_text = {id(inner) for member in plain for inner in member.walk()}
+    headline = _within(slots, region, ["h1"]) or _within(slots[:1], region, ["h2"])
+    running_text = {id(inner) for member in [*plain, *headline] for inner in member.walk()}
 
-    def is_template(slot: Part) -> bool:
+    # Edited versions of this article share its lead and captions, and together count as one.
+    in_bulk, in_headline = (
+        [articles.get(place, 1) for slot in some for place, _ in slot.blocks]
+        for some in ([bulk], headline)
+    )
+    versions = min(median_low(in_bulk), *(in_headline or in_bulk))
+
+    def may_be_template(slot: Part) -> bool:
         # Headings and quotations may well recur, so these must be the same on most pages.
         is_constant = slot.filling.variants == 1 and 2 * slot.pages > bulk.pages
-        return slot.filling.is_fixed and (is_constant or id(slot) not in running_text)
-
-    return [slot for slot in slots if not is_template(slot)]
+        return is_constant or id(slot) not in running_text
+
+    return {
+        place
+        for slot in filter(may_be_template, slots)
+        for place, _ in slot.blocks
+        if articles.get(place, 1) - versions + 1 >= ARTICLES_PER_FIXED_TEXT
+    }
 
 
 def _article(page: Part) -> list[Part]:

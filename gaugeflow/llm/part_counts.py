@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.html_tokens import FURNITURE
-from gaugeflow.llm.tables import Workspace, broadcast_if_small
-from gaugeflow.llm.wrappers import BOXES, HEADINGS, MIX, Filling, Part
+from gaugeflow.llm.tables import broadcast_if_small
+from gaugeflow.llm.wrappers import ARTICLES_PER_FIXED_TEXT, BOXES, HEADINGS, MIX, Filling, Part
 from gaugeflow.storage import materialize
 
 PART_FIELDS = (
@@ -22,6 +22,7 @@ PART_FIELDS = (
     " texts array<long>, ends array<long>"
 )
 LAYOUT_BYTES = 80
+RECURRENCE_BYTES = 16
 
 
 def part_rows(page: Part, host: str) -> list[tuple]:
@@ -36,16 +37,15 @@ def part_rows(page: Part, host: str) -> list[tuple]:
     return rows
 
 
-def layout_notes(pages: DataFrame, work: Workspace) -> DataFrame:
-    """From ``page``, ``source`` and ``parts``, each page's ``note`` for ``apply_layout``."""
-    parts = pages.select("page", "source", F.inline("parts"))
+def count_layouts(pages: DataFrame) -> DataFrame:
+    """From rows of ``source`` and ``parts``, a stored table of the counts at each ``path``."""
+    parts = pages.select("source", F.inline("parts"))
     totals = parts.groupBy("path").agg(
         F.count("*").alias("pages"),
         F.count_distinct("source").alias("sources"),
         F.max("repeated").alias("repeated"),
         *(F.sum(name).alias(name) for name in ("instances", "chars", "link_chars")),
     )
-    totals = work.store(totals)
     texts = parts.select("path", F.explode("texts").alias("text"))
     variants = texts.groupBy("path").agg(F.count_distinct("text").alias("variants"))
     # A text that all pages have is among those of any one page, so that one gives the candidates.
@@ -54,15 +54,46 @@ def layout_notes(pages: DataFrame, work: Workspace) -> DataFrame:
     ends = parts.select("path", F.explode("ends").alias("text")).groupBy("path", "text")
     everywhere = ends.agg(F.count("*").alias("n")).join(candidates, ["path", "text", "n"])
     constants = everywhere.groupBy("path").agg(F.collect_list("text").alias("constants"))
-    counts = work.store(totals.join(variants, "path", "left").join(constants, "path", "left"))
-    return _by_page(parts.select("page", "path"), counts, "path", LAYOUT_BYTES)
+    counts = totals.join(variants, "path", "left").join(constants, "path", "left")
+    return materialize(counts, "layouts")
+
+
+def count_recurrences(pages: DataFrame) -> DataFrame:
+    """A stored table of each ``text`` that recurs in its slot, and in how many ``articles``."""
+    texts = pages.select("source", F.explode(F.flatten("parts.texts")).alias("text"))
+    counts = texts.groupBy("text").agg(F.count_distinct("source").alias("articles"))
+    return materialize(counts.where(F.col("articles") >= ARTICLES_PER_FIXED_TEXT), "recurrences")
+
+
+def layout_notes(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    """From rows of ``page`` and ``parts``, each page's ``note`` for ``apply_layout``."""
+    paths = pages.select("page", F.explode("parts.path").alias("path"))
+    return _by_page(paths, layouts, "path", LAYOUT_BYTES)
+
+
+def recurrence_notes(pages: DataFrame, recurrences: DataFrame) -> DataFrame:
+    """From rows of ``page`` and ``parts``, each page's ``note`` for ``articles_by_place``."""
+    texts = pages.select("page", F.explode(F.flatten("parts.texts")).alias("text"))
+    return _by_page(texts, recurrences, "text", RECURRENCE_BYTES)
+
+
+def articles_by_place(page: Part, host: str, note: Iterable[dict]) -> dict[int, int]:
+    """For the place of each block of a page that recurs, how many articles have it there."""
+    articles = {row["text"]: row["articles"] for row in note}
+    return {
+        place: count
+        for part, _, lineage in _located(page, host)
+        for place, text in part.blocks
+        if (count := articles.get(_hash(text, lineage)))
+    }
 
 
 def apply_layout(page: Part, host: str, note: Iterable[dict]) -> None:
     """Give a page's parts the counts of all the host's parts that have the same path."""
     by_path = {row["path"]: row for row in note}
     for part, path, _ in list(_located(page, host)):
-        row = by_path[path]
+        if not (row := by_path.get(path)):
+            continue
         part.repeated, part.pages, part.instances = row["repeated"], row["pages"], row["instances"]
         if part.filling:
             part.filling = Filling(row["chars"], row["link_chars"], [], [], row["constants"] or [])

@@ -34,8 +34,8 @@ _MAX_PERIOD = 4
 _MAX_WIDTH = 48
 _MAX_PARTS = 1000
 _SKETCH_SIZE = 32
-_PAGES_PER_FIXED_TEXT = 3
-_PAGES_PER_CONSTANT = 8
+ARTICLES_PER_FIXED_TEXT = 3
+_ARTICLES_PER_CONSTANT = 8
 _MAX_LINK_SHARE = 0.7
 # Headings of reader comments and of links to other articles, in English, German, French, Spanish.
 _APPENDIX_HEADING = re.compile(
@@ -53,13 +53,13 @@ class Filling:
     texts: list[int]
     """The smallest hashes of its different texts."""
     sources: list[int]
-    """The smallest hashes of the different pages that filled it."""
+    """The smallest hashes of the different articles on whose pages it was filled."""
     constants: list[int]
     """Hashes of the texts that start or end a run of its blocks on every page."""
     variants: int = 0
     """About how many different texts it has held."""
     is_fixed: bool = False
-    """Whether its texts recur from page to page, and so belong to the template."""
+    """Whether its texts tend to recur between articles, which says nothing of any one text."""
 
     @property
     def is_menu(self) -> bool:
@@ -87,9 +87,9 @@ class Filling:
     def conclude(self, blocks: int, variants: int, sources: float) -> None:
         """Judge the slot by its numbers of blocks, of different texts and of different sources."""
         self.variants = variants
-        self.is_fixed = variants * _PAGES_PER_FIXED_TEXT <= sources
+        self.is_fixed = variants * ARTICLES_PER_FIXED_TEXT <= sources
         # Edited copies of one article start and end alike too, but most of their blocks recur.
-        if sources < _PAGES_PER_CONSTANT or 2 * variants < blocks:
+        if sources < _ARTICLES_PER_CONSTANT or 2 * variants < blocks:
             self.constants = []
 
 

@@ -132,6 +132,37 @@ def test_a_host_with_more_layouts_than_a_wrapper_holds_loses_its_adverts(
     assert count_wrong(spark, pages, expected) == 0
 
 
+def article_page(layout: str, title: str, body: list[str], advert: str) -> str:
+    paragraphs = "".join(f"<p>{block}</p>" for block in body[1:])
+    lead = f'<div class="ld">{body[0]}</div>'
+    return LAYOUTS[layout].format(title=title, body=lead + paragraphs, advert=advert, comments="")
+
+
+@pytest.mark.parametrize("layout", ["declared", "obscure"])
+def test_many_copies_of_one_article_cost_no_page_its_headline_or_lead(spark, layout):
+    pages, expected = [], []
+    for n in range(350):
+        seed = 20 * max(0, n - 299)
+        title, body = made_up_prose(seed, 1, 4), [made_up_prose(seed + k, 2) for k in range(1, 12)]
+        page = article_page(layout, title, body, made_up_prose(9000 + n % 2, 2))
+        pages.append(f"{page}<!-- advert {n} -->")
+        expected.append("\n".join([title, *body]))
+    assert count_wrong(spark, pages, expected) == 0
+
+
+def test_only_the_recurring_blocks_of_a_slot_go_also_on_new_pages(spark):
+    rows, expected = [], {}
+    for n in range(24):
+        title, body = f"Report {n % 2}", [made_up_prose(10 * n + k, 3) for k in range(4)]
+        own = [] if n % 8 else [made_up_prose(10 * n + 5, 1)]
+        page = article_page("obscure", title, body, *(own or ["Buy it now."]))
+        rows.append((n, "http://a.example/", page))
+        expected[n] = "\n".join([title, *body, *own])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_main_text(pages, infer_wrappers(pages.where("page_id < 15")))
+    assert dict(found.select("page_id", "text").collect()) == expected
+
+
 ODD_PAGES = [
     (None, ""),
     ("", ""),
