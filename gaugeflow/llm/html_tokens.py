@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -47,8 +48,11 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _INLINE_BOXES = frozenset(["ins", "small", "span"])
 # Such classes describe a layout, as "has-sidebar" does, and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
-# Elements below this depth only break the text.
-_MAX_DEPTH = 60
+# Below the first depth, boxes without a purpose only break the text. Below the second, so does an
+# element inside another of its tag and purpose there, which bounds the depth of any page.
+_MAX_BOX_DEPTH = 60
+_MAX_REPEAT_DEPTH = 100
+_NEUTRAL_BOXES = frozenset(["center", "div", "section"])
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -78,7 +82,7 @@ CLOSE = None
 
 def tokenize(html: str) -> Iterator[Open | Text | None]:
     """The tokens of a page. Every ``Open`` gets its ``CLOSE``, and stray end tags are ignored."""
-    stack: list[str] = []
+    nesting = _Nesting()
     pending: list[str] = []
     link_chars, in_link = 0, False
     for text, closes, tag, attributes in _tags(html):
@@ -93,19 +97,51 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
             if block := " ".join("".join(pending).split()):
                 yield Text(block, min(link_chars, len(block)))
             pending, link_chars = [], 0
-        if closes and tag in stack:
-            in_link = False
-            while stack.pop() != tag:
-                yield CLOSE
-            yield CLOSE
+        if closes and nesting.counts[tag]:
+            in_link, ended = False, None
+            while ended != tag:
+                ended = nesting.tags[-1]
+                yield from nesting.end()
         elif not closes and tag in _BLOCKS:
-            while stack and (stack[-1] == "p" or stack[-1] in _ENDS.get(tag, ())):
-                stack.pop()
-                yield CLOSE
-            if len(stack) < _MAX_DEPTH:
-                stack.append(tag)
-                yield _opening(tag, attributes) if attributes else _PLAIN_OPENINGS[tag]
-    yield from [CLOSE] * len(stack)
+            while nesting.tags and nesting.tags[-1] in ("p", *_ENDS.get(tag, ())):
+                yield from nesting.end()
+            opening = _opening(tag, attributes) if attributes else _PLAIN_OPENINGS[tag]
+            yield from nesting.start(tag, opening)
+    while nesting.tags:
+        yield from nesting.end()
+
+
+class _Nesting:
+    """The unclosed elements. Those that leave no tokens still take their own end tags."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.counts: Counter[str] = Counter()
+        self._has_tokens: list[bool] = []
+        self._kinds: list[tuple[str, str]] = []
+
+    def start(self, tag: str, opening: Open) -> list[Open]:
+        """Enter an element, and return its token if it has one."""
+        kind = tag, opening.purpose
+        is_flat = len(self._kinds) >= _MAX_BOX_DEPTH and (
+            (tag in _NEUTRAL_BOXES and not opening.purpose)
+            or kind in self._kinds[_MAX_REPEAT_DEPTH:]
+        )
+        self.tags.append(tag)
+        self.counts[tag] += 1
+        self._has_tokens.append(not is_flat)
+        if is_flat:
+            return []
+        self._kinds.append(kind)
+        return [opening]
+
+    def end(self) -> list[None]:
+        """Leave the innermost element, and return its token if it has one."""
+        self.counts[self.tags.pop()] -= 1
+        if not self._has_tokens.pop():
+            return []
+        self._kinds.pop()
+        return [CLOSE]
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str | None, str]]:

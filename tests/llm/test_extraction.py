@@ -194,6 +194,14 @@ def test_odd_pages(spark, url):
     assert extracted(spark, rows * 2) == {n: text for n, (_, text) in enumerate(ODD_PAGES)}
 
 
+def test_furniture_and_articles_keep_their_meaning_at_any_depth(spark):
+    content = f"""<nav><div>Menu</div>More</nav><article><h1>Top</h1><div><p>{NOTICE}</p></div>
+        <div class="ad">Buy</div><p>Last.</p></article><aside>Side</aside><footer>End</footer>"""
+    frames = ["<div>" * depth for depth in (59, 60, 5000)] + ["<table><tr><td>" * 2000]
+    rows = [(n, f"http://site{n}.example/", frame + content) for n, frame in enumerate(frames)]
+    assert set(extracted(spark, rows).values()) == {f"Top\n{NOTICE}\nLast."}
+
+
 def test_an_article_that_all_pages_of_a_host_repeat_is_kept(spark):
     rows = [
         (n, f"http://a.example/{n}", f"<nav>{n}</nav><div><p>{NOTICE}</p></div>") for n in range(9)
