@@ -10,7 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
@@ -31,7 +31,15 @@ _CLOSERS = r"""["'”’»)\]]*"""
 _SENTENCE = re.compile(
     rf"(?=\S)(?:[^.!?。！？\n]+|[.!?](?!{_CLOSERS}(?:\s|$)))*(?:[.!?。！？]{_CLOSERS})?"
 )
-_WORD = re.compile(r"\S+")
+# Scripts without spaces, and about how many of their characters make a word: Han and kana; then
+# Thai, Lao, Tibetan, Myanmar and Khmer.
+_UNSPACED_SCRIPTS = {
+    "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af": 2,
+    "\u0e00-\u109f\u1780-\u17ff": 5,
+}
+_UNSPACED = re.compile(f"[{''.join(_UNSPACED_SCRIPTS)}]")
+# A unit is a word, or a single character of those scripts.
+_UNIT = re.compile(rf"[^\s{''.join(_UNSPACED_SCRIPTS)}]+|\S")
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,9 @@ class SpanSize:
     long that it could hide between the runs, windows of ``ample_words`` are spans too. Every
     passage of twice that length then holds a span that all its copies share, wherever they start
     and end, as long as they break their lines alike.
+
+    In scripts without spaces, runs and windows also qualify by their characters: two count as a
+    word in Chinese and Japanese, and five in Thai and its like.
     """
 
     sentences: int = 3
@@ -91,6 +102,12 @@ class SpanSize:
                 starts.append(end)
         return {(start, start + length) for start in starts if start + length <= len(words)}
 
+    def ranges(self, sentences: list[list[str]]) -> set[tuple[int, int]]:
+        """All runs and windows, given the words of each sentence."""
+        bounds = [0, *accumulate(map(len, sentences))]
+        runs = self.runs(bounds)
+        return runs | self.windows(list(chain.from_iterable(sentences)), bounds, runs)
+
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Remove from ``text`` the sentences that any span but its first occurrence covers.
@@ -143,13 +160,29 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
 
 def _spans(text: str, size: SpanSize) -> Iterator[tuple[bytes, int, int]]:
-    """The key of each span and its range of words, in text order."""
-    sentences = [sentence.split() for sentence in _SENTENCE.findall(text)]
-    words = list(chain.from_iterable(sentences))
-    bounds = [0, *accumulate(map(len, sentences))]
-    runs = size.runs(bounds)
-    for first, end in sorted(runs | size.windows(words, bounds, runs)):
-        yield xxhash.xxh3_128_digest(" ".join(words[first:end]).encode()), first, end
+    """The key of each span and its range of units, in text order."""
+    sentences = _SENTENCE.findall(text)
+    split = [sentence.split() for sentence in sentences]
+    units, ranges = list(chain.from_iterable(split)), size.ranges(split)
+    if _UNSPACED.search(text):
+        starts = [0, *accumulate(len(_UNIT.findall(word)) for word in units)]
+        ranges = {(starts[first], starts[end]) for first, end in ranges}
+        split = list(map(_UNIT.findall, sentences))
+        units = list(chain.from_iterable(split))
+        ranges.update(_character_ranges(split, size))
+    for first, end in sorted(ranges):
+        yield xxhash.xxh3_128_digest(" ".join(units[first:end]).encode()), first, end
+
+
+def _character_ranges(sentences: list[list[str]], size: SpanSize) -> Iterator[tuple[int, int]]:
+    """The runs and windows of units that hold a script without spaces, sized for that script."""
+    for script, scale in _UNSPACED_SCRIPTS.items():
+        matches = map(re.compile(f"[{script}]").match, chain.from_iterable(sentences))
+        before = [0, *accumulate(map(bool, matches))]
+        if before[-1]:
+            least, ample = scale * size.min_words, scale * size.ample_words
+            ranges = replace(size, min_words=least, ample_words=ample).ranges(sentences)
+            yield from ((first, end) for first, end in ranges if before[first] < before[end])
 
 
 def _minimizers(words: list[str], length: int) -> Iterator[int]:
@@ -175,20 +208,21 @@ def _cuts(text: str, size: SpanSize, taken: Iterable[bytes]) -> list[tuple[int,
     return _in_code_points(text, covered)
 
 
-def _in_code_points(text: str, word_ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Where ascending ranges of words lie in the text."""
+def _in_code_points(text: str, unit_ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where ascending ranges of units lie in the text."""
     sentences = list(_SENTENCE.finditer(text))
-    bounds = [0, *accumulate(len(sentence[0].split()) for sentence in sentences)]
+    split = _UNIT.findall if _UNSPACED.search(text) else str.split
+    bounds = [0, *accumulate(len(split(sentence[0])) for sentence in sentences)]
 
     @lru_cache(1)
-    def word_places(sentence: int) -> list[tuple[int, int]]:
-        return [word.span() for word in _WORD.finditer(text, *sentences[sentence].span())]
+    def unit_places(sentence: int) -> list[tuple[int, int]]:
+        return [unit.span() for unit in _UNIT.finditer(text, *sentences[sentence].span())]
 
-    def place(word: int) -> tuple[int, int]:
-        sentence = bisect_right(bounds, word) - 1
-        return word_places(sentence)[word - bounds[sentence]]
+    def place(unit: int) -> tuple[int, int]:
+        sentence = bisect_right(bounds, unit) - 1
+        return unit_places(sentence)[unit - bounds[sentence]]
 
-    return [(place(first)[0], place(end - 1)[1]) for first, end in word_ranges]
+    return [(place(first)[0], place(end - 1)[1]) for first, end in unit_ranges]
 
 
 def _without(text: str, cuts: list[tuple[int, int]]) -> str:

@@ -98,6 +98,26 @@ def test_places_count_code_points_in_scripts_without_spaces(spark):
     assert [tuple(span) for span in rows[1].removed_spans] == [(3, 3 + len(passage))]
 
 
+def test_passages_without_spaces_are_cut_at_the_default_size(spark):
+    dice = random.Random(12)
+
+    def made_up(sentences, length):
+        # Random Han characters, made up for the test.
+        runs = (dice.choices(range(0x4E00, 0x9FA5), k=length) for _ in range(sentences))
+        return "".join("".join(map(chr, run)) + "。" for run in runs)
+
+    passages = [*(made_up(count, 15) for count in range(3, 20)), made_up(1, 60)]
+    frames = [(made_up(1, 9), made_up(1, 9)) for _ in passages]
+    copies = [head + passage + tail for passage, (head, tail) in zip(passages, frames)]
+    short, clause = made_up(3, 4), made_up(1, 100)[:-1]
+    pasted = [made_up(1, length)[:-1] + clause + made_up(1, 30) for length in (7, 20)]
+    rows = cleaned(spark, [*passages, short, short, *copies, *pasted])
+    assert sum(row.n_removed_chars > 0 for row in rows) == len(copies) + 1
+    assert [row.text for row in rows[:-2]] == [*passages, short, short, *map(" ".join, frames)]
+    (span,) = rows[-1].removed_spans
+    assert pasted[1][span.start : span.end] in clause
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (2, A), (None, PASSAGE)])
     docs = docs.withColumns({"key": F.lit(7), "removed_spans": F.lit("clash")})
