@@ -9,8 +9,12 @@ number of them.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,8 @@ from gaugeflow.storage import materialize
 
 # A bin's id is the number of its task followed by so many bits that count the task's bins.
 _BIN_BITS = 36
+# Beyond this size, a task's pieces wait on its local disk until all their lengths are known.
 _BUFFER_BYTES = 16 * 2**20
-_BUFFER_PIECES = 100_000
 _PLACE_FIELDS = "bin long, offset long, fill long, is_open boolean"
 
 
@@ -119,18 +123,25 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
         raise ValueError(f"lengths must be between 0 and {capacity}")
     homes, offsets = np.empty((2, len(sizes)), np.int64)
     fills: list[int] = []
-    rooms: list[tuple[int, int]] = []
+    # Bins are filed by the room they have left, so the sorted list never outgrows the capacity.
+    rooms: list[int] = []
+    by_room: dict[int, list[int]] = defaultdict(list)
     order = np.argsort(-sizes, kind="stable")
     for item, size in zip(order.tolist(), sizes[order].tolist()):
-        tightest = bisect_left(rooms, (size, 0))
+        tightest = bisect_left(rooms, size)
         if tightest < len(rooms):
-            _, home = rooms.pop(tightest)
+            home = heappop(by_room[rooms[tightest]])
+            if not by_room[rooms[tightest]]:
+                del rooms[tightest]
         else:
             home = len(fills)
             fills.append(0)
         homes[item], offsets[item] = home, fills[home]
         fills[home] += size
-        insort(rooms, (capacity - fills[home], home))
+        room = capacity - fills[home]
+        if not by_room[room]:
+            insort(rooms, room)
+        heappush(by_room[room], home)
     return homes, offsets, np.array(fills, np.int64)
 
 
@@ -139,12 +150,16 @@ def _packed(source: DataFrame, pieces: Callable, row_type: StructType, bins: Bin
 
     def pack_task(source_batches):
         first_bin = TaskContext.get().partitionId() << _BIN_BITS
-        for table in _buffers(pieces(source_batches)):
-            homes, offsets, fills = best_fit(table["size"].to_numpy(), bins.capacity)
+        names = ["row", "bin", "offset", "fill", "is_open"]
+        with SpooledTemporaryFile(_BUFFER_BYTES) as spool:
+            sizes, messages = _set_aside(pieces(source_batches), spool)
+            homes, offsets, fills = best_fit(sizes, bins.capacity)
             places = first_bin + homes, offsets, fills[homes], _stay_open(fills, bins)[homes]
-            names = ["row", "bin", "offset", "fill", "is_open"]
-            yield from pa.table([table["row"], *places], names=names).to_batches()
-            first_bin += len(fills)
+            spool.seek(0)
+            for length, batch_schema in messages:
+                rows = pa.ipc.read_record_batch(spool.read(length), batch_schema)["row"]
+                yield pa.record_batch([rows, *(place[: len(rows)] for place in places)], names)
+                places = [place[len(rows) :] for place in places]
 
     schema = StructType([StructField("row", row_type), *StructType.fromDDL(_PLACE_FIELDS)])
     placed = materialize(source.mapInArrow(pack_task, schema), "pieces")
@@ -155,16 +170,16 @@ def _packed(source: DataFrame, pieces: Callable, row_type: StructType, bins: Bin
     return closed.union(merged).select("row.*", "sequence_id", "offset")
 
 
-def _buffers(piece_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, pieces, size = [], 0, 0
+def _set_aside(
+    piece_batches: Iterable[pa.RecordBatch], spool: IO[bytes]
+) -> tuple[np.ndarray, list[tuple[int, pa.Schema]]]:
+    """Write batches to a file. Returns all pieces' sizes, and each batch's bytes and schema."""
+    sizes, messages = [np.empty(0, np.int64)], []
     for batch in piece_batches:
-        held.append(batch)
-        pieces, size = pieces + len(batch), size + batch.nbytes
-        if pieces >= _BUFFER_PIECES or size >= _BUFFER_BYTES:
-            yield pa.Table.from_batches(held)
-            held, pieces, size = [], 0, 0
-    if held:
-        yield pa.Table.from_batches(held)
+        # A view would keep the whole batch in memory.
+        sizes.append(batch["size"].to_numpy().copy())
+        messages.append((spool.write(batch.serialize()), batch.schema))
+    return np.concatenate(sizes), messages
 
 
 def _stay_open(fills: np.ndarray, bins: Bins) -> np.ndarray:

@@ -66,6 +66,15 @@ def test_underfull_bins_of_many_tasks_are_merged_level_by_level(spark):
     assert len(fills_of(rows, 200)) <= sum(filter(None, lengths)) // 200 + 2
 
 
+@pytest.mark.parametrize(("early", "late"), [(2100, 1996), (1996, 2100)])
+def test_pieces_from_both_ends_of_a_large_task_share_sequences(spark, early, late):
+    length = F.when(F.col("id") < 100_000, early).otherwise(late)
+    pieces = spark.range(0, 200_000, 1, 1).withColumns({"length": length, "pad": F.lit("x" * 100)})
+    rows = pack(pieces).drop("pad").collect()
+    assert sorted(row.id for row in rows) == list(range(200_000))
+    assert len(fills_of(rows, 4096)) == 100_000
+
+
 def test_bins_that_are_not_passed_on_keep_their_pieces(spark):
     pieces = spark.range(0, 40, 1, 4).withColumn("length", F.lit(6))
     assert len(fills_of(pack(pieces, Bins(capacity=10, max_open=2)).collect(), 10)) == 40
