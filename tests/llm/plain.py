@@ -76,7 +76,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if m[2][5:]]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if m[2][5:]]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][19:]]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if m[0][23:]]
     return sorted(spans, key=lambda span: span[1])

@@ -75,6 +75,28 @@ def test_the_archive_holds_each_row_once_through_crashes_and_merges(spark, tmp_p
     assert_same_rows(stored, enumerate([0, 0, 3600, None] * 2))
 
 
+def test_a_busy_hour_is_merged_from_whole_files_without_a_shuffle(spark, tmp_path):
+    archive = HourlyArchive(spark, str(tmp_path))
+    for batch_id in range(9):
+        batch = readings(spark, [("a", ts, ts / 7) for ts in range(500)], first_seq=500 * batch_id)
+        archive.write(batch.coalesce(1), batch_id)
+    before = rows_of(archive.read())
+    target = sum(file.stat().st_size for file in tmp_path.glob("hour_start=0/*.parquet")) // 3 + 1
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "merge")
+    try:
+        archive.merge_small_files(target)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_same_rows(archive.read(), before)
+    origins = archive.read().selectExpr("input_file_name() AS file", "seq div 500").distinct()
+    assert_same_rows(origins.groupBy("file").count().select("count"), [(3,)] * 3)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("merge"))
+    assert {len(job.stageIds) for job in jobs} == {1}
+
+
 def test_a_quarantine_is_repaired_once_even_after_a_crash(spark, tmp_path, monkeypatch):
     inbox, output, checkpoint = locations(tmp_path)
     quarantine = f"{tmp_path}/quarantine"
