@@ -14,6 +14,7 @@ from gaugeflow.jobs.ingest import collect_text_files, ingest_lines
 from gaugeflow.queries.alerts import TEXT_FOLDER_ALERTS_SQL, text_folder_alerts
 from gaugeflow.schemas import SENSOR_LINE
 from gaugeflow.sinks.archive import HourlyArchive
+from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.literal import from_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.feeds import deliver, locations, readings
@@ -97,6 +98,22 @@ def test_a_busy_hour_is_merged_from_whole_files_without_a_shuffle(spark, tmp_pat
     assert {len(job.stageIds) for job in jobs} == {1}
 
 
+@pytest.mark.parametrize("hours", [5, 40])
+def test_a_batch_lands_through_open_files_in_few_or_many_hours(spark, tmp_path, monkeypatch, hours):
+    setting, write, allowed = "spark.sql.maxConcurrentOutputFileWriters", AppendTable.write, []
+
+    def note_and_write(table, rows, batch_id):
+        allowed.append(int(rows.sparkSession.conf.get(setting)))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "write", note_and_write)
+    starts = [n % hours * 3600 for n in range(200)]
+    archive = HourlyArchive(spark, str(tmp_path))
+    archive.write(readings(spark, [("a", start + 7, 1.0) for start in starts]).coalesce(1), 0)
+    assert_same_rows(archive.read().select("seq", "hour_start"), enumerate(starts, 1))
+    assert 5 < allowed[0] < 40 and spark.conf.get(setting, None) is None
+
+
 def test_a_quarantine_is_repaired_once_even_after_a_crash(spark, tmp_path, monkeypatch):
     inbox, output, checkpoint = locations(tmp_path)
     quarantine = f"{tmp_path}/quarantine"
