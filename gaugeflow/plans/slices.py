@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby, takewhile
@@ -26,6 +27,7 @@ SLICE = "_slice"
 
 # Slices reach tasks by hash, so it takes many small ones to even out the load.
 _SLICES_PER_TASK = 16
+_MIN_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 50_000
 
@@ -54,31 +56,43 @@ class Slices:
     """Where the busy keys of one DataFrame are cut.
 
     A row is a point whose ``axes`` are the hash of its key and then its order columns. Each of the
-    sorted ``cuts`` is the last point of a slice.
+    sorted ``cuts`` is the last point of a slice. ``tasks`` is set if the rows need more tasks than
+    the session's shuffles have.
     """
 
     axes: Sequence[tuple[str, str]] = ()
     cuts: Sequence[Sequence[float]] = ()
+    tasks: int | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int = 0
+    ) -> Slices:
         """Find the busy keys in one pass.
 
         Cuts follow ``order`` up to its first text column. These columns must be filled, and rows
         that are equal in them stay in one slice.
+
+        With ``task_rows``, there are enough tasks for each to get about that many rows at most.
+        Where that is far more tasks than the session's shuffles have, a second pass cuts finer.
         """
         spark, kinds = rows.sparkSession, dict(rows.dtypes)
         order = [order[0], *takewhile(lambda name: kinds[name] != "string", order[1:])]
         key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
         axes = [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
         min_rows = setting(spark, MIN_SLICE_ROWS)
-        most = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
+        width = shuffle_width(spark)
+        most = min(_SLICES_PER_TASK * width, _MAX_SLICES)
 
         points = rows.selectExpr(*(sql for sql, _ in axes))
-        sample = _weighted_sample(
-            points, stride=max(1, min_rows // _SAMPLES_PER_SLICE), size=most * _SAMPLES_PER_SLICE
-        )
-        slice_rows = max(min_rows, sum(point[-1] for point in sample) / most)
+        stride = max(1, min_rows // _SAMPLES_PER_SLICE)
+        sample = _weighted_sample(points, stride, size=most * _SAMPLES_PER_SLICE)
+        all_rows = sum(point[-1] for point in sample)
+        tasks = min(math.ceil(all_rows / task_rows), _MAX_SLICES) if task_rows else width
+        if most < min(_MIN_SLICES_PER_TASK * tasks, _MAX_SLICES):
+            most = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+            sample = _weighted_sample(points, stride, size=most * _SAMPLES_PER_SLICE)
+        slice_rows = max(min_rows, all_rows / most)
 
         cuts = []
         for _, history in groupby(sorted(sample), key=itemgetter(0)):
@@ -88,7 +102,7 @@ class Slices:
                 if filled >= slice_rows:
                     cuts.append(point)
                     filled = 0
-        return cls(axes, cuts)
+        return cls(axes, cuts, tasks if tasks > width else None)
 
     def if_allowed(self, rule_can_be_split: bool) -> Slices:
         """These cuts, or none and a warning if the caller's rule needs each key in one piece."""
@@ -123,6 +137,14 @@ class Slices:
         )
         return rows.withColumn(SLICE, F.when(self.is_split, passed + 1).otherwise(0))
 
+    def spread(self, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal whole slices out to ``tasks``, in place of the shuffle of a window over them."""
+        # Spark drops a constant slice from the window's keys, and would then shuffle once more.
+        groups = [*keys, SLICE] if self.cuts else keys
+        if not self.tasks or not groups:
+            return labelled
+        return labelled.repartition(self.tasks, *quoted(groups))
+
 
 def _weighted_sample(points: DataFrame, stride: int, size: int) -> list[tuple]:
     """At most ``size`` rows, each followed by the number of rows that it stands for.

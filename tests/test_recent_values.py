@@ -1,4 +1,4 @@
-"""Jobs over a sensor's last readings cache a summary per slice, and never a list per reading."""
+"""Jobs over a sensor's last readings keep their tasks small and cache only a summary per slice."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections import defaultdict
 from statistics import fmean, pvariance
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.jobs.rolling import attach_history, average_recent
 from gaugeflow.jobs.user_rules import accumulate_recent
 from gaugeflow.operators.rules import range_and_variance
+from gaugeflow.session import TASK_ROWS
 from gaugeflow.streaming.batch import MicroBatch
 from tests.compare import assert_same_rows
 from tests.feeds import deliver, locations, readings
@@ -54,6 +56,12 @@ def windows():
     return [(seq, sensor, seen[-10:]) for seq, sensor, seen in histories() if len(seen) % 2 == 0]
 
 
+def largest_share(result):
+    """The greatest share of all results that one task wrote."""
+    written = [n for _, n in result.groupBy(F.input_file_name()).count().collect()]
+    return max(written) / sum(written)
+
+
 def test_means_of_count_windows_cache_only_summaries(play):
     result, cached = play(average_recent, size=10, slide=2)
     assert_same_rows(result, [(*key, len(values), fmean(values)) for *key, values in windows()])
@@ -71,3 +79,10 @@ def test_attached_histories_cache_only_summaries(play):
     result, cached = play(attach_history, length=10)
     assert_same_rows(result, [(*key, seen[-1], seen[-11:-1]) for *key, seen in histories()])
     assert cached < BATCH_ROWS / 5
+
+
+def test_means_of_a_large_batch_come_from_small_tasks(play, configure):
+    configure(TASK_ROWS, 30)
+    result, _ = play(average_recent, size=10, slide=2)
+    assert_same_rows(result, [(*key, len(values), fmean(values)) for *key, values in windows()])
+    assert largest_share(result) < 3 * 30 / len(FEED)

@@ -13,7 +13,7 @@ from gaugeflow.plans import folds
 from gaugeflow.plans.scan import Scan, running
 from gaugeflow.plans.slices import SLICE, Slices
 from gaugeflow.queries import inputs
-from gaugeflow.session import MIN_SLICE_ROWS
+from gaugeflow.session import MIN_SLICE_ROWS, TASK_ROWS
 from gaugeflow.sources.literal import from_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import plan_of, readings
@@ -99,6 +99,34 @@ def test_without_busy_keys_a_scan_is_one_shuffle_of_the_needed_columns(spark, co
     assert "PushedFilters: [IsNotNull" in plan
 
 
+@pytest.mark.parametrize("extra", [{}, {"added": folds.ordered_total("value")}])
+def test_running_values_over_added_tasks_equal_a_loop(spark, configure, extra):
+    configure(TASK_ROWS, 15)
+    rows = skewed_rows()
+    scanned = running(from_rows(spark, rows, SCHEMA), ["key"], ["tick", "seq"], **FOLDS, **extra)
+    assert_same_rows(scanned.drop("added"), by_loop(rows))
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, configure, keys):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS, 200)
+    for size in (1_000, 12_000):
+        rows = spark.range(size).selectExpr("id div 2 AS key", "id AS seq")
+        numbered = running(rows, keys, ["seq"], n=folds.row_count())
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()
+        assert sum(n for _, n in tasks) == size
+        assert max(n for _, n in tasks) < 500
+
+
+def test_added_tasks_cost_no_second_shuffle(spark, configure):
+    configure(TASK_ROWS, 200)
+    rows = spark.range(2_000).selectExpr("id div 2 AS key", "id AS seq")
+    plan = plan_of(running(rows, ["key"], ["seq"], n=folds.row_count()))
+    assert plan.count("Exchange") == 1
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_text_cannot_order_a_scan(spark):
     with pytest.raises(TypeError, match="cannot order by key"):
         running(from_rows(spark, skewed_rows(), SCHEMA), [], ["key"], n=folds.row_count())
