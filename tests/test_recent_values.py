@@ -86,3 +86,11 @@ def test_means_of_a_large_batch_come_from_small_tasks(play, configure):
     result, _ = play(average_recent, size=10, slide=2)
     assert_same_rows(result, [(*key, len(values), fmean(values)) for *key, values in windows()])
     assert largest_share(result) < 3 * 30 / len(FEED)
+
+
+def test_accumulated_windows_of_a_large_batch_come_from_small_tasks(play, configure):
+    configure(TASK_ROWS, 30)
+    result, _ = play(accumulate_recent, accumulator=range_and_variance(), size=10, slide=2)
+    expected = [(*key, len(v), max(v) - min(v), pvariance(v)) for *key, v in windows()]
+    assert_same_rows(result, expected)
+    assert largest_share(result) < 3 * 30 / len(FEED)
