@@ -94,3 +94,10 @@ def test_accumulated_windows_of_a_large_batch_come_from_small_tasks(play, config
     expected = [(*key, len(v), max(v) - min(v), pvariance(v)) for *key, v in windows()]
     assert_same_rows(result, expected)
     assert largest_share(result) < 3 * 30 / len(FEED)
+
+
+def test_histories_of_a_large_batch_come_from_small_tasks(play, configure):
+    configure(TASK_ROWS, 30)
+    result, _ = play(attach_history, length=10)
+    assert_same_rows(result, [(*key, seen[-1], seen[-11:-1]) for *key, seen in histories()])
+    assert largest_share(result) < 3 * 30 / len(FEED)
