@@ -7,27 +7,40 @@ A list of variable-length items is held as flat values and ``offsets``: item ``i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gaugeflow.llm.expressions import doc_id, text_of, unpack, unused_name
+from gaugeflow.llm.expressions import doc_id, text_of, with_fields
+from gaugeflow.session import defaults_applied
 
 # Working arrays take some tens of bytes per byte of text, so Spark's batches are cut down to this.
 SLICE_BYTES = 2**20
 
 
+def sent_in_slices(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs of a block send Python a slice at a time, unless the session sets a size.
+
+    A batch is held several times over outside the heap, by the executor and by its worker.
+    """
+    return defaults_applied(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Sequence], fields: str, text: Column, *others: Column
 ) -> DataFrame:
-    """Add the columns ``fields``, which ``compute(texts, *others)`` returns for a slice of rows."""
+    """Add the columns ``fields``, which ``compute(texts, *others)`` returns for a slice of rows.
+
+    They are computed once even if filters follow, so a task needs only one Python worker for them.
+    """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -36,9 +49,7 @@ def with_computed(
             for part in _slices(*(batch if isinstance(batch, tuple) else [batch])):
                 yield struct_of(compute(*part), arrow_fields)
 
-    name = unused_name()
-    function = F.arrow_udf(computed, schema)
-    return unpack(rows.withColumn(name, function(text, *others)), name)
+    return with_fields(rows, F.arrow_udf(computed, schema)(text, *others))
 
 
 def exploded(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:

@@ -86,8 +86,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     either; it is kept and its component is null. Rows that share an id are versions of one
     document, which has the links of them all. Other columns are ignored.
     """
-    texts = docs.select(doc_id(), "text")
-    with Workspace(docs.sparkSession, "near-duplicates") as work:
+    spark, texts = docs.sparkSession, docs.select(doc_id(), "text")
+    with Workspace(spark, "near-duplicates") as work, batches.sent_in_slices(spark):
         sketched = work.store(_with_shingles(texts, similarity, similarity.sketch_size))
         usable = sketched.where("size > 0 AND doc_id IS NOT NULL")
         sketches = work.store(

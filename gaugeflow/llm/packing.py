@@ -162,7 +162,8 @@ def _packed(source: DataFrame, pieces: Callable, row_type: StructType, bins: Bin
                 places = [place[len(rows) :] for place in places]
 
     schema = StructType([StructField("row", row_type), *StructType.fromDDL(_PLACE_FIELDS)])
-    placed = materialize(source.mapInArrow(pack_task, schema), "pieces")
+    with batches.sent_in_slices(source.sparkSession):
+        placed = materialize(source.mapInArrow(pack_task, schema), "pieces")
     waiting = placed.where("is_open")
     moved = waiting.join(_merge_tree(waiting.select("bin", "fill").distinct(), bins), "bin")
     closed = placed.where("NOT is_open").select("row", F.col("bin").alias("sequence_id"), "offset")

@@ -139,7 +139,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
             lost.append(len(text) - len(rewritten[-1]) if cuts else 0)
         return rewritten, removed, lost
 
-    with Workspace(docs.sparkSession, "repeated-spans") as work:
+    spark = docs.sparkSession
+    with Workspace(spark, "repeated-spans") as work, batches.sent_in_slices(spark):
         named = docs.where(F.col("doc_id").isNotNull())
         spans = work.store(batches.exploded(named, span_keys, "key binary, recurs boolean"))
         holders = spans.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
