@@ -158,11 +158,11 @@ def run_timer_logic(
         if batch.is_last:
             batch.write(emitted, logic.on_timer(fired_timers.unionByName(pending, True)))
             return
-        clocked = keyed_logic.with_clocks(batch.rows, logic.delay_s, scan=batch.scan("clocks"))
-        ruled = batch.share(logic.on_row(clocked))
+        scan = batch.scan("clocks", cache_rows=True)
+        ruled = logic.on_row(keyed_logic.with_clocks(batch.rows, logic.delay_s, scan=scan))
         timers = batch.share(keyed_logic.settle_timers(ruled, pending, logic.delay_s, batch.share))
+        batch.write_first(emitted, logic.on_timer(timers.where("fired_seq IS NOT NULL")))
         batch.write(set_aside, ruled.where("is_aside"))
-        batch.write(emitted, logic.on_timer(timers.where("fired_seq IS NOT NULL")))
         batch.hold("timers", timers.where("fired_seq IS NULL").select(*pending.columns))
 
     stream = follow_readings(spark, source, *READING_COLUMNS, "arrived_at")

@@ -20,6 +20,8 @@ from gaugeflow.schemas import ARRIVAL_ORDER, BY_SENSOR, CLOCK_ORDER
 EVENT, PROCESSING = "event", "processing"
 TIMER = "sensor_id string, seq bigint, clock string, time bigint"
 
+_CLOCKS = (EVENT, PROCESSING)
+
 Share = Callable[[DataFrame], DataFrame]
 
 
@@ -98,7 +100,8 @@ class TimerLogic:
     ``on_row`` gets the readings with the ``watermark`` and ``processing_time`` that each one meets,
     and adds four columns: ``event_timer`` (epoch seconds) and ``processing_timer`` (an instant) to
     set, or null; ``deletes_timers``, which first deletes the sensor's pending ones; and
-    ``is_aside`` for rows that go to the side output.
+    ``is_aside`` for rows that go to the side output. It must be deterministic, as each output
+    computes the columns that it needs.
 
     ``on_timer`` turns fired timers into output. They have the ``TIMER`` columns, where ``seq`` set
     them and ``clock`` is ``EVENT`` or ``PROCESSING``, and the ``fired_seq`` and ``watermark`` after
@@ -126,63 +129,80 @@ def settle_timers(
 
     ``ruled`` is the result of ``on_row``. ``fired_seq`` is null for timers that are still pending.
     """
+    event_after = f"greatest(watermark, try_subtract(ts, {delay_s:d}))"
     rows = ruled.selectExpr(
         "sensor_id",
         "seq",
-        "deletes_timers",
-        f"struct(bigint(event_timer) {EVENT}, unix_micros(processing_timer) {PROCESSING}) AS sets",
-        f"struct(watermark {EVENT}, unix_micros(processing_time) {PROCESSING}) AS before",
-        f"""struct(greatest(watermark, try_subtract(ts, {delay_s:d})) {EVENT},
-                   unix_micros(greatest(processing_time, arrived_at)) {PROCESSING}) AS after""",
+        f"bigint(event_timer) AS {EVENT}_sets",
+        f"{event_after} AS {EVENT}_after",
+        f"({event_after} > watermark) IS NOT FALSE AS {EVENT}_moves",
+        f"unix_micros(processing_timer) AS {PROCESSING}_sets",
+        f"unix_micros(greatest(processing_time, arrived_at)) AS {PROCESSING}_after",
+        f"(processing_time IS NULL OR arrived_at > processing_time) AS {PROCESSING}_moves",
+        f"""if(deletes_timers, struct(watermark {EVENT}, unix_micros(processing_time) {PROCESSING}),
+               NULL) AS deleted""",
     )
-    timers = share(_undeleted(rows, pending))
+    entries = share(_timers_and_steps(_undeleted(rows, pending)))
 
     # Going back in time, a timer sees the rows that moved its clock to its time or beyond.
-    steps = _per_clock(rows, "before", "after").where("(after > before) IS NOT FALSE")
-    firing = "struct(seq AS fired_seq, watermark) AS firing"
-    entries = timers.withColumn("is_timer", F.lit(1)).unionByName(
-        steps.selectExpr("clock", "after AS time", "seq", firing, "0 AS is_timer").dropna(),
-        allowMissingColumns=True,
-    )
-    order = ["backwards", "is_timer", "seq"]
+    # The watermark never falls, so the first of them has the lowest one, or none yet.
     seen = running(
-        entries.withColumn("backwards", F.expr("~time")), ["clock"], order, first=lowest("firing")
+        entries,
+        ["clock"],
+        ["backwards", "is_timer", "seq"],
+        first_seq=lowest("if(is_timer = 0, seq, NULL)"),
+        first_watermark=lowest("if(is_timer = 0, watermark, NULL)"),
+        is_unset=highest("is_timer = 0 AND watermark IS NULL"),
+    )
+    return seen.where("is_timer = 1").selectExpr(
+        "sensor_id",
+        "seq",
+        "clock",
+        "~backwards AS time",
+        "if(is_reached, seq, first_seq) AS fired_seq",
+        "CASE WHEN is_reached THEN watermark WHEN NOT is_unset THEN first_watermark END watermark",
     )
-    settled = seen.where("is_timer = 1").withColumn("firing", F.coalesce("at_once", "first"))
-    return settled.select(*pending.columns, "firing.*")
 
 
 def _undeleted(rows: DataFrame, pending: DataFrame) -> DataFrame:
-    """The timers whose clock gets there before their sensor's next deleting row, if any."""
-    resumed = ", ".join(
-        f"if(clock = '{clock}', time, NULL) {clock}" for clock in (EVENT, PROCESSING)
-    )
-    earlier = pending.selectExpr("sensor_id", "seq", f"struct({resumed}) AS sets")
+    """The rows and pending timers per clock, with ``sets`` cleared if it is deleted in time."""
+    resumed = (f"if(clock = '{clock}', time, NULL) AS {clock}_sets" for clock in _CLOCKS)
+    earlier = pending.selectExpr("sensor_id", "seq", *resumed)
     entries = rows.unionByName(earlier, allowMissingColumns=True)
-    deletion = previous("if(deletes_timers, before, NULL)")
-    followed = running(
-        entries.withColumn("backwards", F.expr("~seq")), BY_SENSOR, ["backwards"], deleted=deletion
-    )
-    return (
-        _per_clock(followed, "sets", "after", "deleted", others=["deleted IS NULL AS stays"])
-        .where("sets IS NOT NULL AND (stays OR sets <= deleted)")
-        .selectExpr(
-            "sensor_id",
-            "seq",
-            "clock",
-            "sets AS time",
-            "if(sets <= after, struct(seq AS fired_seq, watermark), NULL) AS at_once",
+    backwards = entries.withColumn("backwards", F.expr("~seq")).drop("seq")
+    followed = running(backwards, BY_SENSOR, ["backwards"], deleted=previous("deleted"))
+    kept = {
+        f"{clock}_sets": F.expr(
+            f"if(deleted IS NULL OR {clock}_sets <= deleted.{clock}, {clock}_sets, NULL)"
         )
-    )
+        for clock in _CLOCKS
+    }
+    forwards = followed.withColumns({"seq": F.expr("~backwards"), **kept})
+    return _per_clock(forwards, "sets", "after", "moves")
+
+
+def _per_clock(rows: DataFrame, *names: str) -> DataFrame:
+    """Each row once per ``clock``, with that clock's column ``<clock>_<name>`` for each name."""
+    sides = (", ".join([f"'{clock}'", *(f"{clock}_{name}" for name in names)]) for clock in _CLOCKS)
+    stacked = f"stack({len(_CLOCKS)}, {', '.join(sides)}) AS (clock, {', '.join(names)})"
+    return rows.selectExpr("sensor_id", "seq", f"{EVENT}_after AS watermark", stacked)
 
 
-def _per_clock(rows: DataFrame, *pairs: str, others: Sequence[str] = ()) -> DataFrame:
-    """Each row once per ``clock``, with that clock's field of each of the ``pairs``."""
-    sides = (
-        F.struct(F.lit(clock).alias("clock"), *(F.col(pair)[clock].alias(pair) for pair in pairs))
-        for clock in (EVENT, PROCESSING)
+def _timers_and_steps(sides: DataFrame) -> DataFrame:
+    """An entry for each timer that a row sets and for each step by which it moves a clock.
+
+    An entry ``is_reached`` if its own row leaves the clock at its time or beyond.
+    """
+    step = "if(moves AND seq IS NOT NULL, after, NULL)"
+    entries = sides.where("sets IS NOT NULL OR moves").selectExpr(
+        "*", f"posexplode(array({step}, sets)) AS (is_timer, time)"
     )
-    watermark = F.col("after")[EVENT].alias("watermark")
-    return rows.select(
-        "sensor_id", "seq", watermark, *map(F.expr, others), F.inline(F.array(*sides))
+    return entries.where("time IS NOT NULL").selectExpr(
+        "if(is_timer = 1, sensor_id, NULL) AS sensor_id",
+        "seq",
+        "clock",
+        "~time AS backwards",
+        "is_timer",
+        "time <= after AS is_reached",
+        "if(time <= after, watermark, NULL) AS watermark",
     )

@@ -63,6 +63,13 @@ class MicroBatch:
         """Queue an output. All are written side by side when the step returns."""
         self._writes.append((sink, rows))
 
+    def write_first(self, sink: Sink, rows: DataFrame) -> None:
+        """Write an output at once, so that the queued ones find the caches that it reads filled.
+
+        Writes that start side by side on an empty cache each compute it, on different executors.
+        """
+        sink.write(rows, self.id)
+
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several outputs of this batch need."""
         self._shared.append(rows.persist())
@@ -119,16 +126,21 @@ class MicroBatch:
         return UpsertTable(self.spark, path, schema, keys, merge, sorted_by_key=True)
 
     def scan(
-        self, name: str, initial: Callable[[], DataFrame] | None = None, epoch: str | None = None
+        self,
+        name: str,
+        initial: Callable[[], DataFrame] | None = None,
+        epoch: str | None = None,
+        cache_rows: bool = False,
     ) -> Scanner:
         """A ``running`` that continues across batches, from ``initial()`` in the first one.
 
         ``epoch`` names a key column that only ever rises, so that only its highest value is kept.
+        With ``cache_rows``, the result can be read several times without being shared.
         """
 
         def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold):
             folds[_REACHED] = highest(f"`{order[0]}`")
-            scan = Scan(rows, keys, order, folds, self.share)
+            scan = Scan(rows, keys, order, folds, self.share, cache_rows)
             stored_by = [key for key in keys if key != epoch]
             state = self.state(name, scan.key_schema(), stored_by)
             if initial is not None and self.id == 0:
@@ -141,7 +153,8 @@ class MicroBatch:
             if epoch:
                 newest = F.max_by(F.struct(*ends.columns), epoch).alias("newest")
                 ends = ends.groupBy(*stored_by).agg(newest).select("newest.*")
-            self.write(state, ends)
+            write = self.write_first if cache_rows else self.write
+            write(state, ends)
 
             message = F.format_string(_OUT_OF_ORDER.format(order[0]), order[0], _REACHED)
             is_in_order = F.when(F.col(order[0]) < F.col(_REACHED), F.raise_error(message))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.schemas import FEED
 from gaugeflow.sources.literal import from_rows
+from gaugeflow.streaming.job import StreamJob
 
 SECOND = 1_000_000
 
@@ -36,6 +37,29 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     rows.coalesce(1).write.mode("append").parquet(inbox)
 
 
+def rows_read(job: StreamJob) -> int:
+    """Let a job catch up, and count the rows that it takes from its source over all passes."""
+    (query,) = job.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+def play_counting_passes(
+    folder: Path, batches: list[DataFrame], build: Callable[..., StreamJob], **parameters
+) -> tuple[DataFrame, list[float]]:
+    """A job's result over some batches, and how many times it has read each of them."""
+    inbox, *rest = locations(folder)
+    job, passes = build(batches[0].sparkSession, inbox, *rest, **parameters), []
+    for rows in batches:
+        deliver(rows, inbox)
+        passes.append(rows_read(job) / max(rows.count(), 1))
+    job.end_input()
+    return job.result(), passes
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
