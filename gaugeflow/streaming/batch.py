@@ -149,11 +149,13 @@ class MicroBatch:
             start = None
             if initial is not None or self.id > 0:
                 start = state.read(before=self.id, matching=scan.keys().select(*stored_by))
+                if scan.keeps_rows:
+                    start = self.share(start)
             ends = scan.per_key(start)
             if epoch:
                 newest = F.max_by(F.struct(*ends.columns), epoch).alias("newest")
                 ends = ends.groupBy(*stored_by).agg(newest).select("newest.*")
-            write = self.write_first if cache_rows else self.write
+            write = self.write_first if cache_rows or scan.keeps_rows else self.write
             write(state, ends)
 
             message = F.format_string(_OUT_OF_ORDER.format(order[0]), order[0], _REACHED)

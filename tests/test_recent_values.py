@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from gaugeflow.jobs.rolling import attach_history, average_recent
 from gaugeflow.jobs.user_rules import accumulate_recent
 from gaugeflow.operators.rules import range_and_variance
+from gaugeflow.schemas import FEED as SCHEMA
 from gaugeflow.session import TASK_ROWS
+from gaugeflow.sources.literal import from_rows
 from gaugeflow.streaming.batch import MicroBatch
 from tests.compare import assert_same_rows
-from tests.feeds import deliver, locations, readings
+from tests.feeds import deliver, locations, play_counting_passes, readings
 
 BATCH_ROWS = 601
 FEED = [
@@ -101,3 +103,23 @@ def test_histories_of_a_large_batch_come_from_small_tasks(play, configure):
     result, _ = play(attach_history, length=10)
     assert_same_rows(result, [(*key, seen[-1], seen[-11:-1]) for *key, seen in histories()])
     assert largest_share(result) < 3 * 30 / len(FEED)
+
+
+def test_one_pass_finds_both_the_counts_and_the_last_values(spark, tmp_path):
+    batches = [readings(spark, FEED[n : n + BATCH_ROWS], first_seq=n) for n in (0, BATCH_ROWS)]
+    result, passes = play_counting_passes(
+        tmp_path, batches, accumulate_recent, accumulator=range_and_variance()
+    )
+    expected = [(*key, len(v), max(v) - min(v), pvariance(v)) for *key, v in windows()]
+    assert_same_rows(result, expected)
+    assert passes == [3, 3]
+
+
+def test_windows_skip_faulty_rows_and_empty_batches_and_count_repeats(spark, tmp_path):
+    faulty = [(3, None, 0, 9.0, 0), (4, "", None, 9.0, 0), (5, "", 0, None, 0)]
+    batches = [[(1, "", 0, 1.0, 0)] * 2 + [(2, "", 0, 3.0, 0)], [], faulty, [(6, "", 0, 8.0, 0)]]
+    feed = [from_rows(spark, rows, SCHEMA) for rows in batches]
+    result, _ = play_counting_passes(
+        tmp_path, feed, accumulate_recent, accumulator=range_and_variance(), size=4
+    )
+    assert_same_rows(result, [(1, "", 2, 0.0, 0.0), (6, "", 4, 7.0, pvariance([1, 1, 3, 8]))])
