sustained_rise_alert: survey each batch once and trace it once

Symptom: The clock, the slicing and the state lookup each read the whole batch, and three parallel writes repeated the tracing.
Evidence: On 5 million readings the query read 38,482,868 rows in 46 stages and 317 tasks, and read 147 MB of shuffle where it had written 124.
Fix: One pass builds a small outline per sensor that serves all three, and the alerts are written first, so the other writes find the trace cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1351 -> 1194 s, shuffle 1.12 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5553 -> 4671 s, shuffle 6.69 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 40.23 -> 27.58 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1462 -> 1357 s, shuffle 1.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.38 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,6 +15,7 @@ from gaugeflow.operators import keyed_logic
 from gaugeflow.operators.parsing import complete
 from gaugeflow.operators.rises import FIRED, IDLE, PENDING, TRACE, trace_rises
 from gaugeflow.operators.timers import arrival_timers, collapse_timers, silences
+from gaugeflow.plans.slices import is_sampled
 from gaugeflow.schemas import BY_SENSOR, CLOCK_ORDER, FEED, READING_COLUMNS, ddl_of
 from gaugeflow.sinks.tables import AppendTable
 from gaugeflow.sources.files import Source, follow_readings, follow_rows
@@ -69,6 +70,17 @@ def alert_on_silence(
     return each_batch(stream, step, checkpoint, alerts.read, holds_back=True)
 
 
+def _outline(rows: DataFrame) -> DataFrame:
+    """What one pass can tell the clock, the state lookup and the slicing about a batch.
+
+    That is the sampled rows, and the first and last stamp of each sensor's others, with no ``seq``.
+    """
+    seq = F.when(is_sampled(rows, BY_SENSOR, CLOCK_ORDER), F.col("seq"))
+    ends = F.array_distinct(F.array(F.min("arrived_at"), F.max("arrived_at")))
+    spans = rows.groupBy("sensor_id", seq.alias("seq")).agg(ends.alias("ends"))
+    return spans.select("sensor_id", "seq", F.explode("ends").alias("arrived_at"))
+
+
 def alert_on_rises(
     spark: SparkSession,
     source: Source,
@@ -85,19 +97,20 @@ def alert_on_rises(
     interval = micros(interval_s)
 
     def step(batch: MicroBatch) -> None:
-        clock = Clock(batch)
-        points = complete(clock.rows).selectExpr(
-            "sensor_id", "unix_micros(arrived_at) AS at", "seq", "temperature"
-        )
+        clock = Clock(batch, None if batch.is_last else batch.share(_outline(batch.rows)))
+        place = "sensor_id", "unix_micros(arrived_at) AS at", "seq"
+        points = complete(clock.rows).selectExpr(*place, "temperature")
+        outline = clock.outline.where("sensor_id IS NOT NULL").selectExpr(*place)
         state = batch.state("sensors", TRACE, BY_SENSOR)
         # A sensor with a pending deadline takes part even if it has sent nothing.
-        involved = points.select("sensor_id").union(batch.held("waiting", "sensor_id string"))
+        involved = outline.select("sensor_id").union(batch.held("waiting", "sensor_id string"))
         before = state.read(before=batch.id, matching=involved)
-        traced = batch.share(trace_rises(points, interval, baseline, before))
+        sample = outline.where("seq IS NOT NULL")
+        traced = batch.share(trace_rises(points, interval, baseline, before, sample))
 
         status, deadline = F.col("status"), F.timestamp_micros(F.col("at") + interval)
         fires = (status != IDLE) & clock.has_passed(deadline)
-        batch.write(alerts, traced.where(fires).withColumn("fired_at", deadline))
+        batch.write_first(alerts, traced.where(fires).withColumn("fired_at", deadline))
         after = traced.where(status != FIRED)
         after = after.withColumn("status", F.when(fires, IDLE).otherwise(status))
         batch.write(state, after)

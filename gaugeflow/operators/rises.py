@@ -47,15 +47,21 @@ def sustained_rises(readings: DataFrame, interval_s: int = 10, baseline: float =
 
 
 def trace_rises(
-    points: DataFrame, interval: int, baseline: float = 0.0, state: DataFrame | None = None
+    points: DataFrame,
+    interval: int,
+    baseline: float = 0.0,
+    state: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Follow each sensor through ``points``, whose time ``at`` has the unit of ``interval``.
 
     The result has a FIRED row per alert, and one IDLE or PENDING row per sensor, which a later call
     accepts as ``state``. ``at`` and ``seq`` name the rise that set the deadline, and
     ``temperature`` is the sensor's latest. A first point is compared with ``baseline``.
+
+    A caller that already has the points which meet ``is_sampled`` saves a pass with ``sample``.
     """
-    slices = Slices.plan(points, BY_SENSOR, _ORDER)
+    slices = Slices.plan(points if sample is None else sample, BY_SENSOR, _ORDER)
     rows = points.selectExpr("sensor_id", *_ORDER, "temperature", "int(NULL) AS status")
     rows = slices.label(rows if state is None else rows.unionByName(state))
     if slices.cuts:

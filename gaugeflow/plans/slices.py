@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from itertools import groupby, takewhile
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.session import MIN_SLICE_ROWS, setting, shuffle_width
@@ -31,6 +31,8 @@ _MIN_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 50_000
 
+_DRAW = "shiftrightunsigned(xxhash64({}), 1)"
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,6 +53,23 @@ def _axis(rows: DataFrame, name: str) -> tuple[str, str]:
     raise TypeError(f"cannot order by {name}: it is {kind}, not a number or a timestamp")
 
 
+def _axes(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple[str, str]]:
+    kinds = dict(rows.dtypes)
+    order = [order[0], *takewhile(lambda name: kinds[name] != "string", order[1:])]
+    key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
+    return [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
+
+
+def _stride(spark: SparkSession) -> int:
+    return max(1, setting(spark, MIN_SLICE_ROWS) // _SAMPLES_PER_SLICE)
+
+
+def is_sampled(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """True for the rows that ``Slices.plan`` draws. It finds the same cuts from these alone."""
+    point = ", ".join(sql for sql, _ in _axes(rows, keys, order))
+    return F.expr(f"{_DRAW.format(point)} % {_stride(rows.sparkSession)} = 0")
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the busy keys of one DataFrame are cut.
@@ -76,16 +95,13 @@ class Slices:
         With ``task_rows``, there are enough tasks for each to get about that many rows at most.
         Where that is far more tasks than the session's shuffles have, a second pass cuts finer.
         """
-        spark, kinds = rows.sparkSession, dict(rows.dtypes)
-        order = [order[0], *takewhile(lambda name: kinds[name] != "string", order[1:])]
-        key_hash = f"xxhash64({', '.join(quoted(keys))})" if keys else "0L"
-        axes = [(key_hash, "bigint"), *(_axis(rows, name) for name in order)]
+        spark, axes = rows.sparkSession, _axes(rows, keys, order)
         min_rows = setting(spark, MIN_SLICE_ROWS)
         width = shuffle_width(spark)
         most = min(_SLICES_PER_TASK * width, _MAX_SLICES)
 
         points = rows.selectExpr(*(sql for sql, _ in axes))
-        stride = max(1, min_rows // _SAMPLES_PER_SLICE)
+        stride = _stride(spark)
         sample = _weighted_sample(points, stride, size=most * _SAMPLES_PER_SLICE)
         all_rows = sum(point[-1] for point in sample)
         tasks = min(math.ceil(all_rows / task_rows), _MAX_SLICES) if task_rows else width
@@ -155,7 +171,7 @@ def _weighted_sample(points: DataFrame, stride: int, size: int) -> list[tuple]:
     names = [f"c{index}" for index in range(len(points.columns))]
     buckets = (
         points.toDF(*names)
-        .selectExpr("*", "shiftrightunsigned(xxhash64(*), 1) AS draw")
+        .selectExpr("*", f"{_DRAW.format('*')} AS draw")
         .where(f"draw % {stride} = 0")
         .groupBy(F.expr(f"(draw div {stride}) % {size}"))
         .agg(*(F.expr(f"min_by({name}, draw)") for name in names), F.expr(f"count(1) * {stride}"))

@@ -85,10 +85,17 @@ class MicroBatch:
         if not self.is_last:
             self.write(self._held_table(name, ddl_of(rows)), rows)
 
-    def marks(self, name: str, ordered_by: str | None = None, **values: Column) -> dict[str, Mark]:
+    def marks(
+        self,
+        name: str,
+        ordered_by: str | None = None,
+        outline: DataFrame | None = None,
+        **values: Column,
+    ) -> dict[str, Mark]:
         """Follow the greatest of some integer ``values``, in one pass. Call it in every batch.
 
         The column ``ordered_by`` gets a mark too, and the batch fails if it starts below that.
+        An ``outline`` with the same least and greatest values is read in place of the batch.
         """
         table = self._held_table(name, schema="")
         if ordered_by:
@@ -99,7 +106,8 @@ class MicroBatch:
         if self.is_last:
             return {key: Mark(mark, mark, None) for key, mark in before.items()}
 
-        extents = self.rows.agg(*(F.array(F.min(v), F.max(v)) for v in values.values())).first()
+        rows = self.rows if outline is None else outline
+        extents = rows.agg(*(F.array(F.min(v), F.max(v)) for v in values.values())).first()
         marks = {
             key: Mark(before[key], max({before[key], most} - {None}, default=None), least)
             for key, (least, most) in zip(values, extents)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.plans.slices import quoted
 from gaugeflow.schemas import ddl_of
 from gaugeflow.session import CLOCK_TOLERANCE_MS, setting
 from gaugeflow.streaming.batch import MicroBatch
@@ -24,12 +25,16 @@ class Clock:
     A row from further back is logged and counts as arriving when the previous batch ended. So no
     row is lost, and none can reopen a window or precede a timer that has fired. The end of input
     lies beyond every moment.
+
+    A job may pass an ``outline`` of the batch: fewer rows and columns, with its earliest and latest
+    stamp among them. The clock reads that instead, and its own ``outline`` stands for its ``rows``.
     """
 
-    def __init__(self, batch: MicroBatch) -> None:
+    def __init__(self, batch: MicroBatch, outline: DataFrame | None = None) -> None:
         tolerance = 1000 * setting(batch.spark, CLOCK_TOLERANCE_MS)
         stamp = F.unix_micros("arrived_at")
-        mark = batch.marks("clock", now=stamp - tolerance)["now"]
+        outline = batch.rows if outline is None else outline
+        mark = batch.marks("clock", outline=outline, now=stamp - tolerance)["now"]
         self.rows, self.now, self._is_last = batch.rows, mark.after, batch.is_last
 
         if None not in (mark.least, mark.before) and mark.least + tolerance < mark.before:
@@ -37,10 +42,13 @@ class Clock:
             _log.warning("batch %d: %d rows lie further back than the tolerance", batch.id, behind)
             raised = F.timestamp_micros(F.greatest(stamp, F.lit(mark.before)))
             self.rows = self.rows.withColumn("arrived_at", raised)
-        self.rows = self.rows.unionByName(batch.held("ahead", ddl_of(batch.rows)))
+            outline = self.rows.select(*quoted(outline.columns))
+        waited = batch.held("ahead", ddl_of(batch.rows))
+        self.rows = self.rows.unionByName(waited)
         is_due = self.has_reached(F.col("arrived_at"))
         batch.hold("ahead", self.rows.where(~is_due))
         self.rows = self.rows.where(is_due)
+        self.outline = outline.union(waited.select(*quoted(outline.columns))).where(is_due)
 
     def has_passed(self, moment: Column) -> Column:
         """Whether a timer at ``moment`` is due: no further row can arrive at or before it."""

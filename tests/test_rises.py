@@ -12,10 +12,12 @@ from gaugeflow.jobs.timers import alert_on_rises, alert_on_rises_live
 from gaugeflow.operators import rises
 from gaugeflow.operators.rises import sustained_rises
 from gaugeflow.queries.timers import live_clock_rise_alert
-from gaugeflow.session import MIN_SLICE_ROWS
+from gaugeflow.schemas import FEED
+from gaugeflow.session import MIN_LOOKUP_BYTES, MIN_SLICE_ROWS
+from gaugeflow.sources.literal import from_rows
 from gaugeflow.streaming.replay import Replay
 from tests.compare import assert_same_rows, rows_of
-from tests.feeds import SECOND, deliver, locations, readings
+from tests.feeds import SECOND, deliver, locations, play_counting_passes, readings
 
 
 def by_loop(measurements, interval=10):
@@ -87,6 +89,28 @@ def test_a_stream_equals_a_loop_across_restarts(spark, configure):
     assert_same_rows(alerts, expected)
 
 
+def test_one_pass_serves_the_clock_the_state_lookup_and_the_slicing(spark, configure, tmp_path):
+    configure(MIN_SLICE_ROWS, 100)
+    configure(MIN_LOOKUP_BYTES, 0)
+    feed = [("busy" if n % 4 else f"calm {n % 50}", n // 5, float(n % 170)) for n in range(1200)]
+    batches = [readings(spark, feed[n : n + 600], first_seq=n) for n in (0, 600)]
+    alerts, passes = play_counting_passes(tmp_path, batches, alert_on_rises)
+    expected = [(sensor, at * SECOND, value) for sensor, at, _, value in by_loop(feed)]
+    assert_same_rows(alerts, expected)
+    # The others hold back the newest rows, summarise the busy sensor's slices, and trace.
+    assert passes == [4, 4]
+
+
+def test_faulty_repeated_and_belated_rows_and_empty_batches(spark, configure, tmp_path):
+    configure(MIN_SLICE_ROWS, 10_000)
+    rise, belated = (1, "", 0, 1.0, 0), (4, "", 0, 2.0, SECOND)
+    faulty = [(2, "", 0, None, 5 * SECOND), (3, None, 0, 0.0, 30 * SECOND)]
+    batches = [from_rows(spark, rows, FEED) for rows in ([rise, rise], [], faulty, [belated])]
+    alerts, _ = play_counting_passes(tmp_path, batches, alert_on_rises)
+    # The row without an id has moved the clock, so the belated one counts as arriving at 28.
+    assert_same_rows(alerts, [("", 10 * SECOND, 1.0), ("", 38 * SECOND, 2.0)])
+
+
 def test_a_fall_exactly_at_the_deadline_cancels_it(spark):
     rising = [("a", 207 + 10 * step, 36.0 + step) for step in range(5)]
     alerts = sustained_rises(readings(spark, [*rising, ("a", 247, 25.0)]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.rolling import apply_changelog, count_window_means, stats_changelog
 from gaugeflow.plans import folds
 from gaugeflow.plans.scan import Scan, running
-from gaugeflow.plans.slices import SLICE, Slices
+from gaugeflow.plans.slices import SLICE, Slices, is_sampled
 from gaugeflow.queries import inputs
 from gaugeflow.session import MIN_SLICE_ROWS, TASK_ROWS
 from gaugeflow.sources.literal import from_rows
@@ -91,6 +91,15 @@ def test_no_slice_holds_much_of_a_key_with_a_third_of_the_rows(spark):
     assert rows_of(labelled.where(F.col(SLICE) > 0).select("key").distinct()) == [(-1,)]
 
 
+def test_the_sampled_rows_alone_give_the_same_cuts(spark, configure):
+    configure(MIN_SLICE_ROWS, 500)
+    rows = spark.range(10_000).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS at")
+    sample = rows.where(is_sampled(rows, ["key"], ["at"]))
+    slices = Slices.plan(rows, ["key"], ["at"])
+    assert slices.cuts and Slices.plan(sample, ["key"], ["at"]) == slices
+    assert sample.count() < 1_000
+
+
 def test_without_busy_keys_a_scan_is_one_shuffle_of_the_needed_columns(spark, configure, data_dir):
     configure(MIN_SLICE_ROWS, 100_000)
     plan = plan_of(count_window_means(inputs.complete_readings(spark, data_dir)))
